@@ -1,0 +1,72 @@
+"""The English vocabulary that the idiom rules need. Valences run from -4 to 4."""
+
+DEGREE_STEP = 0.293
+
+# Words that negate what follows. So does any word with "n't".
+NEGATIONS = """
+    aint arent cannot cant couldnt darent despite didnt doesnt dont hadnt hasnt havent isnt mightnt mustnt
+    neednt neither never none nope nor not nothing nowhere oughtnt rarely seldom shant shouldnt uh-uh uhuh
+    wasnt werent without wont wouldnt
+""".split()
+
+# Words that strengthen what follows.
+BOOSTERS = """
+    absolutely amazingly awfully completely considerable considerably decidedly deeply enormous enormously
+    entirely especially exceptional exceptionally extreme extremely fabulously fully greatly highly hugely
+    incredible incredibly intensely major majorly more most particularly purely quite really remarkably
+    sharply so substantially thoroughly total totally tremendous tremendously uber unbelievably unusually
+    utter utterly very
+""".split()
+
+# Words and phrases that weaken what follows.
+DAMPENERS = """
+    almost barely hardly kind-of kinda kindof less little marginal marginally occasional occasionally partly
+    scarce scarcely slight slightly somewhat sort-of sorta sortof
+""".split()
+DAMPENING_PHRASES = ("just enough", "kind of", "sort of")
+
+CONTRASTS = ("but",)
+
+# Everyday and market words, by valence. A lexicon table extends and overrides them.
+WORDS_BY_VALENCE = {
+    3.0: "best excellent great love outstanding superb triumph",
+    2.0: "boom confident gain gains good growth happy kind optimism profit profits rally soars strong success "
+    "surges upgrade win wins",
+    1.0: "approves beats expands improves rebound record recovery rises safe stable",
+    -1.0: "cuts debt delay delays doubt falls misses no risk slows uncertain",
+    -2.0: "accident bad bomb downgrade fails fear lawsuit loss losses plunges poor sad slump spill strike weak",
+    -3.0: "bankruptcy collapse crash crisis death disaster fraud horrible terrible worst",
+}
+
+# Phrases whose valence is not that of their words.
+IDIOMS = {
+    "back handed": -2.0,
+    "bad ass": 1.5,
+    "badass": 1.5,
+    "beating heart": 3.1,
+    "blow smoke": -2.0,
+    "blowing smoke": -2.0,
+    "break a leg": 2.0,
+    "broken heart": -2.9,
+    "bus stop": 0.0,
+    "cooking with gas": 2.0,
+    "cut the mustard": 2.0,
+    "hand to mouth": -2.0,
+    "in the black": 2.0,
+    "in the red": -2.0,
+    "kiss of death": -1.5,
+    "on the ball": 2.0,
+    "the bomb": 3.0,
+    "to die for": 3.0,
+    "under the weather": -2.0,
+    "upper hand": 1.0,
+    "yeah right": -2.0,
+}
+
+# Emoticons in lower case, and emoji, by valence.
+SYMBOLS_BY_VALENCE = {
+    2.5: ":d :-d <3 😀 😃 😄 😁 😍 🥳 🎉 🚀 🏆 ❤",
+    1.5: ":) :-) =) (: ;) ;-) :] 🙂 😊 😉 👍 👏 💪 💰 📈 🔺 ⬆ ✅ 🟢",
+    -1.5: r":( :-( =( ): :/ :-/ :\ :[ 🙁 😞 😟 😕 👎 💸 📉 🔻 ⬇ ❌ ⚠ 🔴",
+    -2.5: ":'( >:( </3 😢 😭 😡 😠 😱 💔 💀 🚨",
+}
