@@ -1,32 +1,33 @@
 """Cleaning, parsing, rounding and comparing numbers. Nothing here depends on ANSI mode."""
 
-import math
+import functools
+import operator
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Differences up to this size are rounding noise, not a move.
 TOLERANCE = 1e-9
 
-# A cast alone would also accept "NaN", "12d" and hexadecimal text.
-_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+# The characters of a decimal number. A cast alone would also accept "12d" and hexadecimal text.
+_DECIMAL_TEXT = r"^[0-9.+\-eE \t]++\z"
 
 
 def finite(value: Column) -> Column:
     """NaN and the infinities become null. Spark would count NaN as a value, and as the greatest."""
-    return F.when(F.abs(value) < math.inf, value)
+    # Infinity times zero is NaN. Unlike a conditional, this evaluates a costly `value` only once.
+    return F.nanvl(value + value * 0, F.lit(None))
 
 
 def parse_double(text: Column) -> Column:
     """A finite decimal number, else null."""
-    return F.when(text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double"))
 
 
 def parse_long(text: Column) -> Column:
     """A number without its fraction, else null. Whole numbers keep all 64 bits."""
-    number = parse_double(text)
-    truncated = F.when(F.abs(number) < 2.0**63, number.try_cast("bigint"))
-    return F.when(text.rlike(r"^\s*[+-]?\d+\s*\z"), text.try_cast("bigint")).otherwise(truncated)
+    whole = F.when(text.rlike(r"^-?\d++\z"), text.try_cast("bigint"))
+    return whole.otherwise(parse_double(text).try_cast("bigint"))
 
 
 def round_scaled(value: Column, places: int = 2) -> Column:
@@ -38,17 +39,17 @@ def round_scaled(value: Column, places: int = 2) -> Column:
     return F.rint(value * 10.0**places) / 10.0**places + 0.0
 
 
-def varies(value: str, frame: WindowSpec | None = None) -> Column:
-    """Whether a group's values, or those of a window `frame`, differ by more than rounding noise."""
-    return _within(F.max(value), frame) - _within(F.min(value), frame) > TOLERANCE
+def varies(value: str) -> Column:
+    """Whether a group's values differ by more than rounding noise."""
+    return F.max(value) - F.min(value) > TOLERANCE
 
 
-def correlation(x: str, y: str, frame: WindowSpec | None = None) -> Column:
-    """Pearson's correlation of two non-null columns; null if either is flat, where `corr` would raise."""
-    variances = _within(F.var_pop(x), frame) * _within(F.var_pop(y), frame)
-    pearson = F.try_divide(_within(F.covar_pop(x, y), frame), F.sqrt(variances))
-    return F.when(varies(x, frame) & varies(y, frame), pearson)
+def correlation(x: str, y: str) -> Column:
+    """Pearson's correlation over a group's pairs; null if either side is flat, where `corr` would raise."""
+    pearson = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(varies(x) & varies(y), pearson)
 
 
-def _within(aggregate: Column, frame: WindowSpec | None) -> Column:
-    return aggregate if frame is None else aggregate.over(frame)
+def any_null(*values: Column | str) -> Column:
+    """Whether one of the values is missing."""
+    return functools.reduce(operator.or_, map(F.isnull, values))

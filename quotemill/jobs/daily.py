@@ -1,20 +1,19 @@
-"""The daily analysis, and the reader that turns its files into dashboard figures."""
+"""The daily analysis: histories, news, forecasts and the published summary."""
 
 import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.jobs.dashboard import read_dashboard
 from quotemill.jobs.history import refresh_histories
 from quotemill.jobs.output import OutputFolder
 from quotemill.models.forecasts import forecast_prices, with_projection
 from quotemill.operators.bars import latest_quotes
-from quotemill.operators.dashboard import PLOTTED, chart_ends, with_figures
 from quotemill.operators.responses import failed_fetches, response_sentiment
 from quotemill.operators.summary import build_summary
 from quotemill.schemas import BAR_COLUMNS
 from quotemill.session import checkpoint
-from quotemill.sources.history_store import HistoryStore
 from quotemill.sources.reports import report
 from quotemill.sources.summary_json import read_summary_json, write_summary_json
 from quotemill.sources.summary_xml import write_summary_xml
@@ -78,17 +77,9 @@ def publish_summary(summary: DataFrame, output: OutputFolder) -> None:
         raise ExceptionGroup("The summary was not published in every format", errors)
 
 
-def read_dashboard(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every published company's figures and the end of its chart, from the output folder alone."""
-    output = OutputFolder(output_dir)
-    figures = with_figures(read_summary_json(spark, output.summary_json)).select(
-        "ticker", "list_place", "heading", "quote_date", "close", "label", "next_day", "next_week", "delta_day", "delta_week"
-    )
-    ends = chart_ends(HistoryStore(spark, output.history_store).read())
-    return figures.join(ends.select("ticker", "chart_bars", *PLOTTED), "ticker", "left")
-
-
-def analyse_and_read(spark: SparkSession, run_time: datetime, input_dir: str, output_dir: str) -> DataFrame:
+def analyse_and_read(
+    spark: SparkSession, run_time: datetime, input_dir: str, output_dir: str, anchor: str = "last_labelled"
+) -> DataFrame:
     """Run the daily analysis, then read the dashboard from what it wrote."""
-    run_daily_analysis(spark, run_time, input_dir, output_dir)
+    run_daily_analysis(spark, run_time, input_dir, output_dir, anchor)
     return read_dashboard(spark, output_dir)

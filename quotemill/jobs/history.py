@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.jobs.output import OutputFolder
-from quotemill.operators.bars import feed_bars
 from quotemill.operators.refresh import pending_bars, plan_refresh
 from quotemill.schemas import BAR_COLUMNS
-from quotemill.session import checkpoint
 from quotemill.sources.history_csv import file_bars, folder_states, read_history_folder, write_history_folder
 from quotemill.sources.history_store import HistoryStore
 from quotemill.sources.reports import report
@@ -50,7 +48,7 @@ def save_typed_copy(companies: DataFrame, feed: DataFrame, today: date, output:
     """
     spark = companies.sparkSession
     store = HistoryStore(spark, output.history_store)
-    plan = checkpoint(plan_refresh(companies, folder_states(companies, output.history_csv), today))
+    plan = plan_refresh(companies, folder_states(companies, output.history_csv), today)
     sound = plan.where(F.col("mode") != "failed")
 
     def tagged(bars: DataFrame, origin: str) -> DataFrame:
@@ -58,7 +56,7 @@ def save_typed_copy(companies: DataFrame, feed: DataFrame, today: date, output:
 
     saved = store.save(
         tagged(file_bars(read_history_folder(spark, output.history_csv)).join(sound, "ticker", "left_semi"), "stored")
-        .union(tagged(pending_bars(feed_bars(feed), plan), "feed"))
+        .union(tagged(pending_bars(feed, plan), "feed"))
         .union(tagged(store.read().join(sound, "ticker", "left_anti"), "carried"))
     )
     return Refresh(plan, saved.where(F.col("origin") != "carried"))

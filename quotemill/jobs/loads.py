@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.rolling import by_date, so_far
-from quotemill.operators.bars import feed_bars, with_trade_date
+from quotemill.operators.bars import with_trade_date
 from quotemill.operators.indicators import TRACKED_BARS, TRACKED_SCHEMA, with_tracked_indicators
 from quotemill.operators.ordering import keep_latest
 from quotemill.operators.quality import judge_quotes
@@ -43,7 +43,7 @@ class ScheduledHistory:
         """Add the days after each history's end, as the feed knew them at the zoned `run_time`."""
         today = run_time.astimezone(UTC).date()
         plan = plan_refresh(companies, stored_states(self.read()), today)
-        known = feed_bars(feed.where(F.col("fetched_at") <= run_time))
+        known = feed.where(F.col("fetched_at") <= run_time)
         self._table.add(pending_bars(known, plan).withColumn("loaded_on", F.lit(today)))
 
 

@@ -7,6 +7,7 @@ and only then does each row get the next row's close as its target.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import any_null
 from quotemill.functions.rolling import by_date, later_bars, whole_history
 from quotemill.operators.indicators import with_moving_averages, with_rsi
 from quotemill.schemas import BAR_KEY, PRICES
@@ -75,12 +76,11 @@ def with_anchor(rows: DataFrame, anchor: str) -> DataFrame:
 def readiness(companies: DataFrame, bars: DataFrame) -> DataFrame:
     """Per company whether its history suffices for a forecast, and which row the model would score."""
     rows = with_model_indicators(bars)
-    is_complete = ~F.array_contains(F.array(*map(F.isnull, rows.columns)), True)
     earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
     is_ready = F.count("feature") >= MIN_FEATURE_ROWS
     scored = F.when(is_ready, F.max_by("feature_before", "feature.trade_date"))
     per_ticker = (
-        rows.withColumn("feature", F.when(is_complete, F.struct("trade_date", "close")))
+        rows.withColumn("feature", F.when(~any_null(*rows.columns), F.struct("trade_date", "close")))
         .withColumn("feature_before", F.last("feature", ignorenulls=True).over(earlier))
         .groupBy("ticker")
         .agg(

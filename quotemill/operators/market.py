@@ -75,17 +75,29 @@ def rolling_beta(returns: DataFrame, period: int = 50) -> DataFrame:
     """Regress each ticker's last `period` returns on the mean return of all tickers on the same days."""
     # One row per day: the calendar bounds the broadcast, and the returns stay partitioned by ticker.
     market = F.broadcast(returns.groupBy("trade_date").agg(F.avg("day_return").alias("market")))
-    frame = trailing(period)
-    slope = F.try_divide(F.covar_pop("market", "day_return").over(frame), F.var_pop("market").over(frame))
-    beta = F.when(varies("market", frame), slope)
-    fitted = returns.join(market, "trade_date").select(
-        *BAR_KEY,
-        beta.alias("beta"),
-        (F.avg("day_return").over(frame) - beta * F.avg("market").over(frame)).alias("alpha"),
-        correlation("market", "day_return", frame).alias("correlation"),
-        F.row_number().over(by_date()).alias("returns_so_far"),
+    moments = {"covariance": F.covar_pop("market", "day_return")} | {
+        f"{series}_{aggregate.__name__}": aggregate(series)
+        for series in ("market", "day_return")
+        for aggregate in (F.sum, F.var_pop, F.min, F.max)
+    }
+
+    def moves(series: str) -> Column:
+        return F.col(f"{series}_max") - F.col(f"{series}_min") > TOLERANCE
+
+    beta = F.when(moves("market"), F.try_divide("covariance", "market_var_pop"))
+    pearson = F.try_divide("covariance", F.sqrt(F.col("market_var_pop") * F.col("day_return_var_pop")))
+    return (
+        returns.join(market, "trade_date")
+        .withColumns({name: moment.over(trailing(period)) for name, moment in moments.items()})
+        .withColumn("returns_so_far", F.row_number().over(by_date()))
+        .where(F.col("returns_so_far") >= period)
+        .select(
+            *BAR_KEY,
+            beta.alias("beta"),
+            ((F.col("day_return_sum") - beta * F.col("market_sum")) / period).alias("alpha"),
+            F.when(moves("market") & moves("day_return"), pearson).alias("correlation"),
+        )
     )
-    return fitted.where(F.col("returns_so_far") >= period).drop("returns_so_far")
 
 
 def return_quantiles(returns: DataFrame, accuracy: int = 5_000) -> DataFrame:

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import finite
+from quotemill.functions.numbers import any_null, finite
 from quotemill.functions.rolling import previous
 from quotemill.schemas import BAR_KEY, PRICES
 
 
 def judge_quotes(feed: DataFrame) -> DataFrame:
     """Add the first `reason` to distrust a provider row; null for a sound one."""
-    needed = [*(finite(F.col(name)) for name in PRICES), F.col("volume")]
     reason = (
         F.when(F.col("bar_ts").isNull(), "no_time")
-        .when(F.array_contains(F.array(*map(F.isnull, needed)), True), "missing_value")
+        .when(any_null(*(finite(F.col(name)) for name in PRICES), "volume"), "missing_value")
         .when(F.least(*PRICES) <= 0, "bad_price")
         .when(F.col("volume") < 0, "bad_volume")
         .when((F.col("high") < F.greatest(*PRICES)) | (F.col("low") > F.least(*PRICES)), "bad_range")

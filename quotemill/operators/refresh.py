@@ -5,15 +5,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.bars import last_dates
+from quotemill.operators.bars import dated_quotes, feed_bars, last_dates
+from quotemill.operators.ordering import keep_latest
 from quotemill.schemas import BAR_KEY, NUMBERS
+from quotemill.session import checkpoint
+
+MAX_BROADCAST_TICKERS = 1_000_000
 
 
 def plan_refresh(companies: DataFrame, states: DataFrame, today: date) -> DataFrame:
     """Per company the `mode` of its refresh, from its history's `broken` flag and `last_date`.
 
     It is failed for a broken history, full without one, incremental from `start_date` if the history
-    ends before today, and otherwise current.
+    ends before today, and otherwise current. The plan is computed now, before any history changes.
     """
     last_date = F.col("last_date")
     mode = (
@@ -23,9 +27,8 @@ def plan_refresh(companies: DataFrame, states: DataFrame, today: date) -> DataFr
         .otherwise("current")
     )
     start_date = F.when(mode == "incremental", F.date_add(last_date, 1))
-    return companies.join(states, "ticker", "left").select(
-        "ticker", "ord", mode.alias("mode"), last_date, start_date.alias("start_date")
-    )
+    listed = companies.join(states, "ticker", "left")
+    return checkpoint(listed.select("ticker", "ord", mode.alias("mode"), last_date, start_date.alias("start_date")))
 
 
 def stored_states(bars: DataFrame) -> DataFrame:
@@ -33,14 +36,18 @@ def stored_states(bars: DataFrame) -> DataFrame:
     return last_dates(bars).withColumn("broken", F.lit(False))
 
 
-def pending_bars(feed_bars: DataFrame, plan: DataFrame) -> DataFrame:
-    """The feed bars that the plan asks for: all for a full load, else those from the start date on.
+def pending_bars(feed: DataFrame, plan: DataFrame, max_broadcast_tickers: int = MAX_BROADCAST_TICKERS) -> DataFrame:
+    """The feed's bars that a plan asks for: all for a full load, else those from the start date on.
 
-    It takes bars rather than raw rows, so a much-polled ticker is reduced before it meets the join.
+    A daily run wants a sliver of the feed. A plan within the broadcast limit discards the rest at the
+    scan. Beyond it, the feed is reduced to bars first, so that a much-polled ticker cannot skew the join.
     """
     loading = plan.where(F.col("mode").isin("full", "incremental")).select("ticker", "start_date")
     is_wanted = F.col("start_date").isNull() | (F.col("trade_date") >= F.col("start_date"))
-    return feed_bars.join(loading, "ticker").where(is_wanted).drop("start_date")
+    if loading.count() > max_broadcast_tickers:
+        return feed_bars(feed).join(loading, "ticker").where(is_wanted).drop("start_date")
+    wanted = dated_quotes(feed).join(F.broadcast(loading), "ticker").where(is_wanted)
+    return keep_latest(wanted.drop("start_date"), BAR_KEY, "seq")
 
 
 def upsert_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:

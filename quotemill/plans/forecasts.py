@@ -10,7 +10,7 @@ from quotemill.models.forecasts import WEEK_STEPS, forecast_paths, forecast_pric
 from quotemill.models.store import ModelStore
 from quotemill.operators.news_prices import with_standing_sentiment
 from quotemill.plans.archive import standing_sentiment
-from quotemill.plans.inputs import load_bars, load_companies, load_feed_bars
+from quotemill.plans.inputs import load_bars, load_companies, load_feed_bars, load_stored_bars
 from quotemill.schemas import BAR_KEY
 from quotemill.session import run_folder
 from quotemill.sources.reports import report
@@ -103,9 +103,10 @@ def forest_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_saved_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the stored history's forests, then score the feed's newer bars from the saved models alone."""
-    path, bars = run_folder(spark, "models"), load_bars(spark, data_dir)
-    ModelStore(spark, path).fit(features.training_rows(bars))
-    return ModelStore(spark, path).score(features.new_feature_rows(bars, load_feed_bars(spark, data_dir)))
+    path = run_folder(spark, "models")
+    ModelStore(spark, path).fit(training_matrix(spark, data_dir))
+    arrived = features.new_feature_rows(load_stored_bars(spark, data_dir), load_feed_bars(spark, data_dir))
+    return ModelStore(spark, path).score(arrived)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

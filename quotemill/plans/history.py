@@ -12,9 +12,9 @@ from quotemill.operators import bars, refresh
 from quotemill.operators.dashboard import CHART_BARS
 from quotemill.operators.quality import find_gaps
 from quotemill.operators.revisions import track_versions
-from quotemill.plans.inputs import RUN_TIME, load_bars, load_companies, load_feed_bars, restore_output
+from quotemill.plans.inputs import RUN_TIME, load_bars, load_companies, load_feed_bars, load_stored_bars, restore_output
 from quotemill.schemas import BAR_KEY
-from quotemill.session import checkpoint, run_folder
+from quotemill.session import run_folder
 from quotemill.sources import history_csv
 from quotemill.sources.history_store import HistoryStore
 from quotemill.sources.tables import read_table, read_tables
@@ -59,40 +59,41 @@ def history_daily_runs(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def refresh_plan(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Per company the kind of load that its CSV history needs, and how many bars the feed has for it."""
-    plan = checkpoint(_plan(spark, data_dir, run_time))
-    pending = refresh.pending_bars(load_feed_bars(spark, data_dir), plan)
+    plan = _plan(spark, data_dir, run_time)
+    pending = refresh.pending_bars(read_table(spark, data_dir, "quote_feed"), plan)
     counts = pending.groupBy("ticker").agg(F.count("*").alias("pending_bars"))
     return plan.join(counts, "ticker", "left").fillna({"pending_bars": 0})
 
 
 def quotes_backfill(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """All feed bars of the listed companies that have no history yet."""
-    return refresh.pending_bars(load_feed_bars(spark, data_dir), _plan(spark, data_dir, run_time).where("mode = 'full'"))
+    new = _plan(spark, data_dir, run_time).where("mode = 'full'")
+    return refresh.pending_bars(read_table(spark, data_dir, "quote_feed"), new)
 
 
 def quotes_incremental(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The feed bars that follow the end of each stale history."""
     stale = _plan(spark, data_dir, run_time).where("mode = 'incremental'")
-    return refresh.pending_bars(load_feed_bars(spark, data_dir), stale)
+    return refresh.pending_bars(read_table(spark, data_dir, "quote_feed"), stale)
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole feed into the typed history and save it; `action` tells what became of each bar."""
-    merged = refresh.upsert_bars(load_bars(spark, data_dir), load_feed_bars(spark, data_dir))
+    merged = refresh.upsert_bars(load_stored_bars(spark, data_dir), load_feed_bars(spark, data_dir))
     return _new_store(spark).save(merged).withColumnRenamed("origin", "action")
 
 
 def history_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the typed history as a store for lookups, and read all of it back."""
     store = _new_store(spark)
-    store.save(load_bars(spark, data_dir))
+    store.save(load_stored_bars(spark, data_dir))
     return store.read()
 
 
 def history_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the typed history, then load the tickers whose names dashboard users chose."""
     store = _new_store(spark)
-    store.save(load_bars(spark, data_dir))
+    store.save(load_stored_bars(spark, data_dir))
     chosen = read_table(spark, data_dir, "dashboard_requests").select(F.col("company_name").alias("name"))
     return store.load(load_companies(spark, data_dir).join(chosen.distinct(), "name", "left_semi"))
 
@@ -105,7 +106,7 @@ def history_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the typed history as one CSV file per ticker, and read the files back."""
     folder = run_folder(spark, "history_csv")
-    history_csv.write_history_folder(load_bars(spark, data_dir), folder)
+    history_csv.write_history_folder(load_stored_bars(spark, data_dir), folder)
     return history_csv.file_bars(history_csv.read_history_folder(spark, folder))
 
 
@@ -120,14 +121,14 @@ def history_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_copy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the CSV and the typed history disagree, except for tickers with a broken file."""
     files = read_table(spark, data_dir, "history_files")
-    differences = refresh.compare_copies(history_csv.file_bars(files), load_bars(spark, data_dir))
+    differences = refresh.compare_copies(history_csv.file_bars(files), load_stored_bars(spark, data_dir))
     return differences.join(history_csv.file_states(files).where("broken"), "ticker", "left_anti")
 
 
 def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's bars that fill holes in, or correct, what is stored, which no refresh will fetch."""
     ends = last_stored_date(spark, data_dir)
-    return refresh.find_missed_corrections(load_bars(spark, data_dir), load_feed_bars(spark, data_dir), ends)
+    return refresh.find_missed_corrections(load_stored_bars(spark, data_dir), load_feed_bars(spark, data_dir), ends)
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars, with each ticker's together and in date order."""
-    return load_bars(spark, data_dir).repartition("ticker").sortWithinPartitions(*BAR_KEY)
+    return load_bars(spark, data_dir).sortWithinPartitions(*BAR_KEY)
 
 
 def last_n_bars(spark: SparkSession, data_dir: str, count: int = CHART_BARS) -> DataFrame:

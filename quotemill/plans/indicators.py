@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs.loads import IndicatorTable
 from quotemill.operators import indicators, signals
-from quotemill.plans.inputs import load_bars, load_feed_bars
+from quotemill.plans.inputs import load_bars, load_feed_bars, load_stored_bars
 from quotemill.schemas import BAR_KEY
 from quotemill.session import run_folder
 
@@ -41,7 +41,7 @@ def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages, their convergence line and the smoothed strength index of every bar with a close."""
-    return indicators.smooth(load_bars(spark, data_dir))
+    return indicators.smooth(load_stored_bars(spark, data_dir))
 
 
 def indicators_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from quotemill.jobs.output import OutputFolder
 from quotemill.operators.bars import daily_returns, feed_bars, stored_bars
 from quotemill.operators.mentions import find_mentions
 from quotemill.operators.summary import current_records
-from quotemill.session import run_folder
+from quotemill.session import run_folder, spread
 from quotemill.sources.files import write_files
 from quotemill.sources.summary_json import parse_summaries, read_summary_archive
 from quotemill.sources.tables import read_table, read_tables
@@ -22,11 +22,16 @@ def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "companies")
 
 
-def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed history, one row per ticker and day."""
     return stored_bars(read_table(spark, data_dir, "price_history"))
 
 
+def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars partitioned by ticker, which all later windows and aggregates per ticker reuse."""
+    return spread(load_stored_bars(spark, data_dir), "ticker")
+
+
 def load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily returns of the typed history."""
     return daily_returns(load_bars(spark, data_dir))

@@ -2,54 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.plans.inputs import load_bars, load_companies
+from quotemill.plans.inputs import load_companies
 from quotemill.session import run_folder
 from quotemill.sources.tables import read_table, read_tables
-from quotemill.streaming.base import StreamJob, replay
+from quotemill.streaming.base import replay
 from quotemill.streaming.news import BurstWatch, FirstQuotes, ResponseIngest, SentimentBoard
 from quotemill.streaming.quotes import HistoryUpsert, IndicatorBoard, QuoteBoard
 
 
 def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed history after the feed has streamed into it; `seq` is null for bars that it never touched."""
-    job = HistoryUpsert(spark, run_folder(spark, "history_upsert"))
-    job.seed(load_bars(spark, data_dir))
-    return _replay(job, data_dir, "quote_feed")
+    job = HistoryUpsert(spark, run_folder(spark, "history_upsert"), read_table(spark, data_dir, "price_history"))
+    return replay(job, data_dir)
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each ticker's newest quote and its change against the trading day before."""
-    return _replay(QuoteBoard(spark, run_folder(spark, "quote_board")), data_dir, "quote_feed")
+    return replay(QuoteBoard(spark, run_folder(spark, "quote_board")), data_dir)
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's indicators at its newest bar, kept current as bars and corrections stream in."""
-    return _replay(IndicatorBoard(spark, run_folder(spark, "indicator_board")), data_dir, "quote_feed")
+    return replay(IndicatorBoard(spark, run_folder(spark, "indicator_board")), data_dir)
 
 
 def stream_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mentioned company's 20-headline sentiment, kept current as articles stream in."""
     companies, lexicon = read_tables(spark, data_dir, "companies", "lexicon")
     job = SentimentBoard(spark, run_folder(spark, "sentiment_board"), companies, lexicon)
-    return _replay(job, data_dir, "articles")
+    return replay(job, data_dir)
 
 
 def stream_news_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's bursts of three or more articles, detected in the article stream."""
     job = BurstWatch(spark, run_folder(spark, "burst_watch"), load_companies(spark, data_dir))
-    return _replay(job, data_dir, "articles")
+    return replay(job, data_dir)
 
 
 def stream_news_quote_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first live price within a day after each story about a company, from the two streams."""
     job = FirstQuotes(spark, run_folder(spark, "first_quotes"), load_companies(spark, data_dir))
-    return _replay(job, data_dir, "articles", "quote_feed")
+    return replay(job, data_dir)
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack responses as they land, set failed ones aside, and count both per UTC hour."""
-    return _replay(ResponseIngest(spark, run_folder(spark, "response_ingest")), data_dir, "news_responses")
-
-
-def _replay(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
-    return replay(job, {name: read_table(job.spark, data_dir, name) for name in tables})
+    return replay(ResponseIngest(spark, run_folder(spark, "response_ingest")), data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -35,14 +36,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partition_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
+    """The session's number of shuffle partitions before any are merged, and enough for all cores."""
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    configured = (int(spark.conf.get(name) or 0) for name in settings)
+    return max(*configured, tasks_per_core * spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     """Partition by `keys` over all cores, for a step that costs far more than its bytes suggest.
 
     Adaptive execution merges partitions by size unless their number is given.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(partition_count(rows.sparkSession, tasks_per_core), *keys)
 
 
 def _shared_folder(spark: SparkSession) -> str:

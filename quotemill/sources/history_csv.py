@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import parse_date
-from quotemill.functions.numbers import parse_double, parse_long
+from quotemill.functions.numbers import any_null, parse_double, parse_long
 from quotemill.operators.ordering import keep_latest
 from quotemill.schemas import BAR_COLUMNS, BAR_KEY, PRICES, TABLE_SCHEMAS
 from quotemill.session import spread
@@ -93,11 +93,10 @@ def audit_files(history_files: DataFrame) -> DataFrame:
     """Per file whether it loads (`status` ok, empty or broken), with counts of what is wrong in it."""
     earlier_lines = Window.partitionBy("ticker").orderBy("line_number").rowsBetween(Window.unboundedPreceding, -1)
     steps_back = F.col("trade_date") < F.max("trade_date").over(earlier_lines)
-    lacks_number = F.array_contains(F.array(*(F.isnull(name) for name in (*PRICES, "volume"))), True)
     data_lines = F.count_if("is_data")
     return (
         _lines(spread(_with_ticker(history_files), "ticker"))
-        .withColumns({"lacks_number": lacks_number, "steps_back": steps_back})
+        .withColumns({"lacks_number": any_null(*PRICES, "volume"), "steps_back": steps_back})
         .groupBy("file_name", "ticker")
         .agg(
             F.when(_is_broken(), "broken").when(data_lines == 0, "empty").otherwise("ok").alias("status"),

@@ -1,11 +1,13 @@
 """The typed copy of the price history, laid out so that single tickers load cheaply."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA
+from quotemill.session import partition_count
 from quotemill.sources.versioned import VersionedTable
 
 # Part of the stored layout: readers find a ticker's folder by it.
@@ -13,9 +15,9 @@ BUCKETS = 16
 
 
 class HistoryStore:
-    """Parquet bars in folders by a hash of the ticker; each file holds a range of tickers, in date order.
+    """Parquet bars in folders by a hash of the ticker. A ticker lies in one file, sorted by ticker and date.
 
-    A lookup opens one folder, where the files' statistics rule out all but the ticker's own row group.
+    A lookup opens one folder, where statistics and dictionaries rule out all but the ticker's row group.
     Beside each bar, `origin` may tell how it got there.
     """
 
@@ -24,7 +26,9 @@ class HistoryStore:
 
     def save(self, bars: DataFrame) -> DataFrame:
         """Make `bars` the new state and return them as saved. A stop leaves the earlier state."""
-        placed = bars.withColumn("bucket", _bucket(F.col("ticker"))).repartitionByRange("bucket", "ticker")
+        # Spark partitions by the same hash, so with a multiple of the buckets each task writes one file.
+        tasks = BUCKETS * math.ceil(partition_count(bars.sparkSession) / BUCKETS)
+        placed = bars.repartition(tasks, "ticker").withColumn("bucket", _bucket(F.col("ticker")))
         return self._table.replace(placed.sortWithinPartitions("bucket", *BAR_KEY), ["bucket"]).drop("bucket")
 
     def read(self) -> DataFrame:

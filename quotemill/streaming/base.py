@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.operators.ordering import keep_latest
 from quotemill.session import run_folder
 from quotemill.sources import files
-from quotemill.sources.tables import stream_table
+from quotemill.sources.tables import read_table, stream_table
 from quotemill.sources.versioned import VersionedTable
 
 
@@ -20,6 +20,9 @@ class StreamJob(ABC):
     replay takes the place of the first attempt.
     """
 
+    # The input tables whose rows arrive as streams, in the order that `prepare` takes them.
+    sources: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -36,8 +39,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress. Runs at the interval `every`, or else until it has caught up."""
+    def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
+        """Resume reading the files in `<landing_dir>/<source>`: at the interval `every`, or until caught up."""
+        streams = [stream_table(self.spark, f"{landing_dir}/{name}", name) for name in self.sources]
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.save)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
@@ -60,22 +64,22 @@ class PublishedRows:
         return self._table.read().drop("batch_id")
 
 
-def replay(job: StreamJob, tables: dict[str, DataFrame], batches: int = 3) -> DataFrame:
-    """Run a job over whole input tables, given by name, and return its result.
+def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
+    """Run a job over the whole of its source tables, and return its result.
 
     The rows are dealt into batches regardless of time, so most of them arrive late. The batches land
     one after another; the job stops after each and is started again from its saved progress.
     """
     spark, folder = job.spark, run_folder(job.spark, "replay")
-    for name, rows in tables.items():
+    for name in job.sources:
+        rows = read_table(spark, data_dir, name)
         dealt = rows.withColumn("batch", F.pmod(F.xxhash64(rows.columns[0]), batches))
         dealt.write.partitionBy("batch").parquet(f"{folder}/waiting/{name}")
         files.make_folder(spark, f"{folder}/landed/{name}")
-    streams = [stream_table(spark, f"{folder}/landed/{name}", name) for name in tables]
     for batch in range(batches):
-        for name in tables:
+        for name in job.sources:
             waiting = f"{folder}/waiting/{name}/batch={batch}"
             if files.exists(spark, waiting):
                 files.move(spark, waiting, f"{folder}/landed/{name}/{batch}")
-        job.start(*streams).awaitTermination()
+        job.start(f"{folder}/landed").awaitTermination()
     return job.read()

@@ -24,6 +24,8 @@ class SentimentBoard(StreamJob):
     an article that has dropped out cannot return, and a copy of one still there is recognised.
     """
 
+    sources = ("articles",)
+
     _SCHEMA = (
         "name_key string, newest_at timestamp, headlines bigint, score double, "
         "articles array<struct<article_id: bigint, published_at: timestamp, compound: double>>"
@@ -59,6 +61,8 @@ class SentimentBoard(StreamJob):
 class BurstWatch(StreamJob):
     """Each company's bursts of coverage. A late article may extend a burst or join two."""
 
+    sources = ("articles",)
+
     _SCHEMA = (
         "name_key string, "
         "bursts array<struct<burst_start: timestamp, burst_end: timestamp, mentions: bigint, outlets: bigint>>"
@@ -92,6 +96,8 @@ class FirstQuotes(StreamJob):
     the tickers and the stretch of time that it touches. An answer can only improve, so the best wins.
     """
 
+    sources = ("articles", "quote_feed")
+
     _EVENT_SCHEMA = "ticker string, at_micros bigint, article_id bigint, seq bigint, close double"
     _SCHEMA = "article_id bigint, ticker string, published_at timestamp, seq bigint, fetched_at timestamp, close double"
 
@@ -131,6 +137,8 @@ class FirstQuotes(StreamJob):
 class ResponseIngest(StreamJob):
     """Unpacks responses into `articles`, sets unusable ones aside in `quarantine`, and counts both by hour."""
 
+    sources = ("news_responses",)
+
     _ARTICLE_SCHEMA = (
         "response_id bigint, pos int, ticker string, fetched_at timestamp, source_name string, title string, "
         "url string, published_at timestamp"

@@ -4,30 +4,37 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.rolling import later_bars, previous
-from quotemill.operators.bars import dated_quotes
+from quotemill.operators.bars import dated_quotes, stored_bars
 from quotemill.operators.indicators import TRACKED_BARS, TRACKED_SCHEMA, newest_indicators
 from quotemill.operators.ordering import keep_latest
 from quotemill.schemas import BAR_KEY, BAR_SCHEMA
 from quotemill.sources.versioned import VersionedTable
 from quotemill.streaming.base import PublishedRows, StreamJob
-from quotemill.streaming.state import keep_newest
+from quotemill.streaming.state import newest_quotes
 
 _BEFORE_ANY_SEQ = -(2**63)
 
 
 class HistoryUpsert(StreamJob):
-    """A typed history in which each bar is the provider's row with the highest `seq` so far."""
+    """A typed history in which each bar is the provider's row with the highest `seq` so far.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A new table starts with the bars of `price_history`, which have no `seq` and yield to any provider row.
+    """
+
+    sources = ("quote_feed",)
+
+    def __init__(self, spark: SparkSession, folder: str, price_history: DataFrame):
         super().__init__(spark, folder)
+        self._price_history = price_history
         self._bars = VersionedTable(spark, f"{folder}/bars", f"{BAR_SCHEMA}, seq bigint", _highest_seq)
 
-    def seed(self, bars: DataFrame) -> None:
-        """Start from stored bars, which any provider row replaces. Does nothing once the table exists."""
+    def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
         if not self._bars.exists():
-            self._bars.replace(bars.withColumn("seq", F.lit(None).cast("bigint")))
+            self._bars.replace(stored_bars(self._price_history).withColumn("seq", F.lit(None).cast("bigint")))
+        return super().start(landing_dir, every)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return dated_quotes(feed)
@@ -47,6 +54,7 @@ def _highest_seq(rows: DataFrame) -> DataFrame:
 class Board(StreamJob):
     """One row per ticker, made from its last `bars_needed` bars. Each batch publishes the tickers it changed."""
 
+    sources = ("quote_feed",)
     bars_needed: int
     schema: str
 
@@ -59,8 +67,7 @@ class Board(StreamJob):
         """A ticker's row from its last bars."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        quotes = dated_quotes(feed).select(*BAR_KEY, "seq", "close", "volume")
-        return keep_newest(quotes, "ticker", F.unix_date("trade_date"), F.col("seq"), self.bars_needed, one_per_time=True)
+        return newest_quotes(dated_quotes(feed), self.bars_needed)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         self._board.publish(self.figures(batch), batch_id)

@@ -1,57 +1,51 @@
 """Stateful stream operators that reduce each task's rows before the shuffle, so a hot key sends few."""
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_ENTRY_SCHEMA = "key string, time bigint, tiebreak bigint, payload string"
-_STATE_SCHEMA = "time array<bigint>, tiebreak array<bigint>, payload array<string>"
-_STATE_FIELDS = ["time", "tiebreak", "payload"]
+# A bar's numbers pass through pandas as text, which keeps nulls apart from NaN and integers exact.
+_BAR_TYPES = {"day": "int", "seq": "bigint", "close": "string", "volume": "string"}
 
 
-def keep_newest(
-    stream: DataFrame, key: str, time: Column, tiebreak: Column, count: int, one_per_time: bool = False
-) -> DataFrame:
-    """Hold each key's `count` newest rows as state, and emit all of them whenever they change.
+def newest_quotes(quotes: DataFrame, count: int) -> DataFrame:
+    """Hold each ticker's last `count` bars as state, and emit all of them whenever they change.
 
-    Rows rank by two non-null integers, `time` and then `tiebreak`; rows equal in both are copies. With
-    `one_per_time`, a higher tiebreak replaces the row of its time. A row that drops out can never
-    return, so the state is bounded without a watermark and the order of arrival does not matter.
+    The highest `seq` of a day wins. A day that drops out can never return, so the state is bounded
+    without a watermark, and the order of arrival does not matter.
     """
-    identity = ["key", "time"] if one_per_time else ["key", "time", "tiebreak"]
-
-    def newest_first(entries: pd.DataFrame) -> pd.DataFrame:
-        return entries.sort_values(["time", "tiebreak"], ascending=False).drop_duplicates(identity)
 
     def reduce_locally(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for entries in chunks:
-            yield newest_first(entries).groupby("key", sort=False).head(count)
-
-    def update(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = tuple(map(list, state.get)) if state.exists else None
-        held = pd.DataFrame({"key": group[0], **dict(zip(_STATE_FIELDS, before))}) if before else None
-        for entries in chunks:
-            held = newest_first(pd.concat([held, entries])).head(count)
-        after = tuple(held[name].tolist() for name in _STATE_FIELDS)
-        if after != before:
-            state.update(after)
-            yield held
-
-    # As JSON the other columns pass through pandas untouched, where a null would turn integers into floats.
-    payload = stream.drop(key).schema
-    entries = stream.select(key, time.cast("bigint"), tiebreak.cast("bigint"), F.to_json(F.struct(*payload.names)))
+        for chunk in chunks:
+            bars = chunk.sort_values(["day", "seq"], ascending=False).drop_duplicates(["ticker", "day"])
+            yield bars.groupby("ticker", sort=False).head(count)
+
+    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        bars = before = list(zip(*state.get)) if state.exists else []
+        for chunk in chunks:
+            arrived = zip(*(chunk[name].tolist() for name in _BAR_TYPES))
+            by_day = {bar[0]: bar for bar in sorted([*arrived, *bars], key=itemgetter(0, 1))}
+            bars = list(by_day.values())[-count:]
+        if bars != before:
+            columns = dict(zip(_BAR_TYPES, map(list, zip(*bars))))
+            state.update(tuple(columns.values()))
+            yield pd.DataFrame({"ticker": key[0], **columns})
+
+    typed = [F.col(name).cast(kind) for name, kind in _BAR_TYPES.items()]
+    rows = quotes.withColumn("day", F.unix_date("trade_date")).select("ticker", *typed)
+    state_schema = ", ".join(f"{name} array<{kind}>" for name, kind in _BAR_TYPES.items())
     return (
-        entries.toDF("key", *_STATE_FIELDS)
-        .mapInPandas(reduce_locally, _ENTRY_SCHEMA)
-        .groupBy("key")
-        .applyInPandasWithState(update, _ENTRY_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-        .select(F.col("key").alias(key), F.from_json("payload", payload, {"mode": "FAILFAST"}).alias("row"))
-        .select(key, "row.*")
+        rows.mapInPandas(reduce_locally, rows.schema)
+        .groupBy("ticker")
+        .applyInPandasWithState(update, rows.schema, state_schema, "update", GroupStateTimeout.NoTimeout)
+        .withColumn("trade_date", F.date_from_unix_date("day"))
+        .select("ticker", "trade_date", "seq", F.col("close").cast("double"), F.col("volume").cast("bigint"))
     )
 
 
