@@ -29,11 +29,14 @@ CSV_COLUMNS = {
     "stock_splits": ("Stock Splits", parse_double),
 }
 
-# What a ticker cannot show in a file name, as (pattern, character, escape): separators, wildcards,
-# and the first characters that hide a file from Spark.
+# What a file name cannot show, as (pattern, character, escape): path separators, the first characters
+# that hide a file from Spark, and a percent sign that would read as an escape.
 _NAME_ESCAPES = [
-    (pattern, character, f"%{ord(character):02X}")
-    for pattern, character in [*((f"\\{sign}", sign) for sign in "%/\\:*?[]{}"), (r"^\.", "."), ("^_", "_")]
+    ("%(?=[0-9A-F]{2})", "%", "%25"),
+    ("/", "/", "%2F"),
+    (":", ":", "%3A"),
+    (r"^\.", ".", "%2E"),
+    ("^_", "_", "%5F"),
 ]
 
 
@@ -41,9 +44,14 @@ def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's history files as (`file_name`, `content`). A missing folder has none."""
     if not files.exists(spark, folder):
         return no_rows(spark, TABLE_SCHEMAS["history_files"])
-    texts = spark.read.schema("content string").text(folder, wholetext=True, pathGlobFilter=f"*{FILE_SUFFIX}")
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return texts.select(file_name.alias("file_name"), "content")
+    texts = spark.read.schema("content string").text(folder, wholetext=True, pathGlobFilter="*.csv")
+    file_name = _unescaped(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
+    return texts.select(file_name.alias("file_name"), "content").where(F.col("file_name").endswith(FILE_SUFFIX))
+
+
+def write_history_files(history_files: DataFrame, folder: str) -> None:
+    """Put (`file_name`, `content`) rows into the folder, where `read_history_folder` finds them again."""
+    files.write_files(history_files.withColumn("file_name", _escaped(F.col("file_name"))), folder)
 
 
 def write_history_folder(bars: DataFrame, folder: str) -> None:
@@ -54,7 +62,7 @@ def write_history_folder(bars: DataFrame, folder: str) -> None:
     body = F.array_join(F.sort_array(F.collect_list(line)), "\n")
     content = F.concat(F.lit(f"{header}\n"), body, F.lit("\n"))
     per_ticker = spread(bars, "ticker").groupBy("ticker").agg(content.alias("content"))
-    files.write_files(per_ticker.withColumn("file_name", _file_name(F.col("ticker"))), folder)
+    write_history_files(per_ticker.withColumn("file_name", _file_name()), folder)
 
 
 def file_bars(history_files: DataFrame) -> DataFrame:
@@ -85,7 +93,7 @@ def folder_states(tickers: DataFrame, folder: str) -> DataFrame:
     """
     spark = tickers.sparkSession
     states = tickers.select("ticker").join(file_states(read_history_folder(spark, folder)), "ticker", "left")
-    unseen_name = F.when(F.col("broken").isNull(), _file_name(F.col("ticker")))
+    unseen_name = F.when(F.col("broken").isNull(), _escaped(_file_name()))
     return states.withColumn("broken", F.coalesce("broken", files.file_exists(spark, folder, unseen_name)))
 
 
@@ -140,14 +148,21 @@ def _lines(history_files: DataFrame) -> DataFrame:
     )
 
 
-def _file_name(ticker: Column) -> Column:
-    for pattern, _, escape in _NAME_ESCAPES:
-        ticker = F.regexp_replace(ticker, pattern, escape)
-    return F.concat(ticker, F.lit(FILE_SUFFIX))
+def _file_name() -> Column:
+    return F.concat("ticker", F.lit(FILE_SUFFIX))
 
 
 def _with_ticker(history_files: DataFrame) -> DataFrame:
-    ticker = F.left("file_name", F.length("file_name") - len(FILE_SUFFIX))
+    return history_files.withColumn("ticker", F.left("file_name", F.length("file_name") - len(FILE_SUFFIX)))
+
+
+def _escaped(file_name: Column) -> Column:
+    for pattern, _, escape in _NAME_ESCAPES:
+        file_name = F.regexp_replace(file_name, pattern, escape)
+    return file_name
+
+
+def _unescaped(file_name: Column) -> Column:
     for _, character, escape in reversed(_NAME_ESCAPES):
-        ticker = F.replace(ticker, F.lit(escape), F.lit(character))
-    return history_files.withColumn("ticker", ticker)
+        file_name = F.replace(file_name, F.lit(escape), F.lit(character))
+    return file_name

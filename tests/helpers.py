@@ -40,7 +40,7 @@ def arrow_table(schema: str, rows: list) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     """`arrow_table` as a DataFrame."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), TABLE_SCHEMAS.get(schema, schema))
 
 
 def bar_rows(closes, ticker: str = "A") -> list[tuple]:

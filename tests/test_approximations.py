@@ -32,7 +32,7 @@ def test_quantiles_are_returns_of_nearly_the_right_rank(spark, tables):
 def test_reach_is_estimated_closely(spark, tables):
     estimated = records(responses.approx_news_reach(spark, tables), "period")
     for row, exact in zip(estimated, records(run_sql(responses_sql.EXACT_NEWS_REACH, tables), "period"), strict=True):
-        assert row["sightings"] == exact["sightings"]
+        assert (row.pop("period"), row["sightings"]) == (exact.pop("period"), exact["sightings"])
         assert row == pytest.approx(exact, rel=0.03)
 
 
@@ -55,7 +55,7 @@ def test_peers_are_exact_and_nearly_complete(spark):
 
 def test_peers_near_the_threshold_are_found_beside_copies_and_flat_tickers(spark):
     random = np.random.default_rng(5)
-    sector = random.normal(size=60) + 0.45 * random.normal(size=(60, 60))
+    sector = random.normal(size=60) + 0.45 * random.normal(size=(100, 60))
     series = np.vstack([sector, np.tile(random.normal(size=60), (20, 1)), random.normal(size=(60, 60))])
     rows = [
         (f"T{number:03d}", day(offset), value)

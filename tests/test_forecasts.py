@@ -56,7 +56,7 @@ def test_the_anchor_names_the_scored_row(spark, anchor, rows_ahead, expected):
 
 def test_short_and_failing_tickers_are_named_and_disturb_no_other(spark):
     good = random_walk(90)
-    overflowing = [close * 1e200 for close in good]
+    overflowing = [close * 4e305 for close in good]
     mixed = bars_of(spark, SHORT=range(1, 63), FLAT=[5] * 90, HUGE=overflowing, A=good).orderBy(F.rand(1))
     made, skipped = forecast_prices(mixed)
     reasons = [("FLAT", "too_little_history"), ("HUGE", "fit_failed"), ("SHORT", "too_little_history")]
@@ -65,7 +65,7 @@ def test_short_and_failing_tickers_are_named_and_disturb_no_other(spark):
 
 
 def test_failed_fits_are_reported_by_the_evaluations(spark, caplog):
-    bars = bars_of(spark, A=random_walk(90), HUGE=[close * 1e200 for close in random_walk(90)])
+    bars = bars_of(spark, A=random_walk(90), HUGE=[close * 4e305 for close in random_walk(90)])
     assert set(tuples(evaluation.input_importance(features.training_rows(bars)), "ticker")) == {("A",)}
     assert "1 with reason fit_failed, such as HUGE" in caplog.text
 
