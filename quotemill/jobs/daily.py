@@ -13,9 +13,9 @@ from quotemill.operators.bars import latest_quotes
 from quotemill.operators.responses import failed_fetches, response_sentiment
 from quotemill.operators.summary import build_summary
 from quotemill.schemas import BAR_COLUMNS
-from quotemill.session import checkpoint
+from quotemill.session import checkpoint, spread
 from quotemill.sources.reports import report
-from quotemill.sources.summary_json import read_summary_json, write_summary_json
+from quotemill.sources.summary_json import write_summary_json
 from quotemill.sources.summary_xml import write_summary_xml
 from quotemill.sources.tables import read_tables
 
@@ -51,13 +51,15 @@ def summarise(
     reports_dir: str | None = None,
 ) -> DataFrame:
     """The record of every company that gets a forecast, after reporting those that do not."""
-    forecasts, skipped = forecast_prices(bars, anchor)
-    report(skipped, "skipped_forecasts", reports_dir)
+    forecasts = forecast_prices(spread(bars, "ticker"), anchor)
+    report(forecasts.skipped(bars), "skipped_forecasts", reports_dir)
     sentiment = score_news(companies, responses, lexicon, reports_dir)
-    return build_summary(companies, latest_quotes(bars), sentiment, with_projection(forecasts), run_time)
+    return build_summary(companies, latest_quotes(bars), sentiment, with_projection(forecasts.made()), run_time)
 
 
-def score_news(companies: DataFrame, responses: DataFrame, lexicon: DataFrame, reports_dir: str | None = None) -> DataFrame:
+def score_news(
+    companies: DataFrame, responses: DataFrame, lexicon: DataFrame, reports_dir: str | None = None
+) -> DataFrame:
     """Every company's sentiment, after reporting those whose fetch failed or held no headlines."""
     sentiment = checkpoint(response_sentiment(companies, responses, lexicon))
     report(failed_fetches(sentiment), "missing_news", reports_dir)

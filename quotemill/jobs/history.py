@@ -27,6 +27,19 @@ class Refresh:
         refreshed = self.bars.select("ticker").distinct()
         return self.plan.join(refreshed, "ticker", "left_anti").select("ticker", reason.alias("reason"))
 
+    def status(self) -> DataFrame:
+        """Per company its `status` (ok, no_data or failed) and the extent of its saved history."""
+        extents = self.bars.groupBy("ticker").agg(
+            F.count("*").alias("bars"),
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+            F.max_by("close", "trade_date").alias("last_close"),
+            F.try_sum("volume").alias("total_volume"),
+        )
+        status = F.when(F.col("mode") == "failed", "failed").when(F.col("bars").isNull(), "no_data").otherwise("ok")
+        listed = self.plan.select("ticker", "mode").join(extents, "ticker", "left")
+        return listed.select("ticker", status.alias("status"), *extents.drop("ticker").columns).fillna({"bars": 0})
+
 
 def refresh_histories(companies: DataFrame, feed: DataFrame, today: date, output: OutputFolder) -> Refresh:
     """Add the feed's later days to every listed company's history, save both copies and report the rest.
@@ -60,26 +73,3 @@ def save_typed_copy(companies: DataFrame, feed: DataFrame, today: date, output:
         .union(tagged(store.read().join(sound, "ticker", "left_anti"), "carried"))
     )
     return Refresh(plan, saved.where(F.col("origin") != "carried"))
-
-
-def history_status(companies: DataFrame, output: OutputFolder) -> DataFrame:
-    """Per company the `status` (ok, no_data or failed) and extent of its saved CSV history."""
-    extents = (
-        file_bars(read_history_folder(companies.sparkSession, output.history_csv))
-        .groupBy("ticker")
-        .agg(
-            F.count("*").alias("bars"),
-            F.min("trade_date").alias("first_date"),
-            F.max("trade_date").alias("last_date"),
-            F.max_by("close", "trade_date").alias("last_close"),
-            F.try_sum("volume").alias("total_volume"),
-        )
-    )
-    status = F.when(F.col("broken"), "failed").when(F.col("bars").isNull(), "no_data").otherwise("ok")
-    return (
-        folder_states(companies, output.history_csv)
-        .select("ticker", "broken")
-        .join(extents, "ticker", "left")
-        .select("ticker", status.alias("status"), *extents.drop("ticker").columns)
-        .fillna({"bars": 0})
-    )

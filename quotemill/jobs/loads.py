@@ -13,6 +13,7 @@ from quotemill.operators.quality import judge_quotes
 from quotemill.operators.refresh import pending_bars, plan_refresh, stored_states
 from quotemill.operators.responses import LINK_SCHEMA, merge_links, sighted_links
 from quotemill.schemas import BAR_KEY, BAR_SCHEMA
+from quotemill.session import spread
 from quotemill.sources.versioned import VersionedTable
 
 
@@ -72,7 +73,7 @@ class IndicatorTable:
         from_here_on = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
         # Only the rows to redo, and the bars that their frames reach back to, enter the rolling windows.
         needed = (
-            held.join(arrived, list(BAR_KEY), "full")
+            spread(held.join(arrived, list(BAR_KEY), "full"), "ticker")
             .withColumn("bar", F.row_number().over(by_date()))
             .withColumn("is_context", F.min(touched_bar).over(from_here_on) - bar < TRACKED_BARS)
             .withColumn("is_stale", bar - F.max(touched_bar).over(so_far()) < TRACKED_BARS)

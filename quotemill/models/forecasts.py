@@ -1,5 +1,7 @@
 """Price forecasts from one random forest per ticker."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import round_scaled
 from quotemill.functions.rolling import trailing
 from quotemill.models import features
-from quotemill.models.fitting import Model, per_group, predict, without_failures
+from quotemill.models.fitting import DEFAULT_MODEL, Model, per_group, predict, without_failures
 from quotemill.operators.indicators import RSI_PERIOD
 from quotemill.schemas import BAR_KEY
 from quotemill.session import checkpoint
@@ -21,10 +23,27 @@ _PATH_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class Forecasts:
+    """The saved `outcomes` of the fits, one row per ticker that had enough history."""
+
+    outcomes: DataFrame
+
+    def made(self) -> DataFrame:
+        """The forecasts, each with the `base_date` and `base_close` that it starts from."""
+        return self.outcomes.where(F.col("error").isNull()).drop("error")
+
+    def skipped(self, history: DataFrame) -> DataFrame:
+        """The tickers of `history` without a forecast, with the `reason`: too_little_history or fit_failed."""
+        reason = F.when(F.col("error").isNotNull(), "fit_failed").otherwise("too_little_history")
+        tickers = history.select("ticker").distinct().join(self.outcomes, "ticker", "left")
+        return tickers.where(F.col("prediction").isNull()).select("ticker", reason.alias("reason"))
+
+
 def forecast_prices(
-    bars: DataFrame, anchor: str = "last_labelled", rows_ahead: int = 1, model: Model = Model()
-) -> tuple[DataFrame, DataFrame]:
-    """Each ticker's forecast of the close `rows_ahead` on, and the tickers without one, with the `reason`.
+    bars: DataFrame, anchor: str = "last_labelled", rows_ahead: int = 1, model: Model = DEFAULT_MODEL
+) -> Forecasts:
+    """Fit each ticker's forest to predict the close `rows_ahead` feature rows on, and score one row.
 
     The anchor `last_labelled` scores the newest row that has a target. That is what the daily summary
     has always published, but the forest has seen that target: it estimates the latest close rather than
@@ -43,10 +62,7 @@ def forecast_prices(
             "error",
         )
     )
-    reason = F.when(F.col("error").isNotNull(), "fit_failed").otherwise("too_little_history")
-    tickers = bars.select("ticker").distinct().join(outcomes, "ticker", "left")
-    skipped = tickers.where(F.col("prediction").isNull()).select("ticker", reason.alias("reason"))
-    return outcomes.where(F.col("error").isNull()).drop("error"), skipped
+    return Forecasts(outcomes)
 
 
 def with_projection(forecasts: DataFrame, steps: int = WEEK_STEPS) -> DataFrame:
@@ -56,7 +72,7 @@ def with_projection(forecasts: DataFrame, steps: int = WEEK_STEPS) -> DataFrame:
     return forecasts.withColumns({"next_day": round_scaled(prediction), "next_week": round_scaled(next_week)})
 
 
-def forecast_paths(bars: DataFrame, steps: int = WEEK_STEPS, model: Model = Model()) -> DataFrame:
+def forecast_paths(bars: DataFrame, steps: int = WEEK_STEPS, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Per ticker the closes of the next weekdays, each predicted from the one before, with their indicators.
 
     A predicted bar opens at the close before it, spans those two prices and repeats the last volume.
@@ -83,7 +99,8 @@ def forecast_paths(bars: DataFrame, steps: int = WEEK_STEPS, model: Model = Mode
             )
         return {name: [row[name] for row in path] for name in path[0]}
 
-    return without_failures(per_group(rows.select(*BAR_KEY, *features.INPUTS, "target", newest_closes), walk, _PATH_SCHEMA))
+    histories = rows.select(*BAR_KEY, *features.INPUTS, "target", newest_closes)
+    return without_failures(per_group(histories, walk, _PATH_SCHEMA))
 
 
 def _next_bar(bar: dict, close: float) -> dict:

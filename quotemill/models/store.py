@@ -14,20 +14,23 @@ from quotemill.sources.versioned import VersionedTable
 _ARRAY_TYPES = {"roots": "<i4", "feature": "i1", "value": "<f8", "left": "<i4", "importance": "<f8"}
 _FOREST_SCHEMA = "trained_through date, " + ", ".join(f"`{name}` binary" for name in _ARRAY_TYPES)
 
+# A forest takes about a megabyte, and readers and writers hold a whole row group in memory.
+_WRITE_OPTIONS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "4"}
+
 
 class ModelStore:
     """One row per ticker, holding its forest and `trained_through`, the date of the last target it saw."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, f"ticker string, {_FOREST_SCHEMA}, error string")
+        schema = f"ticker string, {_FOREST_SCHEMA}, error string"
+        self._table = VersionedTable(spark, path, schema, write_options=_WRITE_OPTIONS)
 
     def fit(self, training: DataFrame, settings: ForestSettings = ForestSettings()) -> None:
         """Replace the store by a forest for every ticker of the training rows."""
 
         def fit_and_pack(rows: pa.Table) -> dict:
-            forest = Model(settings=settings).fit(rows)
-            packed = {name: [getattr(forest, name).astype(kind).tobytes()] for name, kind in _ARRAY_TYPES.items()}
-            return packed | {"trained_through": [rows["target_date"][-1].as_py()]}
+            row = _pack(Model(settings=settings).fit(rows)) | {"trained_through": rows["target_date"][-1].as_py()}
+            return {name: [value] for name, value in row.items()}
 
         report_failures(self._table.replace(per_group(training, fit_and_pack, _FOREST_SCHEMA)))
 
@@ -39,10 +42,10 @@ class ModelStore:
 
         @F.arrow_udf("array<double>")
         def predictions(inputs: pa.Array, packed: pa.Array) -> pa.Array:
-            made = []
-            for values, arrays in zip(inputs, packed):
-                forest = Forest(**{name: np.frombuffer(arrays[name].as_py(), kind) for name, kind in _ARRAY_TYPES.items()})
-                made.append(forest.predict(values.values.to_numpy().reshape(-1, len(INPUTS))))
+            made = [
+                _unpack(forest.as_py()).predict(rows.values.to_numpy().reshape(-1, len(INPUTS)))
+                for rows, forest in zip(inputs, packed)
+            ]
             return pa.array(made, pa.list_(pa.float64()))
 
         row = F.struct("trade_date", "close", F.array(*(F.col(name).cast("double") for name in INPUTS)).alias("inputs"))
@@ -55,3 +58,11 @@ class ModelStore:
             .select("ticker", "trained_through", F.inline(F.arrays_zip("rows", "prediction")))
             .select("ticker", "rows.trade_date", "rows.close", "trained_through", "prediction")
         )
+
+
+def _pack(forest: Forest) -> dict[str, bytes]:
+    return {name: getattr(forest, name).astype(kind).tobytes() for name, kind in _ARRAY_TYPES.items()}
+
+
+def _unpack(arrays: dict[str, bytes]) -> Forest:
+    return Forest(**{name: np.frombuffer(arrays[name], kind) for name, kind in _ARRAY_TYPES.items()})

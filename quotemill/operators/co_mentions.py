@@ -65,7 +65,7 @@ def linked_tickers(links: DataFrame, companies: DataFrame) -> DataFrame:
     """The ticker pairs behind `linked_names`, with `ticker_a` the lower."""
     names = name_keys(companies)
     one, other = F.col("one"), F.col("other")
-    with_one = checkpoint(links.join(names.toDF("one", "name_a"), "name_a"))
+    with_one = salted_join(links, names.toDF("one", "name_a"), ["name_a"], "name_b")
     return (
         salted_join(with_one, names.toDF("other", "name_b"), ["name_b"], "one")
         .where((F.col("name_a") != F.col("name_b")) | (one < other))
@@ -84,13 +84,16 @@ def linked_groups(links: DataFrame, companies: DataFrame) -> DataFrame:
     edges = links.where(~is_self).select("name_a", "name_b")
     neighbours = links.select("name_a", "name_b").union(edges.select("name_b", "name_a")).toDF("node", "name_key")
     # Every linked name is among its own neighbours, which counts the company itself once too often.
-    degrees = salted_join(neighbours, names, ["name_key"], "node").groupBy("node").agg((F.sum("tickers") - 1).alias("links"))
+    weighted = salted_join(neighbours, names, ["name_key"], "node")
+    degrees = weighted.groupBy("node").agg((F.sum("tickers") - 1).alias("links"))
     members = checkpoint(
         degrees.join(connected_components(edges), "node", "left")
         .select(F.col("node").alias("name_key"), "links", F.coalesce("component", "node").alias("component"))
         .join(names, "name_key")
     )
-    groups = members.groupBy("component").agg(F.min("lowest").alias("group_ticker"), F.sum("tickers").alias("group_size"))
+    groups = members.groupBy("component").agg(
+        F.min("lowest").alias("group_ticker"), F.sum("tickers").alias("group_size")
+    )
     grouped = salted_join(members, groups, ["component"], "name_key")
     return salted_join(tickers, grouped, ["name_key"], "ticker", "left").select(
         "ticker",

@@ -65,7 +65,8 @@ def selectable_companies(records: DataFrame, order: Sequence[str]) -> DataFrame:
     """The list of names in `order`, and `opens_ticker`, which is another ticker where a name repeats."""
     entries = number_rows(records.select("ticker", "name", *order), order, "list_place")
     opened = first_per_name(entries, order).select("name", F.col("ticker").alias("opens_ticker"))
-    return salted_join(entries, opened, ["name"], "ticker", "left").select("list_place", "ticker", "name", "opens_ticker")
+    listed = salted_join(entries, opened, ["name"], "ticker", "left")
+    return listed.select("list_place", "ticker", "name", "opens_ticker")
 
 
 def look_up_requests(requests: DataFrame, by_name: DataFrame) -> DataFrame:
@@ -76,9 +77,12 @@ def look_up_requests(requests: DataFrame, by_name: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, records: DataFrame, order: Sequence[str], bars: DataFrame) -> DataFrame:
     """Per request its company's figures and the end of its chart; `status` is ok, no_history or not_found."""
-    ends = chart_ends(bars).select("ticker", "chart_bars", "chart_from", F.col("trade_date").alias("chart_to"), *PLOTTED)
-    figures = with_figures(first_per_name(records, order)).select("ticker", "name", "close", "label", "delta_day", "delta_week")
-    pages = figures.join(ends, "ticker", "left")
+    ends = chart_ends(bars).withColumnRenamed("trade_date", "chart_to")
+    pages = (
+        with_figures(first_per_name(records, order))
+        .select("ticker", "name", "close", "label", "delta_day", "delta_week")
+        .join(ends.select("ticker", "chart_bars", "chart_from", "chart_to", *PLOTTED), "ticker", "left")
+    )
     status = F.when(F.isnull("ticker"), "not_found").when(F.isnull("chart_bars"), "no_history").otherwise("ok")
     return look_up_requests(requests, pages).select("request_id", status.alias("status"), *pages.drop("name").columns)
 

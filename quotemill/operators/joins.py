@@ -12,9 +12,9 @@ BLOCK_ROWS = 1024
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a `lookup` with one row per key, spreading each key by a hash of `spread_by`.
+    """Join `rows` to a `lookup` with few rows per key, spreading each key by a hash of `spread_by`.
 
-    A lookup row is copied only for the salts that occur, so rare keys cost nothing extra.
+    A lookup row is copied only for the salts that occur, so rare keys cost little. `rows` is read twice.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), SALTS))
     copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import TOLERANCE, correlation, varies
+from quotemill.functions.numbers import TOLERANCE, correlation
 from quotemill.functions.rolling import by_date, trailing
 from quotemill.operators.bars import with_returns
 from quotemill.operators.indicators import with_moving_averages

@@ -14,7 +14,7 @@ from quotemill.session import checkpoint
 
 LANGUAGE = "pt"
 
-# Up to this many characters of names, about 100,000 companies, are broadcast as a search automaton.
+# A company list of up to this many characters, about 100,000 names, is broadcast.
 MAX_BROADCAST_CHARACTERS = 2_000_000
 
 _FRAGMENT_WIDTHS = (8, 4, 2, 1)
@@ -27,10 +27,20 @@ def name_keys(companies: DataFrame) -> DataFrame:
 
 
 def per_ticker(per_name: DataFrame, companies: DataFrame, how: str = "inner") -> DataFrame:
-    """Hand rows keyed by `name_key` to each company of that name. A left join keeps all companies."""
+    """Hand a name's results, few per `name_key`, to each of its companies. A left join keeps all companies."""
     return name_keys(companies).join(per_name, "name_key", how).drop("name_key")
 
 
+def mentioned_tickers(
+    mentions: DataFrame, companies: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS
+) -> DataFrame:
+    """Each mention once per company of its name. One name may hold a large share of all mentions."""
+    tickers = name_keys(companies).dropna()
+    if _characters(tickers) <= max_broadcast_characters:
+        return mentions.join(F.broadcast(tickers), "name_key").drop("name_key")
+    return salted_join(checkpoint(mentions), tickers, ["name_key"], "article_id").drop("name_key")
+
+
 def find_mentions(
     articles: DataFrame,
     companies: DataFrame,
@@ -44,8 +54,7 @@ def find_mentions(
     """
     names = name_keys(companies).select("name_key").dropna()
     texts = articles.where(F.col("language") == language)
-    characters = names.agg(F.sum(F.length("name_key"))).first()[0] or 0
-    search = _search_in_place if characters <= max_broadcast_characters else _search_by_join
+    search = _search_in_place if _characters(names) <= max_broadcast_characters else _search_by_join
     name_key = F.col("name_key")
     return (
         search(texts, names)
@@ -63,6 +72,10 @@ def find_mentions(
     )
 
 
+def _characters(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.length(F.concat(*texts.columns)))).first()[0] or 0
+
+
 def _search_in_place(texts: DataFrame, names: DataFrame) -> DataFrame:
     """One pass over each text finds all names, however many there are (Aho and Corasick, 1975)."""
     automaton = ahocorasick.Automaton()

@@ -76,7 +76,7 @@ def first_quote_after(stories: DataFrame, quotes: DataFrame) -> DataFrame:
     events = (
         keep_latest(quotes, ["ticker", "fetched_at"], "seq")
         .select("ticker", F.col("fetched_at").alias("at"), quote)
-        .unionByName(stories.select("ticker", F.col("published_at").alias("at"), "article_id"), allowMissingColumns=True)
+        .unionByName(stories.selectExpr("ticker", "published_at as at", "article_id"), allowMissingColumns=True)
         .withColumn("hour", utc_hour(F.col("at")))
     )
     later_hours = Window.partitionBy("ticker").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
@@ -96,5 +96,5 @@ def first_quote_after(stories: DataFrame, quotes: DataFrame) -> DataFrame:
         events.unionByName(carried, allowMissingColumns=True)
         .withColumn("first", F.min("quote").over(from_then_on))
         .where(F.isnull("quote") & (micros_between(F.col("at"), F.col("first.fetched_at")) <= DAY_MICROS))
-        .select("article_id", "ticker", F.col("at").alias("published_at"), "first.seq", "first.fetched_at", "first.close")
+        .selectExpr("article_id", "ticker", "at as published_at", "first.seq", "first.fetched_at", "first.close")
     )

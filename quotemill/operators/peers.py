@@ -78,7 +78,8 @@ def _unit_vectors(returns: DataFrame, min_returns: int) -> DataFrame:
             ((F.count("*") >= min_returns) & varies("day_return")).alias("eligible"),
         )
         .where("eligible")
-        .select("quarter_start", "ticker", F.transform(F.sequence(F.lit(0), F.lit(_QUARTER_DAYS - 1)), component).alias("vector"))
+        .withColumn("vector", F.transform(F.sequence(F.lit(0), F.lit(_QUARTER_DAYS - 1)), component))
+        .select("quarter_start", "ticker", "vector")
     )
 
 

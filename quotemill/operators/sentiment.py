@@ -102,7 +102,8 @@ def standing_totals(mentions: DataFrame, lexicon: DataFrame, limit: int = HEADLI
 
 def outlet_tone(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per outlet and UTC month its mean `score`, and its `lean` against the mean of all outlets' articles."""
-    headlines = distinct_headlines(articles.dropna(subset=["source_name", "published_at"]), "source_name", "published_at")
+    needed = ["source_name", "published_at"]
+    headlines = distinct_headlines(articles.dropna(subset=needed), *needed)
     month_start = F.trunc(utc_date(F.col("published_at")), "month")
     outlets = checkpoint(
         score_headlines(headlines, lexicon, ["article_id"])

@@ -73,11 +73,11 @@ def label_changes(records: DataFrame) -> DataFrame:
 def track_record(records: DataFrame, bars: DataFrame) -> DataFrame:
     """Per ticker and horizon, how the published forecasts did against later closes and against no change."""
     horizons = [
-        F.struct(F.lit(name).alias("horizon"), F.col(column).alias("forecast"), F.date_add("quote_date", days).alias("due"))
+        F.struct(F.lit(name), F.col(column).alias("forecast"), F.date_add("quote_date", days))
         for name, (column, days) in _HORIZONS.items()
     ]
     published = current_records(records.where(F.col("quote_date").isNotNull()), ("ticker", "quote_date"))
-    forecasts = published.select("ticker", "close", F.inline(F.array(*horizons)))
+    forecasts = published.select("ticker", "close", F.inline(F.array(*horizons)).alias("horizon", "forecast", "due"))
     closes = bars.select("ticker", F.col("trade_date").alias("due"), F.col("close").alias("actual"))
     forecast, actual, close = F.col("forecast"), F.col("actual"), F.col("close")
     return (

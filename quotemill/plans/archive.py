@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.operators import co_mentions, news_prices, sentiment
 from quotemill.operators.idioms import score_with_idioms
 from quotemill.operators.market import correlate_pairs
-from quotemill.operators.mentions import LANGUAGE, per_ticker
+from quotemill.operators.mentions import LANGUAGE, mentioned_tickers, per_ticker
 from quotemill.operators.scoring import frequent_unscored_words, score_headlines
 from quotemill.plans.inputs import load_bars, load_companies, load_mentions, load_returns
 from quotemill.schemas import BAR_KEY
@@ -16,14 +16,15 @@ from quotemill.sources.tables import read_tables
 
 def news_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Portuguese article with each company that it names, and where it names it."""
-    matches = per_ticker(load_mentions(spark, data_dir), load_companies(spark, data_dir))
+    matches = mentioned_tickers(load_mentions(spark, data_dir), load_companies(spark, data_dir))
     return matches.select("article_id", "ticker", "in_title", "in_content", "published_at")
 
 
 def latest_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines that count for each company: its newest 20 articles, less those without a title."""
     titled = sentiment.newest_mentions(load_mentions(spark, data_dir)).where(F.col("title") != "")
-    return per_ticker(titled, load_companies(spark, data_dir)).select("ticker", "place", "article_id", "published_at", "title")
+    headlines = per_ticker(titled, load_companies(spark, data_dir))
+    return headlines.select("ticker", "place", "article_id", "published_at", "title")
 
 
 def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def co_mention_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_mention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company with the group that it forms with those named beside it, directly or through others."""
-    return co_mentions.linked_groups(co_mentions.linked_names(load_mentions(spark, data_dir)), load_companies(spark, data_dir))
+    links = co_mentions.linked_names(load_mentions(spark, data_dir))
+    return co_mentions.linked_groups(links, load_companies(spark, data_dir))
 
 
 def source_tone(spark: SparkSession, data_dir: str) -> DataFrame:

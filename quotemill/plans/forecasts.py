@@ -14,6 +14,7 @@ from quotemill.plans.inputs import load_bars, load_companies, load_feed_bars, lo
 from quotemill.schemas import BAR_KEY
 from quotemill.session import run_folder
 from quotemill.sources.reports import report
+from quotemill.sources.tables import read_table
 
 # The pooled model learns from the days before this one and is scored on the rest.
 POOLED_CUTOFF = date(2024, 1, 1)
@@ -98,7 +99,8 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions with and without news sentiment, to see whether it would help the forecast."""
     rows = with_standing_sentiment(training_matrix(spark, data_dir), standing_sentiment(spark, data_dir))
-    return evaluation.compare_with_sentiment(rows.select(*BAR_KEY, *features.INPUTS, "target", F.col("score").alias("sentiment")))
+    sentiment = F.col("score").alias("sentiment")
+    return evaluation.compare_with_sentiment(rows.select(*BAR_KEY, *features.INPUTS, "target", sentiment))
 
 
 def forest_saved_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,8 @@ def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline's forecasts as published figures, to set beside the forests' day and week."""
-    return with_projection(linear_baseline(spark, data_dir)).select("ticker", *_BASE, "prediction", "next_day", "next_week")
+    forecasts = with_projection(linear_baseline(spark, data_dir))
+    return forecasts.select("ticker", *_BASE, "prediction", "next_day", "next_week")
 
 
 def pooled_return_model(spark: SparkSession, data_dir: str, cutoff: date = POOLED_CUTOFF) -> DataFrame:
@@ -125,6 +128,6 @@ def pooled_return_model(spark: SparkSession, data_dir: str, cutoff: date = POOLE
 
 
 def _forecasts(spark: SparkSession, data_dir: str, anchor: str, rows_ahead: int = 1) -> DataFrame:
-    forecasts, skipped = forecast_prices(load_bars(spark, data_dir), anchor, rows_ahead)
-    report(skipped, "skipped_forecasts")
-    return forecasts
+    forecasts = forecast_prices(load_bars(spark, data_dir), anchor, rows_ahead)
+    report(forecasts.skipped(read_table(spark, data_dir, "price_history")), "skipped_forecasts")
+    return forecasts.made()

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.jobs.history import history_status, refresh_histories, save_typed_copy
+from quotemill.jobs.history import refresh_histories, save_typed_copy
 from quotemill.jobs.loads import ScheduledHistory, validate_feed
 from quotemill.jobs.output import OutputFolder
 from quotemill.operators import bars, refresh
@@ -37,15 +37,20 @@ def history_refresh_restart(spark: SparkSession, data_dir: str, run_time: dateti
     """A recovery drill: each company's final state after a refresh that stopped midway and was run again.
 
     The first run saves the typed copy and replaces the stale files, but stops before it writes the
-    files of new tickers. The second knows nothing of it but the folders.
+    files of new tickers. The second knows nothing of it but the folders. A third reads the CSV files
+    back, and must find in them exactly the second's typed copy and nothing to add.
     """
     companies, feed = read_tables(spark, data_dir, "companies", "quote_feed")
     output = restore_output(spark, data_dir)
     stopped = save_typed_copy(companies, feed, run_time.date(), output)
     stale = stopped.plan.where(F.col("mode") == "incremental")
     history_csv.write_history_folder(stopped.bars.join(stale, "ticker", "left_semi"), output.history_csv)
-    refresh_histories(companies, feed, run_time.date(), output)
-    return history_status(companies, output)
+    restarted = refresh_histories(companies, feed, run_time.date(), output)
+    repeated = save_typed_copy(companies, feed, run_time.date(), output)
+    added = repeated.bars.where(F.col("origin") == "feed")
+    if not (added.isEmpty() and refresh.compare_copies(repeated.bars, restarted.bars).isEmpty()):
+        raise RuntimeError(f"The restarted refresh left unfinished or unequal histories in {output.root}")
+    return repeated.status()
 
 
 def history_daily_runs(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, days: int = 5) -> DataFrame:
@@ -115,7 +120,8 @@ def history_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = history_csv.audit_files(read_table(spark, data_dir, "history_files"))
     listed = load_companies(spark, data_dir).select("ticker", F.lit(True).alias("listed"))
     findings = audit.drop("file_name", "ticker").columns
-    return audit.join(listed, "ticker", "left").fillna({"listed": False}).select("file_name", "ticker", "listed", *findings)
+    marked = audit.join(listed, "ticker", "left").fillna({"listed": False})
+    return marked.select("file_name", "ticker", "listed", *findings)
 
 
 def history_copy_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from quotemill.operators.bars import daily_returns, feed_bars, stored_bars
 from quotemill.operators.mentions import find_mentions
 from quotemill.operators.summary import current_records
 from quotemill.session import run_folder, spread
-from quotemill.sources.files import write_files
+from quotemill.sources.history_csv import write_history_files
 from quotemill.sources.summary_json import parse_summaries, read_summary_archive
 from quotemill.sources.tables import read_table, read_tables
 
@@ -60,5 +60,5 @@ def load_current_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_output(spark: SparkSession, data_dir: str) -> OutputFolder:
     """A new output folder as earlier runs left it: the archived CSV histories, unchanged, as files."""
     output = OutputFolder(run_folder(spark, "output"))
-    write_files(read_table(spark, data_dir, "history_files"), output.history_csv)
+    write_history_files(read_table(spark, data_dir, "history_files"), output.history_csv)
     return output

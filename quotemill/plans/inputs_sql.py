@@ -1,4 +1,4 @@
-"""Common table expressions, in DuckDB's SQL, that several reference queries start from."""
+"""Common table expressions, in DuckDB's SQL, that several of the SQL checks start from."""
 
 NUMBERS = "open, high, low, close, volume, dividends, stock_splits"
 BY_DATE = "PARTITION BY ticker ORDER BY trade_date"

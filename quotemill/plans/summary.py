@@ -9,7 +9,14 @@ from quotemill.jobs.output import OutputFolder
 from quotemill.operators import dashboard, summary
 from quotemill.operators.responses import response_sentiment
 from quotemill.operators.summary import ARCHIVE_ORDER
-from quotemill.plans.inputs import RUN_TIME, load_bars, load_current_records, load_records, restore_output
+from quotemill.plans.inputs import (
+    RUN_TIME,
+    load_bars,
+    load_current_records,
+    load_records,
+    load_stored_bars,
+    restore_output,
+)
 from quotemill.schemas import RECORD_FIELDS
 from quotemill.session import checkpoint, run_folder
 from quotemill.sources import summary_json, summary_xml
@@ -32,7 +39,7 @@ def analysis_to_dashboard(spark: SparkSession, data_dir: str, run_time: datetime
 def daily_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The summary of the typed history as it stands, without refreshing or publishing anything."""
     companies, responses, lexicon = read_tables(spark, data_dir, "companies", "news_responses", "lexicon")
-    bars = load_bars(spark, data_dir).join(companies, "ticker", "left_semi")
+    bars = load_stored_bars(spark, data_dir).join(companies, "ticker", "left_semi")
     return summarise(companies, bars, responses, lexicon, run_time)
 
 
@@ -57,6 +64,20 @@ def summary_xml_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_xml.read_summary_xml(spark, path)
 
 
+def summary_json_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current records as a folder of JSON lines, for summaries too large for one file; read them back."""
+    folder = run_folder(spark, "summary_json")
+    summary_json.write_json_parts(load_current_records(spark, data_dir), folder)
+    return summary_json.read_json_parts(spark, folder)
+
+
+def summary_xml_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current records as a folder of XML documents, one per task, and read them back."""
+    folder = run_folder(spark, "summary_xml")
+    summary_xml.write_xml_parts(load_current_records(spark, data_dir), folder)
+    return summary_xml.read_xml_parts(spark, folder)
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's headline figures as displayed: last close, news label, and both forecasts with deltas."""
     return dashboard.with_figures(load_current_records(spark, data_dir)).select(
@@ -109,7 +130,8 @@ def company_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_company_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every dashboard request: the chosen company's figures and the end of its chart."""
     requests = read_table(spark, data_dir, "dashboard_requests")
-    return dashboard.answer_requests(requests, load_current_records(spark, data_dir), ARCHIVE_ORDER, load_bars(spark, data_dir))
+    records = load_current_records(spark, data_dir)
+    return dashboard.answer_requests(requests, records, ARCHIVE_ORDER, load_bars(spark, data_dir))
 
 
 def stock_screen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ _TEXTS = f"""
     name || ' (' || ticker || ')' AS heading, strftime(analyzed_at, '%d/%m/%Y %H:%M:%S') AS analyzed_text,
     printf('R$ %.2f', {cents("close")}) AS close_text,
     replace(printf('%.4f', sentiment), '-0.0000', '0.0000') AS score_text,
-    printf('R$ %.2f', {cents("next_day")}) AS next_day_text, printf('R$ %.2f', {cents("next_week")}) AS next_week_text"""
+    printf('R$ %.2f', {cents("next_day")}) AS next_day_text,
+    printf('R$ %.2f', {cents("next_week")}) AS next_week_text"""
 
 SUMMARY_JSON_SCAN = f"""
     WITH {_RECORDS} SELECT *, row_number() OVER (PARTITION BY ticker {_LATEST_FIRST}) = 1 AS is_current FROM records"""

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import parse_date, parse_wall_time, wall_time_text
@@ -75,6 +75,30 @@ def write_summary_json(records: DataFrame, order: list[str], path: str) -> bool:
     last_ticker = records.agg(F.max_by("ticker", F.struct(*order, "ticker"))).first()[0]
     if last_ticker is None:
         return False
+    comma = F.when(F.col("ticker") == last_ticker, "").otherwise(",")
+    line = F.concat(F.lit("    "), F.regexp_extract(_keyed_record(), r"(?s)^\{(.*)\}\z", 1), comma)
+    files.write_document(records.withColumn("line", line), [*order, "ticker"], path, "{\n", "}\n")
+    return True
+
+
+def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
+    """The document's records with their `list_place`. A missing or malformed one is logged and has none."""
+    records = parse_summaries(_pieces(spark, path))
+    numbered = number_rows(records, ["block", "piece", "pos"], "list_place")
+    return numbered.select("ticker", "list_place", *RECORD_FIELDS)
+
+
+def write_json_parts(records: DataFrame, folder: str) -> None:
+    """Write a new folder of JSON lines, each a document of one ticker. No step sees the whole summary."""
+    records.select(_keyed_record()).write.text(folder)
+
+
+def read_json_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that `write_json_parts` wrote."""
+    return parse_summaries(spark.read.schema("body string").text(folder)).drop("pos")
+
+
+def _keyed_record() -> Column:
     record = F.struct(
         F.col("name").alias("nome_empresa"),
         wall_time_text(F.col("analyzed_at")).alias("data_analise"),
@@ -92,18 +116,7 @@ def write_summary_json(records: DataFrame, order: list[str], path: str) -> bool:
             F.col("next_week").alias("proxima_semana"),
         ).alias("previsoes_ia"),
     )
-    keyed = F.to_json(F.create_map("ticker", record), {"ignoreNullFields": "false"})
-    comma = F.when(F.col("ticker") == last_ticker, "").otherwise(",")
-    line = F.concat(F.lit("    "), F.regexp_extract(keyed, r"(?s)^\{(.*)\}\z", 1), comma)
-    files.write_document(records.withColumn("line", line), [*order, "ticker"], path, "{\n", "}\n")
-    return True
-
-
-def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
-    """The document's records with their `list_place`. A missing or malformed one is logged and has none."""
-    records = parse_summaries(_pieces(spark, path))
-    numbered = number_rows(records, ["block", "piece", "pos"], "list_place")
-    return numbered.select("ticker", "list_place", *RECORD_FIELDS)
+    return F.to_json(F.create_map("ticker", record), {"ignoreNullFields": "false"})
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""The daily summary as one XML document.
+"""The daily summary as one XML document, or as a folder of them.
 
-Each company takes exactly one line. Spark's XML source gives a file to one task and writes a root per
-part, whereas lines are written and read by many tasks.
+In the single document each company takes exactly one line. Spark's XML source gives a file to one task
+and writes a root per part, whereas lines are written and read by many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ COMPANY_SCHEMA = """
     PrevisoesIA struct<proximo_dia: double, proxima_semana: double>
 """
 
+_READ_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
 _FORBIDDEN_IN_XML = r"[^\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
 
 
@@ -34,7 +35,34 @@ def write_summary_xml(records: DataFrame, order: list[str], path: str) -> bool:
     """
     if records.isEmpty():
         return False
-    company = F.struct(
+    element = F.btrim(F.to_xml(_company(), {"rowTag": COMPANY_TAG, "indent": ""}), F.lit("\n"))
+    line = F.concat(F.lit("  "), F.replace(element, F.lit("\n"), F.lit("&#xa;")))
+    head = f'<?xml version="1.0" encoding="UTF-8"?>\n<{ROOT_TAG}>\n'
+    files.write_document(records.withColumn("line", line), [*order, "ticker"], path, head, f"</{ROOT_TAG}>\n")
+    return True
+
+
+def read_summary_xml(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a document that `write_summary_xml` published; none if it is missing."""
+    lines = spark.read.text(path) if files.exists(spark, path) else no_rows(spark, "value string")
+    parsed = F.from_xml("value", COMPANY_SCHEMA, _READ_OPTIONS)
+    return _records(lines.where(F.col("value").startswith(f"  <{COMPANY_TAG} ")).select(parsed.alias("company")))
+
+
+def write_xml_parts(records: DataFrame, folder: str) -> None:
+    """Write a new folder with one well-formed document per task. No step sees the whole summary."""
+    elements = records.select(_company().alias("company")).select("company.*")
+    elements.write.xml(folder, rootTag=ROOT_TAG, rowTag=COMPANY_TAG)
+
+
+def read_xml_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of summary documents in any layout, one task per document."""
+    elements = spark.read.schema(COMPANY_SCHEMA).options(**_READ_OPTIONS).xml(folder, rowTag=COMPANY_TAG)
+    return _records(elements.select(F.struct("*").alias("company")))
+
+
+def _company() -> Column:
+    return F.struct(
         _allowed("ticker").alias("_ticker"),
         _allowed("name").alias("Nome"),
         wall_time_text(F.col("analyzed_at")).alias("DataAnalise"),
@@ -52,18 +80,9 @@ def write_summary_xml(records: DataFrame, order: list[str], path: str) -> bool:
             F.col("next_week").alias("proxima_semana"),
         ).alias("PrevisoesIA"),
     )
-    element = F.btrim(F.to_xml(company, {"rowTag": COMPANY_TAG, "indent": ""}), F.lit("\n"))
-    line = F.concat(F.lit("  "), F.replace(element, F.lit("\n"), F.lit("&#xa;")))
-    head = f'<?xml version="1.0" encoding="UTF-8"?>\n<{ROOT_TAG}>\n'
-    files.write_document(records.withColumn("line", line), [*order, "ticker"], path, head, f"</{ROOT_TAG}>\n")
-    return True
 
 
-def read_summary_xml(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a document that `write_summary_xml` published; none if it is missing."""
-    lines = spark.read.text(path) if files.exists(spark, path) else no_rows(spark, "value string")
-    parsed = F.from_xml("value", COMPANY_SCHEMA, {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"})
-    companies = lines.where(F.col("value").startswith(f"  <{COMPANY_TAG} ")).select(parsed.alias("company"))
+def _records(companies: DataFrame) -> DataFrame:
     company = F.col("company")
     quote, forecast = company["UltimaCotacao"], company["PrevisoesIA"]
     return companies.select(

@@ -1,8 +1,8 @@
 """A Parquet table that is changed by adding folders, never by overwriting them."""
 
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,7 @@ class VersionedTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     max_increments: int = 24
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -63,7 +64,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
         folder = f"{self.path}/{self.next_version():08d}-{label}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
+        writer.options(**self.write_options).partitionBy(*partition_by).parquet(folder)
         return self._scan([folder])
 
     def _scan(self, folders: list[str]) -> DataFrame:

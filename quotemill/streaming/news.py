@@ -1,11 +1,13 @@
 """Jobs over the streams of archive articles and of raw news responses."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import DAY_MICROS, utc_hour
+from quotemill.functions.dates import utc_date, utc_hour
 from quotemill.operators.bursts import COVERAGE_SCHEMA, daily_coverage, find_bursts
-from quotemill.operators.mentions import LANGUAGE, find_mentions, per_ticker
+from quotemill.operators.mentions import LANGUAGE, find_mentions, mentioned_tickers, per_ticker
 from quotemill.operators.news_prices import first_quote_after, live_quotes
 from quotemill.operators.ordering import keep_latest, top_row
 from quotemill.operators.scoring import score_headlines
@@ -93,41 +95,33 @@ class FirstQuotes(StreamJob):
 
     A stream-to-stream join would pair every story with every quote of its day, and needs a watermark
     to forget any. Both streams go to one event log instead, and each batch redoes the as-of join for
-    the tickers and the stretch of time that it touches. An answer can only improve, so the best wins.
+    the days that it touches. An answer can only improve, so the best one so far wins.
     """
 
     sources = ("articles", "quote_feed")
 
-    _EVENT_SCHEMA = "ticker string, at_micros bigint, article_id bigint, seq bigint, close double"
     _SCHEMA = "article_id bigint, ticker string, published_at timestamp, seq bigint, fetched_at timestamp, close double"
 
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame):
         super().__init__(spark, folder)
         self._companies = companies
-        self._events = VersionedTable(spark, f"{folder}/events", self._EVENT_SCHEMA)
+        self._events = VersionedTable(spark, f"{folder}/events", f"{self._SCHEMA}, day date")
         self._answers = VersionedTable(spark, f"{folder}/first_quotes", self._SCHEMA, _earliest_quote)
 
     def prepare(self, articles: DataFrame, feed: DataFrame) -> DataFrame:
         return _dated_articles(articles).unionByName(live_quotes(feed), allowMissingColumns=True)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        stories = per_ticker(find_mentions(batch.drop("ticker"), self._companies), self._companies)
-        events = stories.unionByName(batch.where(F.col("seq").isNotNull()), allowMissingColumns=True)
-        at_micros = F.unix_micros(F.coalesce("published_at", "fetched_at")).alias("at_micros")
-        added = self._events.add(events.select("ticker", at_micros, "article_id", "seq", "close"), batch_id)
-
-        first, last = added.agg(F.min("at_micros"), F.max("at_micros")).first()
-        if first is None:
-            return
-        nearby = self._events.read().where(F.col("at_micros").between(first - DAY_MICROS, last + DAY_MICROS))
-        day = F.floor(F.col("at_micros") / DAY_MICROS)
-        touched = added.select("ticker", F.explode(F.sequence(day - 1, day + 1)).alias("day")).distinct()
-        context = nearby.withColumn("day", day).join(touched, ["ticker", "day"], "left_semi")
-        at = F.timestamp_micros("at_micros")
-        answers = first_quote_after(
-            context.where(F.col("seq").isNull()).select("ticker", "article_id", at.alias("published_at")),
-            context.where(F.col("seq").isNotNull()).select("ticker", "seq", at.alias("fetched_at"), "close"),
-        )
+        stories = mentioned_tickers(find_mentions(batch, self._companies), self._companies)
+        events = _stories(stories).unionByName(_quotes(batch), allowMissingColumns=True)
+        added = self._events.add(events.withColumn("day", utc_date(F.coalesce("published_at", "fetched_at"))), batch_id)
+
+        # A quote can answer the stories of its own day and of the day before. The calendar bounds these lists.
+        reached = F.explode(F.array("day", F.when(F.col("seq").isNotNull(), F.date_sub("day", 1))))
+        story_days = [row[0] for row in added.select(reached).dropna().distinct().collect()]
+        quote_days = list({day + timedelta(days=later) for day in story_days for later in (0, 1)})
+        log, day = self._events.read(), F.col("day")
+        answers = first_quote_after(_stories(log.where(day.isin(story_days))), _quotes(log.where(day.isin(quote_days))))
         self._answers.add(answers, batch_id)
 
     def read(self) -> DataFrame:
@@ -143,13 +137,14 @@ class ResponseIngest(StreamJob):
         "response_id bigint, pos int, ticker string, fetched_at timestamp, source_name string, title string, "
         "url string, published_at timestamp"
     )
+    _QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['news_responses']}, reason string"
     _COUNTS = ("responses", "rejected", "articles", "titled")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         self.articles = VersionedTable(spark, f"{folder}/articles", self._ARTICLE_SCHEMA)
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", f"{TABLE_SCHEMAS['news_responses']}, reason string")
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", self._QUARANTINE_SCHEMA)
         self._hours = VersionedTable(spark, f"{folder}/hours", f"hour_start timestamp, {counts}", self._add_up)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
@@ -183,5 +178,13 @@ def _dated_articles(articles: DataFrame) -> DataFrame:
     return articles.where((F.col("language") == LANGUAGE) & F.col("published_at").isNotNull()).drop("landed_at")
 
 
+def _stories(events: DataFrame) -> DataFrame:
+    return events.select("ticker", "article_id", "published_at").dropna()
+
+
+def _quotes(events: DataFrame) -> DataFrame:
+    return events.select("ticker", "seq", "fetched_at", "close").dropna()
+
+
 def _earliest_quote(answers: DataFrame) -> DataFrame:
     return top_row(answers, ["article_id", "ticker"], [F.asc("fetched_at"), F.desc("seq")])

@@ -80,7 +80,9 @@ class QuoteBoard(Board):
     """Each ticker's newest quote and its change against the trading day before."""
 
     bars_needed = 2
-    schema = "ticker string, trade_date date, seq bigint, close double, volume bigint, previous_close double, change double"
+    schema = (
+        "ticker string, trade_date date, seq bigint, close double, volume bigint, previous_close double, change double"
+    )
 
     def figures(self, bars: DataFrame) -> DataFrame:
         compared = bars.withColumns({"previous_close": previous("close"), "later_bars": later_bars()})

@@ -47,10 +47,11 @@ def test_the_week_extends_the_unrounded_move(spark):
 
 
 @pytest.mark.parametrize(
-    ("anchor", "rows_ahead", "expected"), [("last_labelled", 1, (49, 62)), ("latest", 1, (49, 63)), ("latest", 7, (43, 63))]
+    ("anchor", "rows_ahead", "expected"),
+    [("last_labelled", 1, (49, 62)), ("latest", 1, (49, 63)), ("latest", 7, (43, 63))],
 )
 def test_the_anchor_names_the_scored_row(spark, anchor, rows_ahead, expected):
-    made, _ = forecast_prices(bars_of(spark, range(1, 64)), anchor, rows_ahead)
+    made = forecast_prices(bars_of(spark, range(1, 64)), anchor, rows_ahead).made()
     assert tuples(made, "training_rows", "base_close") == [expected]
 
 
@@ -58,10 +59,10 @@ def test_short_and_failing_tickers_are_named_and_disturb_no_other(spark):
     good = random_walk(90)
     overflowing = [close * 4e305 for close in good]
     mixed = bars_of(spark, SHORT=range(1, 63), FLAT=[5] * 90, HUGE=overflowing, A=good).orderBy(F.rand(1))
-    made, skipped = forecast_prices(mixed)
+    outcome = forecast_prices(mixed)
     reasons = [("FLAT", "too_little_history"), ("HUGE", "fit_failed"), ("SHORT", "too_little_history")]
-    assert tuples(skipped, "ticker", "reason") == reasons
-    assert records(made) == records(forecast_prices(bars_of(spark, good))[0])
+    assert tuples(outcome.skipped(mixed), "ticker", "reason") == reasons
+    assert records(outcome.made()) == records(forecast_prices(bars_of(spark, good)).made())
 
 
 def test_failed_fits_are_reported_by_the_evaluations(spark, caplog):
@@ -75,7 +76,8 @@ def test_the_published_forecast_is_the_forest_on_its_last_training_row(spark, sa
     last = matrix.groupby("ticker").last()
     assert made["base_date"].to_dict() == last["trade_date"].to_dict()
     assert made["training_rows"].to_dict() == matrix.groupby("ticker").size().to_dict()
-    assert made["prediction"].tolist() == [predict_locally(rows, rows.tail(1))[0] for _, rows in matrix.groupby("ticker")]
+    expected = [predict_locally(rows, rows.tail(1))[0] for _, rows in matrix.groupby("ticker")]
+    assert made["prediction"].tolist() == expected
     assert ((made["prediction"] - last["target"]).abs() < (last["close"] - last["target"]).abs()).mean() > 0.5
 
 
@@ -148,7 +150,8 @@ def test_saved_forests_score_new_bars_as_they_would_have_before_saving(spark, tm
     ModelStore(spark, str(tmp_path)).fit(features.training_rows(stored))
     scored = ModelStore(spark, str(tmp_path)).score(features.new_feature_rows(stored, incoming))
     new_rows = features.feature_rows(bars_of(spark, closes)).where(F.col("trade_date") > day(90))
-    assert column(scored, "prediction") == predict_locally(features.training_rows(stored).toPandas(), new_rows.toPandas())
+    expected = predict_locally(features.training_rows(stored).toPandas(), new_rows.toPandas())
+    assert column(scored, "prediction") == expected
     assert set(tuples(scored, "ticker", "trained_through")) == {("A", day(90))}
 
 
@@ -163,7 +166,7 @@ def test_a_path_feeds_its_predictions_back_into_the_indicators(spark):
     closes = random_walk(90)
     path = forecast_paths(bars_of(spark, closes))
     predicted = column(path, "prediction", "step")
-    assert tuples(forecast_prices(bars_of(spark, closes), "latest")[0], "prediction") == [(predicted[0],)]
+    assert tuples(forecast_prices(bars_of(spark, closes), "latest").made(), "prediction") == [(predicted[0],)]
     assert column(path, "forecast_date", "step") == [day(number) for number in (93, 94, 95, 96, 97, 100, 101)]
     extended = features.feature_rows(bars_of(spark, closes + predicted))
     for name in features.INDICATORS:

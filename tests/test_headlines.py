@@ -6,7 +6,7 @@ import pytest
 
 from quotemill.operators import english_words
 from quotemill.operators.idioms import score_with_idioms, with_english_words
-from quotemill.operators.mentions import find_mentions, per_ticker
+from quotemill.operators.mentions import find_mentions, mentioned_tickers
 from quotemill.operators.scoring import score_headlines
 from quotemill.operators.sentiment import with_sentiment
 from quotemill.sources.tables import read_tables
@@ -105,7 +105,8 @@ def test_names_are_literal_substrings_of_one_whole_field(spark, broadcast_limit)
     ]
     rows = [{"article_id": id_, "language": "pt", "title": a, "content": b} for id_, (a, b) in enumerate(texts)]
     mentions = find_mentions(frame(spark, "articles", rows * 2), companies, max_broadcast_characters=broadcast_limit)
-    assert tuples(per_ticker(mentions, companies), "article_id", "ticker", "in_title", "in_content") == [
+    matches = mentioned_tickers(mentions, companies, broadcast_limit)
+    assert tuples(matches, "article_id", "ticker", "in_title", "in_content") == [
         (0, "SHORT", True, False),
         (1, "LONG", False, True),
         (1, "SHORT", False, True),

@@ -65,7 +65,7 @@ def analysed(spark, odd_dir):
 
 def test_the_summary_joins_quotes_news_and_forecasts_of_the_refreshed_bars(spark, odd_dir, analysed, refreshed):
     _, summary = analysed
-    forecasts = with_projection(forecast_prices(refreshed)[0]).select("ticker", "next_day", "next_week")
+    forecasts = with_projection(forecast_prices(refreshed).made()).select("ticker", "next_day", "next_week")
     expected = forecasts.join(latest_quotes(refreshed), "ticker")
     assert expected.count() >= 3
     assert_same(summary.select(expected.columns), expected)
@@ -75,7 +75,7 @@ def test_the_summary_joins_quotes_news_and_forecasts_of_the_refreshed_bars(spark
 
 
 def test_the_summary_of_the_typed_history_holds_the_listed_tickers_with_a_forecast(spark, odd_dir, listing):
-    forecasts = with_projection(forecast_prices(inputs.load_bars(spark, odd_dir))[0]).join(listing[0], "ticker")
+    forecasts = with_projection(forecast_prices(inputs.load_bars(spark, odd_dir)).made()).join(listing[0], "ticker")
     columns = ["ticker", "ord", "name", "next_day", "next_week"]
     assert_same(daily_summary(spark, odd_dir).select(columns), forecasts.select(columns))
 

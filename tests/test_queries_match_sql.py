@@ -28,6 +28,8 @@ EXPECTED = {
     summary.summary_json_scan: summary_sql.SUMMARY_JSON_SCAN,
     summary.summary_json_publish: summary_sql.LISTED_RECORDS,
     summary.summary_xml_publish: summary_sql.CURRENT_RECORDS,
+    summary.summary_json_parts: summary_sql.CURRENT_RECORDS,
+    summary.summary_xml_parts: summary_sql.CURRENT_RECORDS,
     summary.dashboard_kpis: summary_sql.DASHBOARD_KPIS,
     summary.dashboard_chart: summary_sql.DASHBOARD_CHART,
     summary.dashboard_company_view: summary_sql.DASHBOARD_COMPANY_VIEW,
