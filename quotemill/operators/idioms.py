@@ -1,6 +1,6 @@
 """Headline polarity by the full English rule set: the five basic rules, idioms, emoticons and emoji."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from quotemill.operators import english_words as english
 from quotemill.operators import scoring
 
-_REACH = len(scoring.DEGREE_DECAY)
+# "Never so good" stresses rather than negates.
+NEVER_SO_FACTOR = 1.25
+
 _LONGEST_IDIOM = max(len(phrase.split()) for phrase in english.IDIOMS)
+# The words around a word that the rules look at.
+_OFFSETS = range(-len(scoring.DEGREE_DECAY), _LONGEST_IDIOM)
 
-# A column's value on the token at an offset from the present one.
-Nearby = Callable[[str, int], Column]
+_WORD_OR_EMOJI = r"\p{So}|[^\p{So}\p{IsWhite_Space}]+"
+_EMOJI_MODIFIERS = r"[\x{FE0F}\x{200D}\x{1F3FB}-\x{1F3FF}]"
 
 
 def with_english_words(lexicon: DataFrame) -> DataFrame:
@@ -39,108 +43,109 @@ def score_with_idioms(headlines: DataFrame, lexicon: DataFrame, keys: Sequence[s
     """
     kept = [name for name in headlines.columns if name != "title"]
     in_title = Window.partitionBy(*keys).orderBy("pos")
+    around = F.array(*(F.lead("entry", offset).over(in_title) if offset else "entry" for offset in _OFFSETS))
+    contrast = scoring.contrast_factor(F.col("entry.kind") == "contrast", in_title)
+    idioms_end = F.max(F.col("pos") + F.col("idiom.length")).over(in_title.rowsBetween(Window.unboundedPreceding, -1))
 
-    def nearby(name: str, offset: int) -> Column:
-        return F.lead(name, offset).over(in_title) if offset else F.col(name)
-
-    contrast = scoring.contrast_factor(F.col("kind") == "contrast", in_title)
-    valence, total = F.col("valence"), F.sum("valence")
-    stress = F.max("emphasis")
+    valence, total, stress = F.col("valence"), F.sum("valence"), F.max("emphasis")
     masses = {
         "positive": F.sum(F.when(valence > 0, valence + 1).otherwise(0.0)) + (total > 0).cast("int") * stress,
-        "neutral": F.count_if((valence == 0) & F.col("word").isNotNull()),
+        "neutral": F.count_if((valence == 0) & F.col("pos").isNotNull()),
         "negative": F.sum(F.when(valence < 0, 1 - valence).otherwise(0.0)) + (total < 0).cast("int") * stress,
     }
     shares = [F.round(F.try_divide(mass, sum(masses.values())), 3).alias(name) for name, mass in masses.items()]
     return (
         _looked_up_words(headlines, with_english_words(lexicon), kept)
-        .withColumn("idiom", _idiom_starting_here(nearby))
-        .withColumn("plain", _plain_valence(nearby))
-        .withColumn("valence", F.coalesce(_valence_in_context(nearby) * contrast, F.lit(0.0)))
+        .withColumns({"around": around, "contrast": contrast})
+        .withColumn("idiom", _idiom_starting_here())
+        .withColumn("plain", _plain_valence(is_within_idiom=F.col("pos") < idioms_end))
+        .withColumn("valence", F.coalesce(_boosted_valence() * _negation_factor() * F.col("contrast"), F.lit(0.0)))
         .groupBy(*kept)
         .agg(scoring.compound_score(total, stress).alias("compound"), *shares)
     )
 
 
 def _looked_up_words(headlines: DataFrame, lexicon: DataFrame, kept: list[str]) -> DataFrame:
-    """One row per word. An emoji is a word wherever it stands; an emoticon keeps its punctuation."""
-    unstyled = F.regexp_replace("title", r"[\x{FE0F}\x{200D}\x{1F3FB}-\x{1F3FF}]", "")
-    words = F.regexp_extract_all(F.translate(unstyled, "’“”", "'\"\""), F.lit(r"\p{So}|[^\p{So}\p{IsWhite_Space}]+"), 0)
-    as_written = lexicon.select(F.col("token").alias("written"), F.struct("kind", "weight").alias("exact"))
-    stripped = lexicon.select("token", F.struct("kind", "weight").alias("bare"))
-    entry = F.coalesce("exact", "bare")
+    """One `entry` per word. An emoji is a word wherever it stands; an emoticon keeps its punctuation."""
+    plain_title = F.translate(F.regexp_replace("title", _EMOJI_MODIFIERS, ""), "’“”", "'\"\"")
+    words = F.regexp_extract_all(plain_title, F.lit(_WORD_OR_EMOJI), 0)
+    meanings = lexicon.select("token", F.struct("kind", "weight"))
+    meaning = F.coalesce("as_written", "as_token")
+    entry = F.struct(
+        "token",
+        F.coalesce(meaning["kind"], F.when(F.col("token").contains("n't"), "negation")).alias("kind"),
+        meaning["weight"].alias("weight"),
+        (F.col("mixed_case") & scoring.is_capitals(F.col("word"))).alias("stands_out"),
+    )
     return (
         headlines.select(*kept, words.alias("words"), scoring.emphasis(F.col("title")).alias("emphasis"))
         .withColumn("mixed_case", F.exists("words", lambda word: word.rlike(r"\p{IsLowercase}")))
         .select(*kept, "emphasis", "mixed_case", F.posexplode_outer("words").alias("pos", "word"))
         .withColumn("written", F.lower("word"))
         .withColumn("token", F.array_join(scoring.tokens(F.col("written")), ""))
-        .join(as_written, "written", "left")
-        .join(stripped, "token", "left")
-        .select(
-            *kept,
-            "emphasis",
-            "pos",
-            "word",
-            "token",
-            F.coalesce(entry["kind"], F.when(F.col("token").contains("n't"), "negation")).alias("kind"),
-            entry["weight"].alias("weight"),
-            (F.col("mixed_case") & scoring.is_capitals(F.col("word"))).alias("stands_out"),
-        )
+        .join(meanings.toDF("written", "as_written"), "written", "left")
+        .join(meanings.toDF("token", "as_token"), "token", "left")
+        .select(*kept, "emphasis", "pos", entry.alias("entry"))
     )
 
 
-def _phrase(nearby: Nearby, start: int, length: int) -> Column:
-    return F.array_join(F.array(*(nearby("token", start + step) for step in range(length))), " ", "")
+def _word(offset: int) -> Column:
+    """The entry of the word that many places on; null beyond the title."""
+    return F.col("around")[_OFFSETS.index(offset)]
+
+
+def _is(offset: int, *tokens: str) -> Column:
+    return F.coalesce(_word(offset)["token"].isin(*tokens), F.lit(False))
+
 
+def _phrase(offset: int, length: int) -> Column:
+    return F.array_join(F.array(*(_word(offset + step)["token"] for step in range(length))), " ", "")
 
-def _idiom_starting_here(nearby: Nearby) -> Column:
-    """The `valence` and `length` of the longest idiom that begins at this token."""
+
+def _idiom_starting_here() -> Column:
+    """The `valence` and `length` of the longest idiom that begins at this word."""
     idioms = F.create_map(*(F.lit(part) for entry in english.IDIOMS.items() for part in entry))
-    found = {length: F.try_element_at(idioms, _phrase(nearby, 0, length)) for length in range(_LONGEST_IDIOM, 0, -1)}
-    return F.coalesce(
-        *(
-            F.when(valence.isNotNull(), F.struct(valence.alias("valence"), F.lit(length).alias("length")))
-            for length, valence in found.items()
-        )
-    )
 
+    def of_length(length: int) -> Column:
+        valence = F.try_element_at(idioms, _phrase(0, length))
+        return F.when(valence.isNotNull(), F.struct(valence.alias("valence"), F.lit(length).alias("length")))
+
+    return F.coalesce(*map(of_length, range(_LONGEST_IDIOM, 0, -1)))
 
-def _plain_valence(nearby: Nearby) -> Column:
-    """A token's valence before its context changes it; null if it only serves other tokens."""
-    token = F.col("token")
-    serves_others = [
-        *(nearby("idiom", -back)["length"] > back for back in range(1, _LONGEST_IDIOM)),
-        _phrase(nearby, 0, 2).isin(*english.DAMPENING_PHRASES),
-        (token == "no") & ((nearby("kind", 1) == "valence") | (nearby("kind", 2) == "valence")),
-    ]
-    own = F.coalesce("idiom.valence", F.when(F.col("kind") == "valence", F.col("weight")))
-    return F.when(F.array_contains(F.array(*serves_others), True), None).otherwise(own)
 
+def _plain_valence(is_within_idiom: Column) -> Column:
+    """A word's valence before its context changes it; null if it only serves other words."""
+    negates = _is(0, "no") & ((_word(1)["kind"] == "valence") | (_word(2)["kind"] == "valence"))
+    serves_others = is_within_idiom | negates | _phrase(0, 2).isin(*english.DAMPENING_PHRASES)
+    own = F.coalesce("idiom.valence", F.when(_word(0)["kind"] == "valence", _word(0)["weight"]))
+    return F.when(serves_others, None).otherwise(own)
 
-def _valence_in_context(nearby: Nearby) -> Column:
-    """Capitals and degree words change the size of the plain valence; negations then scale it."""
 
-    def word(back: int, *options: str) -> Column:
-        return F.coalesce(nearby("token", -back).isin(*options), F.lit(False))
+def _boosted_valence() -> Column:
+    """The plain valence after capitals and the degree words before it have changed its size."""
 
-    def capitals(back: int) -> Column:
-        return F.when(nearby("stands_out", -back), scoring.CAPITALS_BOOST).otherwise(0.0)
+    def capitals(offset: int) -> Column:
+        return F.when(_word(offset)["stands_out"], scoring.CAPITALS_BOOST).otherwise(0.0)
 
-    boost, factor = capitals(0), F.lit(1.0)
+    boost = capitals(0)
     for back, decay in enumerate(scoring.DEGREE_DECAY, start=1):
-        degree = F.when(nearby("kind", -back) == "degree", nearby("weight", -back)).otherwise(0.0)
-        boost += (degree + F.signum(degree) * capitals(back)) * decay
-        negation = F.when(nearby("kind", -back) == "negation", scoring.NEGATION_FACTOR).otherwise(1.0)
-        if back > 1:
-            softened = _phrase(nearby, -back, 2).isin(*english.DAMPENING_PHRASES)
-            boost -= F.when(softened, english.DEGREE_STEP).otherwise(0.0)
-            stresses = word(back, "never") & (word(back - 1, "so", "this") | word(1, "so", "this"))
-            affirms = word(back, "without") & (word(back - 1, "doubt") | word(1, "doubt"))
-            negation = F.when(stresses, 1.25).when(affirms, 1.0).otherwise(negation)
-        factor *= negation
-
-    after_no = word(1, "no") | word(2, "no") | (word(_REACH, "no") & word(1, "or"))
-    after_least = word(1, "least") & ~word(2, "at", "very")
-    factor *= F.when(after_no | after_least, scoring.NEGATION_FACTOR).otherwise(1.0)
-    return (F.col("plain") + F.signum("plain") * boost) * factor
+        degree = F.when(_word(-back)["kind"] == "degree", _word(-back)["weight"]).otherwise(0.0)
+        boost += (degree + F.signum(degree) * capitals(-back)) * decay
+        boost -= F.when(_phrase(-back, 2).isin(*english.DAMPENING_PHRASES), english.DEGREE_STEP).otherwise(0.0)
+    return F.col("plain") + F.signum("plain") * boost
+
+
+def _negation_factor() -> Column:
+    """What the negations among the words before multiply a valence by."""
+    after_no = _is(-1, "no") | _is(-2, "no") | (_is(-3, "no") & _is(-1, "or"))
+    after_least = _is(-1, "least") & ~_is(-2, "at", "very")
+    factor = F.when(after_no | after_least, scoring.NEGATION_FACTOR).otherwise(1.0)
+    for offset in range(_OFFSETS.start, 0):
+        stresses = _is(offset, "never") & (_is(offset + 1, "so", "this") | _is(-1, "so", "this"))
+        affirms = _is(offset, "without") & (_is(min(offset + 1, -1), "doubt") | _is(-1, "doubt"))
+        factor *= (
+            F.when(stresses, NEVER_SO_FACTOR)
+            .when((_word(offset)["kind"] == "negation") & ~affirms, scoring.NEGATION_FACTOR)
+            .otherwise(1.0)
+        )
+    return factor

@@ -4,6 +4,8 @@ Mentions are keyed by `name_key`, the lower-cased name, rather than by ticker. S
 name are then matched, ranked and scored once, and only results are handed out to their tickers.
 """
 
+from collections.abc import Callable
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,9 +16,10 @@ from quotemill.session import checkpoint
 
 LANGUAGE = "pt"
 
-# A company list of up to this many characters, about 100,000 names, is broadcast.
-MAX_BROADCAST_CHARACTERS = 2_000_000
+# A company list of up to this many characters, about 100,000 companies, is broadcast.
+MAX_BROADCAST_CHARACTERS = 3_000_000
 
+_SEARCHED_FIELDS = ("title", "content")
 _FRAGMENT_WIDTHS = (8, 4, 2, 1)
 
 
@@ -31,94 +34,93 @@ def per_ticker(per_name: DataFrame, companies: DataFrame, how: str = "inner") ->
     return name_keys(companies).join(per_name, "name_key", how).drop("name_key")
 
 
-def mentioned_tickers(
-    mentions: DataFrame, companies: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS
-) -> DataFrame:
-    """Each mention once per company of its name. One name may hold a large share of all mentions."""
-    tickers = name_keys(companies).dropna()
-    if _characters(tickers) <= max_broadcast_characters:
-        return mentions.join(F.broadcast(tickers), "name_key").drop("name_key")
-    return salted_join(checkpoint(mentions), tickers, ["name_key"], "article_id").drop("name_key")
-
-
-def find_mentions(
-    articles: DataFrame,
-    companies: DataFrame,
-    language: str = LANGUAGE,
-    max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS,
-) -> DataFrame:
-    """One row per article of the language and `name_key` that occurs in its title or content.
+class NameIndex:
+    """The listed names, prepared once for searching any number of articles.
 
-    Names are literal substrings, compared in lower case. A list that fits the broadcast limit is
-    searched for where the articles lie, so no content is shuffled; a longer one is joined to them.
+    Names are literal substrings, compared in lower case. A list within the broadcast limit is searched
+    for where the articles lie, so no content is shuffled. A longer one is joined to them.
     """
-    names = name_keys(companies).select("name_key").dropna()
-    texts = articles.where(F.col("language") == language)
-    search = _search_in_place if _characters(names) <= max_broadcast_characters else _search_by_join
-    name_key = F.col("name_key")
-    return (
-        search(texts, names)
-        .withColumn("name_key", F.explode(F.array_union("title_names", "content_names")))
-        .select(
-            "article_id",
-            name_key,
-            F.array_contains("title_names", name_key).alias("in_title"),
-            F.array_contains("content_names", name_key).alias("in_content"),
-            "published_at",
-            "source_name",
-            "title",
-        )
-        .dropDuplicates(["article_id", "name_key"])
-    )
 
+    def __init__(self, companies: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS):
+        self._tickers = name_keys(companies).dropna()
+        characters = self._tickers.agg(F.sum(F.length(F.concat("ticker", "name_key")))).first()[0] or 0
+        self._is_small = characters <= max_broadcast_characters
+        names = self._tickers.select("name_key")
+        self._search = _search_in_place(names) if self._is_small else _search_by_join(names.distinct())
+
+    def mentions(self, articles: DataFrame, language: str = LANGUAGE) -> DataFrame:
+        """One row per article of the language and `name_key` that occurs in its title or content."""
+        name_key = F.col("name_key")
+        return (
+            self._search(articles.where(F.col("language") == language))
+            .withColumn("name_key", F.explode(F.array_union("title_names", "content_names")))
+            .select(
+                "article_id",
+                name_key,
+                F.array_contains("title_names", name_key).alias("in_title"),
+                F.array_contains("content_names", name_key).alias("in_content"),
+                "published_at",
+                "source_name",
+                "title",
+            )
+            .dropDuplicates(["article_id", "name_key"])
+        )
 
-def _characters(texts: DataFrame) -> int:
-    return texts.agg(F.sum(F.length(F.concat(*texts.columns)))).first()[0] or 0
+    def ticker_mentions(self, articles: DataFrame, language: str = LANGUAGE) -> DataFrame:
+        """The `mentions` once per company of the name. One name may hold a large share of them."""
+        mentions = self.mentions(articles, language)
+        if self._is_small:
+            return mentions.join(F.broadcast(self._tickers), "name_key").drop("name_key")
+        return salted_join(checkpoint(mentions), self._tickers, ["name_key"], "article_id").drop("name_key")
 
 
-def _search_in_place(texts: DataFrame, names: DataFrame) -> DataFrame:
+def _search_in_place(names: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """One pass over each text finds all names, however many there are (Aho and Corasick, 1975)."""
     automaton = ahocorasick.Automaton()
     for name in names.toArrow()["name_key"].to_pylist():
         automaton.add_word(name, name)
     automaton.make_automaton()
-    shared = texts.sparkSession.sparkContext.broadcast(automaton)
+    shared = names.sparkSession.sparkContext.broadcast(automaton)
+
+    def search(text: str | None) -> list[str]:
+        return sorted({name for _, name in shared.value.iter(text)}) if text and shared.value else []
 
     @F.arrow_udf("array<string>")
-    def names_in(batch: pa.Array) -> pa.Array:
-        known = shared.value
-        found = [sorted({name for _, name in known.iter(text)}) if text and known else [] for text in batch.to_pylist()]
-        return pa.array(found, pa.list_(pa.string()))
+    def names_in(texts: pa.Array) -> pa.Array:
+        return pa.array([search(text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    return texts.withColumns({f"{field}_names": names_in(F.lower(field)) for field in ("title", "content")})
+    found = {f"{field}_names": names_in(F.lower(field)) for field in _SEARCHED_FIELDS}
+    return lambda articles: articles.withColumns(found)
 
 
-def _search_by_join(texts: DataFrame, names: DataFrame) -> DataFrame:
+def _search_by_join(names: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A text holds a name only if it holds the name's rarest fragment: join on that, then verify."""
-    names = names.distinct()
-    width = F.coalesce(*(F.when(F.length("name_key") >= width, width) for width in _FRAGMENT_WIDTHS))
-    pieces = names.select("name_key", F.explode(_fragments(F.col("name_key"), width)).alias("fragment"))
+    widest = F.coalesce(*(F.when(F.length("name_key") >= width, width) for width in _FRAGMENT_WIDTHS))
+    pieces = names.withColumn("fragment", F.explode(_fragments(F.col("name_key"), widest)))
     counted = salted_join(pieces, pieces.groupBy("fragment").count(), ["fragment"], "name_key")
     rarest = F.min_by("fragment", F.struct("count", "fragment"))
     anchors = checkpoint(counted.groupBy("name_key").agg(rarest.alias("fragment")))
     widths = [row[0] for row in anchors.select(F.length("fragment")).distinct().collect()]
-
-    texts = texts.dropDuplicates(["article_id"])
-    text = F.concat_ws("\n", F.lower("title"), F.lower("content"))
-    fragments = F.concat(*(_fragments(text, F.lit(width)) for width in widths))
-    candidates = (
-        texts.select("article_id", F.explode(fragments).alias("fragment"))
-        .join(anchors, "fragment")
-        .groupBy("article_id")
-        .agg(F.collect_list("name_key").alias("candidates"))
-    )
+    whole_text = F.concat_ws("\n", *map(F.lower, _SEARCHED_FIELDS))
+    fragments = F.concat(*(_fragments(whole_text, F.lit(width)) for width in widths))
 
     def names_in(field: str) -> Column:
+        # As a lambda's argument, the text is lower-cased once for all candidates.
         lowered = F.array(F.lower(field))
         return F.transform(lowered, lambda text: F.filter("candidates", lambda name: text.contains(name)))[0]
 
-    verified = {f"{field}_names": names_in(field) for field in ("title", "content")}
-    return texts.join(candidates, "article_id").withColumns(verified)
+    def search(articles: DataFrame) -> DataFrame:
+        articles = articles.dropDuplicates(["article_id"])
+        candidates = (
+            articles.select("article_id", F.explode(fragments).alias("fragment"))
+            .join(anchors, "fragment")
+            .groupBy("article_id")
+            .agg(F.collect_list("name_key").alias("candidates"))
+        )
+        found = {f"{field}_names": names_in(field) for field in _SEARCHED_FIELDS}
+        return articles.join(candidates, "article_id").withColumns(found)
+
+    return search
 
 
 def _fragments(text: Column, width: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.operators import co_mentions, news_prices, sentiment
 from quotemill.operators.idioms import score_with_idioms
 from quotemill.operators.market import correlate_pairs
-from quotemill.operators.mentions import LANGUAGE, mentioned_tickers, per_ticker
+from quotemill.operators.mentions import LANGUAGE, NameIndex, per_ticker
 from quotemill.operators.scoring import frequent_unscored_words, score_headlines
 from quotemill.plans.inputs import load_bars, load_companies, load_mentions, load_returns
 from quotemill.schemas import BAR_KEY
@@ -16,7 +16,8 @@ from quotemill.sources.tables import read_tables
 
 def news_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Portuguese article with each company that it names, and where it names it."""
-    matches = mentioned_tickers(load_mentions(spark, data_dir), load_companies(spark, data_dir))
+    articles, companies = read_tables(spark, data_dir, "articles", "companies")
+    matches = NameIndex(companies).ticker_mentions(articles)
     return matches.select("article_id", "ticker", "in_title", "in_content", "published_at")
 
 

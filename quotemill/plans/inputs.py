@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs.output import OutputFolder
 from quotemill.operators.bars import daily_returns, feed_bars, stored_bars
-from quotemill.operators.mentions import find_mentions
+from quotemill.operators.mentions import NameIndex
 from quotemill.operators.summary import current_records
 from quotemill.session import run_folder, spread
 from quotemill.sources.history_csv import write_history_files
 from quotemill.sources.summary_json import parse_summaries, read_summary_archive
-from quotemill.sources.tables import read_table, read_tables
+from quotemill.sources.tables import read_table
 
 # When the queries take the daily job to run, unless they are told otherwise. None reads the clock.
 RUN_TIME = datetime(2024, 3, 1, 18)
@@ -44,7 +44,7 @@ def load_feed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed names in the news archive."""
-    return find_mentions(*read_tables(spark, data_dir, "articles", "companies"))
+    return NameIndex(load_companies(spark, data_dir)).mentions(read_table(spark, data_dir, "articles"))
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:

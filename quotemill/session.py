@@ -1,10 +1,16 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_BYTES_PER_TASK = 4 << 20
+
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -37,11 +43,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def partition_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
-    """The session's number of shuffle partitions before any are merged, and enough for all cores."""
-    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    configured = (int(spark.conf.get(name) or 0) for name in settings)
-    return max(*configured, tasks_per_core * spark.sparkContext.defaultParallelism)
+def partition_count(rows: DataFrame, tasks_per_core: int = 1) -> int:
+    """Enough partitions for all cores, and more as the rows' estimated size grows, up to the session's number."""
+    spark = rows.sparkSession
+    least = tasks_per_core * spark.sparkContext.defaultParallelism
+    most = max(int(spark.conf.get(name) or 0) for name in (_SHUFFLE_PARTITIONS, _INITIAL_PARTITIONS))
+    if most <= least:
+        return least
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(least, min(most, estimate // _BYTES_PER_TASK))
 
 
 def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
@@ -49,7 +59,18 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
 
     Adaptive execution merges partitions by size unless their number is given.
     """
-    return rows.repartition(partition_count(rows.sparkSession, tasks_per_core), *keys)
+    return rows.repartition(partition_count(rows, tasks_per_core), *keys)
+
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Set the number of shuffle partitions for a moment. A stream keeps the number that it first starts with."""
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -27,7 +27,7 @@ class HistoryStore:
     def save(self, bars: DataFrame) -> DataFrame:
         """Make `bars` the new state and return them as saved. A stop leaves the earlier state."""
         # Spark partitions by the same hash, so with a multiple of the buckets each task writes one file.
-        tasks = BUCKETS * math.ceil(partition_count(bars.sparkSession) / BUCKETS)
+        tasks = BUCKETS * math.ceil(partition_count(bars) / BUCKETS)
         placed = bars.repartition(tasks, "ticker").withColumn("bucket", _bucket(F.col("ticker")))
         return self._table.replace(placed.sortWithinPartitions("bucket", *BAR_KEY), ["bucket"]).drop("bucket")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.operators.ordering import keep_latest
-from quotemill.session import run_folder
+from quotemill.session import partition_count, run_folder, shuffle_partitions
 from quotemill.sources import files
 from quotemill.sources.tables import read_table, stream_table
 from quotemill.sources.versioned import VersionedTable
@@ -71,8 +71,9 @@ def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
     one after another; the job stops after each and is started again from its saved progress.
     """
     spark, folder = job.spark, run_folder(job.spark, "replay")
-    for name in job.sources:
-        rows = read_table(spark, data_dir, name)
+    tables = {name: read_table(spark, data_dir, name) for name in job.sources}
+    partitions = max(map(partition_count, tables.values()))
+    for name, rows in tables.items():
         dealt = rows.withColumn("batch", F.pmod(F.xxhash64(rows.columns[0]), batches))
         dealt.write.partitionBy("batch").parquet(f"{folder}/waiting/{name}")
         files.make_folder(spark, f"{folder}/landed/{name}")
@@ -81,5 +82,7 @@ def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
             waiting = f"{folder}/waiting/{name}/batch={batch}"
             if files.exists(spark, waiting):
                 files.move(spark, waiting, f"{folder}/landed/{name}/{batch}")
-        job.start(f"{folder}/landed").awaitTermination()
+        with shuffle_partitions(spark, partitions):
+            query = job.start(f"{folder}/landed")
+        query.awaitTermination()
     return job.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_date, utc_hour
 from quotemill.operators.bursts import COVERAGE_SCHEMA, daily_coverage, find_bursts
-from quotemill.operators.mentions import LANGUAGE, find_mentions, mentioned_tickers, per_ticker
+from quotemill.operators.mentions import LANGUAGE, NameIndex, per_ticker
 from quotemill.operators.news_prices import first_quote_after, live_quotes
 from quotemill.operators.ordering import keep_latest, top_row
 from quotemill.operators.scoring import score_headlines
@@ -35,14 +35,14 @@ class SentimentBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame, lexicon: DataFrame):
         super().__init__(spark, folder)
-        self._companies, self._lexicon = companies, lexicon
+        self._companies, self._names, self._lexicon = companies, NameIndex(companies), lexicon
         self._board = PublishedRows(spark, f"{folder}/board", "name_key", self._SCHEMA)
 
     def prepare(self, articles: DataFrame) -> DataFrame:
         return articles.where(F.col("language") == LANGUAGE)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        newest = newest_mentions(find_mentions(batch, self._companies)).select(*MENTION_KEY, "published_at", "title")
+        newest = newest_mentions(self._names.mentions(batch)).select(*MENTION_KEY, "published_at", "title")
         arrived = score_headlines(newest, self._lexicon, MENTION_KEY)
         held = self._board.read().select("name_key", F.inline("articles"))
         both = arrived.withColumn("arrived", F.lit(True)).unionByName(held.withColumn("arrived", F.lit(False)))
@@ -72,7 +72,7 @@ class BurstWatch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame):
         super().__init__(spark, folder)
-        self._companies = companies
+        self._companies, self._names = companies, NameIndex(companies)
         self._coverage = VersionedTable(spark, f"{folder}/coverage", COVERAGE_SCHEMA)
         self._bursts = PublishedRows(spark, f"{folder}/bursts", "name_key", self._SCHEMA)
 
@@ -80,7 +80,7 @@ class BurstWatch(StreamJob):
         return first_arrivals(_dated_articles(articles), "article_id")
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        added = self._coverage.add(daily_coverage(find_mentions(batch, self._companies)), batch_id)
+        added = self._coverage.add(daily_coverage(self._names.mentions(batch)), batch_id)
         touched = self._coverage.read().join(added.select("name_key").distinct(), "name_key", "left_semi")
         # Bursts lie more than a day apart, so the calendar bounds a name's list.
         bursts = F.collect_list(F.struct("burst_start", "burst_end", "mentions", "outlets")).alias("bursts")
@@ -104,7 +104,7 @@ class FirstQuotes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame):
         super().__init__(spark, folder)
-        self._companies = companies
+        self._names = NameIndex(companies)
         self._events = VersionedTable(spark, f"{folder}/events", f"{self._SCHEMA}, day date")
         self._answers = VersionedTable(spark, f"{folder}/first_quotes", self._SCHEMA, _earliest_quote)
 
@@ -112,8 +112,7 @@ class FirstQuotes(StreamJob):
         return _dated_articles(articles).unionByName(live_quotes(feed), allowMissingColumns=True)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        stories = mentioned_tickers(find_mentions(batch, self._companies), self._companies)
-        events = _stories(stories).unionByName(_quotes(batch), allowMissingColumns=True)
+        events = _stories(self._names.ticker_mentions(batch)).unionByName(_quotes(batch), allowMissingColumns=True)
         added = self._events.add(events.withColumn("day", utc_date(F.coalesce("published_at", "fetched_at"))), batch_id)
 
         # A quote can answer the stories of its own day and of the day before. The calendar bounds these lists.

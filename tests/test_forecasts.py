@@ -194,3 +194,11 @@ def test_the_pooled_model_does_not_look_ahead(spark):
 
 def test_the_pooled_model_predicts_no_change_without_a_past(spark):
     assert set(column(baselines.pooled_predictions(bars_of(spark, random_walk(30)), day(1)), "prediction")) == {0}
+
+
+def test_the_range_runs_from_the_10th_to_the_90th_tree(spark):
+    bars = bars_of(spark, random_walk(200))
+    rows = features.model_rows(bars).toPandas().sort_values("trade_date")
+    inputs = rows[list(INPUTS)].to_numpy(float)
+    votes = sorted(fit_forest(inputs[:-1], rows["target"].to_numpy()[:-1]).votes(inputs[-1:])[0])
+    assert tuples(forecast_prices(bars, "latest").made(), "range_low", "range_high") == [(votes[9], votes[89])]

@@ -6,7 +6,7 @@ import pytest
 
 from quotemill.operators import english_words
 from quotemill.operators.idioms import score_with_idioms, with_english_words
-from quotemill.operators.mentions import find_mentions, mentioned_tickers
+from quotemill.operators.mentions import NameIndex
 from quotemill.operators.scoring import score_headlines
 from quotemill.operators.sentiment import with_sentiment
 from quotemill.sources.tables import read_tables
@@ -104,8 +104,7 @@ def test_names_are_literal_substrings_of_one_whole_field(spark, broadcast_limit)
         ("o\N{COMBINING ACUTE ACCENT}leo no fim", "início"),
     ]
     rows = [{"article_id": id_, "language": "pt", "title": a, "content": b} for id_, (a, b) in enumerate(texts)]
-    mentions = find_mentions(frame(spark, "articles", rows * 2), companies, max_broadcast_characters=broadcast_limit)
-    matches = mentioned_tickers(mentions, companies, broadcast_limit)
+    matches = NameIndex(companies, broadcast_limit).ticker_mentions(frame(spark, "articles", rows * 2))
     assert tuples(matches, "article_id", "ticker", "in_title", "in_content") == [
         (0, "SHORT", True, False),
         (1, "LONG", False, True),
@@ -114,5 +113,6 @@ def test_names_are_literal_substrings_of_one_whole_field(spark, broadcast_limit)
 
 
 def test_a_list_too_long_to_broadcast_finds_the_same_mentions(spark, data_dir):
-    tables = read_tables(spark, data_dir, "articles", "companies")
-    assert_same(find_mentions(*tables, max_broadcast_characters=0), find_mentions(*tables))
+    articles, companies = read_tables(spark, data_dir, "articles", "companies")
+    joined = NameIndex(companies, max_broadcast_characters=0).mentions(articles)
+    assert_same(joined, NameIndex(companies).mentions(articles))
