@@ -8,7 +8,7 @@ from quotemill.operators.idioms import score_with_idioms
 from quotemill.operators.market import correlate_pairs
 from quotemill.operators.mentions import LANGUAGE, NameIndex, per_ticker
 from quotemill.operators.scoring import frequent_unscored_words, score_headlines
-from quotemill.plans.inputs import load_bars, load_companies, load_mentions, load_returns
+from quotemill.plans.inputs import load_bars, load_companies, load_mentions, load_returns, load_standing_totals
 from quotemill.schemas import BAR_KEY
 from quotemill.session import checkpoint
 from quotemill.sources.tables import read_tables
@@ -56,16 +56,10 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_ticker(sentiment.daily_series(load_mentions(spark, data_dir), lexicon), companies)
 
 
-def standing_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's 20-headline totals at the end of every day with news."""
-    companies, lexicon = read_tables(spark, data_dir, "companies", "lexicon")
-    return per_ticker(sentiment.standing_totals(load_mentions(spark, data_dir), lexicon), companies)
-
-
 def sentiment_at_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with the 20-headline sentiment that was known before its day began."""
     days = load_bars(spark, data_dir).select(*BAR_KEY)
-    return news_prices.with_standing_sentiment(days, standing_sentiment(spark, data_dir))
+    return news_prices.with_standing_sentiment(days, load_standing_totals(spark, data_dir))
 
 
 def sentiment_return_link(spark: SparkSession, data_dir: str) -> DataFrame:

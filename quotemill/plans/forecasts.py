@@ -9,8 +9,7 @@ from quotemill.models import baselines, evaluation, features
 from quotemill.models.forecasts import WEEK_STEPS, forecast_paths, forecast_prices, with_projection
 from quotemill.models.store import ModelStore
 from quotemill.operators.news_prices import with_standing_sentiment
-from quotemill.plans.archive import standing_sentiment
-from quotemill.plans.inputs import load_bars, load_companies, load_feed_bars, load_stored_bars
+from quotemill.plans.inputs import load_bars, load_companies, load_feed_bars, load_standing_totals, load_stored_bars
 from quotemill.schemas import BAR_KEY
 from quotemill.session import run_folder
 from quotemill.sources.reports import report
@@ -98,7 +97,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions with and without news sentiment, to see whether it would help the forecast."""
-    rows = with_standing_sentiment(training_matrix(spark, data_dir), standing_sentiment(spark, data_dir))
+    rows = with_standing_sentiment(training_matrix(spark, data_dir), load_standing_totals(spark, data_dir))
     sentiment = F.col("score").alias("sentiment")
     return evaluation.compare_with_sentiment(rows.select(*BAR_KEY, *features.INPUTS, "target", sentiment))
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs.output import OutputFolder
 from quotemill.operators.bars import daily_returns, feed_bars, stored_bars
-from quotemill.operators.mentions import NameIndex
+from quotemill.operators.mentions import NameIndex, per_ticker
+from quotemill.operators.sentiment import standing_totals
 from quotemill.operators.summary import current_records
 from quotemill.session import run_folder, spread
 from quotemill.sources.history_csv import write_history_files
@@ -47,6 +48,12 @@ def load_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return NameIndex(load_companies(spark, data_dir)).mentions(read_table(spark, data_dir, "articles"))
 
 
+def load_standing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's 20-headline totals at the end of every day with news."""
+    totals = standing_totals(load_mentions(spark, data_dir), read_table(spark, data_dir, "lexicon"))
+    return per_ticker(totals, load_companies(spark, data_dir))
+
+
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of the archived summaries."""
     return parse_summaries(read_summary_archive(spark, data_dir))
