@@ -4,7 +4,7 @@ The order of the steps matters: indicators first, then incomplete rows are dropp
 and only then does each row get the next row's close as its target.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import any_null
@@ -76,20 +76,19 @@ def with_anchor(rows: DataFrame, anchor: str) -> DataFrame:
 def readiness(companies: DataFrame, bars: DataFrame) -> DataFrame:
     """Per company whether its history suffices for a forecast, and which row the model would score."""
     rows = with_model_indicators(bars)
-    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
-    is_ready = F.count("feature") >= MIN_FEATURE_ROWS
-    scored = F.when(is_ready, F.max_by("feature_before", "feature.trade_date"))
+    feature_date = F.when(~any_null(*rows.columns), F.col("trade_date"))
+    labelled_date = F.when(feature_date < F.max(feature_date).over(whole_history()), feature_date)
+    is_ready = F.count("feature_date") >= MIN_FEATURE_ROWS
     per_ticker = (
-        rows.withColumn("feature", F.when(~any_null(*rows.columns), F.struct("trade_date", "close")))
-        .withColumn("feature_before", F.last("feature", ignorenulls=True).over(earlier))
+        rows.withColumns({"feature_date": feature_date, "labelled_date": labelled_date})
         .groupBy("ticker")
         .agg(
             F.count("*").alias("bars"),
-            F.count("feature").alias("feature_rows"),
+            F.count("feature_date").alias("feature_rows"),
             is_ready.alias("ready"),
-            scored["trade_date"].alias("scoring_date"),
-            scored["close"].alias("base_close"),
-            F.when(is_ready, F.max("feature.trade_date")).alias("latest_feature_date"),
+            F.when(is_ready, F.max("labelled_date")).alias("scoring_date"),
+            F.when(is_ready, F.max_by("close", "labelled_date")).alias("base_close"),
+            F.when(is_ready, F.max("feature_date")).alias("latest_feature_date"),
         )
     )
     listed = companies.select("ticker").join(per_ticker, "ticker", "left")

@@ -63,10 +63,19 @@ IDIOMS = {
     "yeah right": -2.0,
 }
 
-# Emoticons in lower case, and emoji, by valence.
-SYMBOLS_BY_VALENCE = {
-    2.5: ":d :-d <3 😀 😃 😄 😁 😍 🥳 🎉 🚀 🏆 ❤",
-    1.5: ":) :-) =) (: ;) ;-) :] 🙂 😊 😉 👍 👏 💪 💰 📈 🔺 ⬆ ✅ 🟢",
-    -1.5: r":( :-( =( ): :/ :-/ :\ :[ 🙁 😞 😟 😕 👎 💸 📉 🔻 ⬇ ❌ ⚠ 🔴",
-    -2.5: ":'( >:( </3 😢 😭 😡 😠 😱 💔 💀 🚨",
+# Emoticons in lower case, by valence.
+EMOTICONS_BY_VALENCE = {
+    2.5: ":d :-d <3",
+    1.5: ":) :-) =) (: ;) ;-) :]",
+    -1.5: r":( :-( =( ): :/ :-/ :\ :[",
+    -2.5: ":'( >:( </3",
+}
+
+# An emoji has the valence of the first pattern that its Unicode name holds.
+EMOJI_BLOCKS = (range(0x2600, 0x27C0), range(0x2B05, 0x2B56), range(0x1F300, 0x1FB00))
+EMOJI_NAMES_BY_VALENCE = {
+    -2.5: "angry|broken heart|crying|fearful|nauseated|pouting|revolving light|screaming|skull",
+    2.5: "black heart|grinning|heart-shaped eyes|joy|party|rocket|sparkling heart|trophy",
+    -1.5: "confused|cross mark|disappointed|down-pointing|downwards|frowning|thumbs down|warning|weary|worried",
+    1.5: "check mark|clapping|flexed biceps|medal|money bag|smiling|thumbs up|up-pointing|upwards|winking",
 }

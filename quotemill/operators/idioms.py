@@ -1,5 +1,7 @@
 """Headline polarity by the full English rule set: the five basic rules, idioms, emoticons and emoji."""
 
+import re
+import unicodedata
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -22,13 +24,14 @@ _EMOJI_MODIFIERS = r"[\x{FE0F}\x{200D}\x{1F3FB}-\x{1F3FF}]"
 
 def with_english_words(lexicon: DataFrame) -> DataFrame:
     """The lexicon plus the built-in English vocabulary. Where both have a token, the lexicon wins."""
-    by_valence = [*english.WORDS_BY_VALENCE.items(), *english.SYMBOLS_BY_VALENCE.items()]
+    by_valence = [*english.WORDS_BY_VALENCE.items(), *english.EMOTICONS_BY_VALENCE.items()]
     groups = [
         ("negation", 0.0, english.NEGATIONS),
         ("contrast", 0.0, english.CONTRASTS),
         ("degree", english.DEGREE_STEP, english.BOOSTERS),
         ("degree", -english.DEGREE_STEP, english.DAMPENERS),
         *(("valence", valence, words.split()) for valence, words in by_valence),
+        *(("valence", valence, [emoji]) for emoji, valence in _emoji_valences().items()),
     ]
     entries = [{"token": token, "kind": kind, "weight": weight} for kind, weight, words in groups for token in words]
     built_in = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
@@ -65,6 +68,16 @@ def score_with_idioms(headlines: DataFrame, lexicon: DataFrame, keys: Sequence[s
     )
 
 
+def _emoji_valences() -> dict[str, float]:
+    names = {chr(code): unicodedata.name(chr(code), "").lower() for block in english.EMOJI_BLOCKS for code in block}
+    return {
+        emoji: valence
+        for valence, pattern in reversed(english.EMOJI_NAMES_BY_VALENCE.items())
+        for emoji, name in names.items()
+        if re.search(rf"\b({pattern})\b", name)
+    }
+
+
 def _looked_up_words(headlines: DataFrame, lexicon: DataFrame, kept: list[str]) -> DataFrame:
     """One `entry` per word. An emoji is a word wherever it stands; an emoticon keeps its punctuation."""
     plain_title = F.translate(F.regexp_replace("title", _EMOJI_MODIFIERS, ""), "’“”", "'\"\"")

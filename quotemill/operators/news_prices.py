@@ -40,11 +40,14 @@ def link_tone_to_returns(daily_scores: DataFrame, bars: DataFrame, max_days: int
 def find_volume_spikes(bars: DataFrame, period: int = 20, factor: int = 3) -> DataFrame:
     """Bars with more than `factor` times the mean volume of the `period` bars before, compared exactly."""
     before = by_date().rowsBetween(-period, -1)
-    volume, usual_total = F.col("volume").cast("decimal(19, 0)"), F.col("usual_total")
+    volume, usual_total = F.col("volume"), F.col("usual_total")
+    # Summed apart, a volume's upper and lower 32 bits cannot overflow, and the window needs no slow decimals.
+    halves = (F.shiftright(volume, 32), F.pmod(volume, 2**32))
+    upper, lower = (F.sum(half).over(before).cast("decimal(19, 0)") for half in halves)
     return (
-        bars.withColumn("usual_total", F.when(F.count("volume").over(before) == period, F.sum(volume).over(before)))
-        .where((usual_total > 0) & (volume * period > usual_total * factor))
-        .select(*BAR_KEY, "volume", (F.col("volume") / (usual_total.cast("double") / period)).alias("volume_ratio"))
+        bars.withColumn("usual_total", F.when(F.count(volume).over(before) == period, upper * 2**32 + lower))
+        .where((usual_total > 0) & (volume.cast("decimal(19, 0)") * period > usual_total * factor))
+        .select(*BAR_KEY, volume, (volume / (usual_total.cast("double") / period)).alias("volume_ratio"))
     )
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import parse_date
 from quotemill.functions.numbers import any_null, parse_double, parse_long
-from quotemill.operators.ordering import keep_latest
-from quotemill.schemas import BAR_COLUMNS, BAR_KEY, PRICES, TABLE_SCHEMAS
+from quotemill.schemas import BAR_COLUMNS, PRICES, TABLE_SCHEMAS
 from quotemill.session import spread
 from quotemill.sources import files
 from quotemill.sources.tables import no_rows
@@ -44,9 +43,10 @@ def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's history files as (`file_name`, `content`). A missing folder has none."""
     if not files.exists(spark, folder):
         return no_rows(spark, TABLE_SCHEMAS["history_files"])
-    texts = spark.read.schema("content string").text(folder, wholetext=True, pathGlobFilter="*.csv")
-    file_name = _unescaped(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
-    return texts.select(file_name.alias("file_name"), "content").where(F.col("file_name").endswith(FILE_SUFFIX))
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    file_name = _unescaped(F.substring_index("path", "/", -1))
+    texts = found.select(file_name.alias("file_name"), F.col("content").cast("string"))
+    return texts.where(F.col("file_name").endswith(FILE_SUFFIX))
 
 
 def write_history_files(history_files: DataFrame, folder: str) -> None:
@@ -70,10 +70,11 @@ def file_bars(history_files: DataFrame) -> DataFrame:
 
     Missing and unreadable numbers are null.
     """
+    in_order = Window.partitionBy("ticker").orderBy(F.asc_nulls_first("trade_date"), "line_number")
+    all_dated = F.first("trade_date").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).isNotNull()
+    is_superseded = F.col("trade_date").eqNullSafe(F.lead("trade_date").over(in_order))
     lines = _lines(spread(_with_ticker(history_files), "ticker")).where("is_data")
-    bars = keep_latest(lines.select(*BAR_COLUMNS, "line_number"), BAR_KEY, "line_number")
-    all_dated = F.bool_and(F.col("trade_date").isNotNull()).over(Window.partitionBy("ticker"))
-    return bars.withColumn("all_dated", all_dated).where("all_dated").select(*BAR_COLUMNS)
+    return lines.withColumn("counts", all_dated & ~is_superseded).where("counts").select(*BAR_COLUMNS)
 
 
 def file_states(history_files: DataFrame) -> DataFrame:
