@@ -9,7 +9,7 @@ from quotemill.functions.rolling import by_date, so_far
 from quotemill.operators.bars import with_trade_date
 from quotemill.operators.indicators import TRACKED_BARS, TRACKED_SCHEMA, with_tracked_indicators
 from quotemill.operators.ordering import keep_latest
-from quotemill.operators.quality import judge_quotes
+from quotemill.operators.quality import check_quotes
 from quotemill.operators.refresh import pending_bars, plan_refresh, stored_states
 from quotemill.operators.responses import LINK_SCHEMA, merge_links, sighted_links
 from quotemill.schemas import BAR_KEY, BAR_SCHEMA
@@ -19,10 +19,10 @@ from quotemill.sources.versioned import VersionedTable
 
 def validate_feed(feed: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write the sound rows to one table and the rest, with their `reason`, to another. Returns both."""
-    judged = judge_quotes(with_trade_date(feed))
+    checked = check_quotes(with_trade_date(feed))
     parts = {
-        clean_path: judged.where(F.col("reason").isNull()).drop("reason"),
-        quarantine_path: judged.where(F.col("reason").isNotNull()),
+        clean_path: checked.where(F.col("reason").isNull()).drop("reason"),
+        quarantine_path: checked.where(F.col("reason").isNotNull()),
     }
     clean, quarantine = (
         VersionedTable(feed.sparkSession, path, rows.schema.toDDL()).replace(rows) for path, rows in parts.items()

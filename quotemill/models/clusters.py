@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import finite
 from quotemill.operators.bars import with_returns
 from quotemill.session import checkpoint
 
@@ -33,15 +34,20 @@ def ticker_traits(bars: DataFrame, min_bars: int = 50) -> DataFrame:
 def cluster_tickers(traits: DataFrame, clusters: int = 8, seed: int = 42) -> DataFrame:
     """Add each ticker's k-means `cluster` in the space of the standardised traits.
 
+    A trait that is constant, or has overflowed, counts as average.
+
     The starting centres are sampled by position, so the rows are laid out by ticker alone first. That
     makes the groups the same on every run.
     """
     traits = checkpoint(traits)
-    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]
+    moments = [F.struct(F.avg(finite(F.col(name))), F.stddev_pop(finite(F.col(name)))) for name in TRAITS]
     tickers, *scales = traits.agg(F.count("*"), *moments).first()
     if not tickers:
         return traits.withColumn("cluster", F.lit(0))
-    scores = [(F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in zip(TRAITS, scales)]
+    scores = [
+        F.coalesce(finite(F.try_divide(F.col(name) - mean, F.lit(deviation))), F.lit(0.0))
+        for name, (mean, deviation) in zip(TRAITS, scales)
+    ]
     points = checkpoint(
         traits.repartition(tickers // _TICKERS_PER_TASK + 2, "ticker")
         .sortWithinPartitions("ticker")

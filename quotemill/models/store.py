@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.models.features import INPUTS
 from quotemill.models.fitting import Model, per_group, report_failures
-from quotemill.models.trees import Forest, ForestSettings
+from quotemill.models.trees import DEFAULT_SETTINGS, Forest, ForestSettings
 from quotemill.sources.versioned import VersionedTable
 
 # A forest's arrays are stored as little-endian bytes of these types.
@@ -25,7 +25,7 @@ class ModelStore:
         schema = f"ticker string, {_FOREST_SCHEMA}, error string"
         self._table = VersionedTable(spark, path, schema, write_options=_WRITE_OPTIONS)
 
-    def fit(self, training: DataFrame, settings: ForestSettings = ForestSettings()) -> None:
+    def fit(self, training: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> None:
         """Replace the store by a forest for every ticker of the training rows."""
 
         def fit_and_pack(rows: pa.Table) -> dict:

@@ -8,7 +8,7 @@ from quotemill.functions.rolling import previous
 from quotemill.schemas import BAR_KEY, PRICES
 
 
-def judge_quotes(feed: DataFrame) -> DataFrame:
+def check_quotes(feed: DataFrame) -> DataFrame:
     """Add the first `reason` to distrust a provider row; null for a sound one."""
     reason = (
         F.when(F.col("bar_ts").isNull(), "no_time")

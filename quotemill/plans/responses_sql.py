@@ -15,7 +15,7 @@ NEWS_SENTIMENT = f"""
 
 NEWS_FETCH_HEALTH = f"""
     WITH {RESPONSES},
-    judged AS (
+    endings AS (
         SELECT *, CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status >= 400 THEN 'http_error'
                        WHEN NOT usable THEN 'bad_body'
                        WHEN response_id NOT IN (SELECT response_id FROM returned) THEN 'no_articles'
@@ -25,7 +25,7 @@ NEWS_FETCH_HEALTH = f"""
     SELECT ticker, count(response_id) AS responses, count(*) FILTER (NOT usable) AS unusable,
            max(fetched_at) FILTER (usable) AS last_usable_at,
            coalesce(max(ending) FILTER (is_newest), 'never_fetched') AS outcome
-    FROM companies LEFT JOIN judged USING (ticker) GROUP BY ticker"""
+    FROM companies LEFT JOIN endings USING (ticker) GROUP BY ticker"""
 
 NEWS_STORE_MERGE = f"""
     WITH {RESPONSES}

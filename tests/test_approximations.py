@@ -82,7 +82,7 @@ def test_clusters_are_tight_and_repeatable(spark, tables, configure):
     assert tuples(market.ticker_clusters(spark, tables), "ticker", "cluster") == tuples(clustered, "ticker", "cluster")
 
 
-def test_identical_tickers_form_one_cluster(spark):
+def test_constant_and_overflowed_traits_count_as_average(spark):
     schema = "ticker string, " + ", ".join(f"{name} double" for name in TRAITS)
-    traits = frame(spark, schema, [(ticker, 0.1, 0.2, 0.3) for ticker in "ABC"])
-    assert tuples(cluster_tickers(traits), "cluster") == [(0,)] * 3
+    traits = frame(spark, schema, [*((ticker, 0.1, 0.2, 0.3) for ticker in "ABC"), ("D", np.inf, np.nan, 0.3)])
+    assert tuples(cluster_tickers(traits), "cluster") == [(0,)] * 4
