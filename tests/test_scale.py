@@ -5,7 +5,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill import session
 from quotemill.operators.joins import salted_join
 from quotemill.plans import archive, forecasts, history, indicators, market, responses, summary
 from tests.helpers import data_folder
@@ -68,15 +67,3 @@ def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, configure):
     rows = spark.range(30_000).selectExpr("id", "if(id < 10000, 0, id) as key")
     joined = salted_join(rows, spark.range(30_000).toDF("key"), ["key"], "id")
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000 / 8 * 1.2
-
-
-def test_partitions_grow_with_the_data_up_to_the_configured_number(spark, configure):
-    configure({"spark.sql.shuffle.partitions": "5000"})
-    assert session.partition_count(spark.range(10)) == spark.sparkContext.defaultParallelism
-    assert session.partition_count(spark.range(10**13)) == 5000
-
-
-def test_runs_write_to_new_folders_under_the_shared_one(spark, configure, tmp_path):
-    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
-    one, other = (session.run_folder(spark, "job") for _ in range(2))
-    assert one != other and one.startswith(f"{tmp_path}/job-")

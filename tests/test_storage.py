@@ -171,3 +171,10 @@ def test_a_summary_replaces_the_earlier_document_unless_it_is_empty(tmp_path, su
     assert write(summary, ["list_place"], str(path))
     assert b"Z3.ZA" in path.read_bytes()
     assert list(tmp_path.iterdir()) == [path]
+
+
+def test_a_document_is_published_on_a_file_system_that_cannot_concatenate(spark, tmp_path, summary):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./output", tmp_path.as_uri())
+    for published in (summary.where("list_place = 1"), summary):
+        write_summary_json(published, ["list_place"], "viewfs://mounted/output/summary.json")
+        assert list(json.loads((tmp_path / "summary.json").read_bytes())) == column(published, "ticker", "list_place")
