@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.session import checkpoint
+
 SALTS = 1024
 BLOCK_ROWS = 1024
 
@@ -50,15 +52,16 @@ def candidate_pairs(
     A large bucket is cut into blocks of about `block_rows`, and every two blocks meet under their own
     join key, so no task gets a whole bucket. `members` is read more than once.
     """
-    sizes = members.groupBy(*bucket).count().where("count > 1")
-    blocks = sizes.select(*bucket, F.ceil(F.col("count") / block_rows).alias("blocks"))
-    placed = salted_join(members, blocks, bucket, identity).select(
-        *bucket,
-        F.struct(*(name for name in members.columns if name not in bucket)).alias("member"),
-        F.pmod(F.xxhash64(identity), F.col("blocks")).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
+    member = F.struct(*(name for name in members.columns if name not in bucket)).alias("member")
+    large = checkpoint(members.groupBy(*bucket).count().where(F.col("count") > block_rows))
+    if large.isEmpty():
+        keys, placed = [*bucket], members.select(*bucket, member)
+    else:
+        blocks = F.coalesce(F.ceil(F.col("count") / block_rows), F.lit(1))
+        own, other = F.pmod(F.xxhash64(identity), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+        sized = salted_join(members, large, bucket, identity, "left")
+        keys = [*bucket, "block_a", "block_b"]
+        placed = sized.select(*bucket, member, own.alias("own"), other.alias("other"))
     first = placed.withColumnsRenamed({"member": "a", "own": "block_a", "other": "block_b"})
     second = placed.withColumnsRenamed({"member": "b", "own": "block_b", "other": "block_a"})
-    pairs = first.join(second, [*bucket, "block_a", "block_b"])
-    return pairs.where(F.col("a")[identity] < F.col("b")[identity]).select(*bucket, "a", "b")
+    return first.join(second, keys).where(F.col("a")[identity] < F.col("b")[identity]).select(*bucket, "a", "b")
