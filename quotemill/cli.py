@@ -14,8 +14,9 @@ from quotemill.models.features import ANCHORS
 from quotemill.plans import archive, forecasts, history, indicators, market, responses, streams, summary
 from quotemill.session import build_session
 from quotemill.sources.tables import read_tables
-from quotemill.streaming.news import BurstWatch, FirstQuotes, ResponseIngest, SentimentBoard
+from quotemill.streaming.news import BurstWatch, FirstQuotes, SentimentBoard
 from quotemill.streaming.quotes import HistoryUpsert, IndicatorBoard, QuoteBoard
+from quotemill.streaming.responses import ResponseIngest
 
 # Each streaming job, with the static tables that it is given.
 STREAM_JOBS = {

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.jobs.output import OutputFolder
-from quotemill.operators.refresh import pending_bars, plan_refresh
+from quotemill.operators.bars import feed_bars
+from quotemill.operators.refresh import pending_bars, plan_refresh, upsert_bars
 from quotemill.schemas import BAR_COLUMNS
 from quotemill.sources.history_csv import file_bars, folder_states, read_history_folder, write_history_folder
 from quotemill.sources.history_store import HistoryStore
@@ -73,3 +74,8 @@ def save_typed_copy(companies: DataFrame, feed: DataFrame, today: date, output:
         .union(tagged(store.read().join(sound, "ticker", "left_anti"), "carried"))
     )
     return Refresh(plan, saved.where(F.col("origin") != "carried"))
+
+
+def merge_feed(store: HistoryStore, feed: DataFrame) -> DataFrame:
+    """Upsert the whole feed, corrections included, into a typed store, and return its new state with `origin`."""
+    return store.save(upsert_bars(store.read(), feed_bars(feed)))

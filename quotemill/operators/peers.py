@@ -18,7 +18,7 @@ _TICKERS_PER_BUCKET = 4
 
 
 def correlated_peers(
-    returns: DataFrame, threshold: float = 0.85, recall: float = 0.98, min_returns: int = 40, seed: int = 42
+    returns: DataFrame, threshold: float = 0.85, recall: float = 0.99, min_returns: int = 40, seed: int = 42
 ) -> DataFrame:
     """Per quarter the pairs of tickers whose centred returns have a cosine of at least `threshold`.
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.jobs.history import refresh_histories, save_typed_copy
+from quotemill.jobs.history import merge_feed, refresh_histories, save_typed_copy
 from quotemill.jobs.loads import ScheduledHistory, validate_feed
 from quotemill.jobs.output import OutputFolder
 from quotemill.operators import bars, refresh
@@ -83,22 +83,19 @@ def quotes_incremental(spark: SparkSession, data_dir: str, run_time: datetime =
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole feed into the typed history and save it; `action` tells what became of each bar."""
-    merged = refresh.upsert_bars(load_stored_bars(spark, data_dir), load_feed_bars(spark, data_dir))
-    return _new_store(spark).save(merged).withColumnRenamed("origin", "action")
+    """Merge the whole feed into a store of the typed history; `action` tells what became of each bar."""
+    merged = merge_feed(_saved_history(spark, data_dir), read_table(spark, data_dir, "quote_feed"))
+    return merged.withColumnRenamed("origin", "action")
 
 
 def history_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the typed history as a store for lookups, and read all of it back."""
-    store = _new_store(spark)
-    store.save(load_stored_bars(spark, data_dir))
-    return store.read()
+    return _saved_history(spark, data_dir).read()
 
 
 def history_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the typed history, then load the tickers whose names dashboard users chose."""
-    store = _new_store(spark)
-    store.save(load_stored_bars(spark, data_dir))
+    store = _saved_history(spark, data_dir)
     chosen = read_table(spark, data_dir, "dashboard_requests").select(F.col("company_name").alias("name"))
     return store.load(load_companies(spark, data_dir).join(chosen.distinct(), "name", "left_semi"))
 
@@ -199,5 +196,7 @@ def _plan(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
     return refresh.plan_refresh(companies, history_csv.file_states(files), run_time.date())
 
 
-def _new_store(spark: SparkSession) -> HistoryStore:
-    return HistoryStore(spark, run_folder(spark, "history_store"))
+def _saved_history(spark: SparkSession, data_dir: str) -> HistoryStore:
+    store = HistoryStore(spark, run_folder(spark, "history_store"))
+    store.save(load_stored_bars(spark, data_dir))
+    return store

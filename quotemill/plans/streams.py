@@ -6,8 +6,9 @@ from quotemill.plans.inputs import load_companies
 from quotemill.session import run_folder
 from quotemill.sources.tables import read_table, read_tables
 from quotemill.streaming.base import replay
-from quotemill.streaming.news import BurstWatch, FirstQuotes, ResponseIngest, SentimentBoard
+from quotemill.streaming.news import BurstWatch, FirstQuotes, SentimentBoard
 from quotemill.streaming.quotes import HistoryUpsert, IndicatorBoard, QuoteBoard
+from quotemill.streaming.responses import ResponseIngest
 
 
 def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

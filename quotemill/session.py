@@ -43,6 +43,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while they are read several times. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def partition_count(rows: DataFrame, tasks_per_core: int = 1) -> int:
     """Enough partitions for all cores, and more as the rows' estimated size grows, up to the session's number."""
     spark = rows.sparkSession

@@ -1,15 +1,28 @@
 """A Parquet table that is changed by adding folders, never by overwriting them."""
 
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources import files
 from quotemill.sources.tables import no_rows
 
-_FULL = "full"
+
+class _Version(NamedTuple):
+    number: int
+    label: str
+    folder: str
+
+    @property
+    def builds_on(self) -> int:
+        """The newest earlier version that still counts beside this one."""
+        if self.label == "full":
+            return 0
+        return int(self.label.removeprefix("after-")) if self.label.startswith("after-") else self.number - 1
 
 
 @dataclass(frozen=True)
@@ -26,41 +39,45 @@ class VersionedTable:
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    max_increments: int = 24
+    max_folders: int = 24
     write_options: Mapping[str, str] = field(default_factory=dict)
 
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return bool(self._live_folders())
+    def folders(self) -> list[str]:
+        """The folders that make up the table now. No later read needs any other complete one."""
+        return [version.folder for version in self._live_versions()]
 
     def next_version(self) -> int:
         """The number of the next write, above that of any earlier attempt."""
-        return max((number for number, _, _ in self._versions()), default=0) + 1
+        return max((version.number for version in self._versions()), default=0) + 1
 
     def read(self) -> DataFrame:
         """The present rows; none if nothing was written yet."""
-        folders = list(self._live_folders().values())
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        rows = self._scan(folders)
-        return self.merge(rows).select(rows.columns) if self.merge and len(folders) > 1 else rows
+        return self._scan(self.folders())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, and return them as saved."""
-        return self._write(rows, _FULL, partition_by)
+        return self._write(rows, "full", partition_by)
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add an increment, with one row per key at most, and return it as saved.
 
-        Adding a stream's latest `batch_id` again supersedes the first attempt, so a replay doubles
-        nothing. Once many increments have gathered, a new one first folds them into a full version.
+        Adding a stream's latest `batch_id` again supersedes the first attempt, so a replay doubles nothing.
         """
         label = f"load-{self.next_version()}" if batch_id is None else f"batch-{batch_id}"
-        increments = self._live_folders().keys() - {_FULL}
-        if len(increments) >= self.max_increments and label not in increments:
-            self.replace(self.read())
+        live = self._live_versions()
+        if len(live) >= self.max_folders and live[0].label != label:
+            self._fold(live)
         return self._write(rows, label)
 
+    def _fold(self, live: list[_Version]) -> None:
+        """Rewrite the newer folders as one. An older one joins only if they outweigh it, so big ones rarely move."""
+        sizes = [files.size(self.spark, version.folder) for version in live]
+        count = len(live) // 2 + 1
+        while count < len(live) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        label = f"after-{live[count].number}" if count < len(live) else "full"
+        self._write(self._scan([version.folder for version in live[:count]]), label)
+
     def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
         folder = f"{self.path}/{self.next_version():08d}-{label}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -68,19 +85,21 @@ class VersionedTable:
         return self._scan([folder])
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return self.merge(rows).select(rows.columns) if self.merge and len(folders) > 1 else rows
 
-    def _versions(self) -> list[tuple[int, str, str]]:
-        """Number, label and folder of every write, finished or not."""
+    def _versions(self) -> list[_Version]:
+        """Every write, finished or not."""
         matches = (re.fullmatch(r"(\d+)-(.+)", name) for name in files.children(self.spark, self.path))
-        return [(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches if match]
-
-    def _live_folders(self) -> dict[str, str]:
-        """Per label the newest complete folder, back to the last full version."""
-        live = {}
-        for _, label, folder in sorted(self._versions(), reverse=True):
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
-                live.setdefault(label, folder)
-                if label == _FULL:
-                    break
-        return live
+        return [_Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches if match]
+
+    def _live_versions(self) -> list[_Version]:
+        """The complete versions that nothing has superseded, newest first."""
+        live, wanted = {}, math.inf
+        for version in sorted(self._versions(), reverse=True):
+            if version.number <= wanted and files.exists(self.spark, f"{version.folder}/_SUCCESS"):
+                live.setdefault(version.label, version)
+                wanted = version.builds_on
+        return list(live.values())

@@ -1,19 +1,18 @@
-"""Jobs over the streams of archive articles and of raw news responses."""
+"""Jobs over the stream of archive articles."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import utc_date, utc_hour
+from quotemill.functions.dates import utc_date
 from quotemill.operators.bursts import COVERAGE_SCHEMA, daily_coverage, find_bursts
 from quotemill.operators.mentions import LANGUAGE, NameIndex, per_ticker
 from quotemill.operators.news_prices import first_quote_after, live_quotes
 from quotemill.operators.ordering import keep_latest, top_row
 from quotemill.operators.scoring import score_headlines
 from quotemill.operators.sentiment import MENTION_KEY, mean_score, newest_mentions, totals
-from quotemill.schemas import TABLE_SCHEMAS
-from quotemill.sources.news_json import parse_responses, returned_articles
+from quotemill.session import cached
 from quotemill.sources.versioned import VersionedTable
 from quotemill.streaming.base import PublishedRows, StreamJob
 from quotemill.streaming.state import first_arrivals
@@ -43,21 +42,23 @@ class SentimentBoard(StreamJob):
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         newest = newest_mentions(self._names.mentions(batch)).select(*MENTION_KEY, "published_at", "title")
-        arrived = score_headlines(newest, self._lexicon, MENTION_KEY)
-        held = self._board.read().select("name_key", F.inline("articles"))
+        with cached(score_headlines(newest, self._lexicon, MENTION_KEY)) as arrived:
+            self._board.publish(self._changed_rows(arrived), batch_id)
+
+    def read(self) -> DataFrame:
+        return per_ticker(self._board.read().drop("articles"), self._companies)
+
+    def _changed_rows(self, arrived: DataFrame) -> DataFrame:
+        held = self._board.read().join(arrived, "name_key", "left_semi").select("name_key", F.inline("articles"))
         both = arrived.withColumn("arrived", F.lit(True)).unionByName(held.withColumn("arrived", F.lit(False)))
-        known = keep_latest(both, MENTION_KEY, "arrived")
         articles = F.collect_list(F.struct("article_id", "published_at", "compound")).alias("articles")
-        changed = (
-            newest_mentions(known)
+        return (
+            newest_mentions(keep_latest(both, MENTION_KEY, "arrived"))
             .groupBy("name_key")
             .agg(F.max("published_at").alias("newest_at"), *totals(), articles, F.max("arrived").alias("changed"))
             .where("changed")
+            .select("name_key", "newest_at", "headlines", mean_score().alias("score"), "articles")
         )
-        self._board.publish(changed.withColumn("score", mean_score()).drop("points", "changed"), batch_id)
-
-    def read(self) -> DataFrame:
-        return per_ticker(self._board.read().drop("articles"), self._companies)
 
 
 class BurstWatch(StreamJob):
@@ -127,52 +128,6 @@ class FirstQuotes(StreamJob):
         return self._answers.read()
 
 
-class ResponseIngest(StreamJob):
-    """Unpacks responses into `articles`, sets unusable ones aside in `quarantine`, and counts both by hour."""
-
-    sources = ("news_responses",)
-
-    _ARTICLE_SCHEMA = (
-        "response_id bigint, pos int, ticker string, fetched_at timestamp, source_name string, title string, "
-        "url string, published_at timestamp"
-    )
-    _QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['news_responses']}, reason string"
-    _COUNTS = ("responses", "rejected", "articles", "titled")
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self.articles = VersionedTable(spark, f"{folder}/articles", self._ARTICLE_SCHEMA)
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine", self._QUARANTINE_SCHEMA)
-        self._hours = VersionedTable(spark, f"{folder}/hours", f"hour_start timestamp, {counts}", self._add_up)
-
-    def prepare(self, responses: DataFrame) -> DataFrame:
-        return parse_responses(responses).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-
-    def save(self, batch: DataFrame, batch_id: int) -> None:
-        titles = F.coalesce("articles.title", F.array())
-        counts = batch.select(
-            utc_hour(F.col("fetched_at")).alias("hour_start"),
-            F.lit(1).alias("responses"),
-            F.col("reason").isNotNull().cast("int").alias("rejected"),
-            F.size(titles).alias("articles"),
-            F.size(F.filter(titles, lambda title: title != "")).alias("titled"),
-        )
-        batch.persist()
-        try:
-            self.articles.add(returned_articles(batch), batch_id)
-            self.quarantine.add(batch.where(F.col("reason").isNotNull()).drop("articles"), batch_id)
-            self._hours.add(self._add_up(counts), batch_id)
-        finally:
-            batch.unpersist()
-
-    def read(self) -> DataFrame:
-        return self._hours.read()
-
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
-
-
 def _dated_articles(articles: DataFrame) -> DataFrame:
     return articles.where((F.col("language") == LANGUAGE) & F.col("published_at").isNotNull()).drop("landed_at")
 

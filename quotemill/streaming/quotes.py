@@ -32,7 +32,7 @@ class HistoryUpsert(StreamJob):
         self._bars = VersionedTable(spark, f"{folder}/bars", f"{BAR_SCHEMA}, seq bigint", _highest_seq)
 
     def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
-        if not self._bars.exists():
+        if not self._bars.folders():
             self._bars.replace(stored_bars(self._price_history).withColumn("seq", F.lit(None).cast("bigint")))
         return super().start(landing_dir, every)
 

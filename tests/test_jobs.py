@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.jobs.daily import publish_summary, run_daily_analysis
 from quotemill.jobs.dashboard import read_company_page, read_dashboard
-from quotemill.jobs.history import refresh_histories, save_typed_copy
+from quotemill.jobs.history import merge_feed, refresh_histories, save_typed_copy
 from quotemill.jobs.loads import ArticleStore, IndicatorTable, ScheduledHistory, validate_feed
 from quotemill.jobs.output import OutputFolder
 from quotemill.models.forecasts import forecast_prices, with_projection
@@ -19,7 +19,7 @@ from quotemill.operators.dashboard import PLOTTED, chart
 from quotemill.operators.indicators import with_tracked_indicators
 from quotemill.plans import history_sql, inputs, responses_sql
 from quotemill.plans.inputs import RUN_TIME
-from quotemill.plans.summary import daily_summary
+from quotemill.plans.summary import daily_summary, dashboard_kpis
 from quotemill.schemas import BAR_KEY
 from quotemill.sources import history_csv
 from quotemill.sources.history_store import HistoryStore
@@ -119,8 +119,9 @@ def test_a_shared_name_opens_the_page_of_the_first_ticker(spark, analysed, refre
     assert [part.count() for part in read_company_page(spark, analysed[0].root, "alfa")] == [0, 0]
 
 
-def test_without_a_summary_the_dashboard_is_empty(spark, tmp_path, caplog):
-    assert read_dashboard(spark, str(tmp_path)).count() == 0
+@pytest.mark.parametrize("read", [read_dashboard, dashboard_kpis])
+def test_without_a_summary_the_dashboard_is_empty(spark, tmp_path, caplog, read):
+    assert read(spark, str(tmp_path)).count() == 0
     assert "There is no summary" in caplog.text
 
 
@@ -168,10 +169,11 @@ def test_a_plan_too_large_to_broadcast_fetches_the_same_bars(spark, odd_dir, lis
     assert_same(refresh.pending_bars(feed, plan, max_broadcast_tickers=0), refresh.pending_bars(feed, plan))
 
 
-def test_merging_the_same_feed_again_changes_no_number(spark, odd_dir):
-    incoming = inputs.load_feed_bars(spark, odd_dir)
-    once = refresh.upsert_bars(inputs.load_bars(spark, odd_dir), incoming).drop("origin")
-    twice = refresh.upsert_bars(once, incoming)
+def test_merging_the_same_feed_again_changes_no_number(spark, odd_dir, tmp_path, listing):
+    store = HistoryStore(spark, str(tmp_path))
+    store.save(inputs.load_stored_bars(spark, odd_dir))
+    once = merge_feed(store, listing[1]).drop("origin")
+    twice = merge_feed(store, listing[1])
     assert_same(twice.drop("origin"), once)
     assert set(tuples(twice, "origin")) == {("kept",), ("unchanged",)}
 

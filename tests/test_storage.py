@@ -84,11 +84,21 @@ def test_a_failed_write_leaves_the_earlier_state(spark, tmp_path):
 
 
 def test_a_replayed_batch_counts_once_also_across_a_compaction(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint", max_increments=2)
+    table = VersionedTable(spark, str(tmp_path), "id bigint", max_folders=2)
     for batch_id in (0, 1, 1, 2, 2, 3):
         table.add(spark.range(batch_id, batch_id + 1), batch_id)
     assert column(table.read(), "id", "id") == [0, 1, 2, 3]
-    assert len(list(tmp_path.glob("*-full"))) == 1
+    assert len(table.folders()) == 2
+
+
+def test_small_increments_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", max_folders=4)
+    table.replace(spark.range(100_000))
+    (base,) = table.folders()
+    for batch_id in range(8):
+        table.add(spark.range(100_000 + batch_id, 100_001 + batch_id), batch_id)
+    assert base in table.folders() and len(table.folders()) <= 4
+    assert column(table.read(), "id", "id") == list(range(100_008))
 
 
 def test_increments_are_upserts_with_a_merge(spark, tmp_path):

@@ -11,8 +11,9 @@ from quotemill.cli import STREAM_JOBS
 from quotemill.plans import archive_sql, streams_sql
 from quotemill.sources.tables import read_tables, table_path
 from quotemill.streaming.base import replay
-from quotemill.streaming.news import BurstWatch, FirstQuotes, ResponseIngest
+from quotemill.streaming.news import BurstWatch, FirstQuotes
 from quotemill.streaming.quotes import QuoteBoard
+from quotemill.streaming.responses import ResponseIngest
 from tests.helpers import arrow_table, assert_same, at, frame, run_sql, tuples
 
 EXPECTED = {
