@@ -25,10 +25,10 @@ def with_trade_date(feed: DataFrame) -> DataFrame:
     return feed.withColumn("trade_date", local_date(F.col("bar_ts"), F.col("exchange_tz")))
 
 
-def dated_quotes(feed: DataFrame) -> DataFrame:
-    """Every provider row that has a time, as a bar with its arrival number `seq`."""
+def dated_quotes(feed: DataFrame, *kept: str) -> DataFrame:
+    """Every provider row that has a time, as a bar with its arrival number `seq` and any `kept` columns."""
     dated = with_trade_date(feed.where(F.col("bar_ts").isNotNull()))
-    return finite_numbers(dated).select(*BAR_COLUMNS, "seq")
+    return finite_numbers(dated).select(*BAR_COLUMNS, "seq", *kept)
 
 
 def feed_bars(feed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import utc_date
 from quotemill.operators.bars import dated_quotes, feed_bars, last_dates
 from quotemill.operators.ordering import keep_latest
 from quotemill.schemas import BAR_KEY, NUMBERS
@@ -46,8 +47,10 @@ def pending_bars(feed: DataFrame, plan: DataFrame, max_broadcast_tickers: int =
     is_wanted = F.col("start_date").isNull() | (F.col("trade_date") >= F.col("start_date"))
     if loading.count() > max_broadcast_tickers:
         return feed_bars(feed).join(loading, "ticker").where(is_wanted).drop("start_date")
-    wanted = dated_quotes(feed).join(F.broadcast(loading), "ticker").where(is_wanted)
-    return keep_latest(wanted.drop("start_date"), BAR_KEY, "seq")
+    # No zone is a whole day ahead of UTC, so most rows go before the costly look-up of their zone.
+    is_too_old = F.datediff("start_date", utc_date(F.col("bar_ts"))) > 1
+    recent = feed.join(F.broadcast(loading), "ticker").where(F.col("start_date").isNull() | ~is_too_old)
+    return keep_latest(dated_quotes(recent, "start_date").where(is_wanted).drop("start_date"), BAR_KEY, "seq")
 
 
 def upsert_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
+    """Tables of odd rows. Reading their schemas takes a running session."""
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 

@@ -117,6 +117,10 @@ EXPECTED = {
 }
 
 
+def test_the_odd_tables_give_every_query_something_to_find(odd_dir):
+    assert [query.__name__ for query, sql in EXPECTED.items() if not len(run_sql(sql, odd_dir))] == []
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, data_dir, query):
     assert_same(query(spark, data_dir), run_sql(EXPECTED[query], data_dir))
