@@ -9,6 +9,7 @@ from quotemill.session import checkpoint
 
 SALTS = 1024
 BLOCK_ROWS = 1024
+SIEVE_WORDS = 2**21
 
 
 def salted_join(
@@ -23,6 +24,17 @@ def salted_join(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
+    """All rows whose `key` is in `wanted`, and few others, without a shuffle. It spares a join most of its input.
+
+    The wanted keys set bits in a table of at most `words` rows, which bounds the broadcast however many they are.
+    """
+    word, bit = F.pmod(F.xxhash64(key), words).alias("word"), F.expr(f"shiftleft(1L, pmod(hash(`{key}`), 64))")
+    marked = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    looked_up = rows.select("*", word).join(F.broadcast(marked), "word")
+    return looked_up.where(bit.bitwiseAND(F.col("bits")) != 0).select(rows.columns)
+
+
 def asof_join(rows: DataFrame, series: DataFrame, on: str, forward: bool = False) -> DataFrame:
     """Give each row the values of its ticker's latest `series` row dated `on` the same day or earlier.
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import salted_join
+from quotemill.operators.joins import salted_join, sieve
 from quotemill.session import checkpoint
 
 LANGUAGE = "pt"
@@ -112,7 +112,7 @@ def _search_by_join(names: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def search(articles: DataFrame) -> DataFrame:
         articles = articles.dropDuplicates(["article_id"])
         candidates = (
-            articles.select("article_id", F.explode(fragments).alias("fragment"))
+            sieve(articles.select("article_id", F.explode(fragments).alias("fragment")), anchors, "fragment")
             .join(anchors, "fragment")
             .groupBy("article_id")
             .agg(F.collect_list("name_key").alias("candidates"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.operators import co_mentions
 from quotemill.operators.bars import dated_quotes
 from quotemill.operators.components import connected_components
-from quotemill.operators.joins import asof_join, candidate_pairs, salted_join
+from quotemill.operators.joins import asof_join, candidate_pairs, salted_join, sieve
 from quotemill.operators.ordering import keep_latest, number_rows
 from quotemill.operators.revisions import track_versions
 from quotemill.plans import history_sql
@@ -44,6 +44,12 @@ def test_a_salted_join_is_a_join(spark, how):
     assert_same(salted_join(rows, lookup, ["key"], "id", how), rows.join(lookup, "key", how))
 
 
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
+    wanted = spark.range(0, 20_000, 100)
+    kept = sieve(spark.range(20_000), wanted, "id", words=64)
+    assert wanted.subtract(kept).isEmpty() and kept.count() < 2_000
+
+
 @pytest.mark.parametrize(("forward", "expected"), [(False, [None, 10, 10, None, None]), (True, [10, 10] + [None] * 3)])
 def test_an_asof_join_takes_the_nearest_row_even_if_it_is_null(spark, forward, expected):
     rows = frame(spark, "ticker string, day date", [("A", day(number)) for number in range(1, 6)])
