@@ -18,47 +18,67 @@ def linked_names(mentions: DataFrame, min_shared: int = MIN_SHARED_ARTICLES, blo
     A name is linked to itself by its own articles, which ties its share classes together.
 
     This is an overlap join with a prefix filter (Chaudhuri, Ganti and Kaushik, 2006). Every name sets
-    aside its `min_shared - 1` most crowded articles. Two linked names still meet in an article that
-    neither set aside, so a round-up of thousands of companies pairs none of them. The articles set
+    aside up to `min_shared - 1` of its most crowded articles. Two linked names still meet in an article
+    that neither set aside, so a round-up of thousands of companies pairs none of them. The articles set
     aside are counted afterwards, for the candidates alone.
     """
-    members = checkpoint(mentions.select("article_id", "name_key"))
-    crowding = F.struct(F.count("*").over(Window.partitionBy("article_id")).alias("names"), "article_id")
-    ranked = members.withColumn("crowding", crowding)
-    most_crowded = top_rows(ranked, ["name_key"], [F.desc("crowding")], min_shared)
-    limits = most_crowded.groupBy("name_key").agg(
-        F.min("crowding").alias("limit"),
-        F.sort_array(F.collect_list(F.when(F.col("place") < min_shared, F.col("article_id")))).alias("set_aside"),
-        F.count("*").alias("found"),
-    )
+    members = checkpoint(_line_ups(mentions))
     prefixes = checkpoint(
-        salted_join(ranked, limits.where(F.col("found") == min_shared), ["name_key"], "article_id")
+        salted_join(members, _prefix_limits(members, min_shared), ["name_key"], "line_up")
         .where((F.col("crowding") <= F.col("limit")) & (F.col("crowding.names") > 1))
-        .select("article_id", "name_key", "limit", "set_aside")
+        .drop("crowding")
     )
 
     # Up to the lower limit both names keep every article. Beyond it lie only those which that name set aside.
     a, b = F.col("a"), F.col("b")
     a_ends_first = a["limit"] <= b["limit"]
     candidates = (
-        candidate_pairs(prefixes, ["article_id"], "name_key", block_rows)
+        candidate_pairs(prefixes, ["line_up"], "name_key", block_rows)
         .groupBy(
             a["name_key"].alias("name_a"),
             b["name_key"].alias("name_b"),
             F.when(a_ends_first, a).otherwise(b)["set_aside"].alias("set_aside"),
             F.when(a_ends_first, b).otherwise(a)["name_key"].alias("name_key"),
         )
-        .count()
+        .agg(F.sum(a["articles"]).alias("in_prefixes"))
     )
     pairs = (
-        candidates.withColumn("article_id", F.explode_outer("set_aside"))
-        .join(members.withColumn("also_shared", F.lit(True)), ["article_id", "name_key"], "left")
+        candidates.withColumn("line_up", F.explode_outer("set_aside"))
+        .join(members, ["line_up", "name_key"], "left")
         .groupBy("name_a", "name_b")
-        .agg((F.max("count") + F.count("also_shared")).alias("shared_articles"))
+        .agg((F.max("in_prefixes") + F.coalesce(F.sum("articles"), F.lit(0))).alias("shared_articles"))
+    )
+    selves = members.groupBy("name_key").agg(F.col("name_key").alias("name_b"), F.sum("articles"))
+    return checkpoint(pairs.union(selves).where(F.col("shared_articles") >= min_shared))
+
+
+def _line_ups(mentions: DataFrame) -> DataFrame:
+    """One row per name in each distinct set of names, with the number of `articles` that have this `line_up`.
+
+    A story that runs under many ids is thus paired once. An article's text bounds its list of names.
+    """
+    return (
+        mentions.groupBy("article_id")
+        .agg(F.sort_array(F.collect_list("name_key")).alias("names"))
+        .groupBy("names")
+        .agg(F.min("article_id").alias("line_up"), F.count("*").alias("articles"))
+        .withColumn("crowding", F.struct(F.size("names").alias("names"), "line_up"))
+        .select("line_up", "articles", "crowding", F.explode("names").alias("name_key"))
+    )
+
+
+def _prefix_limits(members: DataFrame, min_shared: int) -> DataFrame:
+    """Per name the line-ups `set_aside`, and the greatest crowding that it keeps; null with too few articles."""
+    is_kept = F.sum("articles").over(Window.partitionBy("name_key").orderBy("place")) >= min_shared
+    return (
+        top_rows(members, ["name_key"], [F.desc("crowding")], min_shared)
+        .withColumn("is_kept", is_kept)
+        .groupBy("name_key")
+        .agg(
+            F.max(F.when(F.col("is_kept"), F.col("crowding"))).alias("limit"),
+            F.sort_array(F.collect_list(F.when(~F.col("is_kept"), F.col("line_up")))).alias("set_aside"),
+        )
     )
-    selves = members.groupBy(F.col("name_key").alias("name_a"), F.col("name_key").alias("name_b")).count()
-    links = pairs.unionByName(selves.withColumnRenamed("count", "shared_articles"))
-    return checkpoint(links.where(F.col("shared_articles") >= min_shared))
 
 
 def linked_tickers(links: DataFrame, companies: DataFrame) -> DataFrame:
@@ -83,8 +103,8 @@ def linked_groups(links: DataFrame, companies: DataFrame) -> DataFrame:
     is_self = F.col("name_a") == F.col("name_b")
     edges = links.where(~is_self).select("name_a", "name_b")
     neighbours = links.select("name_a", "name_b").union(edges.select("name_b", "name_a")).toDF("node", "name_key")
-    # Every linked name is among its own neighbours, which counts the company itself once too often.
     weighted = salted_join(neighbours, names, ["name_key"], "node")
+    # Every linked name is among its own neighbours, which counts the company itself once too often.
     degrees = weighted.groupBy("node").agg((F.sum("tickers") - 1).alias("links"))
     members = checkpoint(
         degrees.join(connected_components(edges), "node", "left")

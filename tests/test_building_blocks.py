@@ -78,6 +78,7 @@ def test_components_follow_long_chains_and_hubs(spark):
 def test_the_overlap_join_counts_like_all_pairs(spark, min_shared):
     rng = random.Random(3)
     articles = [sorted(rng.sample("abcdefghijklmnopqrstuvwxyz", rng.choice([1, 1, 2, 3, 4, 14]))) for _ in range(40)]
+    articles += rng.choices(articles, k=20)
     rows = [(number, name) for number, names in enumerate(articles) for name in names]
     counts = Counter(pair for names in articles for pair in itertools.combinations_with_replacement(names, 2))
     links = co_mentions.linked_names(frame(spark, "article_id bigint, name_key string", rows), min_shared, block_rows=3)
@@ -93,6 +94,13 @@ def test_round_ups_of_all_companies_are_counted_without_pairing_them(spark):
     assert tuples(links, "name_a", "name_b", "shared_articles") == [("7", "7", 3), ("7", "8", 3), ("8", "8", 3)]
 
 
+def test_a_story_under_many_ids_is_paired_once(spark):
+    # Pairing the names of every copy would take a quarter of a billion rows.
+    copies = spark.range(2_000 * 500).selectExpr("id div 500 as article_id", "string(id % 500) as name_key")
+    counts = co_mentions.linked_names(copies).groupBy("shared_articles").count()
+    assert tuples(counts, "shared_articles", "count") == [(2_000, 500 * 501 // 2)]
+
+
 @pytest.mark.parametrize("slice_rows", [2, 7])
 def test_the_versions_of_a_hot_bar_are_stitched_across_slices(spark, slice_rows):
     rng = random.Random(4)
