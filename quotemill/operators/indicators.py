@@ -92,7 +92,7 @@ def _smooth_ticker(bars: pa.Table) -> pa.Table:
         np.divide(gain, gain + loss, out=rsi[RSI_PERIOD:], where=gain + loss > 0)
     return pa.table(
         {
-            "ticker": bars["ticker"],
+            "ticker": bars["ticker"].cast(pa.string()),
             "trade_date": bars["trade_date"],
             "ema_12": fast,
             "ema_26": slow,
