@@ -50,19 +50,9 @@ def forecast_prices(
     the next. The anchor `latest` scores the newest row, which makes it a true forecast.
     """
     rows = features.with_anchor(features.model_rows(bars, rows_ahead), anchor)
-    outcomes = checkpoint(
-        predict(rows.withColumn("training", F.col("target").isNotNull()), {"forest": model}).select(
-            "ticker",
-            "training_rows",
-            F.col("trade_date").alias("base_date"),
-            F.col("close").alias("base_close"),
-            "target_min",
-            "target_max",
-            "forest.*",
-            "error",
-        )
-    )
-    return Forecasts(outcomes)
+    predicted = predict(rows.withColumn("training", F.col("target").isNotNull()), [model])
+    based = predicted.withColumnsRenamed({"trade_date": "base_date", "close": "base_close"})
+    return Forecasts(checkpoint(based.drop("model", *features.INPUTS, "target", "target_date")))
 
 
 def with_projection(forecasts: DataFrame, steps: int = WEEK_STEPS) -> DataFrame:
