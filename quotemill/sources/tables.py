@@ -20,9 +20,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream of the named table's rows."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.option("recursiveFileLookup", "true").parquet(landing_dir)
 
 
