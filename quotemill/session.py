@@ -2,6 +2,7 @@
 
 import contextlib
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _BYTES_PER_TASK = 4 << 20
+_SETTING_LOCK = threading.RLock()
 
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -74,12 +76,13 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
 @contextlib.contextmanager
 def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Set the number of shuffle partitions for a moment. A stream keeps the number that it first starts with."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+    with _SETTING_LOCK:
+        before = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def _shared_folder(spark: SparkSession) -> str:

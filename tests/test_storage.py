@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from unittest.mock import Mock
 from xml.etree import ElementTree
 
 import pytest
@@ -188,3 +189,16 @@ def test_a_document_is_published_on_a_file_system_that_cannot_concatenate(spark,
     for published in (summary.where("list_place = 1"), summary):
         write_summary_json(published, ["list_place"], "viewfs://mounted/output/summary.json")
         assert list(json.loads((tmp_path / "summary.json").read_bytes())) == column(published, "ticker", "list_place")
+
+
+def test_a_document_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path, summary, monkeypatch):
+    replace = files._replace
+
+    def with_refusing_system(session, system, source, target):
+        replace(session, Mock(wraps=system, rename=lambda *_: False), source, target)
+
+    monkeypatch.setattr(files, "_replace", with_refusing_system)
+    path = tmp_path / "summary.json"
+    path.write_text("earlier")
+    write_summary_json(summary, ["list_place"], str(path))
+    assert_same(read_summary_json(spark, str(path)), summary)
