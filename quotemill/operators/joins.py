@@ -2,26 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from quotemill.session import checkpoint
 
-SALTS = 1024
+ROWS_PER_SALT = 256
+MAX_HOT_KEYS = 2**16
 BLOCK_ROWS = 1024
 SIEVE_WORDS = 2**21
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows`, measured and not estimated, are within the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    row_bytes = sum((_value_bytes(rows[index], field.dataType) for index, field in enumerate(rows.schema)), F.lit(0))
+    return limit >= 0 and (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType | MapType | StructType):
+        value = F.to_json(value)
+    elif not isinstance(kind, StringType | BinaryType):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a `lookup` with few rows per key, spreading each key by a hash of `spread_by`.
+    """An inner or left join in which any key may hold a large share of `rows`. Each side is computed once.
 
-    A lookup row is copied only for the salts that occur, so rare keys cost little. `rows` is read twice.
+    A small `lookup` is broadcast. Otherwise the most frequent keys are spread by a hash of `spread_by`,
+    over as many salts as their rows need, and only their lookup rows are copied.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), SALTS))
-    copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    lookup = checkpoint(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    rows = checkpoint(rows)
+    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    hot = F.broadcast(counted.where("salts > 1").orderBy(F.desc("salts"), *keys).limit(MAX_HOT_KEYS))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").withColumn("salt", salt).drop("salts")
+
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return with_salt(rows, F.pmod(F.xxhash64(spread_by), salts)).join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BYTES_PER_TASK = 4 << 20
 _SETTING_LOCK = threading.RLock()
 
@@ -37,12 +38,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they survive the loss of an executor."""
+    """Compute `rows` once into the shared folder, where they survive the loss of an executor.
+
+    The shuffle files that led to them are released at once, so a long job holds those of one step only.
+    """
     context = rows.sparkSession.sparkContext
     folder = _shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    with _setting(rows.sparkSession, _RELEASE_SHUFFLES, True):
+        planned = rows.select("*")
+    return planned.checkpoint()
 
 
 @contextlib.contextmanager
@@ -73,16 +79,20 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     return rows.repartition(partition_count(rows, tasks_per_core), *keys)
 
 
-@contextlib.contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+def shuffle_partitions(spark: SparkSession, count: int) -> contextlib.AbstractContextManager[None]:
     """Set the number of shuffle partitions for a moment. A stream keeps the number that it first starts with."""
+    return _setting(spark, _SHUFFLE_PARTITIONS, count)
+
+
+@contextlib.contextmanager
+def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
     with _SETTING_LOCK:
-        before = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+            spark.conf.set(name, before)
 
 
 def _shared_folder(spark: SparkSession) -> str:

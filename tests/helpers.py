@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 import duckdb
@@ -70,11 +71,11 @@ def column(result: DataFrame, name: str, order: str = "trade_date") -> list:
     return [row[name] for row in records(result, order)]
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLE_SCHEMAS) -> pa.Table:
     """DuckDB's answer over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             if os.path.exists(table_path(data_dir, name)):
                 connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()

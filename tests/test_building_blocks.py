@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.operators import co_mentions
 from quotemill.operators.bars import dated_quotes
 from quotemill.operators.components import connected_components
-from quotemill.operators.joins import asof_join, candidate_pairs, salted_join, sieve
+from quotemill.operators.joins import asof_join, candidate_pairs, fits_broadcast, salted_join, sieve
 from quotemill.operators.ordering import keep_latest, number_rows
 from quotemill.operators.revisions import track_versions
 from quotemill.plans import history_sql
@@ -37,13 +37,36 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
     assert tuples(weighted, "place", "value") == list(zip(range(1, 600, 2), sorted(values, reverse=True)))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["1m", "10"])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_is_a_join(spark, how):
-    rows = frame(spark, "id int, key string", list(enumerate(["hot"] * 200 + ["rare", "unknown", None])))
-    lookup = frame(spark, "key string, value int", [("hot", 1), ("rare", 2), ("unused", 3), (None, 4)])
+def test_a_salted_join_is_a_join(spark, configure, how, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows = frame(spark, "id int, key string", list(enumerate(["hot"] * 900 + [None] * 300 + ["rare", "unknown"])))
+    lookup = frame(spark, "key string, value int", [("hot", 1), ("hot", 5), ("rare", 2), ("unused", 3), (None, 4)])
     assert_same(salted_join(rows, lookup, ["key"], "id", how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["1m", "-1"])
+def test_a_salted_join_computes_its_rows_once(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(2_000).mapInArrow(counting, "id bigint").withColumn("key", F.col("id") % 3)
+    assert salted_join(rows, spark.range(3).toDF("key"), ["key"], "id").count() == computed.value == 2_000
+
+
+def test_long_values_count_against_the_broadcast_limit(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    assert fits_broadcast(spark.range(10).selectExpr("id", "'short'"))
+    assert not fits_broadcast(spark.range(10).selectExpr("id", "repeat('long', 50)"))
+    assert not fits_broadcast(spark.range(10).selectExpr("sequence(1, 100)"))
+
+
 def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
     wanted = spark.range(0, 20_000, 100)
     kept = sieve(spark.range(20_000), wanted, "id", words=64)
