@@ -1,54 +1,45 @@
-"""Headline polarity by the full English rule set: the five basic rules, idioms, emoticons and emoji."""
+"""Headline polarity by the full English rule set: the five basic rules, idioms, emoticons and emoji.
 
-import re
-import unicodedata
-from collections.abc import Sequence
+The rules are those of the VADER sentiment analyser (Hutto and Gilbert, 2014). All words and phrases come
+from tables, one lexicon per language.
+"""
+
+import functools
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators import english_words as english
 from quotemill.operators import scoring
 
-# "Never so good" stresses rather than negates.
-NEVER_SO_FACTOR = 1.25
-
-_LONGEST_IDIOM = max(len(phrase.split()) for phrase in english.IDIOMS)
-# The words around a word that the rules look at.
-_OFFSETS = range(-len(scoring.DEGREE_DECAY), _LONGEST_IDIOM)
+ENGLISH = "en"
 
 _WORD_OR_EMOJI = r"\p{So}|[^\p{So}\p{IsWhite_Space}]+"
-_EMOJI_MODIFIERS = r"[\x{FE0F}\x{200D}\x{1F3FB}-\x{1F3FF}]"
-
-
-def with_english_words(lexicon: DataFrame) -> DataFrame:
-    """The lexicon plus the built-in English vocabulary. Where both have a token, the lexicon wins."""
-    by_valence = [*english.WORDS_BY_VALENCE.items(), *english.EMOTICONS_BY_VALENCE.items()]
-    groups = [
-        ("negation", 0.0, english.NEGATIONS),
-        ("contrast", 0.0, english.CONTRASTS),
-        ("degree", english.DEGREE_STEP, english.BOOSTERS),
-        ("degree", -english.DEGREE_STEP, english.DAMPENERS),
-        *(("valence", valence, words.split()) for valence, words in by_valence),
-        *(("valence", valence, [emoji]) for emoji, valence in _emoji_valences().items()),
-    ]
-    entries = [{"token": token, "kind": kind, "weight": weight} for kind, weight, words in groups for token in words]
-    built_in = lexicon.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
-    return lexicon.unionByName(built_in.join(lexicon, "token", "left_anti"))
-
-
-def score_with_idioms(headlines: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
+_EMOJI_MODIFIERS = r"[\x{FE0E}\x{FE0F}\x{200D}\x{1F3FB}-\x{1F3FF}]"
+
+
+def primary_language(tag: Column, default: str) -> Column:
+    """A tag such as "en-GB" or "EN" as "en", and a missing one as the `default`."""
+    return F.coalesce(F.lower(F.substring_index(tag, "-", 1)), F.lit(default))
+
+
+def score_with_idioms(
+    headlines: DataFrame, lexicons: Mapping[str, DataFrame], emoji_names: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Replace each row's `title` by its `compound` score and its `positive`, `neutral` and `negative` shares.
 
-    Beyond `score_headlines`, an idiom counts once in place of its words, emoticons and emoji count as
-    words, and "no", "least", "never so", "without doubt" and "kind of" get their English meaning.
+    A title is read with the lexicon of its `language` alone, and is neutral if there is none. Beyond
+    `score_headlines`, an entry may be an emoticon or a phrase. From left to right, the longest phrase
+    counts as one word in place of its own. An `emphasis` entry multiplies the valences after it by its
+    weight, and a `neutral` one only keeps its words from scoring. An emoji is read as its description.
+    In English, a word with "n't" negates, and so does "no" before a word with a valence.
     """
     kept = [name for name in headlines.columns if name != "title"]
-    in_title = Window.partitionBy(*keys).orderBy("pos")
-    around = F.array(*(F.lead("entry", offset).over(in_title) if offset else "entry" for offset in _OFFSETS))
-    contrast = scoring.contrast_factor(F.col("entry.kind") == "contrast", in_title)
-    idioms_end = F.max(F.col("pos") + F.col("idiom.length")).over(in_title.rowsBetween(Window.unboundedPreceding, -1))
+    words = _looked_up(_words(headlines, emoji_names, kept), lexicons)
+    titles = words.repartition(*keys).groupBy(*kept).agg(
+        F.max("emphasis").alias("emphasis"), F.sort_array(F.collect_list("word")).alias("words")
+    )
+    terms = titles.select(*kept, "emphasis", F.posexplode_outer(_terms(F.col("words"))).alias("pos", "term"))
 
     valence, total, stress = F.col("valence"), F.sum("valence"), F.max("emphasis")
     masses = {
@@ -57,108 +48,98 @@ def score_with_idioms(headlines: DataFrame, lexicon: DataFrame, keys: Sequence[s
         "negative": F.sum(F.when(valence < 0, 1 - valence).otherwise(0.0)) + (total < 0).cast("int") * stress,
     }
     shares = [F.round(F.try_divide(mass, sum(masses.values())), 3).alias(name) for name, mass in masses.items()]
-    return (
-        _looked_up_words(headlines, with_english_words(lexicon), kept)
-        .withColumns({"around": around, "contrast": contrast})
-        .withColumn("idiom", _idiom_starting_here())
-        .withColumn("plain", _plain_valence(is_within_idiom=F.col("pos") < idioms_end))
-        .withColumn("valence", F.coalesce(_boosted_valence() * _negation_factor() * F.col("contrast"), F.lit(0.0)))
-        .groupBy(*kept)
-        .agg(scoring.compound_score(total, stress).alias("compound"), *shares)
-    )
+    compound = scoring.compound_score(total, stress).alias("compound")
+    return _with_valence(terms, keys).groupBy(*kept).agg(compound, *shares)
 
 
-def _emoji_valences() -> dict[str, float]:
-    names = {chr(code): unicodedata.name(chr(code), "").lower() for block in english.EMOJI_BLOCKS for code in block}
-    return {
-        emoji: valence
-        for valence, pattern in reversed(english.EMOJI_NAMES_BY_VALENCE.items())
-        for emoji, name in names.items()
-        if re.search(rf"\b({pattern})\b", name)
-    }
+def _straight_quotes(text: Column | str) -> Column:
+    return F.translate(text, "‘’“”", "''\"\"")
 
 
-def _looked_up_words(headlines: DataFrame, lexicon: DataFrame, kept: list[str]) -> DataFrame:
-    """One `entry` per word. An emoji is a word wherever it stands; an emoticon keeps its punctuation."""
-    plain_title = F.translate(F.regexp_replace("title", _EMOJI_MODIFIERS, ""), "’“”", "'\"\"")
-    words = F.regexp_extract_all(plain_title, F.lit(_WORD_OR_EMOJI), 0)
-    meanings = lexicon.select("token", F.struct("kind", "weight"))
-    meaning = F.coalesce("as_written", "as_token")
-    entry = F.struct(
-        "token",
-        F.coalesce(meaning["kind"], F.when(F.col("token").contains("n't"), "negation")).alias("kind"),
-        meaning["weight"].alias("weight"),
-        (F.col("mixed_case") & scoring.is_capitals(F.col("word"))).alias("stands_out"),
-    )
+def _words(headlines: DataFrame, emoji_names: DataFrame, kept: list[str]) -> DataFrame:
+    """One row per `written` word. An emoji is a word wherever it stands, and gives way to its description."""
+    plain_title = _straight_quotes(F.regexp_replace("title", _EMOJI_MODIFIERS, ""))
+    pieces = F.posexplode_outer(F.regexp_extract_all(plain_title, F.lit(_WORD_OR_EMOJI), 0))
+    spelled_out = F.posexplode_outer(F.split(F.coalesce("description", "piece"), " "))
+    traits = {"emphasis": scoring.emphasis(F.col("title")), "mixed_case": F.col("title").rlike(r"\p{IsLowercase}")}
     return (
-        headlines.select(*kept, words.alias("words"), scoring.emphasis(F.col("title")).alias("emphasis"))
-        .withColumn("mixed_case", F.exists("words", lambda word: word.rlike(r"\p{IsLowercase}")))
-        .select(*kept, "emphasis", "mixed_case", F.posexplode_outer("words").alias("pos", "word"))
-        .withColumn("written", F.lower("word"))
-        .withColumn("token", F.array_join(scoring.tokens(F.col("written")), ""))
-        .join(meanings.toDF("written", "as_written"), "written", "left")
-        .join(meanings.toDF("token", "as_token"), "token", "left")
-        .select(*kept, "emphasis", "pos", entry.alias("entry"))
+        headlines.withColumns(traits)
+        .select(*kept, *traits, pieces.alias("place", "piece"))
+        .join(emoji_names.select(F.col("emoji").alias("piece"), "description"), "piece", "left")
+        .select(*kept, *traits, "place", spelled_out.alias("part", "written"))
     )
 
 
-def _word(offset: int) -> Column:
-    """The entry of the word that many places on; null beyond the title."""
-    return F.col("around")[_OFFSETS.index(offset)]
-
-
-def _is(offset: int, *tokens: str) -> Column:
-    return F.coalesce(_word(offset)["token"].isin(*tokens), F.lit(False))
-
-
-def _phrase(offset: int, length: int) -> Column:
-    return F.array_join(F.array(*(_word(offset + step)["token"] for step in range(length))), " ", "")
+def _looked_up(words: DataFrame, lexicons: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the `word` with the entries that begin with it, longest first. An emoticon keeps its punctuation."""
+    phrase = F.split(_straight_quotes("token"), " ")
+    entry = F.struct(F.size(phrase).alias("length"), phrase.alias("phrase"), "kind", "weight").alias("entry")
+    tagged = (lexicon.select(F.lit(language).alias("language"), entry) for language, lexicon in lexicons.items())
+    by_first_word = (
+        functools.reduce(lambda one, other: one.union(other), tagged)
+        .groupBy("language", F.col("entry.phrase")[0])
+        .agg(F.sort_array(F.collect_list("entry"), asc=False))
+    )
+    word = F.struct(
+        "place",
+        "part",
+        "token",
+        (F.col("mixed_case") & scoring.is_capitals(F.col("written"))).alias("stands_out"),
+        F.coalesce("as_written", "as_token").alias("entries"),
+    )
+    return (
+        words.withColumn("lowered", F.lower("written"))
+        .withColumn("token", F.array_join(scoring.tokens(F.col("lowered")), ""))
+        .join(by_first_word.toDF("language", "lowered", "as_written"), ["language", "lowered"], "left")
+        .join(by_first_word.toDF("language", "token", "as_token"), ["language", "token"], "left")
+        .withColumn("word", F.when(F.isnotnull("written"), word))
+    )
 
 
-def _idiom_starting_here() -> Column:
-    """The `valence` and `length` of the longest idiom that begins at this word."""
-    idioms = F.create_map(*(F.lit(part) for entry in english.IDIOMS.items() for part in entry))
+def _terms(words: Column) -> Column:
+    """A title's words, with each phrase of the lexicon as one."""
 
-    def of_length(length: int) -> Column:
-        valence = F.try_element_at(idioms, _phrase(0, length))
-        return F.when(valence.isNotNull(), F.struct(valence.alias("valence"), F.lit(length).alias("length")))
+    def longest_entry(word: Column, index: Column) -> Column:
+        def follows(entry: Column) -> Column:
+            return (entry["length"] == 1) | (F.slice(words, index + 1, entry["length"])["token"] == entry["phrase"])
 
-    return F.coalesce(*map(of_length, range(_LONGEST_IDIOM, 0, -1)))
+        entry = F.get(F.filter(word["entries"], follows), 0)
+        own = (word[name].alias(name) for name in ("token", "stands_out"))
+        return F.struct(index.alias("index"), *own, entry.alias("entry"))
 
+    def take_unless_covered(taken: Column, term: Column) -> Column:
+        last = F.try_element_at(taken, F.lit(-1))
+        is_covered = term["index"] < last["index"] + last["entry"]["length"]
+        return F.when(is_covered, taken).otherwise(F.array_append(taken, term))
 
-def _plain_valence(is_within_idiom: Column) -> Column:
-    """A word's valence before its context changes it; null if it only serves other words."""
-    negates = _is(0, "no") & ((_word(1)["kind"] == "valence") | (_word(2)["kind"] == "valence"))
-    serves_others = is_within_idiom | negates | _phrase(0, 2).isin(*english.DAMPENING_PHRASES)
-    own = F.coalesce("idiom.valence", F.when(_word(0)["kind"] == "valence", _word(0)["weight"]))
-    return F.when(serves_others, None).otherwise(own)
+    entry_type = "struct<length: int, phrase: array<string>, kind: string, weight: double>"
+    nothing = F.array().cast(f"array<struct<index: int, token: string, stands_out: boolean, entry: {entry_type}>>")
+    return F.aggregate(F.transform(words, longest_entry), nothing, take_unless_covered)
 
 
-def _boosted_valence() -> Column:
-    """The plain valence after capitals and the degree words before it have changed its size."""
+def _with_valence(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each term's `valence` after capitals, the three terms before it and a contrast have changed it."""
+    in_title = Window.partitionBy(*keys).orderBy("pos")
+    token, weight, kind = F.col("term.token"), F.col("term.entry.weight"), F.col("kind")
+    is_english, listed_kind = F.col("language") == ENGLISH, F.col("term.entry.kind")
+    next_one, next_but_one = (F.lead(listed_kind, ahead).over(in_title) == "valence" for ahead in (1, 2))
+    own_kind = (
+        F.when(is_english & (F.col("term.entry.phrase") == F.array(F.lit("no"))) & (next_one | next_but_one), "no")
+        .when(is_english & listed_kind.isNull() & token.contains("n't"), "negation")
+        .otherwise(listed_kind)
+    )
 
-    def capitals(offset: int) -> Column:
-        return F.when(_word(offset)["stands_out"], scoring.CAPITALS_BOOST).otherwise(0.0)
+    def before(value: Column, back: int) -> Column:
+        return F.lag(value, back).over(in_title)
 
-    boost = capitals(0)
+    capitals = F.when(F.col("term.stands_out"), scoring.CAPITALS_BOOST).otherwise(0.0)
+    degree = F.when(kind == "degree", weight + F.signum(weight) * capitals)
+    scale = F.when(kind.isin("negation", "no"), scoring.NEGATION_FACTOR).when(kind == "emphasis", weight)
+    boost, factor = capitals, scoring.contrast_factor(kind == "contrast", in_title)
     for back, decay in enumerate(scoring.DEGREE_DECAY, start=1):
-        degree = F.when(_word(-back)["kind"] == "degree", _word(-back)["weight"]).otherwise(0.0)
-        boost += (degree + F.signum(degree) * capitals(-back)) * decay
-        boost -= F.when(_phrase(-back, 2).isin(*english.DAMPENING_PHRASES), english.DEGREE_STEP).otherwise(0.0)
-    return F.col("plain") + F.signum("plain") * boost
-
-
-def _negation_factor() -> Column:
-    """What the negations among the words before multiply a valence by."""
-    after_no = _is(-1, "no") | _is(-2, "no") | (_is(-3, "no") & _is(-1, "or"))
-    after_least = _is(-1, "least") & ~_is(-2, "at", "very")
-    factor = F.when(after_no | after_least, scoring.NEGATION_FACTOR).otherwise(1.0)
-    for offset in range(_OFFSETS.start, 0):
-        stresses = _is(offset, "never") & (_is(offset + 1, "so", "this") | _is(-1, "so", "this"))
-        affirms = _is(offset, "without") & (_is(min(offset + 1, -1), "doubt") | _is(-1, "doubt"))
-        factor *= (
-            F.when(stresses, NEVER_SO_FACTOR)
-            .when((_word(offset)["kind"] == "negation") & ~affirms, scoring.NEGATION_FACTOR)
-            .otherwise(1.0)
-        )
-    return factor
+        boost += F.coalesce(before(degree, back), F.lit(0.0)) * decay
+        # "No" reaches a third word only as in "no growth or profit".
+        is_out_of_reach = F.lit(back > 2) & (before(kind, back) == "no") & (before(token, 1) != "or")
+        factor *= F.coalesce(F.when(is_out_of_reach, 1.0), before(scale, back), F.lit(1.0))
+    valence = F.when(kind == "valence", (weight + F.signum(weight) * boost) * factor).otherwise(0.0)
+    return terms.withColumn("kind", own_kind).withColumn("valence", valence)

@@ -28,4 +28,8 @@ TABLE_SCHEMAS = {
     "lexicon": "token string, kind string, weight double",
     "summary_files": "file_id bigint, body string",
     "dashboard_requests": "request_id bigint, requested_at timestamp, company_name string",
+    "english_headlines": "article_id bigint, language string, published_at timestamp, title string",
+    "english_lexicon": "token string, kind string, weight double",
+    "emoji_names": "emoji string, description string",
+    "exchange_sessions": "session_id bigint, exchange string, session_date date",
 }
