@@ -4,19 +4,16 @@ from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import varies
+from quotemill.functions.numbers import finite, varies
 from quotemill.functions.rolling import by_date, previous
 from quotemill.models.features import INDICATORS, MIN_FEATURE_ROWS, with_model_indicators
 from quotemill.operators.bars import with_returns
 from quotemill.schemas import BAR_KEY
 from quotemill.session import checkpoint
 
-# Moves are clipped to this size for the pooled fit, so that a few bad prices cannot steer it.
-_MAX_MOVE = 0.1
-
 
 def autoregression(bars: DataFrame, min_pairs: int = MIN_FEATURE_ROWS - 1) -> DataFrame:
     """Per ticker, regress each return on the one before and apply the fit to the newest bar."""
@@ -43,31 +40,28 @@ def pooled_predictions(bars: DataFrame, cutoff: date) -> DataFrame:
     """Predict the next return of every feature row from `cutoff` on, by one fit on all tickers before it.
 
     The inputs are free of each ticker's price level: recent returns, the distance to the moving
-    averages and the strength index. With nothing to learn from, the prediction is 0.
+    averages and the strength index. Moves count at their full size, and a missing input as 0. With
+    nothing to learn from, the prediction is 0.
     """
     inputs = {
         "return_0": F.col("day_return"),
         "return_1": previous("day_return"),
         "over_sma_7": F.try_divide("close", "sma_7") - 1,
         "over_sma_14": F.try_divide("close", "sma_14") - 1,
-        "strength": (F.col("rsi") / 50 - 1) * _MAX_MOVE,
+        "strength": F.col("rsi") / 50 - 1,
     }
     ahead = {"target": F.lead("day_return").over(by_date()), "target_date": F.lead("trade_date").over(by_date())}
     rows = checkpoint(
         with_model_indicators(with_returns(bars))
-        .withColumns({name: _clipped(value) for name, value in inputs.items()} | ahead)
+        .withColumns({name: F.coalesce(finite(value), F.lit(0.0)) for name, value in inputs.items()} | ahead)
         .dropna(subset=[*bars.columns, *INDICATORS, "target"])
         .select(*BAR_KEY, *ahead, *inputs)
     )
     assembled = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
-    past = assembled.where(F.col("target_date") < cutoff).withColumn("label", _clipped(F.col("target")))
+    past = assembled.where(F.col("target_date") < cutoff).withColumn("label", finite(F.col("target"))).dropna()
     unseen = assembled.where(F.col("trade_date") >= cutoff)
     if past.isEmpty():
         predicted = unseen.withColumn("prediction", F.lit(0.0))
     else:
         predicted = LinearRegression(solver="normal", regParam=1e-5).fit(past).transform(unseen)
     return predicted.select(*BAR_KEY, "target", "prediction")
-
-
-def _clipped(move: Column) -> Column:
-    return F.least(F.greatest(F.coalesce(move, F.lit(0.0)), F.lit(-_MAX_MOVE)), F.lit(_MAX_MOVE))
