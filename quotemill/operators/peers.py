@@ -1,6 +1,7 @@
 """Tickers whose returns move almost alike, found by random-hyperplane hashing (Charikar, 2002)."""
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +19,28 @@ _TICKERS_PER_BUCKET = 4
 
 
 def correlated_peers(
-    returns: DataFrame, threshold: float = 0.85, recall: float = 0.99, min_returns: int = 40, seed: int = 42
+    returns: DataFrame,
+    threshold: float = 0.85,
+    recall: float = 0.99,
+    min_returns: int = 40,
+    seed: int = 42,
+    band_bits: int | None = None,
 ) -> DataFrame:
     """Per quarter the pairs of tickers whose centred returns have a cosine of at least `threshold`.
 
     Reported similarities are exact. A pair right at the threshold is found with probability `recall`,
-    a closer one more surely. Tickers meet only if they share a band of sign bits; bands lengthen as
-    tickers grow in number, so buckets stay small. They carry a 256-bit sketch instead of the vector,
-    and only the pairs whose sketches are close fetch their vectors.
+    a closer one more surely. Tickers meet only if they share a band of sign bits. Unless `band_bits` is
+    given, bands lengthen as tickers grow in number, so buckets stay small, and more bands keep the recall.
+    Tickers carry a 256-bit sketch instead of the vector, and only the pairs whose sketches are close fetch
+    their vectors. A tenth of the allowed misses is left to that check.
     """
     vectors = checkpoint(_unit_vectors(returns, min_returns))
-    tickers = vectors.groupBy("quarter_start").count().agg(F.max("count")).first()[0] or 1
+    if band_bits is None:
+        tickers = vectors.groupBy("quarter_start").count().agg(F.max("count")).first()[0] or 1
+        band_bits = max(_MIN_BAND_BITS, math.ceil(math.log2(tickers / _TICKERS_PER_BUCKET)))
     differing = math.acos(threshold) / math.pi
-    band_bits = max(_MIN_BAND_BITS, math.ceil(math.log2(tickers / _TICKERS_PER_BUCKET)))
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - (1 - differing) ** band_bits))
+    sketch_recall = 1 - (1 - recall) / 10
+    bands = math.ceil(math.log(1 - recall / sketch_recall) / math.log(1 - (1 - differing) ** band_bits))
     hashed = checkpoint(
         vectors.select(
             "quarter_start",
@@ -42,9 +51,8 @@ def correlated_peers(
     )
     members = hashed.select("quarter_start", "ticker", "sketch", F.posexplode("bands").alias("band", "bits"))
 
-    # Three standard deviations above the distance expected at the threshold.
     expected = 64 * _SKETCH_WORDS * differing
-    max_distance = expected + 3 * math.sqrt(expected * (1 - differing))
+    max_distance = expected + NormalDist().inv_cdf(sketch_recall) * math.sqrt(expected * (1 - differing))
     distance = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(_SKETCH_WORDS))
     pairs = checkpoint(
         candidate_pairs(members, ["quarter_start", "band", "bits"], "ticker")

@@ -53,7 +53,8 @@ def test_peers_are_exact_and_nearly_complete(spark):
     np.testing.assert_allclose(found, exact.loc[found.index])
 
 
-def test_peers_near_the_threshold_are_found_beside_copies_and_flat_tickers(spark):
+@pytest.mark.parametrize("band_bits", [None, 14, 18])
+def test_peers_near_the_threshold_are_found_beside_copies_and_flat_tickers(spark, band_bits):
     random = np.random.default_rng(5)
     sector = random.normal(size=60) + 0.45 * random.normal(size=(100, 60))
     series = np.vstack([sector, np.tile(random.normal(size=60), (20, 1)), random.normal(size=(60, 60))])
@@ -62,7 +63,8 @@ def test_peers_near_the_threshold_are_found_beside_copies_and_flat_tickers(spark
         for number, values in enumerate([*series, [0.01] * 60, sector[0][:39]])
         for offset, value in enumerate(values, 1)
     ]
-    peers = correlated_peers(frame(spark, "ticker string, trade_date date, day_return double", rows))
+    returns = frame(spark, "ticker string, trade_date date, day_return double", rows)
+    peers = correlated_peers(returns, band_bits=band_bits)
     exact = {(f"T{a:03d}", f"T{b:03d}") for a, b in np.argwhere(np.triu(np.corrcoef(series), 1) >= 0.85)}
     found = set(tuples(peers, "ticker_a", "ticker_b"))
     assert found <= exact and len(found) >= 0.95 * len(exact) > 400
