@@ -8,8 +8,10 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from quotemill.session import checkpoint
 
-ROWS_PER_SALT = 256
+HOT_KEY_ROWS = 256
+ROWS_PER_SALT = 32
 MAX_HOT_KEYS = 2**16
+MAX_LISTED_VALUES = 256
 BLOCK_ROWS = 1024
 SIEVE_WORDS = 2**21
 
@@ -21,6 +23,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """`rows` as a side of a join, broadcast if they fit. They are read once more to be measured."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, ArrayType | MapType | StructType):
         value = F.to_json(value)
@@ -34,15 +41,24 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which any key may hold a large share of `rows`. Each side is computed once.
 
-    A small `lookup` is broadcast. Otherwise the most frequent keys are spread by a hash of `spread_by`,
-    over as many salts as their rows need, and only their lookup rows are copied.
+    A small `lookup` is broadcast, and a large one goes through a `hot_key_join`.
     """
     lookup = checkpoint(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    rows = checkpoint(rows)
-    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
-    hot = F.broadcast(counted.where("salts > 1").orderBy(F.desc("salts"), *keys).limit(MAX_HOT_KEYS))
+    return hot_key_join(checkpoint(rows), lookup, keys, spread_by, how)
+
+
+def hot_key_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that spreads the most frequent keys of `rows` by a hash of `spread_by`.
+
+    Each gets as many salts as its rows need, and only their lookup rows are copied. `rows` is read twice.
+    """
+    frequent = rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS)
+    hottest = frequent.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(hottest.select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
@@ -52,6 +68,12 @@ def salted_join(
     return with_salt(rows, F.pmod(F.xxhash64(spread_by), salts)).join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def few_values(rows: DataFrame, name: str, limit: int = MAX_LISTED_VALUES) -> list | None:
+    """A column's distinct non-null values, for a filter that reaches the scan. None if there are too many."""
+    values = [row[0] for row in rows.select(name).dropna().distinct().take(limit + 1)]
+    return sorted(values) if len(values) <= limit else None
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
     """All rows whose `key` is in `wanted`, and few others, without a shuffle. It spares a join most of its input.
 

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import salted_join, sieve
-from quotemill.session import checkpoint
+from quotemill.operators.joins import hot_key_join, salted_join
+from quotemill.operators.name_filter import build_name_filter
 
 LANGUAGE = "pt"
 
@@ -20,7 +20,6 @@ LANGUAGE = "pt"
 MAX_BROADCAST_CHARACTERS = 3_000_000
 
 _SEARCHED_FIELDS = ("title", "content")
-_FRAGMENT_WIDTHS = (8, 4, 2, 1)
 
 
 def name_keys(companies: DataFrame) -> DataFrame:
@@ -30,15 +29,16 @@ def name_keys(companies: DataFrame) -> DataFrame:
 
 
 def per_ticker(per_name: DataFrame, companies: DataFrame, how: str = "inner") -> DataFrame:
-    """Hand a name's results, few per `name_key`, to each of its companies. A left join keeps all companies."""
-    return name_keys(companies).join(per_name, "name_key", how).drop("name_key")
+    """Hand a name's results to each of its companies, however many share it. A left join keeps all companies."""
+    return hot_key_join(name_keys(companies), per_name, ["name_key"], "ticker", how).drop("name_key")
 
 
 class NameIndex:
     """The listed names, prepared once for searching any number of articles.
 
-    Names are literal substrings, compared in lower case. A list within the broadcast limit is searched
-    for where the articles lie, so no content is shuffled. A longer one is joined to them.
+    Names are literal substrings, compared in lower case. Articles are searched where they lie, so no content
+    is shuffled. A list within the broadcast limit travels as an automaton. A longer one travels as a bit
+    filter of bounded size, and the few candidates that pass it are checked by a join.
     """
 
     def __init__(self, companies: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS):
@@ -46,13 +46,14 @@ class NameIndex:
         characters = self._tickers.agg(F.sum(F.length(F.concat("ticker", "name_key")))).first()[0] or 0
         self._is_small = characters <= max_broadcast_characters
         names = self._tickers.select("name_key")
-        self._search = _search_in_place(names) if self._is_small else _search_by_join(names.distinct())
+        self._search = _search_by_automaton(names) if self._is_small else _search_by_filter(names)
 
-    def mentions(self, articles: DataFrame, language: str = LANGUAGE) -> DataFrame:
-        """One row per article of the language and `name_key` that occurs in its title or content."""
+    def candidates(self, articles: DataFrame, language: str = LANGUAGE) -> DataFrame:
+        """The `mentions`, but with repeats and before they are `confirmed`. It also works on a stream."""
         name_key = F.col("name_key")
         return (
-            self._search(articles.where(F.col("language") == language))
+            articles.where(F.col("language") == language)
+            .withColumns({f"{field}_names": self._search(F.lower(field)) for field in _SEARCHED_FIELDS})
             .withColumn("name_key", F.explode(F.array_union("title_names", "content_names")))
             .select(
                 "article_id",
@@ -63,18 +64,28 @@ class NameIndex:
                 "source_name",
                 "title",
             )
-            .dropDuplicates(["article_id", "name_key"])
         )
 
+    def confirmed(self, candidates: DataFrame) -> DataFrame:
+        """The `candidates` whose `name_key` is really listed."""
+        if self._is_small:
+            return candidates
+        names = self._tickers.select("name_key").distinct()
+        return salted_join(candidates, names, ["name_key"], "article_id").select(candidates.columns)
+
+    def mentions(self, articles: DataFrame, language: str = LANGUAGE) -> DataFrame:
+        """One row per article of the language and `name_key` that occurs in its title or content."""
+        return self.confirmed(self.candidates(articles, language).dropDuplicates(["article_id", "name_key"]))
+
     def ticker_mentions(self, articles: DataFrame, language: str = LANGUAGE) -> DataFrame:
         """The `mentions` once per company of the name. One name may hold a large share of them."""
-        mentions = self.mentions(articles, language)
+        candidates = self.candidates(articles, language).dropDuplicates(["article_id", "name_key"])
         if self._is_small:
-            return mentions.join(F.broadcast(self._tickers), "name_key").drop("name_key")
-        return salted_join(checkpoint(mentions), self._tickers, ["name_key"], "article_id").drop("name_key")
+            return candidates.join(F.broadcast(self._tickers), "name_key").drop("name_key")
+        return salted_join(candidates, self._tickers, ["name_key"], "article_id").drop("name_key")
 
 
-def _search_in_place(names: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _search_by_automaton(names: DataFrame) -> Callable[[Column], Column]:
     """One pass over each text finds all names, however many there are (Aho and Corasick, 1975)."""
     automaton = ahocorasick.Automaton()
     for name in names.toArrow()["name_key"].to_pylist():
@@ -89,40 +100,15 @@ def _search_in_place(names: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def names_in(texts: pa.Array) -> pa.Array:
         return pa.array([search(text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    found = {f"{field}_names": names_in(F.lower(field)) for field in _SEARCHED_FIELDS}
-    return lambda articles: articles.withColumns(found)
-
-
-def _search_by_join(names: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A text holds a name only if it holds the name's rarest fragment: join on that, then verify."""
-    widest = F.coalesce(*(F.when(F.length("name_key") >= width, width) for width in _FRAGMENT_WIDTHS))
-    pieces = names.withColumn("fragment", F.explode(_fragments(F.col("name_key"), widest)))
-    counted = salted_join(pieces, pieces.groupBy("fragment").count(), ["fragment"], "name_key")
-    rarest = F.min_by("fragment", F.struct("count", "fragment"))
-    anchors = checkpoint(counted.groupBy("name_key").agg(rarest.alias("fragment")))
-    widths = [row[0] for row in anchors.select(F.length("fragment")).distinct().collect()]
-    whole_text = F.concat_ws("\n", *map(F.lower, _SEARCHED_FIELDS))
-    fragments = F.concat(*(_fragments(whole_text, F.lit(width)) for width in widths))
-
-    def names_in(field: str) -> Column:
-        # As a lambda's argument, the text is lower-cased once for all candidates.
-        lowered = F.array(F.lower(field))
-        return F.transform(lowered, lambda text: F.filter("candidates", lambda name: text.contains(name)))[0]
-
-    def search(articles: DataFrame) -> DataFrame:
-        articles = articles.dropDuplicates(["article_id"])
-        candidates = (
-            sieve(articles.select("article_id", F.explode(fragments).alias("fragment")), anchors, "fragment")
-            .join(anchors, "fragment")
-            .groupBy("article_id")
-            .agg(F.collect_list("name_key").alias("candidates"))
-        )
-        found = {f"{field}_names": names_in(field) for field in _SEARCHED_FIELDS}
-        return articles.join(candidates, "article_id").withColumns(found)
+    return names_in
 
-    return search
 
+def _search_by_filter(names: DataFrame) -> Callable[[Column], Column]:
+    shared = names.sparkSession.sparkContext.broadcast(build_name_filter(names))
+
+    @F.arrow_udf("array<string>")
+    def candidates_in(texts: pa.Array) -> pa.Array:
+        encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+        return pa.array(shared.value.candidates(encoded), pa.list_(pa.string()))
 
-def _fragments(text: Column, width: Column) -> Column:
-    """The distinct substrings of one width. A look-ahead finds them in one pass, unlike `substring`."""
-    return F.array_distinct(F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", width), 1))
+    return candidates_in
