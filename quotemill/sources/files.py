@@ -43,6 +43,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if it is missing."""
+    system, location = _locate_unchecked(spark, path)
+    if not system.exists(location):
+        return None
+    with contextlib.closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, which takes the place of an earlier one in one step."""
+    system, target = _locate_unchecked(spark, path)
+    unfinished = target.suffix(f".{uuid.uuid4().hex}.unfinished")
+    with contextlib.closing(system.create(unfinished)) as stream:
+        stream.write(text.encode())
+    _replace(spark, system, unfinished, target)
+
+
 def file_exists(spark: SparkSession, folder: str, file_name: Column) -> Column:
     """Whether the folder holds the named file, asked from the tasks. A null name is not looked up."""
     uri = _task_uri(spark, folder)
@@ -89,9 +107,7 @@ def write_document(lines: DataFrame, order: list[str], path: str, head: str, tai
     """
     spark = lines.sparkSession
     hadoop = spark._jvm.org.apache.hadoop
-    system, target = _locate(spark, path)
-    if system.getScheme() == "file":
-        system = hadoop.fs.FileSystem.getLocal(system.getConf()).getRawFileSystem()
+    system, target = _locate_unchecked(spark, path)
     staging = hadoop.fs.Path(target.getParent(), f"_staging-{uuid.uuid4().hex}")
     try:
         lines.orderBy(*order).select("line").write.text(staging.toString(), compression="none")
@@ -138,11 +154,24 @@ def _java_array(spark: SparkSession, element_type, values: list):
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and full path that Spark itself would use."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return system, system.makeQualified(location)
 
 
+def _locate_unchecked(spark: SparkSession, path: str):
+    """As `_locate`, but without the local checksum files, which no rename replaces together with their file."""
+    system, location = _locate(spark, path)
+    if system.getScheme() == "file":
+        system = _hadoop_class(spark, "FileSystem").getLocal(system.getConf()).getRawFileSystem()
+    return system, location
+
+
+def _hadoop_class(spark: SparkSession, name: str):
+    """Asked for by its whole name, a class takes one call to the JVM instead of one per package."""
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _task_uri(spark: SparkSession, folder: str) -> str:
     """The folder as Arrow names it, since Python tasks cannot call Hadoop."""
     return re.sub("^s3[an]:", "s3:", _locate(spark, folder)[1].toUri().toASCIIString())

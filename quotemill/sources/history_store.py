@@ -6,46 +6,68 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import few_values
 from quotemill.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA
 from quotemill.session import partition_count
+from quotemill.sources import files
+from quotemill.sources.tables import no_rows
 from quotemill.sources.versioned import VersionedTable
 
-# Part of the stored layout: readers find a ticker's folder by it.
-BUCKETS = 16
+BUCKET_BYTES = 128 << 20
 
 
 class HistoryStore:
-    """Parquet bars in folders by a hash of the ticker. A ticker lies in one file, sorted by ticker and date.
+    """Parquet bars in buckets by a hash of the ticker. A bucket is one file, sorted by ticker and date.
 
-    A lookup opens one folder, where statistics and dictionaries rule out all but the ticker's row group.
-    Beside each bar, `origin` may tell how it got there.
+    The number of buckets grows with the bars and is part of their path. A lookup thus opens one file of
+    bounded size per ticker, where statistics rule out other tickers' pages. Beside each bar, `origin` may
+    tell how it got there.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, f"{BAR_SCHEMA}, origin string, bucket int")
+    def __init__(self, spark: SparkSession, path: str, bucket_bytes: int = BUCKET_BYTES):
+        self._spark, self._bucket_bytes = spark, bucket_bytes
+        schema = f"{BAR_SCHEMA}, origin string, buckets int, bucket int"
+        self._table = VersionedTable(spark, path, schema, partition_by=("buckets", "bucket"))
 
     def save(self, bars: DataFrame) -> DataFrame:
-        """Make `bars` the new state and return them as saved. A stop leaves the earlier state."""
-        # Spark partitions by the same hash, so with a multiple of the buckets each task writes one file.
-        tasks = BUCKETS * math.ceil(partition_count(bars) / BUCKETS)
-        placed = bars.repartition(tasks, "ticker").withColumn("bucket", _bucket(F.col("ticker")))
-        return self._table.replace(placed.sortWithinPartitions("bucket", *BAR_KEY), ["bucket"]).drop("bucket")
+        """Make `bars` the new state and return them as saved. A stop leaves the earlier state.
+
+        Their size can only be estimated, so the measured size of the earlier state also counts.
+        """
+        stored_bytes = sum(files.size(self._spark, folder) for folder in self._table.folders())
+        count = max(partition_count(bars), math.ceil(stored_bytes / self._bucket_bytes))
+        # Spark partitions by the same hash, so each task writes one file.
+        place = {"buckets": F.lit(count), "bucket": _bucket(F.col("ticker"), count)}
+        placed = bars.repartition(count, "ticker").withColumns(place).sortWithinPartitions(*place, *BAR_KEY)
+        return self._table.replace(placed).drop(*place)
 
     def read(self) -> DataFrame:
         """All bars; none if the store is missing."""
         return self._table.read().select(*BAR_COLUMNS)
 
     def load(self, tickers: DataFrame | Sequence[str]) -> DataFrame:
-        """The bars of a list of tickers, or of a table's `ticker` column. Unknown tickers have none."""
-        stored = self._table.read()
-        if isinstance(tickers, DataFrame):
-            buckets = [row[0] for row in tickers.select(_bucket(F.col("ticker"))).distinct().collect()]
-            wanted = stored.join(tickers.select("ticker"), "ticker", "left_semi")
-        else:
-            buckets = [_bucket(F.lit(ticker)) for ticker in tickers]
-            wanted = stored.where(F.col("ticker").isin(*tickers))
-        return wanted.where(F.col("bucket").isin(*buckets)).select(*BAR_COLUMNS)
-
-
-def _bucket(ticker: Column) -> Column:
-    return F.pmod(F.hash(ticker), BUCKETS)
+        """The bars of a list of tickers, or of a table's `ticker` column. Unknown tickers have none.
+
+        A table of many tickers is joined to the whole store.
+        """
+        wanted = few_values(tickers, "ticker") if isinstance(tickers, DataFrame) else list(tickers)
+        if wanted is None:
+            return self.read().join(tickers.select("ticker"), "ticker", "left_semi")
+        paths = [path for folder in self._table.folders() for path in self._bucket_folders(folder, wanted)]
+        stored = self._spark.read.schema(BAR_SCHEMA).parquet(*paths) if paths else no_rows(self._spark, BAR_SCHEMA)
+        return stored.where(F.col("ticker").isin(wanted)).select(*BAR_COLUMNS)
+
+    def _bucket_folders(self, folder: str, tickers: list[str]) -> list[str]:
+        """The folders that may hold the tickers, found without listing the others."""
+        layouts = [name for name in files.children(self._spark, folder) if name.startswith("buckets=")]
+        if not layouts:
+            return [folder]
+        count = int(layouts[0].removeprefix("buckets="))
+        numbers = F.transform(F.lit(tickers).cast("array<string>"), lambda ticker: _bucket(ticker, count))
+        buckets = set(self._spark.range(1, numPartitions=1).select(numbers).first()[0])
+        paths = (f"{folder}/{layouts[0]}/bucket={bucket}" for bucket in sorted(buckets))
+        return [path for path in paths if files.exists(self._spark, path)]
+
+
+def _bucket(ticker: Column, count: int) -> Column:
+    return F.pmod(F.hash(ticker), count)

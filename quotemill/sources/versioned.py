@@ -1,5 +1,6 @@
 """A Parquet table that is changed by adding folders, never by overwriting them."""
 
+import functools
 import math
 import re
 from collections.abc import Callable, Mapping, Sequence
@@ -11,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.sources import files
 from quotemill.sources.tables import no_rows
 
+_LIVE_NOTE = "_live"
+
 
 class _Version(NamedTuple):
     number: int
     label: str
-    folder: str
+
+    @property
+    def name(self) -> str:
+        """The name of its folder."""
+        return f"{self.number:08d}-{self.label}"
 
     @property
     def builds_on(self) -> int:
@@ -27,12 +34,13 @@ class _Version(NamedTuple):
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Each write is a new numbered folder, which counts once Spark has marked it as complete.
+    """Each write is a new numbered folder, which counts once a note beside the folders names it.
 
     A job that stops while writing therefore leaves the earlier state readable, and a job may read the
     state that it is replacing. The table is its newest full version plus the increments after it, so
-    an increment costs its own size and not the table's. With `merge`, which reduces rows to one per
-    key, increments are upserts. There is one writer at a time, and old folders are never removed.
+    an increment costs its own size, and neither the table's size nor its age. With `merge`, which reduces
+    rows to one per key, increments are upserts. There is one writer at a time. Old folders are never
+    removed; `superseded` names them for a retention job.
     """
 
     spark: SparkSession
@@ -41,65 +49,95 @@ class VersionedTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     max_folders: int = 24
     write_options: Mapping[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
 
     def folders(self) -> list[str]:
-        """The folders that make up the table now. No later read needs any other complete one."""
-        return [version.folder for version in self._live_versions()]
+        """The folders that make up the table now, newest first."""
+        return [self._folder(version) for version in self._live_versions()]
+
+    def superseded(self) -> list[str]:
+        """The folders that no later read needs. A write that is under way is not among them."""
+        live = self._live_versions()
+        older = [version for version in _parsed(files.children(self.spark, self.path)) if live and version < live[0]]
+        return [self._folder(version) for version in older if version not in live]
 
     def next_version(self) -> int:
-        """The number of the next write, above that of any earlier attempt."""
-        return max((version.number for version in self._versions()), default=0) + 1
+        """A number above that of every write that counts."""
+        return _next_number(self._live_versions())
 
-    def read(self) -> DataFrame:
-        """The present rows; none if nothing was written yet."""
-        return self._scan(self.folders())
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The present rows; none if nothing was written yet. `only` picks whole keys before they are merged."""
+        return self._scan(self._live_versions(), only)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as saved."""
-        return self._write(rows, "full", partition_by)
+        return self._scan(self._write(rows, "full", self._live_versions()))
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add an increment, with one row per key at most, and return it as saved.
 
         Adding a stream's latest `batch_id` again supersedes the first attempt, so a replay doubles nothing.
         """
-        label = f"load-{self.next_version()}" if batch_id is None else f"batch-{batch_id}"
         live = self._live_versions()
+        label = f"load-{_next_number(live)}" if batch_id is None else f"batch-{batch_id}"
         if len(live) >= self.max_folders and live[0].label != label:
-            self._fold(live)
-        return self._write(rows, label)
+            live = self._fold(live)
+        return self._scan(self._write(rows, label, live)[:1])
 
-    def _fold(self, live: list[_Version]) -> None:
+    def _fold(self, live: list[_Version]) -> list[_Version]:
         """Rewrite the newer folders as one. An older one joins only if they outweigh it, so big ones rarely move."""
-        sizes = [files.size(self.spark, version.folder) for version in live]
+        sizes = [files.size(self.spark, self._folder(version)) for version in live]
         count = len(live) // 2 + 1
         while count < len(live) and sizes[count] <= sum(sizes[:count]):
             count += 1
         label = f"after-{live[count].number}" if count < len(live) else "full"
-        self._write(self._scan([version.folder for version in live[:count]]), label)
+        return self._write(self._scan(live[:count]), label, live)
 
-    def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        folder = f"{self.path}/{self.next_version():08d}-{label}"
+    def _write(self, rows: DataFrame, label: str, live: list[_Version]) -> list[_Version]:
+        """Write a folder, beside any that a stopped attempt left, and return the versions that then count."""
+        version = _Version(_next_number(live), label)
+        while files.exists(self.spark, self._folder(version)):
+            version = _Version(version.number + 1, label)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.options(**self.write_options).partitionBy(*partition_by).parquet(folder)
-        return self._scan([folder])
+        writer.options(**self.write_options).partitionBy(*self.partition_by).parquet(self._folder(version))
+        live = _unsuperseded([version, *live])
+        files.write_note(self.spark, f"{self.path}/{_LIVE_NOTE}", "\n".join(version.name for version in live))
+        return live
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, versions: list[_Version], only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        if not versions:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return self.merge(rows).select(rows.columns) if self.merge and len(folders) > 1 else rows
+        reader, folders = self.spark.read.schema(self.schema), map(self._folder, versions)
+        # Spark discovers partitions under one root at a time.
+        parts = map(reader.parquet, folders) if self.partition_by else [reader.parquet(*folders)]
+        rows = functools.reduce(lambda one, other: one.unionByName(other), parts)
+        rows = only(rows) if only else rows
+        return self.merge(rows).select(rows.columns) if self.merge and len(versions) > 1 else rows
 
-    def _versions(self) -> list[_Version]:
-        """Every write, finished or not."""
-        matches = (re.fullmatch(r"(\d+)-(.+)", name) for name in files.children(self.spark, self.path))
-        return [_Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches if match]
+    def _folder(self, version: _Version) -> str:
+        return f"{self.path}/{version.name}"
 
     def _live_versions(self) -> list[_Version]:
-        """The complete versions that nothing has superseded, newest first."""
-        live, wanted = {}, math.inf
-        for version in sorted(self._versions(), reverse=True):
-            if version.number <= wanted and files.exists(self.spark, f"{version.folder}/_SUCCESS"):
-                live.setdefault(version.label, version)
-                wanted = version.builds_on
-        return list(live.values())
+        """Newest first. Only a table without its note is listed; the folders that Spark marked complete then count."""
+        if note := files.read_note(self.spark, f"{self.path}/{_LIVE_NOTE}"):
+            return _parsed(note.splitlines())
+        found = _parsed(files.children(self.spark, self.path))
+        return _unsuperseded([one for one in found if files.exists(self.spark, f"{self._folder(one)}/_SUCCESS")])
+
+
+def _parsed(names: list[str]) -> list[_Version]:
+    matches = (re.fullmatch(r"(\d{8,})-(.+)", name) for name in names)
+    return [_Version(int(match[1]), match[2]) for match in matches if match]
+
+
+def _next_number(live: list[_Version]) -> int:
+    return live[0].number + 1 if live else 1
+
+
+def _unsuperseded(complete: list[_Version]) -> list[_Version]:
+    live, wanted = {}, math.inf
+    for version in sorted(complete, reverse=True):
+        if version.number <= wanted:
+            live.setdefault(version.label, version)
+            wanted = version.builds_on
+    return list(live.values())
