@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import DAY_MICROS, micros_between, utc_date
 
+MIN_MENTIONS = 3
+
 COVERAGE_SCHEMA = (
     "name_key string, news_date date, source_name string, first_at timestamp, last_at timestamp, mentions bigint"
 )
@@ -23,7 +25,7 @@ def daily_coverage(mentions: DataFrame) -> DataFrame:
     )
 
 
-def find_bursts(coverage: DataFrame, min_mentions: int = 3) -> DataFrame:
+def find_bursts(coverage: DataFrame, min_mentions: int = MIN_MENTIONS) -> DataFrame:
     """The bursts in `daily_coverage` rows, which may come from several loads.
 
     No pause within a day exceeds 24 hours, so bursts are made of whole days. The window that finds them

@@ -51,6 +51,7 @@ class PublishedRows:
     """A table with one row per key, to which each batch adds the rows of the keys that it changed."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, schema: str):
+        self._key = key
         self._table = VersionedTable(
             spark, path, f"{schema}, batch_id bigint", lambda rows: keep_latest(rows, [key], "batch_id")
         )
@@ -59,9 +60,10 @@ class PublishedRows:
         """Replace the rows of these keys."""
         self._table.add(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    def read(self) -> DataFrame:
-        """Every key's latest row."""
-        return self._table.read().drop("batch_id")
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key, or of the given `keys` only."""
+        only = None if keys is None else lambda rows: rows.join(keys.select(self._key), self._key, "left_semi")
+        return self._table.read(only).drop("batch_id")
 
 
 def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:

@@ -1,18 +1,17 @@
 """Jobs over the stream of archive articles."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_date
-from quotemill.operators.bursts import COVERAGE_SCHEMA, daily_coverage, find_bursts
+from quotemill.operators.bursts import COVERAGE_SCHEMA, MIN_MENTIONS, daily_coverage, find_bursts
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.mentions import LANGUAGE, NameIndex, per_ticker
 from quotemill.operators.news_prices import first_quote_after, live_quotes
 from quotemill.operators.ordering import keep_latest, top_row
 from quotemill.operators.scoring import score_headlines
 from quotemill.operators.sentiment import MENTION_KEY, mean_score, newest_mentions, totals
-from quotemill.session import cached
+from quotemill.session import cached, checkpoint
 from quotemill.sources.versioned import VersionedTable
 from quotemill.streaming.base import PublishedRows, StreamJob
 from quotemill.streaming.state import first_arrivals
@@ -49,7 +48,7 @@ class SentimentBoard(StreamJob):
         return per_ticker(self._board.read().drop("articles"), self._companies)
 
     def _changed_rows(self, arrived: DataFrame) -> DataFrame:
-        held = self._board.read().join(arrived, "name_key", "left_semi").select("name_key", F.inline("articles"))
+        held = self._board.read(arrived).select("name_key", F.inline("articles"))
         both = arrived.withColumn("arrived", F.lit(True)).unionByName(held.withColumn("arrived", F.lit(False)))
         articles = F.collect_list(F.struct("article_id", "published_at", "compound")).alias("articles")
         return (
@@ -62,7 +61,11 @@ class SentimentBoard(StreamJob):
 
 
 class BurstWatch(StreamJob):
-    """Each company's bursts of coverage. A late article may extend a burst or join two."""
+    """Each company's bursts of coverage. A late article may extend a burst or join two.
+
+    Names are matched before anything is shuffled. A name's row holds all its runs of articles, also those
+    too short to be bursts, so a batch redoes only the runs that border on its days.
+    """
 
     sources = ("articles",)
 
@@ -74,29 +77,41 @@ class BurstWatch(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame):
         super().__init__(spark, folder)
         self._companies, self._names = companies, NameIndex(companies)
-        self._coverage = VersionedTable(spark, f"{folder}/coverage", COVERAGE_SCHEMA)
+        self._coverage = VersionedTable(spark, f"{folder}/coverage", COVERAGE_SCHEMA, partition_by=["news_date"])
         self._bursts = PublishedRows(spark, f"{folder}/bursts", "name_key", self._SCHEMA)
 
     def prepare(self, articles: DataFrame) -> DataFrame:
-        return first_arrivals(_dated_articles(articles), "article_id")
+        found = self._names.candidates(_dated_articles(articles))
+        return first_arrivals(found.select(*MENTION_KEY, "published_at", "source_name"), MENTION_KEY)
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        added = self._coverage.add(daily_coverage(self._names.mentions(batch)), batch_id)
-        touched = self._coverage.read().join(added.select("name_key").distinct(), "name_key", "left_semi")
-        # Bursts lie more than a day apart, so the calendar bounds a name's list.
+        coverage = checkpoint(daily_coverage(self._names.confirmed(batch)))
+        added = self._coverage.add(coverage.repartitionByRange("news_date", "name_key"), batch_id)
+        first_day, last_day = utc_date(F.col("run.burst_start")), utc_date(F.col("run.burst_end"))
+        borders = F.exists("days", lambda day: day.between(F.date_sub(first_day, 1), F.date_add(last_day, 1)))
+        # The calendar bounds a name's days, and its runs, which lie more than a day apart.
+        touched = added.groupBy("name_key").agg(F.collect_set("news_date").alias("days"))
+        held = self._bursts.read(touched).join(touched, "name_key").withColumn("run", F.explode("bursts"))
+        runs = checkpoint(held.select("name_key", "run", borders.alias("is_stale")))
+
+        stale_days = runs.where("is_stale").select("name_key", F.explode(F.sequence(first_day, last_day)))
+        redone = find_bursts(_on_days(self._coverage, added.select("name_key", "news_date").union(stale_days)), 1)
+        both = redone.unionByName(runs.where("not is_stale").select("name_key", "run.*"))
         bursts = F.collect_list(F.struct("burst_start", "burst_end", "mentions", "outlets")).alias("bursts")
-        self._bursts.publish(find_bursts(touched).groupBy("name_key").agg(bursts), batch_id)
+        self._bursts.publish(both.groupBy("name_key").agg(bursts), batch_id)
 
     def read(self) -> DataFrame:
-        return per_ticker(self._bursts.read(), self._companies).select("ticker", F.inline("bursts"))
+        runs = per_ticker(self._bursts.read(), self._companies).select("ticker", F.inline("bursts"))
+        return runs.where(F.col("mentions") >= MIN_MENTIONS)
 
 
 class FirstQuotes(StreamJob):
     """The first live quote after each story about a company.
 
     A stream-to-stream join would pair every story with every quote of its day, and needs a watermark
-    to forget any. Both streams go to one event log instead, and each batch redoes the as-of join for
-    the days that it touches. An answer can only improve, so the best one so far wins.
+    to forget any. Both streams go to one event log instead, partitioned by day. Each batch redoes the
+    as-of join for the tickers and days that it touches, and writes only the answers that hold one of its
+    own stories or quotes. An answer can only improve, so the best one so far wins.
     """
 
     sources = ("articles", "quote_feed")
@@ -106,7 +121,7 @@ class FirstQuotes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame):
         super().__init__(spark, folder)
         self._names = NameIndex(companies)
-        self._events = VersionedTable(spark, f"{folder}/events", f"{self._SCHEMA}, day date")
+        self._events = VersionedTable(spark, f"{folder}/events", f"{self._SCHEMA}, day date", partition_by=["day"])
         self._answers = VersionedTable(spark, f"{folder}/first_quotes", self._SCHEMA, _earliest_quote)
 
     def prepare(self, articles: DataFrame, feed: DataFrame) -> DataFrame:
@@ -114,20 +129,34 @@ class FirstQuotes(StreamJob):
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         events = _stories(self._names.ticker_mentions(batch)).unionByName(_quotes(batch), allowMissingColumns=True)
-        added = self._events.add(events.withColumn("day", utc_date(F.coalesce("published_at", "fetched_at"))), batch_id)
+        dated = events.withColumn("day", utc_date(F.coalesce("published_at", "fetched_at")))
+        added = self._events.add(dated.hint("rebalance", "day"), batch_id)
 
-        # A quote can answer the stories of its own day and of the day before. The calendar bounds these lists.
-        reached = F.explode(F.array("day", F.when(F.col("seq").isNotNull(), F.date_sub("day", 1))))
-        story_days = [row[0] for row in added.select(reached).dropna().distinct().collect()]
-        quote_days = list({day + timedelta(days=later) for day in story_days for later in (0, 1)})
-        log, day = self._events.read(), F.col("day")
-        answers = first_quote_after(_stories(log.where(day.isin(story_days))), _quotes(log.where(day.isin(quote_days))))
-        self._answers.add(answers, batch_id)
+        # A quote can answer the stories of its own day and of the day before.
+        story_days = _also_on(added, F.when(F.col("seq").isNotNull(), F.date_sub("day", 1)))
+        stories = checkpoint(_stories(_on_days(self._events, story_days)).distinct())
+        quote_days = _also_on(stories.withColumn("day", utc_date(F.col("published_at"))), F.date_add("day", 1))
+        answers = checkpoint(first_quote_after(stories, _quotes(_on_days(self._events, quote_days))))
+        new, better = (answers.join(added, ["ticker", key], "left_semi") for key in ("article_id", "seq"))
+        self._answers.add(new.unionByName(better).distinct(), batch_id)
 
     def read(self) -> DataFrame:
         return self._answers.read()
 
 
+def _also_on(rows: DataFrame, other_day: Column) -> DataFrame:
+    """Each row's `ticker` with its own `day`, and with another."""
+    return rows.select("ticker", F.explode(F.array("day", other_day)).alias("day")).dropna()
+
+
+def _on_days(table: VersionedTable, wanted: DataFrame) -> DataFrame:
+    """A table's rows for the wanted (key, day) pairs. Only those days' partitions are read."""
+    wanted = checkpoint(wanted.distinct())
+    day = wanted.columns[-1]
+    days = [row[0] for row in wanted.select(day).distinct().collect()]
+    return table.read().where(F.col(day).isin(days)).join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+
+
 def _dated_articles(articles: DataFrame) -> DataFrame:
     return articles.where((F.col("language") == LANGUAGE) & F.col("published_at").isNotNull()).drop("landed_at")
 

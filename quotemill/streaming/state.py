@@ -1,9 +1,8 @@
 """Stateful stream operators that reduce each task's rows before the shuffle, so a hot key sends few."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from operator import itemgetter
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,11 +48,11 @@ def newest_quotes(quotes: DataFrame, count: int) -> DataFrame:
     )
 
 
-def first_arrivals(stream: DataFrame, identity: str) -> DataFrame:
-    """Drop every row whose `identity` has arrived before, however long ago."""
+def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Drop every row whose `identity` has arrived before, however long ago. Rows with one identity are copies."""
 
     def reduce_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[identity].to_numpy(), return_index=True)[1])
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(reduce_locally, stream.schema).dropDuplicates([identity])
+    return stream.mapInArrow(reduce_locally, stream.schema).dropDuplicates(list(identity))

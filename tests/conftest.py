@@ -37,6 +37,17 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def computed(spark, configure, monkeypatch):
+    """The DataFrames that are checkpointed or written as Parquet from now on, whose plans a result no longer shows."""
+    configure({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"})
+    seen, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: seen.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: seen.append(rows) or write(rows)))
+    return seen
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     """Tables of odd rows. Reading their schemas takes a running session."""

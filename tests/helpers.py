@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
@@ -71,6 +72,18 @@ def column(result: DataFrame, name: str, order: str = "trade_date") -> list:
     return [row[name] for row in records(result, order)]
 
 
+def plans(*frames: DataFrame) -> str:
+    """The physical plans as text, without the numbers that tell columns of one name apart."""
+    return re.sub(r"#\d+L?", "", "\n".join(rows._jdf.queryExecution().executedPlan().toString() for rows in frames))
+
+
+def shuffled_columns(*frames: DataFrame) -> set[str]:
+    """The names of the columns that any shuffle in the plans carries."""
+    explain = frames[0].sparkSession._jvm.PythonSQLUtils.explainString
+    details = "\n".join(explain(rows._jdf.queryExecution(), "formatted") for rows in frames)
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput .*", details))))
+
+
 def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLE_SCHEMAS) -> pa.Table:
     """DuckDB's answer over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -1,6 +1,7 @@
 """The streaming jobs under crashes, copies across batches and late rows. The articles are made up."""
 
 import random
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from quotemill.streaming.base import replay
 from quotemill.streaming.news import BurstWatch, FirstQuotes
 from quotemill.streaming.quotes import QuoteBoard
 from quotemill.streaming.responses import ResponseIngest
-from tests.helpers import arrow_table, assert_same, at, frame, run_sql, tuples
+from tests.helpers import arrow_table, assert_same, at, frame, plans, run_sql, shuffled_columns, tuples
 
 EXPECTED = {
     "history": streams_sql.UPSERTED_HISTORY,
@@ -99,6 +100,27 @@ def test_a_late_article_joins_two_bursts(spark, tmp_path, deliver, companies):
     assert tuples(bursts, "burst_start", "burst_end", "mentions", "outlets") == [(hour(0), hour(52), 7, 0)]
 
 
+def test_a_batch_redoes_only_the_runs_next_to_its_days(spark, tmp_path, deliver, companies):
+    job = BurstWatch(spark, str(tmp_path / "job"), companies)
+    deliver(job, articles=[article(number, number) for number in (0, 1, 2, 200, 220)])
+    for path in tmp_path.glob("job/coverage/*/news_date=2024-02-01/*.parquet"):
+        path.write_text("made unreadable for the test")
+    bursts = deliver(job, articles=[article(243, 243)])
+    assert tuples(bursts, "burst_start", "mentions") == [(hour(0), 3), (hour(200), 3)]
+    assert "content" not in shuffled_columns(job.prepare(frame(spark, "articles", [article(1, 1)])))
+
+
+def test_a_quote_that_improves_no_answer_writes_none(spark, tmp_path, deliver, companies, computed):
+    job = FirstQuotes(spark, str(tmp_path / "job"), companies)
+    deliver(job, articles=[article(1, 10), article(2, 200)], quote_feed=[quote(1, 11, 1), quote(2, 201, 1)])
+    computed.clear()
+    answers = deliver(job, quote_feed=[quote(3, 10.5, 1, "UNKNOWN"), quote(4, 12, 1)])
+    assert tuples(answers, "article_id", "seq") == [(1, 1), (2, 2)]
+    assert spark.read.parquet(f"{job.folder}/first_quotes/00000002-batch-1").isEmpty()
+    scans = [line for line in plans(*computed).splitlines() if "events/00000001-batch-0" in line]
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*2024-02-01", scan) for scan in scans)
+
+
 def test_a_story_gets_the_earliest_quote_whichever_arrives_first(spark, tmp_path, deliver, companies):
     job = FirstQuotes(spark, str(tmp_path / "job"), companies)
     assert deliver(job, quote_feed=[quote(1, 34, 1), quote(2, 9.9, 1)]).isEmpty()
