@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from quotemill.jobs.output import OutputFolder
 from quotemill.operators.bars import feed_bars
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.refresh import pending_bars, plan_refresh, upsert_bars
 from quotemill.schemas import BAR_COLUMNS
-from quotemill.sources.history_csv import file_bars, folder_states, read_history_folder, write_history_folder
+from quotemill.session import checkpoint
+from quotemill.sources import history_csv
 from quotemill.sources.history_store import HistoryStore
 from quotemill.sources.reports import report
 
@@ -50,26 +52,27 @@ def refresh_histories(companies: DataFrame, feed: DataFrame, today: date, output
     nothing, so after a stop at any point the job is simply run again.
     """
     refresh = save_typed_copy(companies, feed, today, output)
-    write_history_folder(refresh.bars, output.history_csv)
+    history_csv.write_history_folder(refresh.bars, output.history_csv)
     report(refresh.skipped(), "skipped_histories", output.reports)
     return refresh
 
 
 def save_typed_copy(companies: DataFrame, feed: DataFrame, today: date, output: OutputFolder) -> Refresh:
-    """The first half of a refresh, which leaves the CSV files as they are.
+    """The first half of a refresh, which reads the CSV files once and leaves them as they are.
 
     Like their files, the typed histories of broken and no longer listed tickers stay unchanged.
     """
     spark = companies.sparkSession
     store = HistoryStore(spark, output.history_store)
-    plan = plan_refresh(companies, folder_states(companies, output.history_csv), today)
-    sound = plan.where(F.col("mode") != "failed")
+    settled = checkpoint(history_csv.settle_files(history_csv.read_history_folder(spark, output.history_csv)))
+    plan = plan_refresh(companies, history_csv.folder_states(companies, settled, output.history_csv), today)
+    sound = broadcast_if_small(plan.where(F.col("mode") != "failed").select("ticker"))
 
     def tagged(bars: DataFrame, origin: str) -> DataFrame:
         return bars.select(*BAR_COLUMNS, F.lit(origin).alias("origin"))
 
     saved = store.save(
-        tagged(file_bars(read_history_folder(spark, output.history_csv)).join(sound, "ticker", "left_semi"), "stored")
+        tagged(history_csv.settled_bars(settled).join(sound, "ticker"), "stored")
         .union(tagged(pending_bars(feed, plan), "feed"))
         .union(tagged(store.read().join(sound, "ticker", "left_anti"), "carried"))
     )

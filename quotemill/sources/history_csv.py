@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import parse_date
 from quotemill.functions.numbers import any_null, parse_double, parse_long
-from quotemill.schemas import BAR_COLUMNS, PRICES, TABLE_SCHEMAS
+from quotemill.schemas import BAR_KEY, NUMBERS, PRICES, TABLE_SCHEMAS
 from quotemill.session import spread
 from quotemill.sources import files
 from quotemill.sources.tables import no_rows
@@ -28,6 +28,9 @@ CSV_COLUMNS = {
     "stock_splits": ("Stock Splits", parse_double),
 }
 
+_PLACES = [f"{name}_at" for name in CSV_COLUMNS]
+_STATE = ("ticker", "broken", "last_date")
+
 # What a file name cannot show, as (pattern, character, escape): path separators, the first characters
 # that hide a file from Spark, and a percent sign that would read as an escape.
 _NAME_ESCAPES = [
@@ -65,37 +68,65 @@ def write_history_folder(bars: DataFrame, folder: str) -> None:
     write_history_files(per_ticker.withColumn("file_name", _file_name()), folder)
 
 
-def file_bars(history_files: DataFrame) -> DataFrame:
-    """One bar per ticker and date, from the last line with that date. Broken files give no bars.
+def settle_files(history_files: DataFrame) -> DataFrame:
+    """Per file its `ticker`, whether it is `broken`, the `last_date` of a sound one, and the lines that count.
 
-    Missing and unreadable numbers are null.
+    A file is broken without a date column or with a data line that has no valid date, and none of its
+    lines count. Otherwise the last line of each date does. A file is one row, so nothing is shuffled.
     """
-    in_order = Window.partitionBy("ticker").orderBy(F.asc_nulls_first("trade_date"), "line_number")
-    all_dated = F.first("trade_date").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).isNotNull()
-    is_superseded = F.col("trade_date").eqNullSafe(F.lead("trade_date").over(in_order))
-    lines = _lines(spread(_with_ticker(history_files), "ticker")).where("is_data")
-    return lines.withColumn("counts", all_dated & ~is_superseded).where("counts").select(*BAR_COLUMNS)
 
+    def dated(line: Column, number: Column) -> Column:
+        date = parse_date(F.get(_fields(line), F.col("trade_date_at")))
+        return F.struct(date.alias("trade_date"), number.alias("number"), line.alias("line"))
 
-def file_states(history_files: DataFrame) -> DataFrame:
-    """Per file its `ticker`, whether it is `broken`, and the `last_date` of a sound one."""
+    def is_last_of_its_date(line: Column, index: Column) -> Column:
+        return ~line["trade_date"].eqNullSafe(F.get("lines", index + 1)["trade_date"])
+
+    data_lines = F.filter(F.split("content", "\n"), _is_data)
+    first_date, last_date = (F.try_element_at("lines", F.lit(end))["trade_date"] for end in (1, -1))
+    broken = (F.col("trade_date_at") < 0) | ((F.size("lines") > 0) & first_date.isNull())
     return (
-        _lines(_with_ticker(history_files))
-        .groupBy("ticker")
-        .agg(_is_broken().alias("broken"), F.when(~_is_broken(), F.max("trade_date")).alias("last_date"))
+        _with_ticker(history_files)
+        .withColumns(_places())
+        .withColumn("lines", F.sort_array(F.transform(data_lines, dated)))
+        .select(
+            "ticker",
+            broken.alias("broken"),
+            F.when(~broken, last_date).alias("last_date"),
+            F.when(~broken, F.filter("lines", is_last_of_its_date)).alias("lines"),
+            *_PLACES,
+        )
     )
 
 
-def folder_states(tickers: DataFrame, folder: str) -> DataFrame:
-    """`file_states` of the given tickers in a folder.
+def settled_bars(settled: DataFrame) -> DataFrame:
+    """One bar per line that counts in `settle_files`. Missing and unreadable numbers are null."""
+    # A plain explode makes Spark add an emptiness filter, which would settle every file again.
+    lines = settled.select("ticker", *_PLACES, F.inline_outer("lines")).where(F.col("trade_date").isNotNull())
+    texts = {name: F.get("fields", F.col(f"{name}_at")) for name in NUMBERS}
+    numbers = (CSV_COLUMNS[name][1](F.col(name)).alias(name) for name in NUMBERS)
+    return lines.withColumn("fields", _fields(F.col("line"))).withColumns(texts).select(*BAR_KEY, *numbers)
+
+
+def file_bars(history_files: DataFrame) -> DataFrame:
+    """One bar per ticker and date, from the last line with that date. Broken files give no bars."""
+    return settled_bars(settle_files(history_files))
+
+
+def file_states(history_files: DataFrame) -> DataFrame:
+    """Per file its `ticker`, whether it is `broken`, and the `last_date` of a sound one."""
+    return settle_files(history_files).select(*_STATE)
+
+
+def folder_states(tickers: DataFrame, settled: DataFrame, folder: str) -> DataFrame:
+    """The states of the given tickers, from the `settle_files` of a folder.
 
     Spark's scan leaves out files without a byte. They are broken rather than absent, so tickers that
     the scan did not find are looked up by name.
     """
-    spark = tickers.sparkSession
-    states = tickers.select("ticker").join(file_states(read_history_folder(spark, folder)), "ticker", "left")
-    unseen_name = F.when(F.col("broken").isNull(), _escaped(_file_name()))
-    return states.withColumn("broken", F.coalesce("broken", files.file_exists(spark, folder, unseen_name)))
+    states = tickers.select("ticker").join(settled.select(*_STATE), "ticker", "left")
+    is_there = files.file_exists(tickers.sparkSession, folder, F.when(F.isnull("broken"), _escaped(_file_name())))
+    return states.withColumn("broken", F.coalesce("broken", is_there))
 
 
 def audit_files(history_files: DataFrame) -> DataFrame:
@@ -125,16 +156,29 @@ def _is_broken() -> Column:
     return ~F.bool_or("has_dates") | (F.count_if("is_data") > F.count("trade_date"))
 
 
+def _places() -> dict[str, Column]:
+    """Where a file's header has each declared column, from 0; -1 if it lacks one."""
+    header = F.split(F.regexp_extract("content", r"^([^\n]*?)\r?(\n|\z)", 1), ",")
+    titles = (title for title, _ in CSV_COLUMNS.values())
+    return {place: (F.array_position(header, title) - 1).cast("int") for place, title in zip(_PLACES, titles)}
+
+
+def _is_data(line: Column, number: Column) -> Column:
+    return (number > 0) & line.rlike(r"\S")
+
+
+def _fields(line: Column) -> Column:
+    return F.split(F.rtrim(line, F.lit("\r")), ",")
+
+
 def _lines(history_files: DataFrame) -> DataFrame:
     """One typed row per line. The header and blank lines stay, so that every file has a row."""
-    header = F.split(F.regexp_extract("content", r"^([^\n]*?)\r?(\n|\z)", 1), ",")
-    places = {f"{name}_at": F.array_position(header, title) - 1 for name, (title, _) in CSV_COLUMNS.items()}
-    lines = history_files.withColumns(places).select(
-        "file_name", "ticker", *places, F.posexplode(F.split("content", "\n")).alias("line_number", "line")
+    lines = history_files.withColumns(_places()).select(
+        "file_name", "ticker", *_PLACES, F.posexplode(F.split("content", "\n")).alias("line_number", "line")
     )
-    is_data = (F.col("line_number") > 0) & F.col("line").rlike(r"\S")
-    fields = F.when(is_data, F.split(F.rtrim("line", F.lit("\r")), ","))
-    texts = {name: F.get("fields", F.col(f"{name}_at").cast("int")) for name in CSV_COLUMNS}
+    is_data = _is_data(F.col("line"), F.col("line_number"))
+    fields = F.when(is_data, _fields(F.col("line")))
+    texts = {name: F.get("fields", F.col(f"{name}_at")) for name in CSV_COLUMNS}
     return (
         lines.withColumns({"is_data": is_data, "fields": fields})
         .withColumns(texts)
