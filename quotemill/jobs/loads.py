@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from quotemill.functions.rolling import by_date, so_far
 from quotemill.operators.bars import with_trade_date
 from quotemill.operators.indicators import TRACKED_BARS, TRACKED_SCHEMA, with_tracked_indicators
+from quotemill.operators.joins import few_values
 from quotemill.operators.ordering import keep_latest
 from quotemill.operators.quality import check_quotes
 from quotemill.operators.refresh import pending_bars, plan_refresh, stored_states
 from quotemill.operators.responses import LINK_SCHEMA, merge_links, sighted_links
 from quotemill.schemas import BAR_KEY, BAR_SCHEMA
-from quotemill.session import spread
+from quotemill.session import checkpoint, spread
 from quotemill.sources.versioned import VersionedTable
 
 
@@ -65,15 +66,26 @@ class IndicatorTable:
         self._table.replace(self._versioned(with_tracked_indicators(bars.select(*BAR_KEY, "close"))))
 
     def update(self, incoming: DataFrame) -> DataFrame:
-        """Upsert and return the rows whose frames hold an incoming bar that is new or has another close."""
-        arrived = incoming.select(*BAR_KEY, F.struct("close").alias("new"))
-        held = self.read().select(*BAR_KEY, F.struct("close").alias("old"))
-        is_touched = F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
-        touched_bar, bar = F.when(is_touched, F.col("bar")), F.col("bar")
+        """Upsert and return the rows whose frames hold an incoming bar that is new or has another close.
+
+        Only the incoming tickers are read, and only those with such a bar are sorted and computed.
+        """
+        arrived = checkpoint(incoming.select(*BAR_KEY, F.struct("close").alias("new")))
+        tickers = few_values(arrived, "ticker")
+
+        def incoming_tickers(rows: DataFrame) -> DataFrame:
+            if tickers is None:
+                return rows.join(arrived.select("ticker").distinct(), "ticker", "left_semi")
+            return rows.where(F.col("ticker").isin(tickers))
+
+        stored = self._table.read(incoming_tickers).select(*BAR_KEY, F.struct("close").alias("old"))
+        changed = checkpoint(arrived.join(stored.withColumnRenamed("old", "new"), [*BAR_KEY, "new"], "left_anti"))
+        held = stored.join(changed.select("ticker").distinct(), "ticker", "left_semi")
+        touched_bar, bar = F.when(F.col("new").isNotNull(), F.col("bar")), F.col("bar")
         from_here_on = Window.partitionBy("ticker").orderBy(F.desc("trade_date"))
         # Only the rows to redo, and the bars that their frames reach back to, enter the rolling windows.
         needed = (
-            spread(held.join(arrived, list(BAR_KEY), "full"), "ticker")
+            spread(held.join(changed, list(BAR_KEY), "full"), "ticker")
             .withColumn("bar", F.row_number().over(by_date()))
             .withColumn("is_context", F.min(touched_bar).over(from_here_on) - bar < TRACKED_BARS)
             .withColumn("is_stale", bar - F.max(touched_bar).over(so_far()) < TRACKED_BARS)
