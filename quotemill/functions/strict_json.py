@@ -1,10 +1,16 @@
 """JSON parsing that tells a well-formed document from a cut-off or padded one."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
 
+# Follows the text. It is random, so that no text can spell it.
+_MARKER = secrets.token_hex(16)
+
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object. A bare NaN counts as a number."""
@@ -16,13 +22,19 @@ def json_members(text: Column) -> Column:
     return _parse_whole(text, "map<string, string>")
 
 
+def parse_json_object(text: Column, fields: str) -> Column:
+    """The `fields` of one well-formed object, else null. Only a text that does not fit them is parsed again."""
+    kind = StructType.fromDDL(fields).simpleString()
+    return F.coalesce(_parse_whole(text, kind), F.when(is_json_object(text), F.from_json(text, kind)))
+
+
 def _parse_whole(text: Column, schema: str) -> Column:
     """`from_json` ignores whatever follows the first value, so a marker after the text must be reached."""
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(wrapped, f"found array<{schema}>, complete boolean, malformed string", _OPTIONS)
+    wrapped = F.concat(F.lit('{"found":['), text, F.lit(f'],"marker":"{_MARKER}"}}'))
+    parsed = F.from_json(wrapped, f"found array<{schema}>, marker string, malformed string", _OPTIONS)
 
     def only_value(result: Column) -> Column:
-        is_sound = result["malformed"].isNull() & result["complete"] & (F.size(result["found"]) == 1)
+        is_sound = result["malformed"].isNull() & (result["marker"] == _MARKER) & (F.size(result["found"]) == 1)
         return F.when(is_sound, F.get(result["found"], 0))
 
     # As a lambda's argument, the text is parsed once however often the result is used.

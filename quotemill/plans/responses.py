@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.jobs.daily import score_news
 from quotemill.jobs.loads import ArticleStore
 from quotemill.operators.responses import estimate_reach, fetch_health
-from quotemill.session import run_folder
+from quotemill.session import checkpoint, run_folder
 from quotemill.sources.news_json import parse_responses, returned_articles
 from quotemill.sources.reports import report
 from quotemill.sources.tables import read_table, read_tables
@@ -14,7 +14,7 @@ from quotemill.sources.tables import read_table, read_tables
 
 def news_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per returned article, in the order returned. Unusable responses are reported."""
-    parsed = parse_responses(read_table(spark, data_dir, "news_responses"))
+    parsed = checkpoint(parse_responses(read_table(spark, data_dir, "news_responses")).drop("body"))
     report(parsed.select("response_id", "ticker", "reason"), "unusable_responses")
     return returned_articles(parsed).drop("fetched_at")
 

@@ -16,7 +16,8 @@ _RECORDS = f"""
         SELECT file_id, CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END AS document
         FROM summary_files),
     records AS (
-        SELECT file_id, ticker, CAST(pos AS INT) AS pos, entry ->> 'nome_empresa' AS name,
+        SELECT file_id, ticker, CAST(pos AS INT) AS pos,
+               if(json_type(entry, '$.nome_empresa') = 'VARCHAR', entry ->> 'nome_empresa', NULL) AS name,
                try_strptime(entry ->> 'data_analise', '%Y-%m-%d %H:%M:%S') AS analyzed_at,
                {valid_date("entry ->> '$.ultima_cotacao.data'")} AS quote_date,
                {_number("ultima_cotacao.abertura")} AS open, {_number("ultima_cotacao.alta")} AS high,

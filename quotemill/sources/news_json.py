@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import parse_instant
-from quotemill.functions.strict_json import is_json_object
+from quotemill.functions.strict_json import parse_json_object
 
 BODY_SCHEMA = (
     "articles array<struct<source: struct<name: string>, title: string, url: string, publishedAt: string>>"
@@ -13,14 +13,10 @@ BODY_SCHEMA = (
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add the `reason` why a response is unusable (timeout, http_error, bad_body), else its `articles`."""
-    status, body = F.col("http_status"), F.col("body")
-    reason = (
-        F.when(status.isNull(), "timeout")
-        .when(status >= 400, "http_error")
-        .when(~is_json_object(body), "bad_body")
-    )
-    articles = F.when(F.col("reason").isNull(), F.from_json(body, BODY_SCHEMA)["articles"])
-    return responses.withColumn("reason", reason).withColumn("articles", articles)
+    status, parsed = F.col("http_status"), F.col("parsed")
+    reason = F.when(status.isNull(), "timeout").when(status >= 400, "http_error").when(parsed.isNull(), "bad_body")
+    answers = responses.withColumn("parsed", F.when(status < 400, parse_json_object(F.col("body"), BODY_SCHEMA)))
+    return answers.withColumns({"reason": reason, "articles": parsed["articles"]}).drop("parsed")
 
 
 def returned_articles(parsed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The daily summary as one JSON object keyed by ticker."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from quotemill.sources.tables import no_rows, read_table, table_path
 logger = logging.getLogger(__name__)
 
 # A record's fields in the document. Leaves are read as text, so one unreadable value spoils no other.
+# The name keeps its JSON type, since only a string is a name.
 RECORD_SCHEMA = """
-    nome_empresa string,
+    nome_empresa variant,
     data_analise string,
     ultima_cotacao struct<data: string, abertura: string, alta: string, baixa: string, fechamento: string,
                           volume: string>,
@@ -43,14 +45,16 @@ def parse_summaries(documents: DataFrame) -> DataFrame:
     The documents' other columns are kept. Missing, unreadable and NaN values are null.
     """
     kept = [name for name in documents.columns if name != "body"]
-    entries = documents.select(*kept, F.posexplode(json_members(F.col("body"))).alias("pos", "ticker", "text"))
+    # Spark puts quotes around a bare NaN when it hands on an entry's text, which would make it a name.
+    body = F.regexp_replace("body", r'("nome_empresa"\s*:\s*)[+-]?(NaN|Infinity|INF)', "$1null")
+    entries = documents.select(*kept, F.posexplode(json_members(body)).alias("pos", "ticker", "text"))
     record = F.col("record")
-    quote, forecast = record["ultima_cotacao"], record["previsoes_ia"]
+    name, quote, forecast = record["nome_empresa"], record["ultima_cotacao"], record["previsoes_ia"]
     return entries.withColumn("record", F.from_json("text", RECORD_SCHEMA, {"mode": "PERMISSIVE"})).select(
         *kept,
         "ticker",
         (F.col("pos") + 1).alias("pos"),
-        record["nome_empresa"].alias("name"),
+        F.when(F.schema_of_variant(name) == "STRING", name.cast("string")).alias("name"),
         parse_wall_time(record["data_analise"]).alias("analyzed_at"),
         parse_date(quote["data"]).alias("quote_date"),
         parse_double(quote["abertura"]).alias("open"),
@@ -83,14 +87,15 @@ def write_summary_json(records: DataFrame, order: list[str], path: str) -> bool:
 
 def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
     """The document's records with their `list_place`. A missing or malformed one is logged and has none."""
-    records = parse_summaries(_pieces(spark, path))
-    numbered = number_rows(records, ["block", "piece", "pos"], "list_place")
-    return numbered.select("ticker", "list_place", *RECORD_FIELDS)
+    return _listed(_pieces(spark, path))
+
 
+def write_json_parts(records: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+    """Write a new folder of JSON lines, each a document of one ticker. No step sees the whole summary.
 
-def write_json_parts(records: DataFrame, folder: str) -> None:
-    """Write a new folder of JSON lines, each a document of one ticker. No step sees the whole summary."""
-    records.select(_keyed_record()).write.text(folder)
+    With an `order`, the lines of the files follow it in the order of the files' names.
+    """
+    (records.orderBy(*order, "ticker") if order else records).select(_keyed_record()).write.text(folder)
 
 
 def read_json_parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +103,19 @@ def read_json_parts(spark: SparkSession, folder: str) -> DataFrame:
     return parse_summaries(spark.read.schema("body string").text(folder)).drop("pos")
 
 
+def read_ordered_json_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that `write_json_parts` wrote in an order, with their `list_place`."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("bigint")
+    lines = spark.read.text(folder).select(part, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+    return _listed(lines.toDF("part", "block", "piece", "body"))
+
+
+def _listed(pieces: DataFrame) -> DataFrame:
+    """The records of JSON objects, numbered in the order of the columns before their `body`."""
+    numbered = number_rows(parse_summaries(pieces), [*pieces.columns[:-1], "pos"], "list_place")
+    return numbered.select("ticker", "list_place", *RECORD_FIELDS)
+
+
 def _keyed_record() -> Column:
     record = F.struct(
         F.col("name").alias("nome_empresa"),

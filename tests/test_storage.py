@@ -12,10 +12,11 @@ from quotemill.operators.ordering import keep_latest
 from quotemill.schemas import BAR_SCHEMA
 from quotemill.sources import files, history_csv
 from quotemill.sources.history_store import HistoryStore
-from quotemill.sources.summary_json import read_summary_json, write_summary_json
+from quotemill.sources.news_json import parse_responses
+from quotemill.sources.summary_json import parse_summaries, read_summary_json, write_summary_json
 from quotemill.sources.summary_xml import read_summary_xml, write_summary_xml
 from quotemill.sources.versioned import VersionedTable
-from tests.helpers import assert_same, bars_of, column, day, frame, records, tuples
+from tests.helpers import assert_same, bars_of, column, day, frame, plans, records, tuples
 
 SUMMARY_SCHEMA = (
     "ticker string, list_place bigint, name string, analyzed_at timestamp_ntz, quote_date date, open double, "
@@ -68,12 +69,38 @@ def test_one_ticker_loads_from_one_folder_of_the_store(spark, tmp_path):
     assert column(wanted, "close") == [3, 1, 2]
     assert store.load([]).count() == store.load(["UNKNOWN"]).count() == 0
     own_file = wanted.select(F.input_file_name()).first()[0]
-    for path in tmp_path.glob("store/*/*/*.parquet"):
+    for path in tmp_path.rglob("*.parquet"):
         if not own_file.endswith(f"{path.parent.name}/{path.name}"):
             path.write_text("made unreadable for the test")
     assert column(store.load(["T1"]), "close") == column(store.load(wanted), "close") == [3, 1, 2]
 
 
+def test_the_buckets_grow_with_the_store_and_are_found_by_any_reader(spark, tmp_path):
+    bars = bars_of(spark, **{f"T{number}": [number, 1] for number in range(300)})
+    for _ in range(2):
+        HistoryStore(spark, str(tmp_path), bucket_bytes=1_000).save(bars)
+    first, second = (len(list(folder.rglob("*.parquet"))) for folder in sorted(tmp_path.glob("0*")))
+    assert second > 2 * first
+    store = HistoryStore(spark, str(tmp_path))
+    one = store.load(bars.where("ticker = 'T7'"))
+    assert column(one, "close") == [7, 1] and len(one.inputFiles()) == 1 and "EqualTo(ticker,T7)" in plans(one)
+    assert_same(store.load(bars), bars)
+
+
+def test_an_increment_never_lists_the_old_versions(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", max_folders=2)
+    table.replace(spark.range(5))
+    table.replace(spark.range(1))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "children", Mock(side_effect=AssertionError("listed")))
+        for number in (1, 2, 3):
+            table.add(spark.range(number, number + 1))
+        assert column(table.read(), "id", "id") == [0, 1, 2, 3]
+    assert sorted(table.superseded() + table.folders()) == sorted(map(str, tmp_path.glob("0*")))
+    (tmp_path / "_live").write_text("")
+    assert column(table.read(), "id", "id") == [0, 1, 2, 3]
+
+
 def test_a_failed_write_leaves_the_earlier_state(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(3))
@@ -159,6 +186,23 @@ def test_a_missing_or_cut_off_document_is_logged_and_has_no_rows(spark, tmp_path
     assert "not one well-formed JSON object" in caplog.text
 
 
+def test_only_a_json_string_is_a_name(spark):
+    names = ["NaN", '{"a": 1}', "7", "true", "null", '["x"]', '"NaN"', '"{}"']
+    bodies = [(id_, f'{{"A": {{"nome_empresa": {name}, "sentimento_noticias": 1}}}}') for id_, name in enumerate(names)]
+    parsed = parse_summaries(frame(spark, "summary_files", bodies))
+    assert column(parsed, "name", "file_id") == [None] * 6 + ["NaN", "{}"]
+    assert set(tuples(parsed, "sentiment")) == {(1,)}
+
+
+def test_a_body_cannot_pass_for_whole_by_spelling_the_end_marker(spark):
+    good = '{"articles": [{"title": "a"}]}'
+    tails = ['],"complete":true} <html>', '],"marker":true}', '],"marker":""}', "]}", ",{}"]
+    bodies = [good, '{"articles": 5}', *(good + tail for tail in tails)]
+    rows = [{"response_id": id_, "http_status": 200, "body": body} for id_, body in enumerate(bodies)]
+    parsed = parse_responses(frame(spark, "news_responses", rows))
+    assert column(parsed, "reason", "response_id") == [None, None] + ["bad_body"] * len(tails)
+
+
 def test_the_xml_document_is_well_formed_and_in_order(spark, tmp_path, summary):
     path = tmp_path / "summary.xml"
     write_summary_xml(summary.withColumn("name", F.concat("name", F.lit("\x00\x1b"))), ["list_place"], str(path))
