@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.jobs.daily import analyse_and_read
+from quotemill.jobs.daily import run_daily_analysis
 from quotemill.jobs.dashboard import read_company_page, read_dashboard
 from quotemill.models.features import ANCHORS
 from quotemill.plans import archive, forecasts, history, indicators, market, responses, streams, summary
@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse = command("analyse", _analyse, "input", "output")
     analyse.add_argument("--run-time", type=datetime.fromisoformat, help="a local ISO time; by default now")
     analyse.add_argument("--anchor", choices=ANCHORS, default="last_labelled", help="the row that is scored")
+    analyse.add_argument("--in-parts", action="store_true", help="publish folders of parts, not single documents")
     command("dashboard", _dashboard, "output").add_argument("--company", help="the exact name of one company")
     command("list", _list)
     query = command("query", _query, "input")
@@ -74,9 +75,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _analyse(options: argparse.Namespace) -> None:
     """Run the daily job and show the first companies' figures."""
-    run_time = options.run_time or datetime.now()
-    figures = analyse_and_read(build_session(), run_time, options.input, options.output, options.anchor)
-    figures.orderBy("list_place").show(truncate=False)
+    spark, run_time = build_session(), options.run_time or datetime.now()
+    run_daily_analysis(spark, run_time, options.input, options.output, options.anchor, options.in_parts)
+    read_dashboard(spark, options.output).orderBy("list_place").show(truncate=False)
 
 
 def _dashboard(options: argparse.Namespace) -> None:

@@ -1,11 +1,11 @@
 """The daily analysis: histories, news, forecasts and the published summary."""
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.jobs.dashboard import read_dashboard
 from quotemill.jobs.history import refresh_histories
 from quotemill.jobs.output import OutputFolder
 from quotemill.models.forecasts import forecast_prices, with_projection
@@ -14,22 +14,29 @@ from quotemill.operators.responses import failed_fetches, response_sentiment
 from quotemill.operators.summary import build_summary
 from quotemill.schemas import BAR_COLUMNS
 from quotemill.session import checkpoint, spread
+from quotemill.sources import files
 from quotemill.sources.reports import report
-from quotemill.sources.summary_json import write_summary_json
-from quotemill.sources.summary_xml import write_summary_xml
+from quotemill.sources.summary_json import write_json_parts, write_summary_json
+from quotemill.sources.summary_xml import write_summary_xml, write_xml_parts
 from quotemill.sources.tables import read_tables
 
 logger = logging.getLogger(__name__)
 
 
 def run_daily_analysis(
-    spark: SparkSession, run_time: datetime, input_dir: str, output_dir: str, anchor: str = "last_labelled"
+    spark: SparkSession,
+    run_time: datetime,
+    input_dir: str,
+    output_dir: str,
+    anchor: str = "last_labelled",
+    in_parts: bool = False,
 ) -> DataFrame:
     """Refresh the histories, score the news, forecast every ticker and publish the summary, which is returned.
 
     `input_dir` holds the tables companies, quote_feed, news_responses and lexicon. `output_dir` holds
     what earlier runs left, if anything. A company that cannot be refreshed or forecast is reported and
-    left out. Running again, also after a stop, gives the same outputs.
+    left out. Running again, also after a stop, gives the same outputs. A summary too large for one
+    document can be published `in_parts`.
     """
     output = OutputFolder(output_dir)
     companies, feed, responses, lexicon = read_tables(
@@ -37,7 +44,7 @@ def run_daily_analysis(
     )
     bars = refresh_histories(companies, feed, run_time.date(), output).bars.select(*BAR_COLUMNS)
     summary = checkpoint(summarise(companies, bars, responses, lexicon, run_time, anchor, output.reports))
-    publish_summary(summary, output)
+    (publish_parts if in_parts else publish_summary)(summary, output)
     return summary
 
 
@@ -73,15 +80,20 @@ def publish_summary(summary: DataFrame, output: OutputFolder) -> None:
         try:
             if not write(summary, ["ord"], path):
                 logger.warning("No company could be analysed, so %s stays as it was.", path)
+            elif path == output.summary_json and files.exists(summary.sparkSession, output.current_parts):
+                files.write_note(summary.sparkSession, output.current_parts, "")
         except Exception as error:
             errors.append(error)
     if errors:
         raise ExceptionGroup("The summary was not published in every format", errors)
 
 
-def analyse_and_read(
-    spark: SparkSession, run_time: datetime, input_dir: str, output_dir: str, anchor: str = "last_labelled"
-) -> DataFrame:
-    """Run the daily analysis, then read the dashboard from what it wrote."""
-    run_daily_analysis(spark, run_time, input_dir, output_dir, anchor)
-    return read_dashboard(spark, output_dir)
+def publish_parts(summary: DataFrame, output: OutputFolder) -> None:
+    """Let the tasks write both formats as new folders of parts, and then point the dashboard at them."""
+    if summary.isEmpty():
+        logger.warning("No company could be analysed, so the summary in %s stays as it was.", output.root)
+        return
+    run = f"run-{uuid.uuid4().hex}"
+    write_json_parts(summary, f"{output.summary_parts}/{run}/json", ["ord"])
+    write_xml_parts(summary, f"{output.summary_parts}/{run}/xml")
+    files.write_note(summary.sparkSession, output.current_parts, run)

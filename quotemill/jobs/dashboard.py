@@ -1,28 +1,74 @@
 """Readers that turn the daily job's output folder, and nothing else, into what a dashboard shows."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs.output import OutputFolder
 from quotemill.operators.dashboard import PLOTTED, chart, chart_ends, first_per_name, with_figures
+from quotemill.schemas import PRICES
+from quotemill.session import checkpoint
+from quotemill.sources import files
 from quotemill.sources.history_store import HistoryStore
-from quotemill.sources.summary_json import read_summary_json
+from quotemill.sources.reports import report
+from quotemill.sources.summary_json import read_ordered_json_parts, read_summary_json
+
+logger = logging.getLogger(__name__)
 
 _FIGURES = ("heading", "quote_date", "close", "label", "next_day", "next_week", "delta_day", "delta_week")
 
 
+def read_published(spark: SparkSession, output: OutputFolder) -> DataFrame:
+    """The records published last, as one document or in parts. A missing summary is logged and has none."""
+    if run := files.read_note(spark, output.current_parts):
+        return read_ordered_json_parts(spark, f"{output.summary_parts}/{run}/json")
+    return read_summary_json(spark, output.summary_json)
+
+
 def read_dashboard(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every published company's figures and the end of its chart. A missing summary is logged and has none."""
+    """Every published company's figures and the end of its chart."""
     output = OutputFolder(output_dir)
-    figures = with_figures(read_summary_json(spark, output.summary_json)).select("ticker", "list_place", *_FIGURES)
+    figures = with_figures(read_published(spark, output)).select("ticker", "list_place", *_FIGURES)
     ends = chart_ends(HistoryStore(spark, output.history_store).read())
     return figures.join(ends.select("ticker", "chart_bars", *PLOTTED), "ticker", "left")
 
 
 def read_company_page(spark: SparkSession, output_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """The record that a name opens, with its figures, and that ticker's chart. An unknown name has neither."""
+    """The record that a name opens, with its figures, and that ticker's chart. What is missing is logged."""
+    output = OutputFolder(output_dir)
+    record = checkpoint(first_per_name(read_published(spark, output).where(F.col("name") == name), ["list_place"]))
+    bars = HistoryStore(spark, output.history_store).load(record)
+    if record.isEmpty():
+        logger.warning("No published company is named %r.", name)
+    elif bars.isEmpty():
+        logger.warning("The history of %r is missing from %s.", name, output.history_store)
+    return with_figures(record), chart(bars)
+
+
+def read_company_pages(spark: SparkSession, output_dir: str, requests: DataFrame) -> DataFrame:
+    """The page of every distinct `company_name` in `requests`: its record beside each bar of its chart.
+
+    A name that opens nothing is reported and has no rows. A company without a history is reported, and
+    has one row with its record alone.
+    """
     output = OutputFolder(output_dir)
-    named = read_summary_json(spark, output.summary_json).where(F.col("name") == name)
-    record = first_per_name(named, ["list_place"])
-    tickers = [row["ticker"] for row in record.select("ticker").collect()]
-    return with_figures(record), chart(HistoryStore(spark, output.history_store).load(tickers))
+    names = requests.select(F.col("company_name").alias("name")).distinct()
+    chosen = checkpoint(names.join(first_per_name(read_published(spark, output), ["list_place"]), "name", "left"))
+    bars = HistoryStore(spark, output.history_store).load(chosen.dropna(subset="ticker"))
+    charted = bars.select("ticker", F.lit(True).alias("has_bars")).distinct()
+    reason = F.when(F.isnull("ticker"), "not_found").when(F.isnull("has_bars"), "no_history")
+    report(chosen.join(charted, "ticker", "left").select("name", reason.alias("reason")), "incomplete_pages")
+    records = with_figures(chosen.dropna(subset="ticker")).select(
+        F.col("name").alias("company_name"),
+        "ticker",
+        "analyzed_at",
+        "quote_date",
+        *(F.col(name).alias(f"quote_{name}") for name in (*PRICES, "volume")),
+        "sentiment",
+        "label",
+        "next_day",
+        "next_week",
+    )
+    lines = chart(bars)
+    return records.join(lines, "ticker", "left").select(*records.columns, *lines.drop("ticker").columns)

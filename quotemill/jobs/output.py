@@ -29,6 +29,16 @@ class OutputFolder:
         """The same summary as XML."""
         return f"{self.root}/resumo_analise_diaria.xml"
 
+    @property
+    def summary_parts(self) -> str:
+        """Summaries that were published in parts: a folder per run, with `json` and `xml` in it."""
+        return f"{self.root}/summary_parts"
+
+    @property
+    def current_parts(self) -> str:
+        """A note that names the run whose parts are the summary. It is missing or empty if the documents are."""
+        return f"{self.summary_parts}/_current"
+
     @property
     def reports(self) -> str:
         """Tables of what each run skipped, and why."""

@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.jobs.daily import analyse_and_read, run_daily_analysis, summarise
+from quotemill.jobs.daily import run_daily_analysis, summarise
+from quotemill.jobs.dashboard import read_company_pages, read_dashboard
 from quotemill.jobs.output import OutputFolder
 from quotemill.operators import dashboard, summary
 from quotemill.operators.responses import response_sentiment
@@ -33,7 +34,13 @@ def daily_analysis(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
 
 def analysis_to_dashboard(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the daily job, then derive every company's dashboard figures from its files alone."""
-    return analyse_and_read(spark, run_time, data_dir, restore_output(spark, data_dir).root)
+    return read_dashboard(spark, _analysed_folder(spark, data_dir, run_time))
+
+
+def company_page(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Run the daily job, then open from its files alone the record and whole chart of every chosen name."""
+    requests = read_table(spark, data_dir, "dashboard_requests")
+    return read_company_pages(spark, _analysed_folder(spark, data_dir, run_time), requests)
 
 
 def daily_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -131,7 +138,7 @@ def dashboard_company_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every dashboard request: the chosen company's figures and the end of its chart."""
     requests = read_table(spark, data_dir, "dashboard_requests")
     records = load_current_records(spark, data_dir)
-    return dashboard.answer_requests(requests, records, ARCHIVE_ORDER, load_bars(spark, data_dir))
+    return dashboard.answer_requests(requests, records, ARCHIVE_ORDER, read_table(spark, data_dir, "price_history"))
 
 
 def stock_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +155,9 @@ def forecast_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a company's published news label changed from one run to the next."""
     return summary.label_changes(load_records(spark, data_dir))
+
+
+def _analysed_folder(spark: SparkSession, data_dir: str, run_time: datetime) -> str:
+    folder = restore_output(spark, data_dir).root
+    run_daily_analysis(spark, run_time, data_dir, folder)
+    return folder

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.jobs.daily import publish_summary, run_daily_analysis
-from quotemill.jobs.dashboard import read_company_page, read_dashboard
+from quotemill.jobs import loads
+from quotemill.jobs.daily import publish_parts, publish_summary, run_daily_analysis
+from quotemill.jobs.dashboard import read_company_page, read_company_pages, read_dashboard, read_published
 from quotemill.jobs.history import merge_feed, refresh_histories, save_typed_copy
 from quotemill.jobs.loads import ArticleStore, IndicatorTable, ScheduledHistory, validate_feed
 from quotemill.jobs.output import OutputFolder
@@ -19,7 +20,7 @@ from quotemill.operators.dashboard import PLOTTED, chart
 from quotemill.operators.indicators import with_tracked_indicators
 from quotemill.plans import history_sql, inputs, responses_sql
 from quotemill.plans.inputs import RUN_TIME
-from quotemill.plans.summary import daily_summary, dashboard_kpis
+from quotemill.plans.summary import company_page, daily_summary, dashboard_kpis
 from quotemill.schemas import BAR_KEY
 from quotemill.sources import history_csv
 from quotemill.sources.history_store import HistoryStore
@@ -27,7 +28,7 @@ from quotemill.sources.summary_json import read_summary_json
 from quotemill.sources.summary_xml import read_summary_xml
 from quotemill.sources.tables import read_table, read_tables
 from quotemill.sources.versioned import VersionedTable
-from tests.helpers import assert_same, at, bars_of, column, records, run_sql, tuples
+from tests.helpers import assert_same, at, bars_of, column, frame, records, run_sql, tuples
 
 TODAY = RUN_TIME.date()
 
@@ -119,6 +120,36 @@ def test_a_shared_name_opens_the_page_of_the_first_ticker(spark, analysed, refre
     assert [part.count() for part in read_company_page(spark, analysed[0].root, "alfa")] == [0, 0]
 
 
+def test_every_chosen_name_opens_one_page(spark, odd_dir, analysed, refreshed, caplog):
+    pages = company_page(spark, odd_dir)
+    opened = {row["name"]: row for row in reversed(records(analysed[1], "ord"))}
+    expected = [(name, row["ticker"], row["close"], row["next_week"]) for name, row in opened.items()]
+    assert set(tuples(pages, "company_name", "ticker", "quote_close", "next_week")) == set(expected)
+    charts = chart(refreshed.where(F.col("ticker").isin([row["ticker"] for row in opened.values()])))
+    assert_same(pages.select(charts.columns), charts)
+    assert "with reason not_found" in caplog.text
+
+
+def test_a_page_without_a_history_keeps_its_record_and_none_opens_without_a_summary(spark, tmp_path, analysed, caplog):
+    requests = frame(spark, "company_name string", [("Alfa Óleo & Gás",)] * 2)
+    assert read_company_pages(spark, str(tmp_path), requests).isEmpty()
+    assert "There is no summary" in caplog.text
+    publish_summary(analysed[1], OutputFolder(str(tmp_path)))
+    assert tuples(read_company_pages(spark, str(tmp_path), requests), "ticker", "trade_date") == [("AAA4.ZA", None)]
+    assert "with reason no_history" in caplog.text
+
+
+def test_the_dashboard_reads_whichever_form_was_published_last(spark, tmp_path, analysed, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    (whole, summary), output = analysed, OutputFolder(str(tmp_path))
+    publish_summary(summary.limit(1), output)
+    publish_parts(summary, output)
+    publish_parts(summary.limit(0), output)
+    assert_same(read_published(spark, output), read_published(spark, whole))
+    publish_summary(summary.limit(2), output)
+    assert read_dashboard(spark, output.root).count() == 2
+
+
 @pytest.mark.parametrize("read", [read_dashboard, dashboard_kpis])
 def test_without_a_summary_the_dashboard_is_empty(spark, tmp_path, caplog, read):
     assert read(spark, str(tmp_path)).count() == 0
@@ -205,6 +236,22 @@ def test_updated_indicators_equal_a_full_recomputation(spark, tmp_path):
     assert_same(table.read(), with_tracked_indicators(bars_of(spark, corrected).select(*BAR_KEY, "close")))
 
 
+def test_untouched_tickers_are_not_sorted_for_an_update(spark, tmp_path, monkeypatch):
+    table, sorted_rows = IndicatorTable(spark, str(tmp_path)), []
+    table.rebuild(bars_of(spark, A=[1, 2], SAME=[1, None], ABSENT=[1, 2]))
+    monkeypatch.setattr(loads, "spread", lambda rows, key: sorted_rows.append(rows) or rows.repartition(key))
+    assert tuples(table.update(bars_of(spark, A=[1, 3], SAME=[1, None])), "ticker", "close") == [("A", 3)]
+    assert set(tuples(sorted_rows[0], "ticker")) == {("A",)}
+
+
+def test_an_update_of_many_tickers_equals_a_full_recomputation(spark, tmp_path):
+    table = IndicatorTable(spark, str(tmp_path))
+    table.rebuild(bars_of(spark, **{f"T{number}": range(8) for number in range(300)}))
+    later = bars_of(spark, **{f"T{number}": range(8 + number % 2) for number in range(300)})
+    assert table.update(later).count() == 150
+    assert_same(table.read(), with_tracked_indicators(later.select(*BAR_KEY, "close")))
+
+
 def test_article_loads_may_overlap_repeat_and_come_in_any_order(spark, odd_dir, tmp_path):
     responses, store = read_table(spark, odd_dir, "news_responses"), ArticleStore(spark, str(tmp_path))
     for load in ("response_id > 50000", "response_id < 30000", "response_id between 9000 and 60000") * 2:
