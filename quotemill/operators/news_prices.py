@@ -20,13 +20,20 @@ def with_standing_sentiment(bars: DataFrame, standing_totals: DataFrame) -> Data
     return joined.select(*bars.columns, "newest_at", "headlines", "score")
 
 
-def link_tone_to_returns(daily_scores: DataFrame, bars: DataFrame, max_days: int = 7, min_pairs: int = 3) -> DataFrame:
-    """Per ticker, how a day's `score` goes with the return of the first bar within `max_days` after it."""
-    news = daily_scores.select("ticker", "news_date", "score", F.date_add("news_date", 1).alias("day"))
+def with_next_return(news: DataFrame, bars: DataFrame, max_days: int = 7) -> DataFrame:
+    """The rows, one per `ticker` and `news_date`, whose next bar lies within `max_days` and has a `day_return`."""
     outcomes = with_returns(bars).select(*BAR_KEY, "day_return", F.col("trade_date").alias("day"))
     return (
-        asof_join(news, outcomes, "day", forward=True)
+        asof_join(news.withColumn("day", F.date_add("news_date", 1)), outcomes, "day", forward=True)
         .where(F.col("day_return").isNotNull() & (F.datediff("trade_date", "news_date") <= max_days))
+        .select(*news.columns, "day_return")
+    )
+
+
+def link_tone_to_returns(daily_scores: DataFrame, bars: DataFrame, max_days: int = 7, min_pairs: int = 3) -> DataFrame:
+    """Per ticker, how a day's `score` goes with the return of the first bar within `max_days` after it."""
+    return (
+        with_next_return(daily_scores.select("ticker", "news_date", "score"), bars, max_days)
         .groupBy("ticker")
         .agg(
             F.count("*").alias("pairs"),

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.models.word_weights import fit_word_weights, headline_cases
 from quotemill.operators import co_mentions, news_prices, sentiment
-from quotemill.operators.idioms import score_with_idioms
-from quotemill.operators.market import correlate_pairs
+from quotemill.operators.idioms import ENGLISH, primary_language, score_with_idioms
 from quotemill.operators.mentions import LANGUAGE, NameIndex, per_ticker
+from quotemill.operators.pair_correlation import correlate_pairs
 from quotemill.operators.scoring import frequent_unscored_words, score_headlines
 from quotemill.plans.inputs import load_bars, load_companies, load_mentions, load_returns, load_standing_totals
 from quotemill.schemas import BAR_KEY
@@ -35,9 +36,27 @@ def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_sentiment_idioms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every headline's score and shares by the full English rules, with idioms, emoticons and emoji."""
-    articles, lexicon = read_tables(spark, data_dir, "articles", "lexicon")
-    return score_with_idioms(sentiment.distinct_headlines(articles), lexicon, ["article_id"])
+    """The score and shares of every archive and wire headline, with idioms, emoticons and emoji.
+
+    English titles are read with the English lexicon and Portuguese ones with the Portuguese. A title
+    without a language is taken to be in that of its `feed`.
+    """
+    articles, wire, portuguese, english, emoji_names = read_tables(
+        spark, data_dir, "articles", "english_headlines", "lexicon", "english_lexicon", "emoji_names"
+    )
+
+    def headlines(rows: DataFrame, feed: str, usual_language: str) -> DataFrame:
+        tags = {"feed": F.lit(feed), "language": primary_language(F.col("language"), usual_language)}
+        return sentiment.distinct_headlines(rows, "language").withColumns(tags)
+
+    both = headlines(articles, "archive", LANGUAGE).union(headlines(wire, "wire", ENGLISH))
+    return score_with_idioms(both, {LANGUAGE: portuguese, ENGLISH: english}, emoji_names, ["feed", "article_id"])
+
+
+def lexicon_from_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A signed weight for every frequent word of Portuguese headlines, learnt from the price moves that followed."""
+    articles, companies = read_tables(spark, data_dir, "articles", "companies")
+    return fit_word_weights(headline_cases(NameIndex(companies).ticker_mentions(articles), load_bars(spark, data_dir)))
 
 
 def archive_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

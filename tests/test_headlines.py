@@ -1,16 +1,19 @@
 """Matching names and scoring headlines. All headlines and companies are made up."""
 
 import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from quotemill.operators import english_words
-from quotemill.operators.idioms import score_with_idioms, with_english_words
+from quotemill.operators.idioms import score_with_idioms
 from quotemill.operators.mentions import NameIndex
+from quotemill.operators.name_filter import build_name_filter
 from quotemill.operators.scoring import score_headlines
 from quotemill.operators.sentiment import with_sentiment
+from quotemill.plans.archive import headline_sentiment, headline_sentiment_idioms
 from quotemill.sources.tables import read_tables
-from tests.helpers import assert_same, column, frame, records, tuples
+from tests.helpers import assert_same, column, data_folder, frame, tuples
 
 LEXICON = [
     ("up", "valence", 2.0),
@@ -41,6 +44,21 @@ BASIC_RULES = {
     "“up”\N{NO-BREAK SPACE}up": 2,
 }
 
+ENGLISH_LEXICON = [
+    *LEXICON,
+    *((token, "valence", 2.0) for token in ("good", "kind", "growth", "profit", "red hot", "rock solid")),
+    *((token, "valence", -1.0) for token in ("no", "doubt", "risk", "death", ":-(", "d:")),
+    *((token, "valence", -2.0) for token in ("in the red", "kiss of death", "hit rock")),
+    ("red hot streak", "valence", 3.0),
+    ("kind of", "degree", -0.293),
+    ("least", "negation", 0.0),
+    ("far from", "negation", 0.0),
+    ("never so", "emphasis", 1.25),
+    ("at least", "neutral", 0.0),
+    ("no doubt", "neutral", 0.0),
+]
+EMOJI_NAMES = [("📈", "chart showing growth"), ("❤", "very good"), ("😕", "not good")]
+
 ENGLISH_RULES = {
     "Results are good": 2,
     "Results aren't good": 2 * -0.74,
@@ -48,19 +66,23 @@ ENGLISH_RULES = {
     "Results are VERY good!": 2 + 0.293 + 0.733 + 0.292,
     "Results are kind of good": 2 - 0.293,
     "A kind offer": 2,
-    "Never so good": (2 + 0.293) * 1.25,
-    "Without doubt good": 0.74 + 2,
+    "Never so good": 2 * 1.25,
+    "No doubt good": 2,
     "The least good year": 2 * -0.74,
     "At least good": 2,
+    "Far\N{NO-BREAK SPACE}from\ngood": 2 * -0.74,
     "No growth or profit": 4 * -0.74,
+    "No growth, then profit": 2 * -0.74 + 2,
     "The board says no": -1,
-    "The kiss of death": -1.5,
+    "The kiss of death": -2,
+    "The kiss of life": 0,
     "Not in the red": -2 * -0.74,
-    "This well is the bomb": 3,
+    "A red hot streak": 3,
+    "Drills hit rock solid ground": -2,
     "Good, but in the red": 1 - 3,
-    "Output :-( today": -1.5,
-    "Output📈📈 ❤️": 1.5 + 1.5 + 2.5,
-    "Output is up": 2,
+    "Output :-( today D:": -1 - 1.733,
+    "Output📈📈 ❤️ 🦆": 2 + 2 + 2.293,
+    "😕🏽": 2 * -0.74,
 }
 
 
@@ -68,24 +90,62 @@ def titles(spark, texts):
     return frame(spark, "id int, title string", list(enumerate(texts)))
 
 
-@pytest.mark.parametrize(("score", "totals"), [(score_headlines, BASIC_RULES), (score_with_idioms, ENGLISH_RULES)])
-def test_rules(spark, score, totals):
-    expected = {title: round(total / math.sqrt(total**2 + 15), 4) for title, total in totals.items()}
-    expected |= {"": None, None: None}
-    scored = score(titles(spark, expected), frame(spark, "lexicon", LEXICON), ["id"])
+def scores_of(totals: dict) -> dict:
+    scores = {title: round(total / math.sqrt(total**2 + 15), 4) for title, total in totals.items()}
+    return scores | {"": None, None: None}
+
+
+def in_english(spark, texts, lexicon=None):
+    lexicons = {"en": lexicon or frame(spark, "english_lexicon", ENGLISH_LEXICON)}
+    headlines = titles(spark, texts).withColumn("language", F.lit("en"))
+    return score_with_idioms(headlines, lexicons, frame(spark, "emoji_names", EMOJI_NAMES), ["id"])
+
+
+def test_basic_rules(spark):
+    expected = scores_of(BASIC_RULES)
+    scored = score_headlines(titles(spark, expected), frame(spark, "lexicon", LEXICON), ["id"])
     assert dict(zip(expected, column(scored, "compound", "id"))) == expected
 
 
+def test_english_rules(spark):
+    expected = scores_of(ENGLISH_RULES)
+    assert dict(zip(expected, column(in_english(spark, expected), "compound", "id"))) == expected
+
+
 def test_shares_weigh_scored_words_against_neutral_ones(spark):
-    scored = score_with_idioms(titles(spark, ["a good year with risk"]), frame(spark, "lexicon", []), ["id"])
+    scored = in_english(spark, ["a good year with risk"])
     assert tuples(scored, "positive", "neutral", "negative") == [(0.375, 0.375, 0.25)]
 
 
-def test_the_lexicon_overrides_the_built_in_words_and_no_token_repeats(spark):
-    rows = records(with_english_words(frame(spark, "lexicon", [("no", "degree", 0.5)])))
-    by_token = {row["token"]: (row["kind"], row["weight"]) for row in rows}
-    assert len(by_token) == len(rows) > len(english_words.NEGATIONS)
-    assert by_token["no"] == ("degree", 0.5)
+def test_everyday_english_gets_the_right_sign_from_the_sample_lexicon(spark):
+    bright = ["Wonderful, amazing results", "Shareholders delighted as margins improved", "Refinery back on track :)"]
+    dark = ["Awful quarter, investors angry", "Workers killed in tragic explosion", "Company failed", "Not a success"]
+    (lexicon,) = read_tables(spark, data_folder("sf0.001"), "english_lexicon")
+    scores = column(in_english(spark, bright + dark, lexicon), "compound", "id")
+    assert min(scores[: len(bright)]) > 0 > max(scores[len(bright) :])
+
+
+def test_a_title_is_read_with_the_lexicon_of_its_language_alone(spark):
+    rows = [(id_, language, "Lucro no trimestre") for id_, language in enumerate(("pt", "en", "es"))]
+    lexicons = {"pt": [("lucro", "valence", 1.0)], "en": ENGLISH_LEXICON}
+    scored = score_with_idioms(
+        frame(spark, "id int, language string, title string", rows),
+        {language: frame(spark, "lexicon", entries) for language, entries in lexicons.items()},
+        frame(spark, "emoji_names", []),
+        ["id"],
+    )
+    assert column(scored, "compound", "id") == [0.25, -0.25, 0]
+
+
+def test_the_query_scores_every_titled_article_of_both_feeds_once(spark):
+    folder = data_folder("sf0.01")
+    scored = headline_sentiment_idioms(spark, folder).toPandas().set_index(["feed", "article_id"]).sort_index()
+    (wire,) = read_tables(spark, folder, "english_headlines")
+    assert [(id_,) for id_ in scored.loc["wire"].index] == sorted(set(tuples(wire.where("title != ''"), "article_id")))
+    assert (scored.loc["wire"].query("language == 'en'")["compound"] != 0).mean() > 0.7
+    basic = headline_sentiment(spark, folder).toPandas().set_index("article_id")["compound"]
+    portuguese = scored.loc["archive"].query("language == 'pt'")["compound"]
+    assert len(scored.loc["archive"]) == len(basic) and portuguese.corr(basic) > 0.97
 
 
 def test_the_label_classes_the_exact_mean_rounded_to_even(spark):
@@ -112,6 +172,16 @@ def test_names_are_literal_substrings_of_one_whole_field(spark, broadcast_limit)
     ]
 
 
+@pytest.mark.parametrize("max_words", [2, 1_000])
+def test_the_name_filter_misses_no_name_however_full_it_is(spark, max_words):
+    rng = random.Random(1)
+    names = {"".join(rng.choices("abé 📈", k=rng.randint(1, 9))) for _ in range(60)}
+    texts = ["", *("".join(rng.choices("abé 📈", k=rng.randint(1, 300))) for _ in range(30))]
+    name_filter = build_name_filter(frame(spark, "name_key string", [(name,) for name in names]), max_words)
+    found = name_filter.candidates([text.encode() for text in texts])
+    assert [names.intersection(own) for own in found] == [{name for name in names if name in text} for text in texts]
+
+
 def test_a_list_too_long_to_broadcast_finds_the_same_mentions(spark, data_dir):
     articles, companies = read_tables(spark, data_dir, "articles", "companies")
     joined = NameIndex(companies, max_broadcast_characters=0).mentions(articles)

@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide whether a query survives large, skewed tables."""
 
+import itertools
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import salted_join
+from quotemill.operators.mentions import NameIndex, per_ticker
+from quotemill.operators.pair_correlation import correlate_pairs
 from quotemill.plans import archive, forecasts, history, indicators, market, responses, summary
-from tests.helpers import data_folder
+from tests.helpers import data_folder, day, frame, plans, shuffled_columns, tuples
 
 
 def plan_of(query, spark) -> str:
@@ -58,8 +62,59 @@ def test_rankings_are_cut_in_the_map_tasks(spark, query):
     assert re.search(r"WindowGroupLimit .*, Partial", plan_of(query, spark))
 
 
-def test_bodies_are_checked_once_and_parsed_once(spark):
-    assert plan_of(responses.approx_news_reach, spark).count("from_json(") == 2
+def test_bodies_are_parsed_in_one_pass(spark, computed):
+    articles = responses.news_json_scan(spark, data_folder("sf0.001"))
+    assert plans(*computed, articles).count("news_responses.parquet") == 1
+    assert plan_of(responses.approx_news_reach, spark).count("coalesce(transform(array(from_json(") == 1
+
+
+def test_a_long_company_list_shuffles_no_content_and_spreads_a_hot_name(spark, configure, computed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    companies = spark.range(9_000).selectExpr("string(id) as ticker", "concat('Firm ', id, ' SA') as name")
+    articles = spark.range(9_000).selectExpr(
+        "id as article_id",
+        "concat('On firm ', if(id < 3000, 0, id), ' sa today') as content",
+        *("'pt' as language", "'' as title", "'' as source_name", "timestamp(null) as published_at"),
+    )
+    matches = NameIndex(companies, max_broadcast_characters=0).ticker_mentions(articles)
+    shuffled = shuffled_columns(*computed, matches)
+    assert "name_key" in shuffled and "content" not in shuffled
+    per_task = [row[1] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 9_000 and max(per_task) < 2_250
+
+
+def test_a_name_with_many_share_classes_is_spread(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    companies = spark.range(20_000).selectExpr("string(id) as ticker", "if(id < 0, 'Beta', 'Alfa') as name")
+    handed_out = per_ticker(frame(spark, "name_key string, day int", [("alfa", 1), ("alfa", 2)]), companies)
+    per_task = [row[1] for row in handed_out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000 and max(per_task) < 10_000
+
+
+def test_a_refresh_reads_the_files_once_and_shuffles_none_of_their_text(spark, configure, computed):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    history.history_refresh(spark, data_folder("sf0.001"))
+    assert plans(*computed).count("FileScan binaryFile") == 1
+    shuffled = shuffled_columns(*computed)
+    assert "close" in shuffled and not shuffled & {"content", "lines", "line"}
+
+
+def test_only_the_requested_tickers_are_charted(spark, computed):
+    summary.dashboard_company_view(spark, data_folder("sf0.001"))
+    (plan,) = (plans(rows) for rows in computed if "price_history" in plans(rows))
+    assert "LeftSemi" in plan[plan.index("hashpartitioning(ticker, trade_date") :]
+
+
+def test_paired_tickers_send_their_returns_once_per_pair_of_blocks(spark, computed):
+    series = np.random.default_rng(1).normal(size=(12, 30))
+    rows = [(f"T{ticker:02}", day(number + 1), value) for (ticker, number), value in np.ndenumerate(series)]
+    names = [(f"T{a:02}", f"T{b:02}") for a, b in itertools.combinations(range(12), 2)]
+    pairs = frame(spark, "ticker_a string, ticker_b string", [*names, ("T11", "unknown"), ("x", "y")])
+    found = correlate_pairs(pairs, frame(spark, "ticker string, trade_date date, day_return double", rows), 20, 5)
+    expected = [*np.corrcoef(series)[np.triu_indices(12, 1)], None, None]
+    assert [row[2] for row in tuples(found, *pairs.columns, "correlation")] == pytest.approx(expected)
+    assert not re.search(r"hashpartitioning\(ticker_[ab]", plans(found))
+    assert "series" not in shuffled_columns(*computed)
 
 
 def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, configure):
