@@ -12,6 +12,7 @@ from quotemill.functions.rolling import trailing
 from quotemill.models import features
 from quotemill.models.fitting import DEFAULT_MODEL, Model, per_group, predict, without_failures
 from quotemill.operators.indicators import RSI_PERIOD
+from quotemill.operators.joins import salted_join
 from quotemill.schemas import BAR_KEY
 from quotemill.session import checkpoint
 
@@ -93,6 +94,20 @@ def forecast_paths(bars: DataFrame, steps: int = WEEK_STEPS, model: Model = DEFA
     return without_failures(per_group(histories, walk, _PATH_SCHEMA))
 
 
+def on_sessions(paths: DataFrame, sessions: DataFrame, steps: int = WEEK_STEPS) -> DataFrame:
+    """Date the steps of `forecast_paths` by the sessions of the exchange that each ticker's suffix names.
+
+    A path that its exchange's calendar does not cover from base to end keeps its weekdays.
+    """
+    calendars = sessions.groupBy("exchange").agg(F.sort_array(F.collect_set("session_date")).alias("dates"))
+    listed = paths.withColumn("exchange", F.regexp_extract("ticker", r"\.([^.]+)\z", 1))
+    ahead = F.filter("dates", lambda date: date > F.col("base_date"))
+    is_covered = (F.size(ahead) >= steps) & (F.get("dates", 0) <= F.col("base_date"))
+    session_date = F.when(is_covered, F.get(ahead, (F.col("step") - 1).cast("int"))).otherwise(F.col("forecast_date"))
+    dated = salted_join(listed, calendars, ["exchange"], "ticker", "left").withColumn("forecast_date", session_date)
+    return dated.select(paths.columns)
+
+
 def _next_bar(bar: dict, close: float) -> dict:
     """The bar that a predicted close stands for. Without any movement, the strength index stays as it was."""
     closes = np.append(bar["closes"], close)

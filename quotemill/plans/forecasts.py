@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.models import baselines, evaluation, features
-from quotemill.models.forecasts import WEEK_STEPS, forecast_paths, forecast_prices, with_projection
+from quotemill.models.backtest import backtest
+from quotemill.models.forecasts import WEEK_STEPS, forecast_paths, forecast_prices, on_sessions, with_projection
 from quotemill.models.store import ModelStore
 from quotemill.operators.news_prices import with_standing_sentiment
 from quotemill.plans.inputs import load_bars, load_companies, load_feed_bars, load_standing_totals, load_stored_bars
@@ -76,8 +77,8 @@ def forest_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_recursive_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's next seven closes, every one fed back into the indicators and the forest."""
-    return forecast_paths(load_bars(spark, data_dir))
+    """Each ticker's closes in its exchange's next seven sessions, each fed back into the indicators and the forest."""
+    return on_sessions(forecast_paths(load_bars(spark, data_dir)), read_table(spark, data_dir, "exchange_sessions"))
 
 
 def forest_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,11 @@ def forest_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.walk_forward(training_matrix(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading each ticker on its forecasts for unseen days would have earned after costs, against holding it."""
+    return backtest(forest_walk_forward(spark, data_dir), load_bars(spark, data_dir))
+
+
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's error on its newest fifth of rows under six forest settings, with the best marked."""
     return evaluation.tune(training_matrix(spark, data_dir))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.models import baselines, evaluation, features
+from quotemill.models.backtest import backtest
 from quotemill.models.features import INPUTS
 from quotemill.models.forecasts import forecast_paths, forecast_prices, with_projection
 from quotemill.models.store import ModelStore
@@ -192,6 +193,46 @@ def test_the_pooled_model_does_not_look_ahead(spark):
     assert one[6:] != pytest.approx(other[6:])
 
 
+def test_the_pooled_model_tells_a_large_move_from_a_larger_one(spark):
+    past = [20 + number / 100 for number in range(99)]
+    bars = bars_of(spark, WALK=random_walk(99), A=[*past, 1.2 * past[-1], 1], B=[*past, 1.4 * past[-1], 1])
+    large, larger = column(baselines.pooled_predictions(bars, day(100)), "prediction", "ticker")
+    assert abs(large - larger) > 1e-4
+
+
+def test_trading_pays_its_costs_and_allows_for_splits_on_dropped_bars(spark):
+    closes = [*range(1, 14), 10, 11, None, 3, 6, 0]
+    splits = F.when(F.col("trade_date").isin(day(16), day(17)), 2.0).otherwise(0.0)
+    bars = bars_of(spark, closes).fillna({"close": 5}).withColumn("stock_splits", splits)
+    rows = [(14, 10, 11, 12), (15, 11, 3, 12), (17, 3, 6, 3), (18, 6, 0, 7)]
+    schema = "ticker string, trade_date date, close double, target double, prediction double"
+    predictions = frame(spark, schema, [("A", day(when), *row) for when, *row in rows])
+    results = records(backtest(predictions, bars), "trade_date")
+    expected = [
+        (True, 0.1, 1.1, 1.1 * 0.999, 1, 0),
+        (True, 1 / 11, 1.2, 1.2 * 0.999, 1, 0),
+        (False, 1, 2.4, 1.2 * 0.999**2, 2, 0.001),
+        (True, 0, 2.4, 1.2 * 0.999**3, 3, 1 - 0.999**2),
+    ]
+    assert [tuple(row.values())[4:] for row in results] == [pytest.approx(row) for row in expected]
+
+
+def test_the_backtest_follows_every_forecast_for_an_unseen_day(spark):
+    folder = data_folder("sf0.001")
+    traded, columns = forecasts.forecast_backtest(spark, folder), ["ticker", "trade_date", "close", "prediction"]
+    assert_same(traded.select(columns), forecasts.forest_walk_forward(spark, folder).select(columns))
+
+
+def test_the_recursive_week_runs_through_the_next_sessions(spark, sample_dir):
+    paths = forecasts.forest_recursive_week(spark, sample_dir).toPandas()
+    calendar = "SELECT DISTINCT exchange, session_date FROM exchange_sessions ORDER BY session_date"
+    sessions = run_sql(calendar, sample_dir).to_pandas()
+    assert len(paths)
+    for (ticker, base_date), path in paths.sort_values("step").groupby(["ticker", "base_date"]):
+        own = sessions[(sessions["exchange"] == ticker.rpartition(".")[2]) & (sessions["session_date"] > base_date)]
+        assert path["forecast_date"].tolist() == own["session_date"].tolist()[:7]
+
+
 def test_the_pooled_model_predicts_no_change_without_a_past(spark):
     assert set(column(baselines.pooled_predictions(bars_of(spark, random_walk(30)), day(1)), "prediction")) == {0}
 
