@@ -45,7 +45,11 @@ def test_a_stream_catches_up_with_its_landing_folder(spark, odd_dir, tmp_path):
         "analysis_to_dashboard",
         "approx_correlated_peers",
         "co_mention_groups",
+        "co_mention_correlation",
+        "company_page",
         "forest_saved_scoring",
+        "headline_sentiment_idioms",
+        "lexicon_from_returns",
         "news_store_merge",
         "stream_news_quote_join",
         "ticker_clusters",
