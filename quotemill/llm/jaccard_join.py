@@ -6,6 +6,7 @@ near copies gather. A leader's followers are cut into blocks of bounded size, ea
 and a set is sent only to the trees that its prefix points to.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -48,8 +49,7 @@ class JaccardJoin:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("Shingles need at least one word, and the percentage must lie between 1 and 100")
         self._percent, self._block_shingles = percent, block_shingles
-        profiles = checkpoint(ordered_shingles(documents, width, percent, shard_bytes))
-        self._profiles = profiles.withColumnRenamed("doc_id", "id")
+        self._profiles = profiles = checkpoint(ordered_shingles(documents, width, percent, shard_bytes))
         halves = [F.xxhash64(F.lit(half), "shingles").alias(half) for half in ("high", "low")]
         is_unique = F.size("shingles") < F.greatest("size", F.lit(1))
         signed = profiles.withColumn("signature", F.struct(*halves, F.when(is_unique, F.col("doc_id")).alias("own")))
@@ -69,19 +69,24 @@ class JaccardJoin:
         def search(stored: pa.Table, visitors: pa.Table) -> pa.Table:
             return _all_links(_read_sets(stored), _read_sets(visitors), percent)
 
-        alone = self._blocks.where(~F.col("is_guest")).select("id", "block", _group(F.lit(False), F.col("id")))
         schema = "doc_id bigint, other_id bigint, overlap bigint, jaccard double"
-        return self._visit_blocks(alone, F.lit(True)).applyInArrow(search, schema)
+        return self._search(*self._all_visits(), search, schema)
 
     def link_counts(self) -> DataFrame:
-        """Each `doc_id` with its `n_links`, the number of other documents that it is similar to, copies included."""
-        members, links = checkpoint(self.members()), checkpoint(self.links())
-        copies = members.groupBy("representative").agg(F.count("*").alias("copies"))
-        both_ways = links.select("doc_id", "other_id").union(links.select("other_id", "doc_id"))
-        partners = salted_join(both_ways.toDF("asker", "representative"), copies, ["representative"], "asker")
-        similar = partners.select(F.col("asker").alias("representative"), "copies").union(copies)
-        counts = similar.groupBy("representative").agg((F.sum("copies") - 1).alias("n_links"))
-        return salted_join(members, counts, ["representative"], "doc_id").select("doc_id", "n_links")
+        """Each `doc_id` with its `n_links`, the number of other documents that it is similar to, copies included.
+
+        Links are counted in the tasks that find them, and are never listed.
+        """
+        percent = self._percent
+
+        def count(stored: pa.Table, visitors: pa.Table) -> pa.Table:
+            return _count_links(stored, visitors, percent)
+
+        copies = self._sets.select("id", "copies")
+        stored, visitors = (side.join(copies, "id") for side in self._all_visits())
+        found = self._search(stored, visitors, count, "id bigint, copies bigint")
+        counts = found.union(copies).groupBy("id").agg((F.sum("copies") - 1).alias("n_links"))
+        return self._per_document(self._sets.join(counts, "id").select("signature", "n_links"), F.lit(0))
 
     def components(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and its `component_id`, the lowest id that it reaches by links.
@@ -102,18 +107,18 @@ class JaccardJoin:
         connected = blocks.applyInArrow(within, "id bigint, block array<bigint>, is_led boolean, label bigint")
         grouped = checkpoint(connected.select("id", "block", _group(F.col("is_led"), F.col("label"))))
         elsewhere = F.col("block") != F.col("home")
-        bridges = self._visit_blocks(grouped, elsewhere).applyInArrow(across, "label bigint, other bigint")
+        bridges = self._search(*self._visits(grouped, elsewhere), across, "label bigint, other bigint")
         labels = grouped.select("id", F.col("group.label").alias("node"))
         lowest_led = grouped.where("group.is_led").groupBy("group.label").agg(F.min("id"))
         merged = salted_join(labels, connected_components(bridges.union(lowest_led)), ["node"], "id", "left")
         component = F.coalesce("component", "node", "id").alias("component_id")
         return self._per_document(self._sets.join(merged, "id", "left").select("signature", component))
 
-    def _per_document(self, per_set: DataFrame) -> DataFrame:
-        """Hand the id in the last column to each set's documents. A document without a listed set gets its own."""
+    def _per_document(self, per_set: DataFrame, otherwise: Column | str = "doc_id") -> DataFrame:
+        """Hand the last column to each set's documents. Those that can have no link get `otherwise`."""
         name = per_set.columns[-1]
         joined = salted_join(self._documents, per_set, ["signature"], "doc_id", "left")
-        return joined.select("doc_id", "n_shingles", F.coalesce(name, "doc_id").alias(name))
+        return joined.select("doc_id", "n_shingles", F.coalesce(name, otherwise).alias(name))
 
     def _distinct_sets(self, signed: DataFrame) -> DataFrame:
         """A similar set lacks at most (100 - percent)% of a set's shingles, and so holds one of its `prefix`."""
@@ -121,7 +126,7 @@ class JaccardJoin:
         needed = F.ceil(F.col("size") * self._percent / 100).cast("int")
         prefix = F.slice("shingles", 1, listed - needed + 1)
         grouped = signed.where(listed > 0).groupBy("signature", "size", listed.alias("listed"), prefix.alias("prefix"))
-        return grouped.agg(F.min("doc_id").alias("id"))
+        return grouped.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
 
     def _shared_prefixes(self) -> DataFrame:
         """One row per set and `shingle` that is in its prefix and another's, with the most typical of these sets.
@@ -154,8 +159,12 @@ class JaccardJoin:
         all_turns = F.explode(F.sequence(F.lit(0), F.col("turns") - 1))
         return dealt.withColumn("turn", turn), counted.withColumn("turn", all_turns)
 
-    def _visit_blocks(self, grouped: DataFrame, allowed: Column):
-        """The sets of each block, cogrouped with a bounded number of the sets that must search it.
+    def _all_visits(self) -> tuple[DataFrame, DataFrame]:
+        alone = self._blocks.where(~F.col("is_guest")).select("id", "block", _group(F.lit(False), F.col("id")))
+        return self._visits(alone, F.lit(True))
+
+    def _visits(self, grouped: DataFrame, allowed: Column) -> tuple[DataFrame, DataFrame]:
+        """Per `block` and `turn` the sets stored in it, and a bounded number of the sets that must search it.
 
         A set visits the blocks in which a set of a higher `group` and a fitting size shares one of its
         prefix shingles. A shingle's highest group visits nobody, and is never paired with itself.
@@ -177,11 +186,16 @@ class JaccardJoin:
         visitors, turns = self._in_turns(checkpoint(visits), "block")
         columns = ["block", "turn", "id", "label"]
         stored = grouped.select("id", "block", "group.label").join(turns, "block")
-        sides = [self._with_shingles(checkpoint(side.select(columns))) for side in (stored, visitors)]
-        return sides[0].groupBy("block", "turn").cogroup(sides[1].toDF(*sides[1].columns).groupBy("block", "turn"))
+        return checkpoint(stored.select(columns)), checkpoint(visitors.select(columns))
+
+    def _search(self, stored: DataFrame, visitors: DataFrame, work: Callable, schema: str) -> DataFrame:
+        stored, visitors = (self._with_shingles(side).groupBy("block", "turn") for side in (stored, visitors))
+        return stored.cogroup(visitors).applyInArrow(work, schema)
 
     def _with_shingles(self, sets: DataFrame) -> DataFrame:
-        return sets.join(sieve(self._profiles, sets, "id"), "id")
+        """Add each set's `size` and `shingles`. The columns are aliased anew, so that two results can be cogrouped."""
+        joined = sets.join(sieve(self._profiles.withColumnRenamed("doc_id", "id"), sets, "id"), "id")
+        return joined.toDF(*joined.columns)
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -223,6 +237,18 @@ def _all_links(stored: _Sets, visitors: _Sets, percent: int) -> pa.Table:
     return pa.table(links).filter(links["doc_id"] < links["other_id"])
 
 
+def _count_links(stored: pa.Table, visitors: pa.Table, percent: int) -> pa.Table:
+    """For the sets of both sides, the `copies` of those that they link with here."""
+    own, others = _read_sets(stored), _read_sets(visitors)
+    own_copies, other_copies = stored["copies"].to_numpy(), visitors["copies"].to_numpy()
+    own_links, other_links = np.zeros_like(own_copies), np.zeros_like(other_copies)
+    for member, probes, _ in SetTrie(own.shingles, own.sizes).search(others.shingles, others.sizes, percent):
+        lower = probes[others.labels[probes] < own.labels[member]]
+        own_links[member] += other_copies[lower].sum()
+        other_links[lower] += own_copies[member]
+    return pa.table({"id": np.append(own.labels, others.labels), "copies": np.append(own_links, other_links)})
+
+
 def _merged_labels(stored: _Sets, visitors: _Sets, percent: int) -> np.ndarray:
     """For the stored sets and then the visitors, the lowest label that each is connected with."""
     labels = np.concatenate([stored.labels, visitors.labels])
