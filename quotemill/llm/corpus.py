@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import fits_broadcast
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.session import checkpoint
 from quotemill.sources.tables import table_path
 
@@ -64,8 +64,7 @@ def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left")
     that the texts stay where they are.
     """
     name = "_" * max(map(len, documents.columns)) + "finding"
-    saved = checkpoint(findings)
-    packed = (F.broadcast(saved) if fits_broadcast(saved) else saved).select(F.struct("*").alias(name))
+    packed = broadcast_if_small(checkpoint(findings)).select(F.struct("*").alias(name))
     same_row = F.col("doc_id").eqNullSafe(F.col(name).doc_id) & (text_hash() == F.col(name).text_hash)
     return documents.join(packed, same_row, how), name
 

@@ -16,19 +16,25 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import PORTION_BYTES, lists
 
+MAX_SHARD_BYTES = 64 << 20
+
 _BYTES_PER_ROW = 64
+# A shard should have at least this much text per bucket, or the arrays that it sends are nearly empty.
+_BYTES_PER_MESSAGE = 100
 
 
 class Shards:
     """Rows with a non-null `text`, dealt by a hash `key` into shards of about `shard_bytes`.
 
     Passes that are parts of one query share a single shuffle of the texts. There are as many buckets of
-    fingerprints as shards, so both keep their size as the corpus grows.
+    fingerprints as shards. To keep their arrays full, the shards of a very large corpus grow with the
+    square root of its size, up to `MAX_SHARD_BYTES`. A task needs about 40 times its shard's size.
     """
 
     def __init__(self, rows: DataFrame, key: Column, shard_bytes: int = PORTION_BYTES):
         total = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-        self.count = max(math.ceil(total / shard_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+        size = max(shard_bytes, min(math.isqrt(_BYTES_PER_MESSAGE * total), MAX_SHARD_BYTES))
+        self.count = max(math.ceil(total / size), rows.sparkSession.sparkContext.defaultParallelism)
         self._shards = rows.withColumn("shard", F.pmod(key, F.lit(self.count))).groupBy("shard")
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

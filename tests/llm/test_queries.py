@@ -12,7 +12,7 @@ import corpus_pipeline
 from quotemill.llm import queries, queries_sql
 from quotemill.llm.corpus import CORPUS_SCHEMAS, read_corpus_table
 from quotemill.sources.tables import table_path
-from tests.helpers import arrow_table, assert_same, data_folder, records, run_sql, tuples
+from tests.helpers import arrow_table, assert_same, data_folder, plans, records, run_sql, tuples
 from tests.llm.samples import documents, text, with_clashes
 from tests.llm.test_jaccard_join import all_links, components_of, shingle_sets
 
@@ -53,7 +53,7 @@ def test_near_duplicates_match_all_pairs(spark):
 def test_all_passes_over_the_shards_share_one_shuffle_of_the_texts(spark):
     report = queries.substring_dedup(spark, data_folder("sf0.001"))
     report.collect()
-    final_plan = report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    final_plan = plans(report).split("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
 
 
@@ -86,15 +86,10 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
 
 
 @pytest.mark.parametrize("query", NATIVE)
-def test_native_reports_run_no_python(spark, monkeypatch, query):
-    plans, frame_type = [], type(spark.range(0))
-    cut = frame_type.checkpoint
-    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(rows) or cut(rows))
-    plans.append(query(spark, data_folder("sf0.001")))
-    assert not plans[-1].isEmpty()
-    for rows in plans:
-        plan = rows._jdf.queryExecution().sparkPlan().toString()
-        assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
+def test_native_reports_run_no_python(spark, computed, query):
+    report = query(spark, data_folder("sf0.001"))
+    assert not report.isEmpty()
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans(*computed, report))
 
 
 def test_every_stage_of_the_pipeline_takes_effect_among_odd_rows(spark, tmp_path):
