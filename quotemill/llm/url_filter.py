@@ -119,7 +119,7 @@ def _site() -> Column:
 def _ancestors(suffixes: Sequence[str]) -> dict[str, Column]:
     site = F.col("site")
     one, two, three = (F.substring_index(site, ".", -labels) for labels in (1, 2, 3))
-    is_address = site.rlike(r"^([\d.]+|\[.*\])\z")
+    is_address = site.rlike(r"(^\d+(\.\d+){3}|\])\z")
     is_long = two.rlike(rf"^({'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}\z") | two.isin(*suffixes)
     return {
         "domain": F.when(is_address, site).when(is_long, three).otherwise(two),

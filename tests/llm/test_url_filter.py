@@ -70,6 +70,11 @@ def test_sites_belong_to_their_registered_domains(spark):
     }
 
 
+def test_a_numeric_domain_is_not_counted_twice(spark):
+    pages = labelled(spark, {"3.4": (0, 0), "a.3.4": (0, 0)})
+    assert tuples(judge_urls(pages, F.col("bad")), "host", "domain") == [("3.4", "3.4"), ("a.3.4", "3.4")]
+
+
 def test_only_visible_text_labels_a_page(spark):
     cases = {
         "<p>Plain &amp; simple words</p><script>casino('###')</script><!-- poker -->": False,
