@@ -13,7 +13,7 @@ from quotemill.sources import files
 from quotemill.sources.tables import no_rows
 from quotemill.sources.versioned import VersionedTable
 
-BUCKET_BYTES = 128 << 20
+BUCKET_BYTES = 32 << 20
 
 
 class HistoryStore:
@@ -32,14 +32,13 @@ class HistoryStore:
     def save(self, bars: DataFrame) -> DataFrame:
         """Make `bars` the new state and return them as saved. A stop leaves the earlier state.
 
-        Their size can only be estimated, so the measured size of the earlier state also counts.
+        Their size is guessed from Spark's estimate and the earlier state. If that was far too low, they are
+        dealt out once more.
         """
-        stored_bytes = sum(files.size(self._spark, folder) for folder in self._table.folders())
-        count = max(partition_count(bars), math.ceil(stored_bytes / self._bucket_bytes))
-        # Spark partitions by the same hash, so each task writes one file.
-        place = {"buckets": F.lit(count), "bucket": _bucket(F.col("ticker"), count)}
-        placed = bars.repartition(count, "ticker").withColumns(place).sortWithinPartitions(*place, *BAR_KEY)
-        return self._table.replace(placed).drop(*place)
+        count = max(partition_count(bars), self._needed_buckets())
+        saved = self._write(bars, count)
+        needed = self._needed_buckets()
+        return self._write(saved, needed) if needed > 2 * count else saved
 
     def read(self) -> DataFrame:
         """All bars; none if the store is missing."""
@@ -57,6 +56,15 @@ class HistoryStore:
         stored = self._spark.read.schema(BAR_SCHEMA).parquet(*paths) if paths else no_rows(self._spark, BAR_SCHEMA)
         return stored.where(F.col("ticker").isin(wanted)).select(*BAR_COLUMNS)
 
+    def _needed_buckets(self) -> int:
+        return math.ceil(sum(files.size(self._spark, folder) for folder in self._table.folders()) / self._bucket_bytes)
+
+    def _write(self, bars: DataFrame, count: int) -> DataFrame:
+        """Spark partitions by the same hash as the buckets, so each task writes one file."""
+        place = {"buckets": F.lit(count), "bucket": _bucket(F.col("ticker"), count)}
+        placed = bars.repartition(count, "ticker").withColumns(place).sortWithinPartitions(*place, *BAR_KEY)
+        return self._table.replace(placed).drop(*place)
+
     def _bucket_folders(self, folder: str, tickers: list[str]) -> list[str]:
         """The folders that may hold the tickers, found without listing the others."""
         layouts = [name for name in files.children(self._spark, folder) if name.startswith("buckets=")]

@@ -95,7 +95,8 @@ class BurstWatch(StreamJob):
         runs = checkpoint(held.select("name_key", "run", borders.alias("is_stale")))
 
         stale_days = runs.where("is_stale").select("name_key", F.explode(F.sequence(first_day, last_day)))
-        redone = find_bursts(_on_days(self._coverage, added.select("name_key", "news_date").union(stale_days)), 1)
+        days = added.select("name_key", "news_date").union(stale_days)
+        redone = find_bursts(_on_days(self._coverage.read(), days), min_mentions=1)
         both = redone.unionByName(runs.where("not is_stale").select("name_key", "run.*"))
         bursts = F.collect_list(F.struct("burst_start", "burst_end", "mentions", "outlets")).alias("bursts")
         self._bursts.publish(both.groupBy("name_key").agg(bursts), batch_id)
@@ -131,12 +132,13 @@ class FirstQuotes(StreamJob):
         events = _stories(self._names.ticker_mentions(batch)).unionByName(_quotes(batch), allowMissingColumns=True)
         dated = events.withColumn("day", utc_date(F.coalesce("published_at", "fetched_at")))
         added = self._events.add(dated.hint("rebalance", "day"), batch_id)
+        log = self._events.read()
 
         # A quote can answer the stories of its own day and of the day before.
         story_days = _also_on(added, F.when(F.col("seq").isNotNull(), F.date_sub("day", 1)))
-        stories = checkpoint(_stories(_on_days(self._events, story_days)).distinct())
+        stories = checkpoint(_stories(_on_days(log, story_days)).distinct())
         quote_days = _also_on(stories.withColumn("day", utc_date(F.col("published_at"))), F.date_add("day", 1))
-        answers = checkpoint(first_quote_after(stories, _quotes(_on_days(self._events, quote_days))))
+        answers = checkpoint(first_quote_after(stories, _quotes(_on_days(log, quote_days))))
         new, better = (answers.join(added, ["ticker", key], "left_semi") for key in ("article_id", "seq"))
         self._answers.add(new.unionByName(better).distinct(), batch_id)
 
@@ -149,12 +151,12 @@ def _also_on(rows: DataFrame, other_day: Column) -> DataFrame:
     return rows.select("ticker", F.explode(F.array("day", other_day)).alias("day")).dropna()
 
 
-def _on_days(table: VersionedTable, wanted: DataFrame) -> DataFrame:
+def _on_days(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """A table's rows for the wanted (key, day) pairs. Only those days' partitions are read."""
     wanted = checkpoint(wanted.distinct())
     day = wanted.columns[-1]
     days = [row[0] for row in wanted.select(day).distinct().collect()]
-    return table.read().where(F.col(day).isin(days)).join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+    return table.where(F.col(day).isin(days)).join(broadcast_if_small(wanted), wanted.columns, "left_semi")
 
 
 def _dated_articles(articles: DataFrame) -> DataFrame:
