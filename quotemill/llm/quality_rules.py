@@ -149,17 +149,21 @@ def _script(character: str) -> str:
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """The `bands` of each group of peers. Quartiles are exact over rounded values, which bounds their state."""
+    """The `bands` of each group of peers, by exact quartiles of a histogram that does not grow with the corpus."""
 
     def band(name: str, leeway: Leeway) -> Column:
-        quartiles = F.percentile(F.round(name, 3), [0.25, 0.5, 0.75])
+        quartiles = F.percentile(F.when(F.col("key") == name, F.col("value")), [0.25, 0.5, 0.75], F.col("texts"))
         spread = rules.spreads * (quartiles[2] - quartiles[0])
         below, above = (F.greatest(spread, F.lit(float("inf") if side is None else side)) for side in leeway)
         return F.array(quartiles[1] - below, quartiles[1] + above).alias(name)
 
-    bands = F.when(F.count("*") >= rules.min_peers, F.struct(*(band(*item) for item in rules.leeways.items())))
-    distinct_texts = measured.select(*_PEERS, *MEASURES, "text_hash").distinct()
-    groups = distinct_texts.groupingSets([_PEERS, _PEERS[:2], _PEERS[:1]], *_PEERS).agg(bands.alias("bands"))
+    rounded = F.map_from_arrays(F.lit(list(MEASURES)), F.array(*(F.round(name, 3) for name in MEASURES)))
+    values = measured.select(*_PEERS, *MEASURES, "text_hash").distinct().select(*_PEERS, F.explode(rounded))
+    levels = [[*_PEERS[:depth], "key", "value"] for depth in (3, 2, 1)]
+    histograms = values.groupingSets(levels, *levels[0]).agg(F.count("*").alias("texts"))
+    has_enough = F.sum("texts") >= rules.min_peers * len(MEASURES)
+    bands = F.when(has_enough, F.struct(*(band(*item) for item in rules.leeways.items())))
+    groups = histograms.groupBy(*_PEERS).agg(bands.alias("bands"))
     wider = [
         F.max(F.when(F.isnull(_PEERS[depth]), F.col("bands"))).over(Window.partitionBy(*_PEERS[:depth]))
         for depth in (2, 1)
