@@ -25,14 +25,19 @@ class Trace(NamedTuple):
     steps: list[tuple[np.ndarray, ...]]
 
 
-def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> Weights:
-    """Random weights. The rows of `input` and `recurrent` are the update gate, the reset gate and the candidate."""
+def initial_weights(inputs: int, hidden: int, length: int, random: np.random.Generator) -> Weights:
+    """Random weights. The rows of `input` and `recurrent` are the update gate, the reset gate and the candidate.
+
+    The update gates' biases give the units memories from a few steps up to `length` (Tallec and Ollivier, 2018).
+    """
 
     def draw(*shape: int) -> np.ndarray:
         return (random.standard_normal(shape) / np.sqrt(shape[-1])).astype(np.float32)
 
+    input_weights = draw(2, 3 * hidden, inputs + 1)
+    input_weights[:, :hidden, -1] = -np.linspace(0, np.log(length), hidden)
     return {
-        "input": draw(2, 3 * hidden, inputs + 1),
+        "input": input_weights,
         "recurrent": draw(2, 3 * hidden, hidden),
         "attention": draw(2 * hidden),
         "output": draw(2 * hidden),

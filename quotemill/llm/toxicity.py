@@ -23,7 +23,7 @@ from quotemill.llm.labels import drawn, sample_texts, usable_labels
 from quotemill.llm.recurrent import Adam, Weights, backward, forward, initial_weights
 from quotemill.session import checkpoint
 
-_WORD_BUCKETS, _GRAM_BUCKETS = 2**19, 2**17
+_GRAM_BUCKETS = 2**17
 _EVIDENCE, _WORD_WIDTH, _GRAM_WIDTH = 2, 2, 4
 _GRAM_BYTES = 5
 _COPY_SHINGLE = 5
@@ -48,16 +48,21 @@ class ToxicitySettings:
     steps: int = 60
     batch: int = 96
     learning_rate: float = 0.03
-    embedding_rate: float = 8.0
+    embedding_rate: float = 1.0
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network's `weights`, and three tables indexed by hashes: its size does not depend on the data."""
+    """The network's `weights` and its input tables. The training sample bounds its size.
+
+    `known` holds the ascending hashes of the sample's words. `evidence` and `word_vectors` have a row for
+    each, and a last one for all other words.
+    """
 
     settings: ToxicitySettings
     weights: Weights
+    known: np.ndarray
     evidence: np.ndarray
     word_vectors: np.ndarray
     gram_vectors: np.ndarray
@@ -108,8 +113,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def score_texts(texts: pa.Array, model: ToxicityModel) -> dict:
     """The columns that `score_toxicity` adds, for a batch of texts."""
     words = Words(texts)
-    spelling, windows = _spelling(words.vocabulary), _windows(words, model.settings)
-    inputs = np.hstack([model.evidence[spelling.buckets], _embedded(spelling, model)])
+    spelling, windows = _spelling(*_hashed(words.vocabulary), model.known), _windows(words, model.settings)
+    inputs = np.hstack([model.evidence[spelling.entries], _embedded(spelling, model)])
     log_odds = _read_all(model.weights, windows, lambda places: inputs.take(words.ids[places], axis=0))
     worst = _worst(windows, log_odds)
     scores, starts = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
@@ -127,13 +132,16 @@ def train(texts: pa.Array, labels: np.ndarray, toxic_share: float, settings: Tox
     random = np.random.default_rng(settings.seed)
     originals = _originals(Words(texts), labels)
     words, labels = Words(texts.take(originals)), labels[originals].astype(np.int64)
-    spelling, windows = _spelling(words.vocabulary), _windows(words, settings)
-    evidence, own_evidence = _word_evidence(words, spelling.buckets[words.ids], labels)
+    hashes, grams = _hashed(words.vocabulary)
+    known = np.unique(hashes)
+    spelling, windows = _spelling(hashes, grams, known), _windows(words, settings)
+    evidence, own_evidence = _word_evidence(words, spelling.entries[words.ids], labels, len(known) + 1)
     model = ToxicityModel(
         settings,
-        initial_weights(_EVIDENCE + _WORD_WIDTH + _GRAM_WIDTH, settings.hidden, random),
+        initial_weights(_EVIDENCE + _WORD_WIDTH + _GRAM_WIDTH, settings.hidden, settings.window, random),
+        known,
         evidence,
-        np.zeros((_WORD_BUCKETS, _WORD_WIDTH), np.float32),
+        np.zeros((len(evidence), _WORD_WIDTH), np.float32),
         np.zeros((_GRAM_BUCKETS, _GRAM_WIDTH), np.float32),
     )
     if not len(words):
@@ -162,13 +170,13 @@ def train(texts: pa.Array, labels: np.ndarray, toxic_share: float, settings: Tox
 
 
 class _Spelling(NamedTuple):
-    """Per word its hash bucket and the buckets of its n-grams."""
+    """Per word its row in the model's tables, and the hash buckets of its n-grams."""
 
-    buckets: np.ndarray
+    entries: np.ndarray
     grams: pa.ListArray
 
     def of(self, ids: np.ndarray) -> "_Spelling":
-        return _Spelling(self.buckets[ids.ravel()], self.grams.take(ids.ravel()))
+        return _Spelling(self.entries[ids.ravel()], self.grams.take(ids.ravel()))
 
 
 class _Windows(NamedTuple):
@@ -193,32 +201,37 @@ def _originals(words: Words, labels: np.ndarray) -> np.ndarray:
     return np.sort(np.unique(batches.scrambled(lowest) + labels.astype(np.uint64), return_index=True)[1])
 
 
-def _spelling(vocabulary: pa.Array) -> _Spelling:
-    """Words are read in lower case and without punctuation. An n-gram begins at an opening mark and at every byte."""
+def _hashed(vocabulary: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+    """Each word's hash and n-gram buckets, in lower case, without punctuation, and with its ends marked."""
     bare = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[\pP\p{Sm}\p{Sc}]+", "").cast(pa.string())
     padding = _GRAM_BYTES - 1
     data, bounds = text_bytes(pc.binary_join_element_wise("<", bare, ">" * padding, ""))
     starts, sizes = np.flatnonzero(data != ord(">")), np.diff(bounds) - padding
     hashes = batches.scrambled(sum(data[starts + step].astype(np.int64) << 8 * step for step in range(_GRAM_BYTES)))
-    buckets = np.add.reduceat(hashes, offsets(sizes)[:-1]) % _WORD_BUCKETS
-    return _Spelling(buckets.astype(np.int32), lists(sizes, (hashes % _GRAM_BUCKETS).astype(np.int32)))
+    return np.add.reduceat(hashes, offsets(sizes)[:-1]), lists(sizes, (hashes % _GRAM_BUCKETS).astype(np.int32))
+
+
+def _spelling(hashes: np.ndarray, grams: pa.ListArray, known: np.ndarray) -> _Spelling:
+    places = np.searchsorted(known, hashes)
+    is_known = np.append(known, np.uint64(0))[places] == hashes
+    return _Spelling(np.where(is_known, places, len(known)).astype(np.int32), grams)
 
 
 def _embedded(spelling: _Spelling, model: ToxicityModel) -> np.ndarray:
     bounds = spelling.grams.offsets.to_numpy()
     vectors = model.gram_vectors.take(spelling.grams.flatten().to_numpy(), axis=0)
     by_characters = np.add.reduceat(vectors, bounds[:-1]) / np.sqrt(np.diff(bounds), dtype=np.float32)[:, None]
-    return np.hstack([model.word_vectors[spelling.buckets], by_characters])
+    return np.hstack([model.word_vectors[spelling.entries], by_characters])
 
 
-def _word_evidence(words: Words, buckets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What the documents that hold a word say about it: per bucket, and per word of the training texts.
+def _word_evidence(words: Words, entries: np.ndarray, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """What the documents that hold a word say about it: per entry, and per word of the training texts.
 
     The latter leaves out the word's own document. Otherwise every rare word would give the label away,
     and the network would learn to trust rare words.
     """
-    owners, held, _ = pair_counts(words.texts, buckets)
-    holders = np.array([np.bincount(held[labels[owners] == label], minlength=_WORD_BUCKETS) for label in (0, 1)])
+    owners, held, _ = pair_counts(words.texts, entries)
+    holders = np.array([np.bincount(held[labels[owners] == label], minlength=count) for label in (0, 1)])
     expected = (holders[1].sum() + 1) / (holders.sum() + 2)
 
     def summary(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -227,7 +240,7 @@ def _word_evidence(words: Words, buckets: np.ndarray, labels: np.ndarray) -> tup
         return np.column_stack([log_ratio / 2, np.arcsinh(surprise / 3)]).astype(np.float32)
 
     without_one = np.array([summary(*np.maximum(holders - own[:, None], 0)) for own in np.eye(2)])
-    return summary(*holders), without_one[labels[words.texts], buckets]
+    return summary(*holders), without_one[labels[words.texts], entries]
 
 
 def _windows(words: Words, settings: ToxicitySettings) -> _Windows:
@@ -272,5 +285,5 @@ def _learn(model: ToxicityModel, optimiser: Adam, batch: _Batch, pace: float) ->
     _, by_word, by_characters = np.split(moves, [_EVIDENCE, _EVIDENCE + _WORD_WIDTH], axis=1)
     sizes = np.diff(batch.spelling.grams.offsets.to_numpy())
     by_gram = np.repeat(by_characters / np.sqrt(sizes, dtype=np.float32)[:, None], sizes, axis=0)
-    np.add.at(model.word_vectors, batch.spelling.buckets, by_word)
+    np.add.at(model.word_vectors, batch.spelling.entries, by_word)
     np.add.at(model.gram_vectors, batch.spelling.grams.flatten().to_numpy(), by_gram)

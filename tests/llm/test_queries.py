@@ -59,7 +59,7 @@ def test_all_passes_over_the_shards_share_one_shuffle_of_the_texts(spark):
 
 @pytest.mark.parametrize(
     ("query", "column", "folds", "fold", "least_f1"),
-    [(queries.quality_scores, "quality", 3, 1, 0.97), (queries.toxicity_scores, "toxic", 5, 0, 0.9)],
+    [(queries.quality_scores, "quality", 3, 1, 0.97), (queries.toxicity_scores, "toxic", 5, 0, 0.95)],
 )
 def test_classifiers_find_the_rarer_class_among_held_out_documents(spark, query, column, folds, fold, least_f1):
     # About one in twenty toxic labels is on a garbled text in which no insult is left.

@@ -32,7 +32,7 @@ def model(spark):
 @pytest.fixture
 def network():
     rng = np.random.default_rng(1)
-    weights = {name: values.astype(float) for name, values in initial_weights(3, 2, rng).items()}
+    weights = {name: values.astype(float) for name, values in initial_weights(3, 2, 5, rng).items()}
     return weights, rng.standard_normal((5, 3, 3)), np.array([5, 1, 3])
 
 
