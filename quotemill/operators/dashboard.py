@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions import display
 from quotemill.functions.numbers import round_scaled
 from quotemill.functions.rolling import whole_history
-from quotemill.operators.bars import newest_bars, stored_bars
+from quotemill.operators.bars import newest_bars
 from quotemill.operators.indicators import newest_indicators, with_bands, with_moving_averages
 from quotemill.operators.joins import broadcast_if_small, salted_join
 from quotemill.operators.ordering import number_rows, top_row
@@ -75,16 +75,16 @@ def look_up_requests(requests: DataFrame, by_name: DataFrame) -> DataFrame:
     return salted_join(chosen, by_name, ["name"], "request_id", "left")
 
 
-def answer_requests(requests: DataFrame, records: DataFrame, order: Sequence[str], history: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, records: DataFrame, order: Sequence[str], bars: DataFrame) -> DataFrame:
     """Per request its company's figures and the end of its chart; `status` is ok, no_history or not_found.
 
-    Only the opened tickers' rows of the typed `history` are resolved into bars and charted.
+    Only the opened tickers are charted. If they are few, the others' rows go before any shuffle.
     """
     names = requests.select(F.col("company_name").alias("name")).distinct()
     figures = with_figures(first_per_name(records, order).join(names, "name"))
     opened = checkpoint(figures.select("ticker", "name", "close", "label", "delta_day", "delta_week"))
-    wanted = history.join(broadcast_if_small(opened.select("ticker")), "ticker", "left_semi")
-    ends = chart_ends(spread(stored_bars(wanted), "ticker")).withColumnRenamed("trade_date", "chart_to")
+    wanted = bars.join(broadcast_if_small(opened.select("ticker")), "ticker", "left_semi")
+    ends = chart_ends(spread(wanted, "ticker")).withColumnRenamed("trade_date", "chart_to")
     pages = opened.join(ends.select("ticker", "chart_bars", "chart_from", "chart_to", *PLOTTED), "ticker", "left")
     status = F.when(F.isnull("ticker"), "not_found").when(F.isnull("chart_bars"), "no_history").otherwise("ok")
     return look_up_requests(requests, pages).select("request_id", status.alias("status"), *pages.drop("name").columns)

@@ -11,7 +11,6 @@ from quotemill.operators.bars import with_returns
 from quotemill.operators.indicators import with_moving_averages
 from quotemill.operators.ordering import top_rows
 from quotemill.schemas import BAR_KEY
-from quotemill.session import checkpoint
 
 SESSIONS_PER_YEAR = 252
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}

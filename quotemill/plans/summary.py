@@ -138,7 +138,7 @@ def dashboard_company_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every dashboard request: the chosen company's figures and the end of its chart."""
     requests = read_table(spark, data_dir, "dashboard_requests")
     records = load_current_records(spark, data_dir)
-    return dashboard.answer_requests(requests, records, ARCHIVE_ORDER, read_table(spark, data_dir, "price_history"))
+    return dashboard.answer_requests(requests, records, ARCHIVE_ORDER, load_stored_bars(spark, data_dir))
 
 
 def stock_screen(spark: SparkSession, data_dir: str) -> DataFrame:

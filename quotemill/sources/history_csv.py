@@ -76,7 +76,9 @@ def settle_files(history_files: DataFrame) -> DataFrame:
     """
 
     def dated(line: Column, number: Column) -> Column:
-        date = parse_date(F.get(_fields(line), F.col("trade_date_at")))
+        # The date usually comes first, and is then found without splitting the line.
+        first_field, place = F.substring_index(F.rtrim(line, F.lit("\r")), ",", 1), F.col("trade_date_at")
+        date = parse_date(F.when(place == 0, first_field).otherwise(F.get(_fields(line), place)))
         return F.struct(date.alias("trade_date"), number.alias("number"), line.alias("line"))
 
     def is_last_of_its_date(line: Column, index: Column) -> Column:

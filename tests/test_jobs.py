@@ -20,7 +20,7 @@ from quotemill.operators.dashboard import PLOTTED, chart
 from quotemill.operators.indicators import with_tracked_indicators
 from quotemill.plans import history_sql, inputs, responses_sql
 from quotemill.plans.inputs import RUN_TIME
-from quotemill.plans.summary import company_page, daily_summary, dashboard_kpis
+from quotemill.plans.summary import analysis_to_dashboard, company_page, daily_summary, dashboard_kpis
 from quotemill.schemas import BAR_KEY
 from quotemill.sources import history_csv
 from quotemill.sources.history_store import HistoryStore
@@ -28,7 +28,7 @@ from quotemill.sources.summary_json import read_summary_json
 from quotemill.sources.summary_xml import read_summary_xml
 from quotemill.sources.tables import read_table, read_tables
 from quotemill.sources.versioned import VersionedTable
-from tests.helpers import assert_same, at, bars_of, column, frame, records, run_sql, tuples
+from tests.helpers import assert_same, at, bars_of, column, data_folder, frame, records, run_sql, tuples
 
 TODAY = RUN_TIME.date()
 
@@ -113,6 +113,17 @@ def test_the_dashboard_is_read_from_the_output_folder(spark, analysed, refreshed
     assert_same(figures.select(columns), ends.withColumnRenamed("trade_date", "quote_date").select(columns))
 
 
+def test_the_sample_dashboard_shows_the_end_of_each_refreshed_history(spark):
+    folder = data_folder("sf0.001")
+    figures = analysis_to_dashboard(spark, folder)
+    bars = spark.createDataFrame(run_sql(history_sql.HISTORY_REFRESH, folder)).drop("origin")
+    forecasts = with_projection(forecast_prices(bars).made()).select("ticker", "next_day", "next_week")
+    ends = newest_bars(chart(bars), 1).select("ticker", F.col("trade_date").alias("quote_date"), *PLOTTED)
+    expected = forecasts.join(ends, "ticker")
+    assert not figures.isEmpty()
+    assert_same(figures.select(expected.columns), expected)
+
+
 def test_a_shared_name_opens_the_page_of_the_first_ticker(spark, analysed, refreshed):
     record, series = read_company_page(spark, analysed[0].root, "Alfa Óleo & Gás")
     assert tuples(record, "heading") == [("Alfa Óleo & Gás (AAA4.ZA)",)]
