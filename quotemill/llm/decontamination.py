@@ -23,6 +23,12 @@ UNITS = """
     usd eur gbp percent degree
 """.split()
 
+# Numbers that are written as one word.
+NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
+""".split()
+
 _TOKEN = r"[\p{L}\p{M}]+|\p{N}(?:[\p{N}.,]*\p{N})?"
 _DOCUMENT, _ITEM = ("doc_id", "text_hash"), ("item_id", "item_hash", "item_tokens")
 
@@ -59,8 +65,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     """
     items = checkpoint(_item_windows(benchmark, rules))
     widths = [row.width for row in items.select("width").distinct().collect()]
-    texts = documents.select("doc_id", text_hash(), _tokens(whole_text()).alias("tokens"))
-    templates = texts.withColumn("template", _template(F.col("tokens")))
+    templates = _templates(documents.select("doc_id", text_hash(), _tokens()))
     windows = _windows(templates.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
     suspects = _with_contents(sieve(windows, items, "shape"), [*_DOCUMENT, "start"], rules)
     originals = items.select(*_ITEM, "key", F.col("start").alias("item_start"), F.col("values").alias("originals"))
@@ -111,8 +116,8 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return without(documents, find_leaks(documents, benchmark, rules))
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def _tokens() -> Column:
+    return F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0).alias("tokens")
 
 
 def _folded(spaced: Column) -> Column:
@@ -120,12 +125,20 @@ def _folded(spaced: Column) -> Column:
     return F.split(F.replace(F.lower(spaced), F.lit("ß"), F.lit("ss")), " ")
 
 
-def _template(tokens: Column) -> Column:
-    """One entry per token: a placeholder or the folded word. Every capitalised word may be a name."""
-    spaced = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
-    spaced = F.regexp_replace(spaced, r" \p{N}[^ ]*", " <number>")
+def _templates(texts: DataFrame) -> DataFrame:
+    """Each text's readings, as a `template` with a placeholder or the folded word for each of its `tokens`.
+
+    In one reading every capitalised word is a name. In the other none is, so a copy matches however it is cased.
+    """
+    spaced = F.concat(F.lit(" "), F.array_join("tokens", " "), F.lit(" "))
+    spaced = F.regexp_replace(spaced, rf" (?:\p{{N}}[^ ]*|(?i:{'|'.join(NUMBER_WORDS)})(?= ))", " <number>")
     spaced = F.regexp_replace(spaced, f"<number> (?i:(?:{'|'.join(UNITS)})s?)(?= )", "<number> <unit>")
-    return _folded(F.trim(F.regexp_replace(spaced, r" \p{Lu}\p{Ll}[^ ]*", " <name>")))
+    with_names = F.regexp_replace("nameless", r" \p{Lu}\p{Ll}[^ ]*", " <name>")
+    return (
+        texts.withColumn("nameless", spaced)
+        .withColumn("reading", F.explode(F.array_distinct(F.array("nameless", with_names))))
+        .select(*texts.columns, _folded(F.trim("reading")).alias("template"))
+    )
 
 
 def _windows(templates: DataFrame) -> DataFrame:
@@ -153,15 +166,12 @@ def _with_contents(windows: DataFrame, columns: list[str], rules: LeakRules) ->
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Items are also read in lower case, since a copy in one case throughout shows no names."""
-    readings = F.explode(F.array(whole_text(), F.lower(whole_text())))
-    templates = (
-        benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), readings.alias("reading"))
-        .withColumn("tokens", _tokens(F.col("reading")))
-        .withColumns({"template": _template(F.col("tokens")), "item_tokens": F.size("tokens")})
+    items = (
+        benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), _tokens())
+        .withColumn("item_tokens", F.size("tokens"))
         .where(F.col("item_tokens") >= rules.min_item_tokens)
-        .withColumn("width", F.least("item_tokens", F.lit(rules.window)))
     )
+    templates = _templates(items).withColumn("width", F.least("item_tokens", F.lit(rules.window)))
     return _with_contents(_windows(templates), [*_ITEM, "width", "start", "shape"], rules).distinct()
 
 

@@ -40,6 +40,24 @@ def test_copies_and_consistent_variants_leak_and_nothing_else_does(spark):
     assert found == [(bool(ids), ids, changed) for _, ids, changed in cases]
 
 
+def test_a_copy_leaks_however_it_is_cased(spark):
+    short = "which gas do plants absorb"
+    some_capitals = " ".join(word.title() if place % 3 else word.lower() for place, word in enumerate(QUESTION.split()))
+    texts = [short.capitalize(), short.title(), QUESTION.title(), some_capitals, text(1, 200).title()]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(1, short), (2, QUESTION)]))
+    found = tuples(leaks, "doc_id", "item_id", "coverage", "changed_slots")
+    assert found == [(0, 1, 1.0, 0), (1, 1, 1.0, 0), (2, 2, 1.0, 0), (3, 2, 1.0, 0)]
+
+
+def test_numbers_in_words_are_slots_like_those_in_digits(spark):
+    task = "a baker mixes {0} cups of flour with {1} eggs and bakes {2} cakes from the {3} eggs"
+    consistent = [("Five", 9, "twelve", 9), (3, 2, 4, 2)]
+    on_the_limit, crossed, no_numbers = ("six", 7, 8, "nine"), ("six", "six", 7, 7), ("tender", 2, "tent", 2)
+    texts = [task.format(*filling) for filling in (*consistent, on_the_limit, crossed, no_numbers)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(1, task.format("three", "two", 4, "two"))]))
+    assert tuples(leaks, "doc_id", "coverage", "changed_slots") == [(0, 1.0, 4), (1, 1.0, 3), (2, 1.0, 4)]
+
+
 def test_coverage_is_that_of_a_search_for_every_window(spark, no_broadcasts):
     rng = random.Random(1)
     items = [prose(seed, rng.randint(8, 30)) for seed in range(6)]
