@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.batches import Words, pair_counts, per_text
 from quotemill.llm.corpus import text_hash, whole_text, without
 from quotemill.llm.text_stats import base_counts, relative_entropy, share, word_lengths
-from quotemill.llm.vocabularies import ByteVocabulary, PieceVocabulary, load_vocabulary
+from quotemill.llm.vocabularies import Vocabulary, load_vocabulary
 from quotemill.operators.joins import salted_join
 from quotemill.session import checkpoint
 
@@ -121,7 +121,7 @@ def _measured(documents: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _fertility(
-    words: Words, entries: list[str], word_chars: np.ndarray, vocabulary: ByteVocabulary | PieceVocabulary
+    words: Words, entries: list[str], word_chars: np.ndarray, vocabulary: Vocabulary
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The three measures under one vocabulary. Each distinct word is encoded once."""
     encoded = vocabulary.encode_words(entries).take(words.ids)

@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import lists, offsets, per_text, text_bytes
+from quotemill.llm.batches import lists, offsets, per_text
 from quotemill.llm.corpus import columns_except, whole_text
-from quotemill.llm.vocabularies import ByteVocabulary
+from quotemill.llm.vocabularies import TokenSpans, Vocabulary
 
 # Each rule gives the share of a token that lies before a boundary, from the share of its characters that do.
 RULES = {
@@ -60,7 +60,7 @@ def fields(columns: Sequence[str], separator: str = "\n") -> Layout:
     return Layout(F.concat_ws(separator, *map(whole_text, columns)), F.array(*sections))
 
 
-def attribute_tokens(rows: DataFrame, layout: Layout, vocabulary: ByteVocabulary, rule: str = "middle") -> DataFrame:
+def attribute_tokens(rows: DataFrame, layout: Layout, vocabulary: Vocabulary, rule: str = "middle") -> DataFrame:
     """Add each row's `n_tokens`, and its `sections` with their character spans and `tokens`. Nothing is shuffled.
 
     A token spans the characters that it holds bytes of. `n_crossing` tokens cross the end of a section.
@@ -75,35 +75,13 @@ def attribute_tokens(rows: DataFrame, layout: Layout, vocabulary: ByteVocabulary
         raise ValueError(f"The rule must be one of {', '.join(RULES)}")
 
     def attribute(texts: pa.Array, sections: pa.ListArray) -> dict:
-        return _attribute(_token_spans(texts, vocabulary), sections, RULES[rule])
+        return _attribute(vocabulary.token_spans(texts), sections, RULES[rule])
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
     return rows.select(*columns_except(rows, _RESULTS), per_text(attribute, schema, *layout))
 
 
-class _TokenSpans(NamedTuple):
-    """Character spans of the tokens of texts laid end to end, and the offsets of the texts in both units."""
-
-    starts: np.ndarray
-    stops: np.ndarray
-    text_tokens: np.ndarray
-    text_characters: np.ndarray
-
-
-def _token_spans(texts: pa.Array, vocabulary: ByteVocabulary) -> _TokenSpans:
-    encoded = [vocabulary.encode(text) for text in texts.to_pylist()]
-    token_bytes = offsets(vocabulary.token_bytes[np.concatenate(encoded)])
-    data, bounds = text_bytes(texts)
-    characters_begun = offsets(data & 0xC0 != 0x80)
-    return _TokenSpans(
-        starts=characters_begun[token_bytes[:-1] + 1] - 1,
-        stops=characters_begun[token_bytes[1:]],
-        text_tokens=offsets(list(map(len, encoded))),
-        text_characters=characters_begun[bounds],
-    )
-
-
-def _attribute(tokens: _TokenSpans, sections: pa.ListArray, rule) -> dict:
+def _attribute(tokens: TokenSpans, sections: pa.ListArray, rule) -> dict:
     count = len(sections)
     sizes = pc.list_value_length(sections).fill_null(0).to_numpy()
     owners = np.repeat(np.arange(count), sizes)
@@ -128,11 +106,11 @@ def _attribute(tokens: _TokenSpans, sections: pa.ListArray, rule) -> dict:
     }
 
 
-def _locate(tokens: _TokenSpans, boundaries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _locate(tokens: TokenSpans, boundaries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The interval join: the tokens that end by each boundary, and the share of the next one that lies before it."""
     whole = np.searchsorted(tokens.stops, boundaries, side="right")
     inside = whole < len(tokens.stops)
     starts, stops = tokens.starts[whole[inside]], tokens.stops[whole[inside]]
     cut = np.zeros(len(boundaries))
-    cut[inside] = (boundaries[inside] - starts) / (stops - starts)
+    cut[inside] = (boundaries[inside] - starts).clip(min=0) / (stops - starts)
     return whole, cut

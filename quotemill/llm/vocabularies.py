@@ -2,20 +2,33 @@
 
 import base64
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
+from tokenizers import Encoding, Tokenizer
 
-from quotemill.llm.batches import lists
+from quotemill.llm.batches import lists, offsets, text_bytes
 
 # How byte-level vocabularies cut a text into the pieces within which they merge bytes.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class TokenSpans(NamedTuple):
+    """Character spans of the tokens of texts laid end to end, and the offsets of the texts in both units."""
+
+    starts: np.ndarray
+    stops: np.ndarray
+    text_tokens: np.ndarray
+    text_characters: np.ndarray
+
+
 class ByteVocabulary:
     """Byte-level BPE from a file of ranks. Strings that look like special tokens are ordinary text."""
 
@@ -26,14 +39,23 @@ class ByteVocabulary:
         self._encoding = tiktoken.Encoding(
             path.stem, pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={"\n": self._word_end}
         )
-        self.token_bytes = np.zeros(self._word_end, np.int64)
-        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self._token_bytes = np.zeros(self._word_end, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
         self.is_byte_fallback = np.zeros(self._word_end, bool)
         self.is_byte_fallback[[rank for token, rank in ranks.items() if _splits_character(token)]] = True
 
-    def encode(self, text: str) -> np.ndarray:
-        """The tokens of a whole text. Their bytes, laid end to end, are the text's."""
-        return self._encoding.encode_to_numpy(text, disallowed_special=())
+    def token_spans(self, texts: pa.Array) -> TokenSpans:
+        """The tokens of whole texts. Their bytes, laid end to end, are the texts'."""
+        encoded = [self._encoding.encode_to_numpy(text, disallowed_special=()) for text in texts.to_pylist()]
+        token_bytes = offsets(self._token_bytes[np.concatenate(encoded)])
+        data, bounds = text_bytes(texts)
+        characters_begun = offsets(data & 0xC0 != 0x80)
+        return TokenSpans(
+            starts=characters_begun[token_bytes[:-1] + 1] - 1,
+            stops=characters_begun[token_bytes[1:]],
+            text_tokens=offsets(list(map(len, encoded))),
+            text_characters=characters_begun[bounds],
+        )
 
     def encode_words(self, words: list[str]) -> pa.ListArray:
         """The tokens of each word as it would stand after a space."""
@@ -50,20 +72,64 @@ class PieceVocabulary:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=path.read_bytes())
         self.is_byte_fallback = np.array([self._model.is_byte(token) for token in range(len(self._model))])
 
+    def token_spans(self, texts: pa.Array) -> TokenSpans:
+        """The tokens of whole texts. The space that the model puts before a text belongs to its first character."""
+        return _spans_by_text(texts, lambda text: self._model.encode_as_offset_mapping(text)["offsets"])
+
+    def encode_words(self, words: list[str]) -> pa.ListArray:
+        """The tokens of each word as it would stand after a space."""
+        return _token_lists(self._model.encode(words, num_threads=1) if words else [])
+
+
+class JsonVocabulary:
+    """A tokenizer of the `tokenizers` library. Nothing is added, padded or cut off, and special tokens are text."""
+
+    def __init__(self, path: Path):
+        self._tokenizer = Tokenizer.from_file(str(path))
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._tokenizer.post_processor = None
+        spellings = (self._tokenizer.decode([token]) for token in range(self._tokenizer.get_vocab_size()))
+        self.is_byte_fallback = np.array(["\N{REPLACEMENT CHARACTER}" in spelling for spelling in spellings])
+
+    def token_spans(self, texts: pa.Array) -> TokenSpans:
+        """The tokens of whole texts. Characters that the tokenizer drops, such as white space, lie in none."""
+        return _spans_by_text(texts, lambda text: self._encode(text).offsets)
+
     def encode_words(self, words: list[str]) -> pa.ListArray:
         """The tokens of each word as it would stand after a space."""
-        encoded = self._model.encode(words, num_threads=1) if words else []
-        return lists(list(map(len, encoded)), np.fromiter(chain.from_iterable(encoded), np.int32))
+        return _token_lists([self._encode(f" {word}").ids for word in words])
+
+    def _encode(self, text: str) -> Encoding:
+        # A tokenizer forgets this setting on its way to the tasks.
+        self._tokenizer.encode_special_tokens = True
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
 
+Vocabulary = ByteVocabulary | PieceVocabulary | JsonVocabulary
 
-def load_vocabulary(file_name: str, folder: str | None = None) -> ByteVocabulary | PieceVocabulary:
-    """A `.tiktoken` or `.model` file in `folder`, by default the one that TOKENIZER_DIR names."""
+
+def load_vocabulary(file_name: str, folder: str | None = None) -> Vocabulary:
+    """A `.tiktoken`, `.model` or `.json` file in `folder`, by default the one that TOKENIZER_DIR names."""
     path = Path(folder or os.environ["TOKENIZER_DIR"], file_name)
-    readers = {".tiktoken": ByteVocabulary, ".model": PieceVocabulary}
+    readers = {".tiktoken": ByteVocabulary, ".model": PieceVocabulary, ".json": JsonVocabulary}
     if path.suffix not in readers:
-        raise ValueError(f"{file_name} is neither a .tiktoken nor a .model file")
+        raise ValueError(f"{file_name} must end in one of {', '.join(readers)}")
     return readers[path.suffix](path)
 
 
+def _token_lists(encoded: list[list[int]]) -> pa.ListArray:
+    return lists(list(map(len, encoded)), np.fromiter(chain.from_iterable(encoded), np.int32))
+
+
+def _spans_by_text(texts: pa.Array, locate: Callable[[str], list[tuple[int, int]]]) -> TokenSpans:
+    """Lay the spans that `locate` gives end to end. An empty one, as of a character's first byte, gets a character."""
+    located = [np.fromiter(chain.from_iterable(locate(text)), np.int64) for text in texts.to_pylist()]
+    counts, bounds = [len(spans) // 2 for spans in located], offsets(pc.utf8_length(texts).to_numpy())
+    starts, stops = np.concatenate(located).reshape(-1, 2).T + np.repeat(bounds[:-1], counts)
+    starts = np.minimum(starts, np.repeat(bounds[1:], counts) - 1)
+    return TokenSpans(starts, np.maximum(stops, starts + 1), offsets(counts), bounds)
+
+
 def _splits_character(token: bytes) -> bool:
     return token.decode(errors="ignore").encode() != token

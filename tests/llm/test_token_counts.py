@@ -8,13 +8,13 @@ from tokenizers import Tokenizer
 
 from quotemill.llm.token_counts import RULES, Layout, attribute_tokens, fields, paragraphs
 from quotemill.llm.vocabularies import load_vocabulary
-from tests.helpers import frame, records
+from tests.helpers import frame, records, tuples
 from tests.llm.samples import documents, text, with_clashes
 
 
-@pytest.fixture(scope="module")
-def vocabulary():
-    return load_vocabulary("byte_bpe_50k.tiktoken")
+@pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_50k.json"])
+def vocabulary(request):
+    return load_vocabulary(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,33 @@ def test_paragraphs_add_up_in_odd_and_very_long_texts(spark, vocabulary, spans_o
         assert row["tokens"] == "extra"
 
 
+@pytest.mark.parametrize(
+    ("file_name", "parts", "expected", "n_crossing"),
+    [
+        ("piece_bpe_32k.model", ("\N{FLAMINGO}", " the ho", "use"), [5, 1.5, 0.5], 1),
+        ("word_bpe_49k.json", ("The  ", "  old ho", "use  "), [1, 1.4, 0.6], 1),
+        ("word_bpe_49k.json", (" ", "\n", " "), [0, 0, 0], 0),
+    ],
+    ids=["byte fallback", "dropped spaces", "only spaces"],
+)
+def test_tokens_that_do_not_tile_the_text(spark, file_name, parts, expected, n_crossing):
+    rows = frame(spark, "id int, a string, b string, c string", [(0, *parts), (1, None, "", None), (2, *parts)])
+    counted = attribute_tokens(rows.coalesce(1), fields("abc", ""), load_vocabulary(file_name), "proportional")
+    found = tuples(counted, "id", "n_tokens", "n_crossing", "unattributed_tokens")
+    assert found == [(0, sum(expected), n_crossing, 0), (1, 0, 0, 0), (2, sum(expected), n_crossing, 0)]
+    shares = [section["tokens"] for row in records(counted, "id") for section in row["sections"]]
+    assert shares == pytest.approx([*expected, 0, 0, 0, *expected])
+
+
+def test_both_files_of_one_vocabulary_encode_words_alike():
+    ranks, saved = (load_vocabulary(f"byte_bpe_50k.{suffix}") for suffix in ("tiktoken", "json"))
+    words = ["naïve", "日本語", "<|endoftext|>", "plain"]
+    assert saved.encode_words(words) == ranks.encode_words(words)
+    tokens = ranks.encode_words(words).flatten().to_numpy()
+    assert ranks.is_byte_fallback[tokens].any()
+    assert saved.is_byte_fallback[tokens].tolist() == ranks.is_byte_fallback[tokens].tolist()
+
+
 def test_tokens_outside_all_sections_are_unattributed(spark, vocabulary):
     sections = [None, [], [{"name": "x", "length": None}, None, {"name": "y", "length": 3}]]
     schema = "id int, body string, parts array<struct<name: string, length: int>>"
