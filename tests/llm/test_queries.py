@@ -85,6 +85,30 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert result.collect() == [] and result.columns[0] in ("doc_id", "page_id")
 
 
+def lose_executors(spark) -> None:
+    """Forget all that lives on executors: shuffle output and cached blocks."""
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
+def test_a_loss_shows_in_work_that_cannot_be_repeated(spark):
+    stamped = spark.range(4).select(F.expr("java_method('java.lang.System', 'nanoTime')")).repartition(2)
+    before = sorted(stamped.collect())
+    assert sorted(stamped.collect()) == before
+    lose_executors(spark)
+    assert sorted(stamped.collect()) != before
+
+
+@pytest.mark.parametrize("query", [*NATIVE, *IN_PYTHON])
+def test_reports_are_rebuilt_alike_after_executors_are_lost(spark, query):
+    report = query(spark, data_folder("sf0.001"))
+    before = sorted(map(str, report.collect()))
+    lose_executors(spark)
+    assert before and sorted(map(str, report.collect())) == before
+
+
 @pytest.mark.parametrize("query", NATIVE)
 def test_native_reports_run_no_python(spark, computed, query):
     report = query(spark, data_folder("sf0.001"))
