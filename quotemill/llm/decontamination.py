@@ -29,6 +29,9 @@ NUMBER_WORDS = """
     eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
 """.split()
 
+# Pronouns that change along with a name. They are no slots, since "her" may become both "him" and "his".
+PRONOUNS = "he she him her his hers himself herself".split()
+
 _TOKEN = r"[\p{L}\p{M}]+|\p{N}(?:[\p{N}.,]*\p{N})?"
 _DOCUMENT, _ITEM = ("doc_id", "text_hash"), ("item_id", "item_hash", "item_tokens")
 
@@ -133,6 +136,7 @@ def _templates(texts: DataFrame) -> DataFrame:
     spaced = F.concat(F.lit(" "), F.array_join("tokens", " "), F.lit(" "))
     spaced = F.regexp_replace(spaced, rf" (?:\p{{N}}[^ ]*|(?i:{'|'.join(NUMBER_WORDS)})(?= ))", " <number>")
     spaced = F.regexp_replace(spaced, f"<number> (?i:(?:{'|'.join(UNITS)})s?)(?= )", "<number> <unit>")
+    spaced = F.regexp_replace(spaced, f" (?i:{'|'.join(PRONOUNS)})(?= )", " he/she")
     with_names = F.regexp_replace("nameless", r" \p{Lu}\p{Ll}[^ ]*", " <name>")
     return (
         texts.withColumn("nameless", spaced)

@@ -58,6 +58,14 @@ def test_numbers_in_words_are_slots_like_those_in_digits(spark):
     assert tuples(leaks, "doc_id", "coverage", "changed_slots") == [(0, 1.0, 4), (1, 1.0, 3), (2, 1.0, 4)]
 
 
+def test_pronouns_may_change_with_the_name(spark):
+    task = "{0} sold 48 clips to {2} friends. {1} kept what they gave {3} and hid {2} coins. What does {4} own?"
+    item = task.format("Nora", "She", "her", "her", "she")
+    texts = [task.format("Omar", "He", "his", "him", "he"), task.format("Acme", "It", "its", "them", "it")]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(1, item)]))
+    assert tuples(leaks, "doc_id", "coverage", "changed_slots") == [(0, 1.0, 6)]
+
+
 def test_coverage_is_that_of_a_search_for_every_window(spark, no_broadcasts):
     rng = random.Random(1)
     items = [prose(seed, rng.randint(8, 30)) for seed in range(6)]
