@@ -32,7 +32,14 @@ NUMBER_WORDS = """
 # Pronouns that change along with a name. They are no slots, since "her" may become both "him" and "his".
 PRONOUNS = "he she him her his hers himself herself".split()
 
-_TOKEN = r"[\p{L}\p{M}]+|\p{N}(?:[\p{N}.,]*\p{N})?"
+_LETTER = r"[\p{L}\p{M}]"
+_DIGITS = r"\p{N}(?:[\p{N}.,]*\p{N})?"
+_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{_LETTER}*+"
+
+# A number or a name, with one space or hyphen between its tokens, or else any word.
+_PHRASE = rf"(?:{_DIGITS}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD})*+|{_CAPITALISED}(?:[ -]{_CAPITALISED})*+|{_LETTER}+"
+
 _DOCUMENT, _ITEM = ("doc_id", "text_hash"), ("item_id", "item_hash", "item_tokens")
 
 
@@ -47,6 +54,10 @@ class LeakRules:
     A passage's consistency is 1 if the item's and the document's slot values correspond one to one, and
     falls with every value that has several partners. It must reach `min_consistency`. An item has leaked
     if one passage covers `min_passage` of its tokens, or all passages together `min_coverage` of them.
+
+    A text is read twice, and the reading that matches more of an item decides. In the first, no word is a
+    name, so a copy matches however it is cased. In the second, capitalised words are names, and a name or
+    number of several words ("Mary Ann", "twenty-five") is one token. A name goes by its last word.
     """
 
     window: int = 8
@@ -68,26 +79,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     """
     items = checkpoint(_item_windows(benchmark, rules))
     widths = [row.width for row in items.select("width").distinct().collect()]
-    templates = _templates(documents.select("doc_id", text_hash(), _tokens()))
+    templates = _templates(documents.select("doc_id", text_hash(), "text"))
     windows = _windows(templates.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
-    suspects = _with_contents(sieve(windows, items, "shape"), [*_DOCUMENT, "start"], rules)
+    suspects = _with_contents(sieve(windows, items, "shape"), [*_DOCUMENT, "reading", "start"], rules)
     originals = items.select(*_ITEM, "key", F.col("start").alias("item_start"), F.col("values").alias("originals"))
-    passages = _passages(salted_join(suspects, originals, ["key"], "doc_id"))
-
-    def distinct_places(name: str) -> Column:
-        return F.size(F.array_distinct(F.flatten(F.collect_set(name))))
-
-    return (
-        passages.where(F.col("consistency") >= rules.min_consistency)
-        .groupBy(*_DOCUMENT, *_ITEM)
-        .agg(
-            F.max(F.size("places")).alias("longest"),
-            (distinct_places("places") / F.col("item_tokens")).alias("coverage"),
-            distinct_places("changed").alias("changed_slots"),
-        )
-        .where((F.col("longest") >= rules.min_passage) | (F.col("coverage") >= rules.min_coverage))
-        .select(*_DOCUMENT, "item_id", "coverage", "changed_slots")
-    )
+    return _leaks(_passages(salted_join(suspects, originals, ["key"], "doc_id")), rules)
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -119,29 +115,41 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return without(documents, find_leaks(documents, benchmark, rules))
 
 
-def _tokens() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0).alias("tokens")
+def _phrases() -> Column:
+    """The text's phrases between single spaces, with hyphens between the tokens of one phrase."""
+    tabbed = F.array_join(F.regexp_extract_all(whole_text(), F.lit(_PHRASE), 0), "\t")
+    return F.concat(F.lit(" "), _replaced(_replaced(tabbed, " ", "-"), "\t", " "), F.lit(" "))
+
+
+def _replaced(text: Column | str, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
 def _folded(spaced: Column) -> Column:
     """The tokens of a space-separated text without case. In capitals, a sharp s is written as two."""
-    return F.split(F.replace(F.lower(spaced), F.lit("ß"), F.lit("ss")), " ")
+    return F.split(_replaced(F.lower(spaced), "ß", "ss"), " ")
 
 
-def _templates(texts: DataFrame) -> DataFrame:
-    """Each text's readings, as a `template` with a placeholder or the folded word for each of its `tokens`.
+def _with_placeholders(phrases: str) -> Column:
+    """Numbers, their units and pronouns replaced token by token, which both readings share."""
+    text = F.regexp_replace(phrases, rf"([ -])(?:{_DIGITS}|{_NUMBER_WORD})", "$1<number>")
+    text = F.regexp_replace(text, f"<number>([ -])(?i:(?:{'|'.join(UNITS)})s?)(?=[ -])", "<number>$1<unit>")
+    return F.regexp_replace(text, f"([ -])(?i:{'|'.join(PRONOUNS)})(?=[ -])", "$1he/she")
 
-    In one reading every capitalised word is a name. In the other none is, so a copy matches however it is cased.
-    """
-    spaced = F.concat(F.lit(" "), F.array_join("tokens", " "), F.lit(" "))
-    spaced = F.regexp_replace(spaced, rf" (?:\p{{N}}[^ ]*|(?i:{'|'.join(NUMBER_WORDS)})(?= ))", " <number>")
-    spaced = F.regexp_replace(spaced, f"<number> (?i:(?:{'|'.join(UNITS)})s?)(?= )", "<number> <unit>")
-    spaced = F.regexp_replace(spaced, f" (?i:{'|'.join(PRONOUNS)})(?= )", " he/she")
-    with_names = F.regexp_replace("nameless", r" \p{Lu}\p{Ll}[^ ]*", " <name>")
+
+def _templates(texts: DataFrame) -> DataFrame:
+    """In place of each `text` its readings: a `template` with a placeholder or the folded word for all `tokens`."""
+    whole_numbers = _replaced("nameless", "-<number>", "")
+    with_names = F.regexp_replace(whole_numbers, r" (?:\p{Lu}\p{Ll}|he/she-|<unit>-)[^ ]*", " <name>")
+    by_token = F.array(_replaced("phrases", "-", " "), _replaced("nameless", "-", " "))
+    readings = F.array_distinct(F.array(by_token, F.array("phrases", with_names)))
+    tokens, template = (F.trim(F.col("forms")[part]) for part in (0, 1))
+    others = texts.drop("text").columns
     return (
-        texts.withColumn("nameless", spaced)
-        .withColumn("reading", F.explode(F.array_distinct(F.array("nameless", with_names))))
-        .select(*texts.columns, _folded(F.trim("reading")).alias("template"))
+        texts.withColumn("phrases", _phrases())
+        .withColumn("nameless", _with_placeholders("phrases"))
+        .select(*others, F.posexplode(F.when(F.trim("phrases") != "", readings)).alias("reading", "forms"))
+        .select(*others, "reading", F.split(tokens, " ").alias("tokens"), _folded(template).alias("template"))
     )
 
 
@@ -161,8 +169,12 @@ def _with_contents(windows: DataFrame, columns: list[str], rules: LeakRules) ->
 
     They are cut out in a step of their own, so that no row is built that holds its whole text.
     """
+
+    def value(token: Column, entry: Column) -> Column:
+        return F.when(entry == "<name>", F.substring_index(token, "-", -1)).otherwise(token)
+
     cut = windows.withColumns({name: _in_window(name) for name in ("tokens", "template")})
-    values = _folded(F.array_join("tokens", " "))
+    values = F.zip_with(_folded(F.array_join("tokens", " ")), "template", value)
     slots = F.transform("template", lambda entry: entry.startswith("<"))
     is_telling = F.size(F.array_remove(slots, True)) >= rules.min_words
     key = F.when(is_telling, F.col("shape")).otherwise(F.xxhash64("shape", values))
@@ -171,11 +183,11 @@ def _with_contents(windows: DataFrame, columns: list[str], rules: LeakRules) ->
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     items = (
-        benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), _tokens())
+        _templates(benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text"))
         .withColumn("item_tokens", F.size("tokens"))
         .where(F.col("item_tokens") >= rules.min_item_tokens)
     )
-    templates = _templates(items).withColumn("width", F.least("item_tokens", F.lit(rules.window)))
+    templates = items.withColumn("width", F.least("item_tokens", F.lit(rules.window)))
     return _with_contents(_windows(templates), [*_ITEM, "width", "start", "shape"], rules).distinct()
 
 
@@ -191,10 +203,36 @@ def _passages(matches: DataFrame) -> DataFrame:
     consistency = F.try_divide(F.least(variety(original), variety(value)), variety(F.concat_ws(" ", original, value)))
     return (
         matches.select("*", aligned)
-        .groupBy(*_DOCUMENT, *_ITEM, (F.col("start") - F.col("item_start")).alias("shift"))
+        .groupBy(*_DOCUMENT, *_ITEM, "reading", (F.col("start") - F.col("item_start")).alias("shift"))
         .agg(
             F.collect_set(place).alias("places"),
             F.collect_set(F.when(original != value, place)).alias("changed"),
             F.coalesce(consistency, F.lit(1.0)).alias("consistency"),
         )
     )
+
+
+def _leaks(passages: DataFrame, rules: LeakRules) -> DataFrame:
+    """The pairs of document and item whose best matching reading has enough consistent passages."""
+
+    def consistent(name: str) -> Column:
+        return F.when(F.col("consistency") >= rules.min_consistency, F.col(name)).otherwise(F.array())
+
+    def distinct_count(places: Column | str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(places))))
+
+    coverage = distinct_count(consistent("places")) / F.col("item_tokens")
+    has_leaked = (F.max(F.size(consistent("places"))) >= rules.min_passage) | (coverage >= rules.min_coverage)
+    readings = passages.groupBy(*_DOCUMENT, *_ITEM, "reading").agg(
+        distinct_count("places").alias("matched"),
+        has_leaked.alias("has_leaked"),
+        coverage.alias("coverage"),
+        distinct_count(consistent("changed")).alias("changed_slots"),
+    )
+    merit = F.struct("matched", "has_leaked", "coverage", -F.col("changed_slots"))
+    return (
+        readings.groupBy(*_DOCUMENT, "item_id", "item_hash")
+        .agg(F.max_by(F.struct("has_leaked", "coverage", "changed_slots"), merit).alias("best"))
+        .where("best.has_leaked")
+        .select(*_DOCUMENT, "item_id", "best.coverage", "best.changed_slots")
+    )

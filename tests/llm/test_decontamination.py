@@ -66,6 +66,32 @@ def test_pronouns_may_change_with_the_name(spark):
     assert tuples(leaks, "doc_id", "coverage", "changed_slots") == [(0, 1.0, 6)]
 
 
+def test_a_slot_holds_a_name_or_number_of_several_words(spark):
+    long_values = STORY.format("Mary Ann", "Jean-Luc Roy", "Mary Ann", "Roy", "twenty-five miles", "2 hundred feet")
+    four_people = STORY.format("Mary Ann", "Jean-Luc Roy", "Li Wei", "Ida May", "twenty five km", "3 km")
+    texts = [QUESTION, long_values, f"Exercise {long_values}", four_people]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(1, QUESTION), (2, long_values)]))
+    found = tuples(leaks, "doc_id", "item_id", "coverage", "changed_slots")
+    changes = {(0, 1): 0, (0, 2): 10, (1, 1): 10, (1, 2): 0, (2, 1): 10, (2, 2): 0}
+    assert found == [(*pair, 1.0, changed) for pair, changed in changes.items()]
+
+
+def test_long_values_do_not_hide_a_copy_in_other_case_or_punctuation(spark):
+    item = STORY.format("Mary Ann", "Her Uncle Bob", "Mary Ann", "Bob", "twenty-five miles", "two hundred feet")
+    endless = f"{text(1, 50_000).title()} {item.title()} {'one ' * 50_000}"
+    texts = [item.lower(), item.upper(), item.replace(" ", ", "), item.replace("-", "\n"), endless]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(1, item)]))
+    assert tuples(leaks, "doc_id", "coverage", "changed_slots") == [(doc_id, 1.0, 0) for doc_id in range(5)]
+
+
+def test_a_long_name_elsewhere_does_not_change_the_verdict(spark):
+    task = "{0} pays a fee to {1} and then {2} sends a gift to {3} " + text(1, 15)
+    kept, broken = task.format("Eve", "Tom", "Tom", "Eve"), task.format("Eve", "Tom", "Max", "Ida")
+    texts = [kept, broken, f"From New York City: {kept}", f"From New York City: {broken}"]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(1, task.format("Ann", "Bob", "Bob", "Ann"))]))
+    assert tuples(leaks, "doc_id") == [(0,), (2,)]
+
+
 def test_coverage_is_that_of_a_search_for_every_window(spark, no_broadcasts):
     rng = random.Random(1)
     items = [prose(seed, rng.randint(8, 30)) for seed in range(6)]
