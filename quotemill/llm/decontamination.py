@@ -32,13 +32,20 @@ NUMBER_WORDS = """
 # Pronouns that change along with a name. They are no slots, since "her" may become both "him" and "his".
 PRONOUNS = "he she him her his hers himself herself".split()
 
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for ASCII words in any case. A look at the first letters spares most tokens the whole list."""
+    openings = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*words))
+    return f"(?i:(?={openings})(?:{'|'.join(words)}))"
+
+
 _LETTER = r"[\p{L}\p{M}]"
 _DIGITS = r"\p{N}(?:[\p{N}.,]*\p{N})?"
-_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_NUMBER_WORD = f"{_any_of(NUMBER_WORDS)}(?!{_LETTER})"
 _CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{_LETTER}*+"
 
 # A number or a name, with one space or hyphen between its tokens, or else any word.
-_PHRASE = rf"(?:{_DIGITS}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD})*+|{_CAPITALISED}(?:[ -]{_CAPITALISED})*+|{_LETTER}+"
+_PHRASE = rf"(?:{_DIGITS}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD})*+|{_CAPITALISED}(?:[ -]{_CAPITALISED})*+|{_LETTER}++"
 
 _DOCUMENT, _ITEM = ("doc_id", "text_hash"), ("item_id", "item_hash", "item_tokens")
 
@@ -133,8 +140,8 @@ def _folded(spaced: Column) -> Column:
 def _with_placeholders(phrases: str) -> Column:
     """Numbers, their units and pronouns replaced token by token, which both readings share."""
     text = F.regexp_replace(phrases, rf"([ -])(?:{_DIGITS}|{_NUMBER_WORD})", "$1<number>")
-    text = F.regexp_replace(text, f"<number>([ -])(?i:(?:{'|'.join(UNITS)})s?)(?=[ -])", "<number>$1<unit>")
-    return F.regexp_replace(text, f"([ -])(?i:{'|'.join(PRONOUNS)})(?=[ -])", "$1he/she")
+    text = F.regexp_replace(text, f"<number>([ -]){_any_of(UNITS)}[sS]?(?=[ -])", "<number>$1<unit>")
+    return F.regexp_replace(text, f"([ -]){_any_of(PRONOUNS)}(?=[ -])", "$1he/she")
 
 
 def _templates(texts: DataFrame) -> DataFrame:
