@@ -4,6 +4,7 @@ Both sides are rewritten as templates, in which such tokens are typed placeholde
 templates are joined by their hashes. Windows that lie equally far apart in the item and in the document
 form a passage. It counts if its slots are filled consistently, as in parameterised matching (Baker, 1993):
 "Ann pays Bob, and Bob pays Ann" matches "Eva pays Tom, and Tom pays Eva", but no story of four people.
+Windows that were copied word for word count in any case.
 """
 
 from dataclasses import dataclass
@@ -42,6 +43,7 @@ def _any_of(words: list[str]) -> str:
 _LETTER = r"[\p{L}\p{M}]"
 _DIGITS = r"\p{N}(?:[\p{N}.,]*\p{N})?"
 _NUMBER_WORD = f"{_any_of(NUMBER_WORDS)}(?!{_LETTER})"
+_UNIT = f"{_any_of(UNITS)}[sS]?"
 _CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{_LETTER}*+"
 
 # A number or a name, with one space or hyphen between its tokens, or else any word.
@@ -59,12 +61,15 @@ class LeakRules:
     besides its slots says little as a template, and matches only word for word.
 
     A passage's consistency is 1 if the item's and the document's slot values correspond one to one, and
-    falls with every value that has several partners. It must reach `min_consistency`. An item has leaked
-    if one passage covers `min_passage` of its tokens, or all passages together `min_coverage` of them.
-
-    A text is read twice, and the reading that matches more of an item decides. In the first, no word is a
-    name, so a copy matches however it is cased. In the second, capitalised words are names, and a name or
-    number of several words ("Mary Ann", "twenty-five") is one token. A name goes by its last word.
+    falls with every value that has several partners. Below `min_consistency`, a passage keeps only its
+    unchanged windows. An item has leaked if one passage covers `min_passage` of its tokens, or all
+    passages together `min_coverage` of them.
+
+    A text is read twice. In the first reading, no word is a name, so a copy matches however it is cased.
+    In the second, capitalised words are names, and a name or number of several words ("Mary Ann",
+    "twenty-five") is one token. A name goes by its last word. A leak in either reading stands if its
+    unchanged windows, or one unbroken run of its tokens, suffice for it. Otherwise its gaps may hide
+    conflicting names, and the reading that matches more of the item decides.
     """
 
     window: int = 8
@@ -88,8 +93,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     widths = [row.width for row in items.select("width").distinct().collect()]
     templates = _templates(documents.select("doc_id", text_hash(), "text"))
     windows = _windows(templates.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
-    suspects = _with_contents(sieve(windows, items, "shape"), [*_DOCUMENT, "reading", "start"], rules)
-    originals = items.select(*_ITEM, "key", F.col("start").alias("item_start"), F.col("values").alias("originals"))
+    suspects = _with_contents(_cut(sieve(windows, items, "shape")), [*_DOCUMENT, "reading", "start"], rules)
+    originals = items.select(
+        *_ITEM, "key", "copies_only", F.col("start").alias("item_start"), F.col("values").alias("originals")
+    )
     return _leaks(_passages(salted_join(suspects, originals, ["key"], "doc_id")), rules)
 
 
@@ -140,7 +147,7 @@ def _folded(spaced: Column) -> Column:
 def _with_placeholders(phrases: str) -> Column:
     """Numbers, their units and pronouns replaced token by token, which both readings share."""
     text = F.regexp_replace(phrases, rf"([ -])(?:{_DIGITS}|{_NUMBER_WORD})", "$1<number>")
-    text = F.regexp_replace(text, f"<number>([ -]){_any_of(UNITS)}[sS]?(?=[ -])", "<number>$1<unit>")
+    text = F.regexp_replace(text, f"<number>([ -]){_UNIT}(?=[ -])", "<number>$1<unit>")
     return F.regexp_replace(text, f"([ -]){_any_of(PRONOUNS)}(?=[ -])", "$1he/she")
 
 
@@ -171,21 +178,22 @@ def _in_window(name: str) -> Column:
     return F.slice(name, F.col("start") + 1, F.col("width"))
 
 
-def _with_contents(windows: DataFrame, columns: list[str], rules: LeakRules) -> DataFrame:
-    """The windows' `columns`, their join `key`, their folded `values`, and which of these fill `slots`.
+def _cut(windows: DataFrame) -> DataFrame:
+    """Each window's own `tokens` and `template`, in a separate step so that no row is built with its whole text."""
+    return windows.withColumns({name: _in_window(name) for name in ("tokens", "template")})
 
-    They are cut out in a step of their own, so that no row is built that holds its whole text.
-    """
+
+def _with_contents(windows: DataFrame, columns: list[str], rules: LeakRules) -> DataFrame:
+    """The cut windows' `columns`, their join `key`, their folded `values`, and which of these fill `slots`."""
 
     def value(token: Column, entry: Column) -> Column:
         return F.when(entry == "<name>", F.substring_index(token, "-", -1)).otherwise(token)
 
-    cut = windows.withColumns({name: _in_window(name) for name in ("tokens", "template")})
     values = F.zip_with(_folded(F.array_join("tokens", " ")), "template", value)
     slots = F.transform("template", lambda entry: entry.startswith("<"))
     is_telling = F.size(F.array_remove(slots, True)) >= rules.min_words
     key = F.when(is_telling, F.col("shape")).otherwise(F.xxhash64("shape", values))
-    return cut.select(*columns, key.alias("key"), values.alias("values"), slots.alias("slots"))
+    return windows.select(*columns, key.alias("key"), values.alias("values"), slots.alias("slots"))
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -195,13 +203,28 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         .where(F.col("item_tokens") >= rules.min_item_tokens)
     )
     templates = items.withColumn("width", F.least("item_tokens", F.lit(rules.window)))
-    return _with_contents(_windows(templates), [*_ITEM, "width", "start", "shape"], rules).distinct()
+    windows = _with_either_opening(_cut(_windows(templates)))
+    return _with_contents(windows, [*_ITEM, "width", "start", "shape", "copies_only"], rules).distinct()
+
+
+def _with_either_opening(windows: DataFrame) -> DataFrame:
+    """Add the other template, for `copies_only`, of each cut window whose first word can be a unit.
+
+    Whether it is one depends on the token before the window, which a copy need not share.
+    """
+    own, word = F.col("template")[0], F.lower(F.col("tokens")[0])
+    entries = F.when(word.rlike(f"^{_UNIT}$"), F.array(own, word, F.lit("<unit>"))).otherwise(F.array(own))
+    template = F.concat(F.array("opening"), F.slice("template", 2, F.col("width") - 1))
+    return windows.withColumn("opening", F.explode(F.array_distinct(entries))).withColumns(
+        {"template": template, "shape": F.xxhash64(template), "copies_only": F.col("opening") != own}
+    )
 
 
 def _passages(matches: DataFrame) -> DataFrame:
-    """The item's `places` that each passage covers, those with a `changed` value, and its `consistency`."""
+    """Each passage's `places` in the item, those `copied` as whole windows, those `changed`, and its `consistency`."""
     aligned = F.posexplode(F.arrays_zip("originals", "values", "slots")).alias("offset", "token")
-    original, value, is_slot = F.col("token.originals"), F.col("token.values"), F.col("token.slots")
+    original, value = F.col("token.originals"), F.col("token.values")
+    is_slot = F.col("token.slots") & ~F.col("copies_only")
     place = F.col("item_start") + F.col("offset")
 
     def variety(filling: Column) -> Column:
@@ -209,37 +232,55 @@ def _passages(matches: DataFrame) -> DataFrame:
 
     consistency = F.try_divide(F.least(variety(original), variety(value)), variety(F.concat_ws(" ", original, value)))
     return (
-        matches.select("*", aligned)
+        matches.withColumn("is_copy", F.col("originals") == F.col("values"))
+        .where(F.col("is_copy") | ~F.col("copies_only"))
+        .select("*", aligned)
         .groupBy(*_DOCUMENT, *_ITEM, "reading", (F.col("start") - F.col("item_start")).alias("shift"))
         .agg(
             F.collect_set(place).alias("places"),
+            F.collect_set(F.when(F.col("is_copy"), place)).alias("copied"),
             F.collect_set(F.when(original != value, place)).alias("changed"),
             F.coalesce(consistency, F.lit(1.0)).alias("consistency"),
         )
     )
 
 
-def _leaks(passages: DataFrame, rules: LeakRules) -> DataFrame:
-    """The pairs of document and item whose best matching reading has enough consistent passages."""
+def _longest_run(places: Column) -> Column:
+    """The greatest number of the places that follow one another without a gap."""
+
+    def extend(run: Column, place: Column) -> Column:
+        last, length, longest = (run[part] for part in range(3))
+        extended = F.when(place == last + 1, length + 1).otherwise(1)
+        return F.array(place, extended, F.greatest(extended, longest))
 
-    def consistent(name: str) -> Column:
-        return F.when(F.col("consistency") >= rules.min_consistency, F.col(name)).otherwise(F.array())
+    return F.aggregate(F.sort_array(places), F.lit([-1, 0, 0]), extend)[2]
+
+
+def _leaks(passages: DataFrame, rules: LeakRules) -> DataFrame:
+    """The pairs of document and item that have leaked, with the figures of the leaking reading that counts most."""
 
     def distinct_count(places: Column | str) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(places))))
 
-    coverage = distinct_count(consistent("places")) / F.col("item_tokens")
-    has_leaked = (F.max(F.size(consistent("places"))) >= rules.min_passage) | (coverage >= rules.min_coverage)
+    def suffices(in_one_passage: Column, in_all: Column) -> Column:
+        return (in_one_passage >= rules.min_passage) | (in_all / F.col("item_tokens") >= rules.min_coverage)
+
+    is_consistent = F.col("consistency") >= rules.min_consistency
+    counted = F.when(is_consistent, F.col("places")).otherwise(F.col("copied"))
+    run = F.max(_longest_run(counted))
     readings = passages.groupBy(*_DOCUMENT, *_ITEM, "reading").agg(
         distinct_count("places").alias("matched"),
-        has_leaked.alias("has_leaked"),
-        coverage.alias("coverage"),
-        distinct_count(consistent("changed")).alias("changed_slots"),
+        distinct_count(counted).alias("counted"),
+        suffices(F.max(F.size(counted)), distinct_count(counted)).alias("has_leaked"),
+        (suffices(F.max(F.size("copied")), distinct_count("copied")) | suffices(run, run)).alias("stands"),
+        (distinct_count(counted) / F.col("item_tokens")).alias("coverage"),
+        distinct_count(F.when(is_consistent, F.col("changed"))).alias("changed_slots"),
     )
-    merit = F.struct("matched", "has_leaked", "coverage", -F.col("changed_slots"))
+    has_leaked = F.bool_or("stands") | F.max(F.struct("matched", "has_leaked"))["has_leaked"]
+    merit = F.struct("has_leaked", "counted", "coverage", -F.col("changed_slots"))
     return (
         readings.groupBy(*_DOCUMENT, "item_id", "item_hash")
-        .agg(F.max_by(F.struct("has_leaked", "coverage", "changed_slots"), merit).alias("best"))
-        .where("best.has_leaked")
+        .agg(has_leaked.alias("is_leak"), F.max_by(F.struct("coverage", "changed_slots"), merit).alias("best"))
+        .where("is_leak")
         .select(*_DOCUMENT, "item_id", "best.coverage", "best.changed_slots")
     )

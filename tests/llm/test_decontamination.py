@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from quotemill.llm.corpus import CORPUS_SCHEMAS
 from quotemill.llm.decontamination import contamination_report, decontaminate, find_leaks
 from tests.helpers import frame, records, tuples
@@ -84,12 +86,44 @@ def test_long_values_do_not_hide_a_copy_in_other_case_or_punctuation(spark):
     assert tuples(leaks, "doc_id", "coverage", "changed_slots") == [(doc_id, 1.0, 0) for doc_id in range(5)]
 
 
-def test_a_long_name_elsewhere_does_not_change_the_verdict(spark):
-    task = "{0} pays a fee to {1} and then {2} sends a gift to {3} " + text(1, 15)
+@pytest.mark.parametrize(("tail", "tail_leaks"), [(12, False), (13, True), (15, True)])
+def test_a_long_name_elsewhere_does_not_change_the_verdict(spark, tail, tail_leaks):
+    task = "{0} pays a fee to {1} and then {2} sends a gift to {3} " + text(1, tail)
     kept, broken = task.format("Eve", "Tom", "Tom", "Eve"), task.format("Eve", "Tom", "Max", "Ida")
     texts = [kept, broken, f"From New York City: {kept}", f"From New York City: {broken}"]
     leaks = find_leaks(documents(spark, texts), benchmark(spark, [(1, task.format("Ann", "Bob", "Bob", "Ann"))]))
-    assert tuples(leaks, "doc_id") == [(0,), (2,)]
+    tails = [(doc_id, tail / (14 + tail), 0) for doc_id in (1, 3) if tail_leaks]
+    assert tuples(leaks, "doc_id", "coverage", "changed_slots") == sorted([(0, 1.0, 4), (2, 1.0, 4), *tails])
+
+
+def test_a_quoted_sentence_leaks_whatever_word_follows_it(spark):
+    long, short = f"The {text(1, 16)}.", f"The {text(2, 9)}."
+    items = [(1, f"{long} Then {text(3, 22)}."), (2, f"{short} Then stop.")]
+    texts = [f"{quote} {word} {text(4, 20)}." for quote in (long, short) for word in ("The", "the")]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    found = tuples(leaks, "doc_id", "item_id", "coverage", "changed_slots")
+    assert found == [(0, 1, 17 / 40, 0), (1, 1, 17 / 40, 0), (2, 2, 10 / 12, 0), (3, 2, 10 / 12, 0)]
+
+
+def test_a_sentence_with_another_number_leaks_whatever_word_follows_it(spark):
+    sentence = f"The {text(1, 7)} {{}} {text(2, 8)}."
+    texts = [f"{sentence.format(9)} {word} {text(4, 20)}." for word in ("The", "the")]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [(1, f"{sentence.format(5)} Then {text(3, 22)}.")]))
+    assert tuples(leaks, "doc_id", "coverage", "changed_slots") == [(0, 17 / 40, 1), (1, 17 / 40, 1)]
+
+
+def test_conflicting_numbers_do_not_hide_the_copy_between_them(spark):
+    task = f"{{0}} {text(1, 6)} 40 {text(2, 6)} {{1}} {text(3, 5)} {{2}}"
+    leaks = find_leaks(documents(spark, [task.format(1, 2, 3)]), benchmark(spark, [(1, task.format(7, 7, 7))]))
+    assert tuples(leaks, "doc_id", "coverage", "changed_slots") == [(0, 13 / 21, 0)]
+
+
+def test_a_copy_that_opens_with_a_unit_leaks_with_or_without_a_number_before_it(spark):
+    first, second = text(1, 12), text(2, 12)
+    items = [(1, f"{text(3, 20)} 5 miles {first}"), (2, f"{text(4, 20)} many miles {second}")]
+    texts = [f"some miles {first}", f"9 miles {second}", f"some yards {first}", f"9 yards {second}"]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert tuples(leaks, "doc_id", "item_id", "coverage", "changed_slots") == [(0, 1, 13 / 34, 0), (1, 2, 13 / 34, 0)]
 
 
 def test_coverage_is_that_of_a_search_for_every_window(spark, no_broadcasts):
