@@ -89,11 +89,11 @@ def publish_summary(summary: DataFrame, output: OutputFolder) -> None:
 
 
 def publish_parts(summary: DataFrame, output: OutputFolder) -> None:
-    """Let the tasks write both formats as new folders of parts, and then point the dashboard at them."""
+    """Let the tasks write both formats as new folders of parts in `ord` order, and then point the dashboard at them."""
     if summary.isEmpty():
         logger.warning("No company could be analysed, so the summary in %s stays as it was.", output.root)
         return
     run = f"run-{uuid.uuid4().hex}"
     write_json_parts(summary, f"{output.summary_parts}/{run}/json", ["ord"])
-    write_xml_parts(summary, f"{output.summary_parts}/{run}/xml")
+    write_xml_parts(summary.orderBy("ord", "ticker"), f"{output.summary_parts}/{run}/xml")
     files.write_note(summary.sparkSession, output.current_parts, run)

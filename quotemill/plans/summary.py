@@ -29,7 +29,7 @@ _TEXTS = ("heading", "analyzed_text", "close_text", "score_text", "next_day_text
 
 def daily_analysis(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The whole daily job, continuing from the archived CSV histories. Gives the records that it published."""
-    return run_daily_analysis(spark, run_time, data_dir, restore_output(spark, data_dir).root)
+    return run_daily_analysis(spark, run_time, data_dir, restore_output(spark, data_dir).root, in_parts=True)
 
 
 def analysis_to_dashboard(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -159,5 +159,5 @@ def sentiment_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _analysed_folder(spark: SparkSession, data_dir: str, run_time: datetime) -> str:
     folder = restore_output(spark, data_dir).root
-    run_daily_analysis(spark, run_time, data_dir, folder)
+    run_daily_analysis(spark, run_time, data_dir, folder, in_parts=True)
     return folder

@@ -3,6 +3,8 @@
 import json
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,9 +22,9 @@ from quotemill.operators.dashboard import PLOTTED, chart
 from quotemill.operators.indicators import with_tracked_indicators
 from quotemill.plans import history_sql, inputs, responses_sql
 from quotemill.plans.inputs import RUN_TIME
-from quotemill.plans.summary import analysis_to_dashboard, company_page, daily_summary, dashboard_kpis
+from quotemill.plans.summary import analysis_to_dashboard, company_page, daily_analysis, daily_summary, dashboard_kpis
 from quotemill.schemas import BAR_KEY
-from quotemill.sources import history_csv
+from quotemill.sources import files, history_csv
 from quotemill.sources.history_store import HistoryStore
 from quotemill.sources.summary_json import read_summary_json
 from quotemill.sources.summary_xml import read_summary_xml
@@ -64,6 +66,12 @@ def analysed(spark, odd_dir):
     return output, run_daily_analysis(spark, RUN_TIME, odd_dir, output.root)
 
 
+@pytest.fixture
+def no_joined_documents(monkeypatch):
+    """Fail if a summary is joined into one file, which most file systems do by a serial copy."""
+    monkeypatch.setattr(files, "write_document", Mock(side_effect=AssertionError("joined")))
+
+
 def test_the_summary_joins_quotes_news_and_forecasts_of_the_refreshed_bars(spark, odd_dir, analysed, refreshed):
     _, summary = analysed
     forecasts = with_projection(forecast_prices(refreshed).made()).select("ticker", "next_day", "next_week")
@@ -88,6 +96,16 @@ def test_both_documents_hold_the_summary_in_list_order(spark, analysed):
     assert_same(read_summary_xml(spark, output.summary_xml), summary.drop("ord"))
 
 
+def test_the_daily_query_publishes_parts_in_list_order(spark, odd_dir, configure, monkeypatch, no_joined_documents):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    output = inputs.restore_output(spark, odd_dir)
+    monkeypatch.setattr("quotemill.plans.summary.restore_output", lambda *_: output)
+    tickers = column(daily_analysis(spark, odd_dir), "ticker", "ord")
+    assert len(tickers) >= 3 and column(read_published(spark, output), "ticker", "list_place") == tickers
+    parts = [path for path in sorted(Path(output.summary_parts).glob("*/xml/part-*")) if path.stat().st_size]
+    assert [company.get("ticker") for path in parts for company in ElementTree.parse(path).getroot()] == tickers
+
+
 def test_every_company_is_published_or_reported_once(spark, analysed, listing):
     output, summary = analysed
     histories, forecasts = (reported(spark, output, name) for name in ("skipped_histories", "skipped_forecasts"))
@@ -113,7 +131,7 @@ def test_the_dashboard_is_read_from_the_output_folder(spark, analysed, refreshed
     assert_same(figures.select(columns), ends.withColumnRenamed("trade_date", "quote_date").select(columns))
 
 
-def test_the_sample_dashboard_shows_the_end_of_each_refreshed_history(spark):
+def test_the_sample_dashboard_shows_the_end_of_each_refreshed_history(spark, no_joined_documents):
     folder = data_folder("sf0.001")
     figures = analysis_to_dashboard(spark, folder)
     bars = spark.createDataFrame(run_sql(history_sql.HISTORY_REFRESH, folder)).drop("origin")
@@ -131,7 +149,7 @@ def test_a_shared_name_opens_the_page_of_the_first_ticker(spark, analysed, refre
     assert [part.count() for part in read_company_page(spark, analysed[0].root, "alfa")] == [0, 0]
 
 
-def test_every_chosen_name_opens_one_page(spark, odd_dir, analysed, refreshed, caplog):
+def test_every_chosen_name_opens_one_page(spark, odd_dir, analysed, refreshed, caplog, no_joined_documents):
     pages = company_page(spark, odd_dir)
     opened = {row["name"]: row for row in reversed(records(analysed[1], "ord"))}
     expected = [(name, row["ticker"], row["close"], row["next_week"]) for name, row in opened.items()]
