@@ -27,9 +27,6 @@ RECORD_SCHEMA = """
     previsoes_ia struct<proximo_dia: string, proxima_semana: string>
 """
 
-# In a document indented by four spaces, this starts a ticker's entry and occurs nowhere else.
-_ENTRY_START = '\n    "'
-
 
 def read_summary_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of earlier days' documents. A missing one is logged and has no rows."""
@@ -86,7 +83,10 @@ def write_summary_json(records: DataFrame, order: list[str], path: str) -> bool:
 
 
 def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
-    """The document's records with their `list_place`. A missing or malformed one is logged and has none."""
+    """The records of a document, or of a file of JSON lines, with their `list_place`.
+
+    A missing or malformed file is logged and has none.
+    """
     return _listed(_pieces(spark, path))
 
 
@@ -140,8 +140,8 @@ def _keyed_record() -> Column:
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """The document as small JSON objects (`body`), ordered by `block` and `piece`.
 
-    A document in the usual indentation is cut at its entries, so many tasks read it. Any other layout
-    can only be parsed in one piece.
+    An evenly indented document is cut at its entries, and JSON lines at their ends, so many tasks read
+    them. Any other layout is parsed in one piece.
     """
     if not files.exists(spark, path):
         logger.warning("There is no summary at %s. Run the daily analysis first.", path)
@@ -154,10 +154,15 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("body")
     opens, closes = text.rlike(r"^\{\r?\z"), text.rlike(r"\n\}\s*\z")
     entry = F.concat(F.lit('{"'), F.regexp_replace(text, r",\r?\z", "}"))
-    pieces = read(lineSep=_ENTRY_START)
-    is_usual = (F.count_if(opens) == 1) & (F.count_if(closes) == 1) & F.bool_and(opens | is_json_object(entry))
-    if pieces.agg(is_usual).first()[0]:
-        return pieces.where(~opens).withColumn("body", entry)
+    lines = read().where(text.rlike(r"\S"))
+    first = lines.where(~opens).select(F.regexp_extract(text, r'^([ \t]+)"', 1).alias("indent")).first()
+    if first and first.indent:
+        pieces = read(lineSep=f'\n{first.indent}"')
+        is_even = (F.count_if(opens) == 1) & (F.count_if(closes) == 1) & F.bool_and(opens | is_json_object(entry))
+        if pieces.agg(is_even).first()[0]:
+            return pieces.where(~opens).withColumn("body", entry)
+    elif lines.agg(F.bool_and(is_json_object(text))).first()[0]:
+        return lines
     whole = read(wholetext=True).where(is_json_object(text))
     if whole.isEmpty():
         logger.warning("The summary at %s is not one well-formed JSON object.", path)

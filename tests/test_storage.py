@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.ordering import keep_latest
 from quotemill.schemas import BAR_SCHEMA
-from quotemill.sources import files, history_csv
+from quotemill.sources import files, history_csv, summary_json
 from quotemill.sources.history_store import HistoryStore
 from quotemill.sources.news_json import parse_responses
 from quotemill.sources.summary_json import parse_summaries, read_summary_json, write_summary_json
@@ -174,6 +174,20 @@ def test_a_document_keeps_its_order_across_many_writers_and_readers(spark, tmp_p
     assert_same(read_summary_json(spark, str(tmp_path / "summary.json")), summary)
 
 
+@pytest.mark.parametrize("layout", ["lines", "  ", "\t"])
+def test_json_lines_and_any_indentation_are_read_by_many_tasks(spark, tmp_path, configure, layout):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    entries = {f"T{place * 7 % 200}": {"nome_empresa": f"é {place}"} for place in range(1, 201)}
+    lines = "".join(json.dumps({ticker: record}) + "\r\n\n" for ticker, record in entries.items())
+    path = tmp_path / "summary.json"
+    path.write_text(lines if layout == "lines" else json.dumps(entries, indent=layout))
+    found = tuples(read_summary_json(spark, str(path)), "list_place", "ticker", "name")
+    assert found == [(place, ticker, f"é {place}") for place, ticker in enumerate(entries, 1)]
+    assert summary_json._pieces(spark, str(path)).select(F.spark_partition_id()).distinct().count() > 2
+    path.write_bytes(path.read_bytes()[:-10])
+    assert read_summary_json(spark, str(path)).isEmpty()
+
+
 def test_a_missing_or_cut_off_document_is_logged_and_has_no_rows(spark, tmp_path, summary, caplog):
     path = tmp_path / "summary.json"
     assert_same(read_summary_json(spark, str(path)), summary.limit(0))
