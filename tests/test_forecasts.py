@@ -14,7 +14,7 @@ from quotemill.models.forecasts import forecast_paths, forecast_prices, with_pro
 from quotemill.models.store import ModelStore
 from quotemill.models.trees import fit_forest
 from quotemill.plans import archive_sql, forecasts, forecasts_sql
-from tests.helpers import assert_same, bars_of, column, data_folder, day, frame, records, run_sql, tuples
+from tests.helpers import assert_same, bars_of, column, data_folder, day, frame, plans, records, run_sql, tuples
 
 
 def random_walk(length: int, seed: int = 0) -> list[float]:
@@ -243,3 +243,17 @@ def test_the_range_runs_from_the_10th_to_the_90th_tree(spark):
     inputs = rows[list(INPUTS)].to_numpy(float)
     votes = sorted(fit_forest(inputs[:-1], rows["target"].to_numpy()[:-1]).votes(inputs[-1:])[0])
     assert tuples(forecast_prices(bars, "latest").made(), "range_low", "range_high") == [(votes[9], votes[89])]
+
+
+def test_tuning_copies_no_rows_per_setting_and_saves_only_the_errors(spark, computed, caplog):
+    bars = bars_of(spark, A=random_walk(90), HUGE=[close * 4e305 for close in random_walk(90)])
+    assert tuples(evaluation.tune(features.training_rows(bars)), "ticker") == [("A",)] * 6
+    assert "6 with reason fit_failed, such as HUGE" in caplog.text
+    assert "Generate" not in plans(computed[0])
+    assert computed[0].count() == 12
+
+
+def test_fits_keep_their_tasks_after_a_shuffle_by_ticker(spark, configure):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": str(tasks)})
+    assert forecast_prices(bars_of(spark, random_walk(70))).outcomes.rdd.getNumPartitions() >= tasks
