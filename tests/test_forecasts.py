@@ -257,3 +257,12 @@ def test_fits_keep_their_tasks_after_a_shuffle_by_ticker(spark, configure):
     tasks = 2 * spark.sparkContext.defaultParallelism
     configure({"spark.sql.shuffle.partitions": str(tasks)})
     assert forecast_prices(bars_of(spark, random_walk(70))).outcomes.rdd.getNumPartitions() >= tasks
+
+
+def test_the_quarters_of_a_backtest_share_one_copy_of_the_past(spark, monkeypatch):
+    shuffled, predict = [], evaluation.predict
+    monkeypatch.setattr(evaluation, "predict", lambda rows, *rest: shuffled.append(rows) or predict(rows, *rest))
+    bars = bars_of(spark, random_walk(400))
+    training = features.training_rows(bars)
+    assert column(backtest(evaluation.walk_forward(training), bars), "trade_date") == list(map(day, range(91, 400)))
+    assert [rows.count() for rows in shuffled] == [training.count()]
