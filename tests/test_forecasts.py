@@ -266,3 +266,13 @@ def test_the_quarters_of_a_backtest_share_one_copy_of_the_past(spark, monkeypatc
     training = features.training_rows(bars)
     assert column(backtest(evaluation.walk_forward(training), bars), "trade_date") == list(map(day, range(91, 400)))
     assert [rows.count() for rows in shuffled] == [training.count()]
+
+
+def test_quarters_fail_alone_and_do_not_depend_on_their_span(spark, monkeypatch, caplog):
+    closes = random_walk(400)
+    training = features.training_rows(bars_of(spark, closes[:200] + [close * 4e305 for close in closes[200:]]))
+    together = records(evaluation.walk_forward(training), "trade_date")
+    assert {row["quarter_start"] for row in together} == {date(2023, 4, 1), date(2023, 7, 1)}
+    assert "2 with reason fit_failed" in caplog.text
+    monkeypatch.setattr(evaluation, "_SPAN_QUARTERS", 1)
+    assert records(evaluation.walk_forward(training), "trade_date") == together
