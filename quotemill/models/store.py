@@ -2,20 +2,33 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.models.features import INPUTS
-from quotemill.models.fitting import Model, per_group, report_failures
+from quotemill.models.fitting import DEFAULT_MODEL, Model, per_group, report_failures
 from quotemill.models.trees import DEFAULT_SETTINGS, Forest, ForestSettings
+from quotemill.schemas import BAR_KEY
+from quotemill.session import spread
+from quotemill.sources import files
+from quotemill.sources.tables import no_rows
 from quotemill.sources.versioned import VersionedTable
 
 # A forest's arrays are stored as little-endian bytes of these types.
 _ARRAY_TYPES = {"roots": "<i4", "feature": "i1", "value": "<f8", "left": "<i4", "importance": "<f8"}
 _FOREST_SCHEMA = "trained_through date, " + ", ".join(f"`{name}` binary" for name in _ARRAY_TYPES)
+_SCORED_SCHEMA = "ticker string, trade_date date, close double, trained_through date, prediction double"
 
 # A forest takes about a megabyte, and readers and writers hold a whole row group in memory.
-_WRITE_OPTIONS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "4"}
+# The tickers of one file are scored together.
+_WRITE_OPTIONS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "4",
+    "compression": "zstd",
+    "maxRecordsPerFile": "128",
+}
 
 
 class ModelStore:
@@ -23,6 +36,7 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"ticker string, {_FOREST_SCHEMA}, error string"
+        self._spark = spark
         self._table = VersionedTable(spark, path, schema, write_options=_WRITE_OPTIONS)
 
     def fit(self, training: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> None:
@@ -37,27 +51,31 @@ class ModelStore:
     def score(self, features: DataFrame) -> DataFrame:
         """The saved forest's `prediction` for every feature row whose ticker has one.
 
-        A ticker's rows are gathered first, so that its forest is read once and never copied per row.
+        The forests far outweigh the rows, so they are never shuffled. The rows are grouped by the file that
+        holds their forest, and a task reads that file once, a row group at a time.
         """
-
-        @F.arrow_udf("array<double>")
-        def predictions(inputs: pa.Array, packed: pa.Array) -> pa.Array:
-            made = [
-                _unpack(forest.as_py()).predict(rows.values.to_numpy().reshape(-1, len(INPUTS)))
-                for rows, forest in zip(inputs, packed)
-            ]
-            return pa.array(made, pa.list_(pa.float64()))
-
-        row = F.struct("trade_date", "close", F.array(*(F.col(name).cast("double") for name in INPUTS)).alias("inputs"))
-        waiting = features.groupBy("ticker").agg(F.collect_list(row).alias("rows"))
-        return (
-            self._table.read()
-            .where(F.col("error").isNull())
-            .join(waiting, "ticker")
-            .withColumn("prediction", predictions(F.flatten("rows.inputs"), F.struct(*_ARRAY_TYPES)))
-            .select("ticker", "trained_through", F.inline(F.arrays_zip("rows", "prediction")))
-            .select("ticker", "rows.trade_date", "rows.close", "trained_through", "prediction")
-        )
+        folders = self._table.folders()
+        if not folders:
+            return no_rows(self._spark, _SCORED_SCHEMA)
+        open_file = files.opener(self._spark, folders[0])
+
+        def score_file(rows: pa.Table) -> pa.Table:
+            scored = []
+            with open_file(rows["file_name"][0].as_py()) as stream:
+                saved = pq.ParquetFile(stream)
+                for number in range(saved.num_row_groups):
+                    for packed in saved.read_row_group(number, use_threads=False).to_pylist():
+                        own = rows.filter(pc.equal(rows["ticker"], pa.scalar(packed["ticker"], pa.string())))
+                        if len(own):
+                            predictions = _unpack(packed).predict(DEFAULT_MODEL.matrix(own))
+                            scored.append(own.append_column("prediction", pa.array(predictions)))
+            return pa.concat_tables(scored).select([*BAR_KEY, "close", "trained_through", "prediction"])
+
+        forests = self._spark.read.schema(self._table.schema).parquet(folders[0]).where(F.col("error").isNull())
+        places = forests.select("ticker", "trained_through", "_metadata.file_name")
+        waiting = features.select(*BAR_KEY, *(F.col(name).cast("double") for name in INPUTS)).join(places, "ticker")
+        by_file = spread(waiting, "file_name", tasks_per_core=2).groupBy("file_name")
+        return by_file.applyInArrow(score_file, _SCORED_SCHEMA)
 
 
 def _pack(forest: Forest) -> dict[str, bytes]:

@@ -3,7 +3,7 @@
 import contextlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -74,6 +74,17 @@ def file_exists(spark: SparkSession, folder: str, file_name: Column) -> Column:
     return look_up(file_name)
 
 
+def opener(spark: SparkSession, folder: str) -> Callable[[str], pa.NativeFile]:
+    """A function with which tasks open the folder's files by name, for reading."""
+    uri = _task_uri(spark, folder)
+
+    def open_file(name: str) -> pa.NativeFile:
+        system, root = arrow_fs.FileSystem.from_uri(uri)
+        return system.open_input_file(f"{root}/{name}")
+
+    return open_file
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each (`file_name`, `content`) row as a file, from the tasks.
 

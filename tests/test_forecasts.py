@@ -14,7 +14,19 @@ from quotemill.models.forecasts import forecast_paths, forecast_prices, with_pro
 from quotemill.models.store import ModelStore
 from quotemill.models.trees import fit_forest
 from quotemill.plans import archive_sql, forecasts, forecasts_sql
-from tests.helpers import assert_same, bars_of, column, data_folder, day, frame, plans, records, run_sql, tuples
+from tests.helpers import (
+    assert_same,
+    bars_of,
+    column,
+    data_folder,
+    day,
+    frame,
+    plans,
+    records,
+    run_sql,
+    shuffled_columns,
+    tuples,
+)
 
 
 def random_walk(length: int, seed: int = 0) -> list[float]:
@@ -276,3 +288,15 @@ def test_quarters_fail_alone_and_do_not_depend_on_their_span(spark, monkeypatch,
     assert "2 with reason fit_failed" in caplog.text
     monkeypatch.setattr(evaluation, "_SPAN_QUARTERS", 1)
     assert records(evaluation.walk_forward(training), "trade_date") == together
+
+
+def test_scoring_shuffles_no_saved_forest(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bars = bars_of(spark, A=random_walk(70), HUGE=[close * 4e305 for close in random_walk(70)])
+    store = ModelStore(spark, str(tmp_path / "modelos de ações"))
+    assert records(store.score(features.feature_rows(bars))) == []
+    store.fit(features.training_rows(bars))
+    scored = store.score(features.feature_rows(bars))
+    shuffled = shuffled_columns(scored)
+    assert "close" in shuffled and not shuffled & {"roots", "feature", "value", "left"}
+    assert tuples(scored, "ticker", "trade_date") == [("A", day(number)) for number in range(14, 71)]
