@@ -1,8 +1,11 @@
 """Signed weights for headline words, learnt by ridge regression from the price moves that followed."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_date
@@ -19,6 +22,7 @@ PENALTY = 0.01
 MAX_VECTOR_TOKENS = 2**16
 
 _SETTLED = 1e-5
+_SOLVED = 1e-10
 
 
 def headline_cases(mentions: DataFrame, bars: DataFrame) -> DataFrame:
@@ -49,33 +53,82 @@ def fit_word_weights(
         return counts.withColumns({"weight": F.lit(0.0), "intercept": F.lit(0.0)})
     settings = {"inputCol": "tokens", "outputCol": "features", "minDF": min_cases, "vocabSize": max_vector_tokens}
     vectoriser = CountVectorizer(**settings).fit(cases)
-    vocabulary, vectors = vectoriser.vocabulary, vectoriser.transform(cases).drop("tokens")
+    vocabulary = vectoriser.vocabulary
 
-    def frequent_weights(model: LinearRegressionModel) -> DataFrame:
-        rows = list(zip(vocabulary, model.coefficients.toArray().tolist()))
-        return cases.sparkSession.createDataFrame(rows, "token string, weight double")
+    def frequent_weights(weights: np.ndarray) -> DataFrame:
+        return cases.sparkSession.createDataFrame(pa.table({"token": vocabulary, "weight": weights[:-1]}))
 
+    # A case lists the places of its tokens in the vector of weights, and the last place, that of the intercept.
+    vector = F.unwrap_udt("features")
+    slots = F.zip_with(vector["indices"], vector["values"], lambda slot, times: F.array_repeat(slot, times.cast("int")))
+    slots = F.array_append(F.flatten(slots), len(vocabulary)).alias("slots")
+    vectors = checkpoint(vectoriser.transform(cases).select("case", "outcome", slots))
     labelled = vectors.withColumn("label", F.col("outcome"))
-    model = _ridge(labelled, penalty)
-    rare = counts.join(frequent_weights(model), "token", "left_anti").select("token", F.lit(0.0).alias("weight"))
+    weights = _ridge(labelled, penalty, np.zeros(len(vocabulary) + 1))
+    rare = counts.join(frequent_weights(weights), "token", "left_anti").select("token", F.lit(0.0).alias("weight"))
     is_settled = rare.isEmpty()
     while not is_settled:
-        residuals = model.transform(labelled).select("case", (F.col("label") - F.col("prediction")).alias("residual"))
+        residuals = _case_residuals(labelled, weights)
         steps = checkpoint(_steps(salted_join(uses, rare, ["token"], "case"), residuals, penalty * cases.count()))
         rare = steps.select("token", (F.col("weight") + F.col("step")).alias("weight"))
         offsets = salted_join(uses, rare, ["token"], "case").groupBy("case").agg(F.sum("weight").alias("offset"))
         label = F.col("outcome") - F.coalesce("offset", F.lit(0.0))
         labelled = checkpoint(vectors.join(offsets, "case", "left").withColumn("label", label))
-        model = _ridge(labelled, penalty)
+        weights = _ridge(labelled, penalty, weights)
         is_settled = steps.where(F.abs("step") > _SETTLED).isEmpty()
-    return counts.join(frequent_weights(model).union(rare), "token").withColumn("intercept", F.lit(model.intercept))
+    fitted = counts.join(frequent_weights(weights).union(rare), "token")
+    return fitted.withColumn("intercept", F.lit(float(weights[-1])))
+
 
+def _ridge(rows: DataFrame, penalty: float, weights: np.ndarray) -> np.ndarray:
+    """The best weights, by conjugate gradients (Hestenes and Stiefel, 1952) from the given ones.
 
-def _ridge(rows: DataFrame, penalty: float) -> LinearRegressionModel:
-    """MLlib divides the penalty by the labels' standard deviation, which is undone here."""
-    spread = rows.agg(F.stddev_samp("label")).first()[0] or 0.0
-    solver = {"solver": "l-bfgs", "maxIter": 1000, "tol": 1e-12}
-    return LinearRegression(regParam=penalty * spread, standardization=False, **solver).fit(rows)
+    Each weight is scaled by its cases plus the penalty, so the number of passes does not grow with the rows.
+    MLlib scales by the standard deviation alone, and needs ever more passes as the rarest tokens get rarer.
+    """
+    counts = _residual_sums(rows, F.lit(1.0), np.zeros(len(weights)))
+    penalties = np.append(np.full(len(weights) - 1, penalty * counts[-1]), 0)
+    descent = _residual_sums(rows, F.col("label"), weights) - penalties * weights
+    direction = scaled = descent / (counts + penalties)
+    while np.abs(scaled).max() > _SOLVED:
+        bend = penalties * direction - _residual_sums(rows, F.lit(0.0), direction)
+        remaining = descent @ scaled
+        step = remaining / (direction @ bend)
+        weights, descent = weights + step * direction, descent - step * bend
+        scaled = descent / (counts + penalties)
+        direction = scaled + descent @ scaled / remaining * direction
+    return weights
+
+
+def _residual_sums(rows: DataFrame, label: Column, weights: np.ndarray) -> np.ndarray:
+    """Per weight the sum of its cases' residuals. Spark adds up the tasks' sums, so one vector is collected."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(weights))
+        for batch in batches:
+            per_use = _residuals(batch, weights).repeat(batch["slots"].value_lengths().to_numpy())
+            sums += np.bincount(batch["slots"].flatten().to_numpy(), per_use, len(weights))
+        used = np.flatnonzero(sums)
+        yield pa.record_batch([used, sums[used]], ["slot", "total"])
+
+    parts = rows.select("slots", label.cast("double").alias("label")).mapInArrow(add_up, "slot bigint, total double")
+    totals = parts.groupBy("slot").agg(F.sum("total")).toArrow()
+    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(weights))
+
+
+def _case_residuals(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch["case"], _residuals(batch, weights)], ["case", "residual"])
+
+    return rows.select("case", "slots", "label").mapInArrow(subtract, "`case` bigint, residual double")
+
+
+def _residuals(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+    """Each case's `label` less the weights in its `slots`."""
+    sizes = batch["slots"].value_lengths().to_numpy()
+    estimates = np.add.reduceat(weights[batch["slots"].flatten().to_numpy()], sizes.cumsum() - sizes)
+    return batch["label"].to_numpy() - estimates
 
 
 def _steps(uses: DataFrame, residuals: DataFrame, total_penalty: float) -> DataFrame:

@@ -54,3 +54,17 @@ def test_tokens_beyond_the_vector_get_the_best_weights_too(spark):
         case["tokens"].append(f"rare{number // 12}")
     rows = frame(spark, "tokens array<string>, outcome double", cases)
     assert_best(fit_word_weights(rows, max_vector_tokens=4), cases)
+
+
+def test_rare_tokens_beside_common_ones_need_few_passes(spark):
+    rng = random.Random(1)
+    cases = [{"tokens": rng.sample("abcd", 2), "outcome": rng.choice([-1, 1])} for _ in range(30_000)]
+    for case in cases:
+        case["tokens"].append(f"name{int(rng.paretovariate(0.7))}")
+    spark.sparkContext.setJobGroup("word_weights", "Fit word weights")
+    try:
+        fitted = fit_word_weights(frame(spark, "tokens array<string>, outcome double", cases))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("word_weights")) < 60
+    assert_best(fitted, cases)
