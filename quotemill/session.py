@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _BYTES_PER_TASK = 4 << 20
+# Rows take some twenty times their bytes in Parquet when an aggregate holds them.
+_HELD_BYTES = 8 << 20
 _SETTING_LOCK = threading.RLock()
 
 _SETTINGS = {
@@ -67,8 +70,7 @@ def partition_count(rows: DataFrame, tasks_per_core: int = 1) -> int:
     most = max(int(spark.conf.get(name) or 0) for name in (_SHUFFLE_PARTITIONS, _INITIAL_PARTITIONS))
     if most <= least:
         return least
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(least, min(most, estimate // _BYTES_PER_TASK))
+    return max(least, min(most, _estimated_bytes(rows) // _BYTES_PER_TASK))
 
 
 def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
@@ -79,6 +81,17 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     return rows.repartition(partition_count(rows, tasks_per_core), *keys)
 
 
+def in_portions(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Partition the rows of files by `keys` into portions that a task can hold, however many that takes."""
+    return scanned.repartition(max(partition_count(scanned), _estimated_bytes(scanned) // _HELD_BYTES), *keys)
+
+
+def small_splits(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """For a moment, scan files in splits that a task can hold. A stream that starts meanwhile keeps them."""
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return _setting(spark, _SPLIT_BYTES, min(configured, _HELD_BYTES))
+
+
 def shuffle_partitions(spark: SparkSession, count: int) -> contextlib.AbstractContextManager[None]:
     """Set the number of shuffle partitions for a moment. A stream keeps the number that it first starts with."""
     return _setting(spark, _SHUFFLE_PARTITIONS, count)
@@ -95,6 +108,10 @@ def _setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None
             spark.conf.set(name, before)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

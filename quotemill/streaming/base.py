@@ -75,14 +75,15 @@ def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
     spark, folder = job.spark, run_folder(job.spark, "replay")
     tables = {name: read_table(spark, data_dir, name) for name in job.sources}
     partitions = max(map(partition_count, tables.values()))
-    for name, rows in tables.items():
-        dealt = rows.withColumn("batch", F.pmod(F.xxhash64(rows.columns[0]), batches))
-        dealt.write.partitionBy("batch").parquet(f"{folder}/waiting/{name}")
+    for name in tables:
         files.make_folder(spark, f"{folder}/landed/{name}")
     for batch in range(batches):
-        for name in job.sources:
-            waiting = f"{folder}/waiting/{name}/batch={batch}"
-            if files.exists(spark, waiting):
+        for name, rows in tables.items():
+            # A filter streams its rows, whereas a write partitioned by batch would sort whole splits.
+            arriving = rows.where(F.pmod(F.xxhash64(rows.columns[0]), batches) == batch)
+            if not arriving.isEmpty():
+                waiting = f"{folder}/waiting/{name}/{batch}"
+                arriving.write.parquet(waiting)
                 files.move(spark, waiting, f"{folder}/landed/{name}/{batch}")
         with shuffle_partitions(spark, partitions):
             query = job.start(f"{folder}/landed")

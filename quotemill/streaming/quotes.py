@@ -11,6 +11,7 @@ from quotemill.operators.bars import dated_quotes, stored_bars
 from quotemill.operators.indicators import TRACKED_BARS, TRACKED_SCHEMA, newest_indicators
 from quotemill.operators.ordering import keep_latest
 from quotemill.schemas import BAR_KEY, BAR_SCHEMA
+from quotemill.session import in_portions, small_splits
 from quotemill.sources.versioned import VersionedTable
 from quotemill.streaming.base import PublishedRows, StreamJob
 from quotemill.streaming.state import newest_quotes
@@ -29,12 +30,13 @@ class HistoryUpsert(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, price_history: DataFrame):
         super().__init__(spark, folder)
         self._price_history = price_history
-        self._bars = VersionedTable(spark, f"{folder}/bars", f"{BAR_SCHEMA}, seq bigint", _highest_seq)
+        self._bars = VersionedTable(spark, f"{folder}/bars", f"{BAR_SCHEMA}, seq bigint", _merge_versions)
 
     def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
-        if not self._bars.folders():
-            self._bars.replace(stored_bars(self._price_history).withColumn("seq", F.lit(None).cast("bigint")))
-        return super().start(landing_dir, every)
+        with small_splits(self.spark):
+            if not self._bars.folders():
+                self._bars.replace(stored_bars(self._price_history).withColumn("seq", F.lit(None).cast("bigint")))
+            return super().start(landing_dir, every)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return dated_quotes(feed)
@@ -46,6 +48,11 @@ class HistoryUpsert(StreamJob):
         return self._bars.read()
 
 
+def _merge_versions(rows: DataFrame) -> DataFrame:
+    """A version has each bar once, so reducing before the shuffle would hold whole splits and save next to nothing."""
+    return _highest_seq(in_portions(rows, *BAR_KEY))
+
+
 def _highest_seq(rows: DataFrame) -> DataFrame:
     ranked = rows.withColumn("arrival", F.coalesce("seq", F.lit(_BEFORE_ANY_SEQ)))
     return keep_latest(ranked, BAR_KEY, "arrival").drop("arrival")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quotemill.operators.joins import salted_join
 from quotemill.operators.mentions import NameIndex, per_ticker
 from quotemill.operators.pair_correlation import correlate_pairs
-from quotemill.plans import archive, forecasts, history, indicators, market, responses, summary
+from quotemill.plans import archive, forecasts, history, indicators, market, responses, streams, summary
+from quotemill.sources import files
 from tests.helpers import data_folder, day, frame, plans, shuffled_columns, tuples
 
 
@@ -122,3 +123,12 @@ def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, configure):
     rows = spark.range(30_000).selectExpr("id", "if(id < 10000, 0, id) as key")
     joined = salted_join(rows, spark.range(30_000).toDF("key"), ["key"], "id")
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000 / 8 * 1.2
+
+
+def test_a_streamed_history_is_merged_in_portions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("quotemill.session._HELD_BYTES", 8 << 10, raising=False)
+    merged = streams.stream_history_upsert(spark, data_folder("sf0.001"))
+    above, below = plans(merged).split("Exchange")
+    assert "max_by" in above and "Aggregate" not in below
+    stored_bytes = sum(files.size(spark, path) for path in merged.inputFiles())
+    assert int(re.search(r"trade_date, (\d+)\)", below)[1]) >= stored_bytes // (8 << 10)
