@@ -300,3 +300,9 @@ def test_scoring_shuffles_no_saved_forest(spark, configure, tmp_path):
     shuffled = shuffled_columns(scored)
     assert "close" in shuffled and not shuffled & {"roots", "feature", "value", "left"}
     assert tuples(scored, "ticker", "trade_date") == [("A", day(number)) for number in range(14, 71)]
+
+
+def test_the_sentiment_comparison_saves_none_of_its_inputs(spark, computed):
+    training = features.training_rows(bars_of(spark, random_walk(90))).withColumn("sentiment", F.sin("close"))
+    assert evaluation.compare_with_sentiment(training).dropna().count() == 15
+    assert not set(computed[0].columns) & set(INPUTS)
