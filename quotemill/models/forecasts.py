@@ -73,11 +73,11 @@ def forecast_paths(bars: DataFrame, steps: int = WEEK_STEPS, model: Model = DEFA
     newest_closes = F.when(F.col("target").isNull(), F.col("closes")).alias("closes")
 
     def walk(history: pa.Table) -> dict:
-        forest = model.fit(history)
+        forest = model.fit_on_demand(history)
         base = bar = history.slice(len(history) - 1).to_pylist()[0]
         path = []
         for step in range(1, steps + 1):
-            bar = _next_bar(bar, forest.predict(np.array([[bar[name] for name in model.inputs]]))[0])
+            bar = _next_bar(bar, forest.predict(np.array([bar[name] for name in model.inputs])))
             path.append(
                 {
                     "step": step,

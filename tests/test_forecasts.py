@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.models import baselines, evaluation, features
 from quotemill.models.backtest import backtest
 from quotemill.models.features import INPUTS
+from quotemill.models.fitting import Model
 from quotemill.models.forecasts import forecast_paths, forecast_prices, with_projection
 from quotemill.models.store import ModelStore
 from quotemill.models.trees import fit_forest
@@ -306,3 +307,18 @@ def test_the_sentiment_comparison_saves_none_of_its_inputs(spark, computed):
     training = features.training_rows(bars_of(spark, random_walk(90))).withColumn("sentiment", F.sin("close"))
     assert evaluation.compare_with_sentiment(training).dropna().count() == 15
     assert not set(computed[0].columns) & set(INPUTS)
+
+
+def test_a_path_is_that_of_the_whole_forest_without_growing_it(spark):
+    class NeverWhole(Model):
+        def fit(self, rows, only_for=None):
+            raise AssertionError("The forest was grown in advance")
+
+    closes = random_walk(120)
+    bars = bars_of(spark, closes)
+    path = forecast_paths(bars, model=NeverWhole()).toPandas().sort_values("step")
+    opens, ends = np.array([closes[-1], *path["prediction"][:-1]]), path["prediction"].to_numpy()
+    fed_back = path.assign(open=opens, high=np.maximum(opens, ends), low=np.minimum(opens, ends), close=ends)
+    fed_back = fed_back.assign(trade_date=path["forecast_date"], volume=100)
+    assert len(path) == 7
+    assert ends[1:].tolist() == predict_locally(features.training_rows(bars).toPandas(), fed_back[:-1])
