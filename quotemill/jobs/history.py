@@ -11,7 +11,7 @@ from quotemill.operators.bars import feed_bars
 from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.refresh import pending_bars, plan_refresh, upsert_bars
 from quotemill.schemas import BAR_COLUMNS
-from quotemill.session import checkpoint
+from quotemill.session import checkpoint, packed_files
 from quotemill.sources import history_csv
 from quotemill.sources.history_store import HistoryStore
 from quotemill.sources.reports import report
@@ -64,7 +64,8 @@ def save_typed_copy(companies: DataFrame, feed: DataFrame, today: date, output:
     """
     spark = companies.sparkSession
     store = HistoryStore(spark, output.history_store)
-    settled = checkpoint(history_csv.settle_files(history_csv.read_history_folder(spark, output.history_csv)))
+    with packed_files(spark):
+        settled = checkpoint(history_csv.settle_files(history_csv.read_history_folder(spark, output.history_csv)))
     plan = plan_refresh(companies, history_csv.folder_states(companies, settled, output.history_csv), today)
     sound = broadcast_if_small(plan.where(F.col("mode") != "failed").select("ticker"))
 

@@ -7,6 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill.jobs.history import save_typed_copy
+from quotemill.jobs.output import OutputFolder
+from quotemill.models.fitting import per_group
 from quotemill.operators.joins import salted_join
 from quotemill.operators.mentions import NameIndex, per_ticker
 from quotemill.operators.pair_correlation import correlate_pairs
@@ -132,3 +135,33 @@ def test_a_streamed_history_is_merged_in_portions_of_bounded_size(spark, monkeyp
     assert "max_by" in above and "Aggregate" not in below
     stored_bytes = sum(files.size(spark, path) for path in merged.inputFiles())
     assert int(re.search(r"trade_date, (\d+)\)", below)[1]) >= stored_bytes // (8 << 10)
+
+
+def test_small_history_files_share_their_tasks(spark, configure, computed, tmp_path):
+    settings = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "4m"}
+    configure(settings)
+    cores = spark.sparkContext.defaultParallelism
+    listed = [(f"T{number}", f"Company {number}", number) for number in range(20 * cores)]
+    (tmp_path / "history").mkdir()
+    for ticker, _, number in listed:
+        (tmp_path / "history" / f"{ticker}_historico.csv").write_text(f"Date,Close\n{day(1)},{number}\n")
+    companies, feed = frame(spark, "companies", listed), frame(spark, "quote_feed", [])
+    bars = save_typed_copy(companies, feed, day(1), OutputFolder(str(tmp_path))).bars
+    assert dict(tuples(bars, "ticker", "close")) == {ticker: number for ticker, _, number in listed}
+    inputs = computed[1]._jdf.queryExecution().analyzed().collectLeaves()
+    assert inputs.last().rdd().getNumPartitions() <= cores + 1
+    assert {name: spark.conf.get(name) for name in settings} == settings
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_small_groups_share_batches_and_arrive_whole_in_date_order(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    groups = itertools.product([None, "", *"ABCDEFGHIJ"], [None, 0, 1, 2])
+    dates = {key: [*map(day, range(1, 1 + number % 11)), None] for number, key in enumerate(groups)}
+    backwards = [(*key, date) for key, own in dates.items() for date in reversed(own)]
+    rows = frame(spark, "ticker string, span bigint, trade_date date", backwards)
+    seen = per_group(rows, lambda own: {"days": [own["trade_date"].to_pylist()]}, "days array<date>", rows.columns[:2])
+    found = seen.select("ticker", "span", "days").collect()
+    assert len(found) == len(dates)
+    assert {(ticker, span): days for ticker, span, days in found} == dates
+    assert "FlatMapGroups" not in plans(seen)
